@@ -78,7 +78,7 @@ def pair_objectives(rows: DataFrame, labels: list[int], weights: np.ndarray, c:
     return sums.join(rows.sparkSession.createDataFrame(solutions), "pair_no").select(
         "label_a",
         "label_b",
-        F.col("values")[0].cast("bigint").alias("n_rows"),
+        F.rint(F.col("values")[0]).cast("bigint").alias("n_rows"),
         "weights",
         "intercept",
         (F.col("penalty") + c * F.col("values")[1]).alias("objective"),

@@ -4,8 +4,20 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegerType, ShortType
+
+DOUBLES = ArrayType(DoubleType())
+FLOATS = ArrayType(FloatType())
+INTEGERS = ArrayType(IntegerType())
+SHORTS = ArrayType(ShortType())
+VECTOR = VectorUDT()
+
+_VECTOR_FIELDS = to_arrow_type(VECTOR)
+_SPARSE, _DENSE = 0, 1
 
 # Few enough rows for the intermediate arrays of a computation to stay in the processor's cache.
 _ROWS_PER_CHUNK = 128
@@ -19,32 +31,55 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
-    """One or more vectors, of any lengths, as an Arrow list array."""
+    """One or more rows, of any lengths, as an Arrow list array."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
 
 
-def keeping_nulls(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
-    """Apply ``function`` to the values that are present; nulls stay in their places."""
-    present = values.is_valid().to_numpy(zero_copy_only=False)
-    if not present.any():
+def to_vectors(rows: Sequence[np.ndarray]) -> pa.StructArray:
+    """Rows as Spark ML vectors. One that is mostly zeros, as padded descriptors are, becomes sparse."""
+
+    def fields(row: np.ndarray) -> tuple:
+        if 2 * np.count_nonzero(row) > len(row):
+            return _DENSE, None, None, row
+        filled = np.flatnonzero(row).astype(np.int32)
+        return _SPARSE, len(row), filled, row[filled]
+
+    return pa.array([fields(np.asarray(row, float)) for row in rows], _VECTOR_FIELDS)
+
+
+def are_present(values: pa.Array) -> np.ndarray:
+    return values.is_valid().to_numpy(zero_copy_only=False)
+
+
+def apply_where(wanted: np.ndarray, function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """Apply ``function`` to the ``wanted`` values, and put nulls in the places of the others."""
+    if not wanted.any():
         return pa.nulls(len(values))
-    if present.all():
+    if wanted.all():
         return function(values)
-    return function(values.drop_null()).take(pa.array(present.cumsum() - 1, mask=~present))
+    return function(values.filter(wanted)).take(pa.array(wanted.cumsum() - 1, mask=~wanted))
 
 
 def map_rows(
-    name: str, function: Callable[[np.ndarray], np.ndarray], arrays: Column | str, element_type: str = "double"
+    name: str,
+    function: Callable[[np.ndarray], Sequence[np.ndarray]],
+    arrays: Column | str,
+    result_type: DataType = DOUBLES,
+    are_usable: Callable[[pa.Array], np.ndarray] = are_present,
 ) -> Column:
-    """Apply a function from matrix to matrix to a column of equally long arrays; plans show it as ``name``."""
+    """Apply a function from matrix to matrix to a column of arrays; plans show it as ``name``.
+
+    The usable arrays must be equally long. The others never reach the function and give null.
+    """
+    to_column = to_vectors if result_type == VECTOR else to_lists
 
     def in_chunks(lists: pa.Array) -> pa.Array:
         chunks = np.split(to_matrix(lists), range(_ROWS_PER_CHUNK, len(lists), _ROWS_PER_CHUNK))
-        return to_lists([row for chunk in chunks for row in function(chunk)])
+        return to_column([row for chunk in chunks for row in function(chunk)])
 
     def apply(lists: pa.Array) -> pa.Array:
-        return keeping_nulls(in_chunks, lists)
+        return apply_where(are_usable(lists), in_chunks, lists)
 
     apply.__name__ = name
-    return F.arrow_udf(apply, f"array<{element_type}>")(arrays)
+    return F.arrow_udf(apply, result_type)(arrays)

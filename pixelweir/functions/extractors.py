@@ -1,4 +1,4 @@
-"""Feature vectors as column expressions. The images must be valid: filter with ``is_image`` first."""
+"""Feature vectors as column expressions. Each gives null for an array that is no valid image."""
 
 from collections.abc import Callable
 from pkgutil import resolve_name
@@ -7,23 +7,26 @@ from typing import NamedTuple
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import Column
+from pyspark.sql.types import DataType
 
-from pixelweir.functions.arrays import map_rows
+from pixelweir.functions.arrays import DOUBLES, FLOATS, SHORTS, map_rows
 from pixelweir.functions.gradients import DESCRIPTOR_LENGTH, MAX_DESCRIPTORS, hog
 from pixelweir.functions.keypoints import sift
-from pixelweir.functions.pixels import gray_levels
+from pixelweir.functions.pixels import are_images, gray_levels
 from pixelweir.functions.textures import LBP_BINS, gabor, glcm, lbp
 from pixelweir.options import IMAGE_SIDE, require_choice
 
 # A built-in name, a function from one 32x32x3 RGB image to a vector, or that function's "module:name".
 Extractor = str | Callable[[np.ndarray], ArrayLike]
+
+# A function from a stack of gray images (image, row, column) to their values.
 GrayMeasure = Callable[[np.ndarray], np.ndarray]
 
 
 class BuiltIn(NamedTuple):
     measure: GrayMeasure
     length: int
-    element_type: str = "double"
+    array_type: DataType = DOUBLES
 
 
 BUILT_IN = {
@@ -31,44 +34,53 @@ BUILT_IN = {
     "lbp": BuiltIn(lbp, LBP_BINS),
     "glcm": BuiltIn(glcm, 24),
     "gabor": BuiltIn(gabor, 32),
-    "sift": BuiltIn(sift, MAX_DESCRIPTORS * DESCRIPTOR_LENGTH, "float"),
+    "sift": BuiltIn(sift, MAX_DESCRIPTORS * DESCRIPTOR_LENGTH, FLOATS),
 }
 
 # The extractors that describe the image as a whole and need no padding.
 FIXED_LENGTH = ("hog", "lbp", "glcm", "gabor")
 
 
-def extract(image: Column | str, extractor: Extractor) -> Column:
-    """The feature vector of each image."""
-    if isinstance(extractor, str) and ":" in extractor:
-        extractor = resolve_name(extractor)
+def resolve_extractor(extractor: Extractor) -> BuiltIn | Callable[[np.ndarray], ArrayLike]:
+    """What an extractor's name stands for. An unknown name is an error."""
     if callable(extractor):
-        return _each_image(image, extractor)
+        return extractor
+    if ":" in str(extractor):
+        return resolve_name(extractor)
     require_choice("extractor", extractor, BUILT_IN)
-    built_in = BUILT_IN[extractor]
-    return measure_gray(image, built_in.measure, element_type=built_in.element_type)
+    return BUILT_IN[extractor]
+
+
+def extract(image: Column | str, extractor: Extractor, result_type: DataType | None = None) -> Column:
+    """The features of each image, as an array unless ``result_type`` asks for a Spark ML vector."""
+    resolved = resolve_extractor(extractor)
+    if isinstance(resolved, BuiltIn):
+        return measure_gray(extractor, image, [resolved.measure], result_type or resolved.array_type)
+
+    def each_image(images: np.ndarray) -> list[np.ndarray]:
+        pictures = images.astype(np.uint8).reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3)
+        return [np.array(resolved(picture), dtype=float).ravel() for picture in pictures]
+
+    return map_rows("custom_extractor", each_image, image, result_type or DOUBLES, are_images)
 
 
 def extract_joined(image: Column | str, names: tuple[str, ...] = FIXED_LENGTH) -> Column:
     """Several built-in vectors end to end, with one transfer to Python and one gray conversion for all."""
     for name in names:
         require_choice("extractor", name, BUILT_IN)
-    return measure_gray(image, *(BUILT_IN[name].measure for name in names))
+    return measure_gray("_".join(names), image, [BUILT_IN[name].measure for name in names])
 
 
-def measure_gray(image: Column | str, *measures: GrayMeasure, element_type: str = "double") -> Column:
-    """The joined results of functions that each take a whole stack of gray images."""
+def gray_image(image: Column | str) -> Column:
+    """The 1,024 gray levels from which the built-in extractors start, row by row."""
+    return measure_gray("gray", image, [np.int16], SHORTS)
+
+
+def measure_gray(name: str, image: Column | str, measures: list[GrayMeasure], result_type: DataType = DOUBLES) -> Column:
+    """The results of some measures of each image's gray levels, joined; plans show the step as ``name``."""
 
     def apply(images: np.ndarray) -> np.ndarray:
         grays = gray_levels(images.reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3))
         return np.hstack([measure(grays).reshape(len(grays), -1) for measure in measures])
 
-    return map_rows("_".join(measure.__name__ for measure in measures), apply, image, element_type)
-
-
-def _each_image(image: Column | str, function: Callable[[np.ndarray], ArrayLike]) -> Column:
-    def apply(images: np.ndarray) -> list[np.ndarray]:
-        pictures = images.astype(np.uint8).reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3)
-        return [np.array(function(picture), dtype=float).ravel() for picture in pictures]
-
-    return map_rows("custom_extractor", apply, image)
+    return map_rows(name, apply, image, result_type, are_images)

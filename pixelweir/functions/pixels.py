@@ -1,9 +1,13 @@
 """Checks and layouts of 32x32 pictures held as ``array<smallint>``.
 
-An *image* is ordered row, column, channel; a *tensor* is ordered channel, row, column.
+An *image* is ordered row, column, channel; a *tensor* is ordered channel, row, column. An image is valid if
+it has 3,072 values in 0..255, none of them null.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,61 +16,50 @@ from pixelweir.options import IMAGE_SIDE
 PLANE = IMAGE_SIDE * IMAGE_SIDE
 IMAGE_VALUES = 3 * PLANE
 
+# For each value of a tensor, its place in the image.
+TENSOR_ORDER = np.arange(IMAGE_VALUES).reshape(PLANE, 3).T.ravel()
+
 # The BT.601 luma weights of red, green and blue, in units of 2**-14.
 _GRAY_WEIGHTS = (4899, 9617, 1868)
 _GRAY_BITS = 14
 _GRAY_HALF = 1 << (_GRAY_BITS - 1)
 
 
-def holds_bytes(values: Column) -> Column:
-    """Whether an array has only values in 0..255, none of them null."""
-    # Searching for an absent value gives null instead of false exactly if an element is null.
-    no_nulls = F.array_contains(values, F.lit(-1).cast("smallint")).isNotNull()
-    return no_nulls & (F.array_min(values) >= 0) & (F.array_max(values) <= 255)
-
-
-def is_image(image: Column) -> Column:
-    return (F.size(image) == IMAGE_VALUES) & holds_bytes(image)
+def are_images(arrays: pa.Array) -> np.ndarray:
+    """Inside a task: which of the arrays are valid images."""
+    is_valid = arrays.value_lengths().fill_null(0).to_numpy() == IMAGE_VALUES
+    values = arrays.filter(is_valid).flatten().fill_null(-1).to_numpy().reshape(-1, IMAGE_VALUES)
+    is_valid[is_valid] = (values.min(axis=1) >= 0) & (values.max(axis=1) <= 255)
+    return is_valid
 
 
-def image_problem(image: Column) -> Column:
-    """Why an array is no RGB image: 'no_image', 'bad_shape' or 'bad_pixel'; null if it is one."""
-    return (
-        F.when(image.isNull(), "no_image")
-        .when(F.size(image) != IMAGE_VALUES, "bad_shape")
-        .when(~holds_bytes(image), "bad_pixel")
-    )
+def is_image(image: Column | str) -> Column:
+    """Whether an array is a valid image. Extractors need no such filter: they check what they are given."""
 
+    @F.arrow_udf("boolean")
+    def check_images(arrays: pa.Array) -> pa.Array:
+        return pa.array(are_images(arrays))
 
-def tensor_to_image(tensor: Column) -> Column:
-    """Interleave the three planes of an RGB tensor. Pass a plain column: it is evaluated once per value."""
-    return F.transform(_positions(IMAGE_VALUES), lambda at: tensor[at % 3 * PLANE + _quotient(at, 3)])
+    return check_images(image)
 
 
-def image_to_tensor(image: Column) -> Column:
-    """Separate an RGB image into three planes. Pass a plain column: it is evaluated once per value."""
-    return F.transform(_positions(IMAGE_VALUES), lambda at: image[at % PLANE * 3 + _quotient(at, PLANE)])
+def image_problem(image: Column | str) -> Column:
+    """For an array that is no valid image, the reason: 'no_image', 'bad_shape' or 'bad_pixel'."""
+    return F.when(F.isnull(image), "no_image").when(F.size(image) != IMAGE_VALUES, "bad_shape").otherwise("bad_pixel")
 
 
-def gray_image(image: Column) -> Column:
-    """The 1,024 gray levels of an RGB image. Pass a plain column: it is evaluated once per value."""
-
-    def level(red_at: Column) -> Column:
-        weighted = sum(image[red_at + channel] * weight for channel, weight in enumerate(_GRAY_WEIGHTS))
-        return F.shiftright(weighted + _GRAY_HALF, _GRAY_BITS).cast("smallint")
-
-    return F.transform(_positions(IMAGE_VALUES, step=3), level)
+def tensor_to_image(tensor: str) -> Column:
+    """Interleave the three planes of the named RGB tensor."""
+    sources = text_array(np.argsort(TENSOR_ORDER)).cast("array<int>")
+    return F.transform(sources, lambda source: F.get(tensor, source))
 
 
 def gray_levels(rgb: np.ndarray) -> np.ndarray:
-    """``gray_image`` for use inside a task, over the last axis of an array."""
+    """Inside a task: the 8-bit gray level of the red, green and blue along the last axis."""
     weighted = sum(rgb[..., channel] * np.int32(weight) for channel, weight in enumerate(_GRAY_WEIGHTS))
     return (weighted + _GRAY_HALF) >> _GRAY_BITS
 
 
-def _positions(length: int, step: int = 1) -> Column:
-    return F.sequence(F.lit(0), F.lit(length - 1), F.lit(step))
-
-
-def _quotient(dividend: Column, divisor: int) -> Column:
-    return (dividend / divisor).cast("int")
+def text_array(values: Iterable) -> Column:
+    """A constant array of texts. Spark splits it while planning; thousands of literals would slow that down."""
+    return F.split(F.lit("|".join(map(str, values))), r"\|")

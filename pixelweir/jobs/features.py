@@ -1,25 +1,34 @@
 """The stored feature table."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir.functions.extractors import FIXED_LENGTH, extract_joined
-from pixelweir.functions.pixels import image_problem
-from pixelweir.operators.records import valid_images
+from pixelweir.functions.pixels import image_problem, is_image
+from pixelweir.operators.records import with_features
 from pixelweir.sinks.tables import KeyedTable
 
 _FEATURES = "record_id bigint, split string, label int, features array<double>"
 _REJECTS = "record_id bigint, split string, reason string"
+_KEY = ["record_id"]
+
+
+def feature_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """One row per record with its joined vectors, divided by split."""
+    return KeyedTable(spark, f"{out_dir}/features", _FEATURES, _KEY, divided_by=["split"])
+
+
+def reject_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The records that came without a valid image in some load, with the latest reason."""
+    return KeyedTable(spark, f"{out_dir}/rejects", _REJECTS, _KEY)
 
 
 def load_feature_table(records: DataFrame, out_dir: str, extractors: tuple[str, ...] = FIXED_LENGTH) -> DataFrame:
-    """Upsert the joined vectors of ``records`` into ``features``, divided by split, and return that table.
+    """Upsert the joined vectors of ``records`` into the feature table, and return that table.
 
-    A record loaded again replaces its earlier row. One without a valid image goes to ``rejects`` instead.
+    A record loaded again replaces its earlier row. One without a valid image goes to the rejects instead.
     """
-    spark, key = records.sparkSession, ["record_id"]
-    rejects = records.withColumn("reason", image_problem(F.col("image"))).where(F.col("reason").isNotNull())
-    KeyedTable(spark, f"{out_dir}/rejects", _REJECTS, key).write(rejects)
-    table = KeyedTable(spark, f"{out_dir}/features", _FEATURES, key, divided_by=["split"])
-    table.write(valid_images(records).withColumn("features", extract_joined("image", extractors)))
+    table = feature_table(records.sparkSession, out_dir)
+    table.write(with_features(records, extract_joined("image", extractors)))
+    rejects = records.where(~is_image("image")).withColumn("reason", image_problem("image"))
+    reject_table(records.sparkSession, out_dir).write(rejects)
     return table.read()

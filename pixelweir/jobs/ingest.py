@@ -1,44 +1,46 @@
 """Loading an image folder into tables. A rerun replaces them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelweir.functions.bitmaps import to_image
 from pixelweir.functions.extractors import Extractor, extract
-from pixelweir.functions.pixels import tensor_to_image
 from pixelweir.operators.classes import number_classes
-from pixelweir.operators.samples import accepted, load_samples, rejected_files
+from pixelweir.operators.samples import FAULTS, accepted, files_left_out, load_samples, open_samples
 from pixelweir.options import DEFAULT_EXTRACTOR, LoaderOptions
-from pixelweir.session import cached
-from pixelweir.sinks.tables import replace_table
+from pixelweir.sinks.tables import replace_table, replace_tables
 
 
 def ingest_images(
-    files: DataFrame, class_folders: DataFrame, out_dir: str, options: LoaderOptions = LoaderOptions()
+    files: DataFrame,
+    class_folders: DataFrame,
+    out_dir: str,
+    options: LoaderOptions = LoaderOptions(),
+    strict: bool = False,
 ) -> DataFrame:
-    """Write ``images`` (divided by split), ``classes`` and ``rejects``, and return the image table."""
-    with readable_samples(files, class_folders, out_dir, options) as samples:
-        return replace_table(samples, out_dir, "images", divided_by=["split"])
+    """Write ``images`` (divided by split), ``classes`` and ``rejects``, and return the image table.
+
+    Each file is read and decoded once, and no pixel is shuffled. With ``strict``, an unreadable image or one
+    in an unknown class folder fails the job instead of being set aside, and the earlier tables stay.
+    """
+    classes = number_classes(class_folders)
+    loaded = load_samples(files, classes, options)
+    images = replace_table(accepted(_refusing_faults(loaded) if strict else loaded), out_dir, "images", ["split"])
+    replace_tables(out_dir, classes=classes, rejects=files_left_out(files, classes, images))
+    return images
 
 
 def ingest_features(
     files: DataFrame, class_folders: DataFrame, out_dir: str, extractor: Extractor = DEFAULT_EXTRACTOR
 ) -> DataFrame:
     """Write ``features`` (divided by split), ``classes`` and ``rejects``, and return the feature table."""
-    features = extract(tensor_to_image(F.col("tensor")), extractor).alias("features")
-    with readable_samples(files, class_folders, out_dir, LoaderOptions()) as samples:
-        table = samples.select("file_path", "split", "label", features)
-        return replace_table(table, out_dir, "features", divided_by=["split"])
-
-
-@contextmanager
-def readable_samples(
-    files: DataFrame, class_folders: DataFrame, out_dir: str, options: LoaderOptions
-) -> Iterator[DataFrame]:
-    """Write ``classes`` and ``rejects``, and hold the loaded samples so that each file is decoded once."""
-    classes = replace_table(number_classes(class_folders), out_dir, "classes")
-    with cached(load_samples(files, classes, options)) as loaded:
-        replace_table(rejected_files(loaded), out_dir, "rejects")
-        yield accepted(loaded)
+    classes, features = number_classes(class_folders), extract(to_image("bitmap"), extractor).alias("features")
+    rows = accepted(open_samples(files, classes)).select("file_path", "split", "label", features)
+    table = replace_table(rows, out_dir, "features", ["split"])
+    replace_tables(out_dir, classes=classes, rejects=files_left_out(files, classes, table))
+    return table
+
+
+def _refusing_faults(loaded: DataFrame) -> DataFrame:
+    error = F.raise_error(F.concat_ws(": ", "reason", "file_path"))
+    return loaded.withColumn("reason", F.when(F.col("reason").isin(*FAULTS), error).otherwise(F.col("reason")))

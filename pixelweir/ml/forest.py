@@ -5,17 +5,26 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.ml.stages import Stage, class_number, label_counts, stage_param
-from pixelweir.options import SEED
+from pixelweir.ml.classes import class_moments, class_number
+from pixelweir.ml.stages import Stage, stage_param
+from pixelweir.options import SEED, require_choice, require_positive
 from pixelweir.session import cached
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
 
-_ROWS_PER_TASK = 100_000
+# Every task sends a histogram for every open node, so a fit takes few tasks until their rows fill them.
+_FEW_TASKS = 8
+_LEAST_ROWS_PER_TASK = 800
+_MOST_ROWS_PER_TASK = 100_000
+
+# About how many thresholds a node compares, over all the features that it draws.
+_THRESHOLDS_PER_NODE = 256
+_FEWEST_BINS, _MOST_BINS = 4, 32
 
 
 @dataclass(frozen=True)
@@ -24,16 +33,24 @@ class Forest:
 
     Unpruned trees grow with the data, and the model has to fit into every executor. ``max_leaves`` bounds a
     tree by asking for larger leaves once there are more rows than that.
+
+    Spark ML cuts a feature at quantiles, into ``max_bins`` ranges. By default long vectors get fewer bins per
+    feature, since a node then has that many more features to choose from.
     """
 
     n_trees: int = 100
     max_depth: int = MAX_DEPTH
     seed: int = SEED
     max_leaves: int = 50_000
+    max_bins: int | None = None
+
+    def __post_init__(self):
+        require_positive("n_trees", self.n_trees)
+        require_positive("max_leaves", self.max_leaves)
+        require_choice("max_depth", self.max_depth, range(1, MAX_DEPTH + 1))
 
     def fit(self, rows: DataFrame) -> PipelineModel:
-        counts = label_counts(rows, at_least=1)
-        labels, n_rows = list(counts), sum(counts.values())
+        moments = class_moments(rows, at_least=1)
         classifier = RandomForestClassifier(
             labelCol="class_no",
             predictionCol="predicted_no",
@@ -41,12 +58,18 @@ class Forest:
             probabilityCol="",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=math.ceil(n_rows / self.max_leaves),
+            maxBins=self.max_bins or _bins_for(moments.n_used_features),
+            minInstancesPerNode=math.ceil(moments.n_rows / self.max_leaves),
             seed=self.seed,
             cacheNodeIds=True,
         )
-        with cached(_in_stable_order(rows, n_rows).select("features", class_number(labels))) as arranged:
-            return PipelineModel([classifier.fit(arranged), ClassLabels(labels=labels)])
+        # Positions that are padding in every row would take up most of the features that a node draws.
+        is_padded = 0 < moments.n_used_features < moments.n_features / 2
+        trim = PipelineModel([VarianceThresholdSelector(outputCol="varying").fit(rows)] if is_padded else [])
+        classifier.setFeaturesCol("varying" if is_padded else "features")
+        arranged = trim.transform(_in_stable_order(rows, moments.n_rows))
+        with cached(arranged.select(classifier.getFeaturesCol(), class_number(moments.labels))) as training:
+            return PipelineModel([*trim.stages, classifier.fit(training), ClassLabels(labels=moments.labels)])
 
 
 class ClassLabels(Stage):
@@ -55,16 +78,19 @@ class ClassLabels(Stage):
     labels = stage_param("labels", "the training labels in ascending order")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        label = F.lit(self.getOrDefault(self.labels))[F.col("predicted_no").cast("int")]
-        return rows.withColumn("prediction", label).drop("predicted_no")
+        label = F.get(F.lit(self.getOrDefault(self.labels)), F.expr("int(predicted_no)"))
+        return rows.withColumn("prediction", label).drop("predicted_no", "varying")
+
+
+def _bins_for(n_features: int) -> int:
+    return min(max(round(_THRESHOLDS_PER_NODE / math.sqrt(n_features or 1)), _FEWEST_BINS), _MOST_BINS)
 
 
 def _in_stable_order(rows: DataFrame, n_rows: int) -> DataFrame:
     """Place and sort rows by their content: the bootstrap draws by position, also when a task is run again.
 
-    All columns go into the hash, so ids spread the copies of an image. Every task sends histograms for every
-    open node, so on small inputs fewer tasks are faster.
+    All columns go into the hash, so ids spread the copies of an image.
     """
-    tasks = math.ceil(max(math.sqrt(n_rows) / 15, n_rows / _ROWS_PER_TASK))
+    tasks = math.ceil(max(min(n_rows / _LEAST_ROWS_PER_TASK, _FEW_TASKS), n_rows / _MOST_ROWS_PER_TASK))
     placed = rows.select("features", "label", F.xxhash64(*sorted(rows.columns)).alias("place"))
     return placed.repartition(tasks, "place").sortWithinPartitions("place")

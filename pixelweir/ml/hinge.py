@@ -1,13 +1,14 @@
-"""Linear support vector machines for all pairs of classes, fitted together by Newton's method.
+"""Linear support vector machines for all pairs of classes, fitted together.
 
 For each pair this minimizes ``|w|^2 / 2 + C * sum(max(0, 1 - y * (w.x + b)))``, with y = +1 for the first
-class. The hinge is smoothed over a band that narrows step by step (Chapelle, 2007). Spark ML's ``LinearSVC``
-solves the same problem, but one pair at a time and in hundreds of passes over the rows.
+class. Spark ML's ``LinearSVC`` solves the same problem, but one pair at a time and in hundreds of passes over
+the rows. Newton's method needs a few passes, and all pairs share them.
 
 Tasks first solve each pair on a bounded draw of its rows. If that draw was not everything, passes over all
 rows then carry those solutions to the optimum; they shuffle sums, never rows.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations
@@ -19,41 +20,46 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.functions.arrays import to_lists, to_matrix
+from pixelweir.functions.arrays import map_rows, to_lists, to_matrix
+from pixelweir.ml import newton
 from pixelweir.session import cached
 
 START_ROWS_PER_CLASS = 16_384
 
-# A band of width h leaves the objective at most a share of 2h above its minimum.
-_BAND_WIDTHS = (1.0, 0.2, 0.04, 0.01)
-_STEP_SIZES = np.append(0, 2 ** -np.arange(0, 20, 0.5))
-_TOLERANCE = 1e-3
-_MAX_STEPS_PER_BAND = 100
-_INTERCEPT_DAMPING = 1e-2
+# A task holds one Hessian per pair, so with many classes the pairs take turns.
+_PAIRS_AT_ONCE = 64
 _TASKS_PER_PARTIAL_SUM = 128
 _PER_PAIR = "pair_no int, values array<double>"
 
-# (weights, band width) to (Newton step, the decrease it promises), and (weights, step, width) to losses.
-_StepFinder = Callable[[np.ndarray, float], np.ndarray]
-_LineSearch = Callable[[np.ndarray, np.ndarray, float], np.ndarray]
+Pair = tuple[int, int]
+FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 
-def class_pairs(labels: list[int]) -> list[tuple[int, int]]:
+def class_pairs(labels: list[int]) -> list[Pair]:
     return list(combinations(labels, 2))
 
 
 def fit_pairs(
-    rows: DataFrame, label_counts: dict[int, int], c: float, start_rows: int = START_ROWS_PER_CLASS
+    rows: DataFrame,
+    label_counts: dict[int, int],
+    c: float,
+    feature_map: FeatureMap = np.asarray,
+    start_rows: int = START_ROWS_PER_CLASS,
 ) -> np.ndarray:
-    """From ``label`` and the array ``features``: for each of ``class_pairs``, the weights and then the intercept."""
-    pairs = class_pairs(list(label_counts))
+    """For each of ``class_pairs``, the weights and then the intercept.
+
+    The rows have a ``label`` and the array ``features``. ``feature_map`` turns a matrix of those into the x.
+    """
+    all_pairs = class_pairs(list(label_counts))
+    turns = [all_pairs[at : at + _PAIRS_AT_ONCE] for at in range(0, len(all_pairs), _PAIRS_AT_ONCE)]
     shares = {label: min(1.0, start_rows / count) for label, count in label_counts.items()}
-    weights = _starting_weights(rows, pairs, shares, c)
-    if min(shares.values()) == 1:
-        return weights
-    with cached(rows.select("label", "features")) as all_rows:
-        find_steps, search = partial(_steps_over, all_rows, pairs, c), partial(_losses_over, all_rows, pairs)
-        return _minimize(weights, c, _BAND_WIDTHS[1:], find_steps, search)
+    is_everything = min(shares.values()) == 1
+    drawn = rows if is_everything else rows.sampleBy("label", shares, seed=0)
+    starts = [_solve_in_tasks(drawn, pairs, c, feature_map) for pairs in turns]
+    if is_everything:
+        return np.vstack(starts)
+    with cached(rows.select("label", map_rows("feature_map", feature_map, "features").alias("features"))) as mapped:
+        return np.vstack([_refine(mapped, pairs, weights, c) for pairs, weights in zip(turns, starts)])
 
 
 def pair_objectives(rows: DataFrame, labels: list[int], weights: np.ndarray, c: float) -> DataFrame:
@@ -71,86 +77,92 @@ def pair_objectives(rows: DataFrame, labels: list[int], weights: np.ndarray, c:
             "label_b": label_b,
             "weights": to_lists(weights[:, :-1]),
             "intercept": weights[:, -1],
-            "penalty": _penalty(weights),
+            "penalty": newton.penalty(weights),
         }
     )
     sums = _sum_per_pair(rows, pairs, count_and_loss)
-    return sums.join(rows.sparkSession.createDataFrame(solutions), "pair_no").select(
+    return sums.join(rows.sparkSession.createDataFrame(solutions), "pair_no").selectExpr(
         "label_a",
         "label_b",
-        F.rint(F.col("values")[0]).cast("bigint").alias("n_rows"),
+        "bigint(rint(values[0])) as n_rows",
         "weights",
         "intercept",
-        (F.col("penalty") + c * F.col("values")[1]).alias("objective"),
+        f"penalty + double({c}) * values[1] as objective",
     )
 
 
-def _starting_weights(
-    rows: DataFrame, pairs: list[tuple[int, int]], shares: dict[int, float], c: float
-) -> np.ndarray:
+def _solve_in_tasks(drawn: DataFrame, pairs: list[Pair], c: float, feature_map: FeatureMap) -> np.ndarray:
+    """One task per pair, which gets the bounded draw of its two classes."""
+
     def solve(group: pa.Table) -> pa.Table:
         pair_no = group["pair_no"][0].as_py()
         ordered = group.sort_by("place")
-        signed = _signed_rows(ordered["label"].to_numpy(), to_matrix(ordered["features"]), pairs[pair_no])
+        signed = _signed_rows(ordered["label"].to_numpy(), feature_map(to_matrix(ordered["features"])), pairs[pair_no])
 
         def find_step(weights: np.ndarray, width: float) -> np.ndarray:
-            return _newton_step(weights[0], _slope_and_curvature(signed, weights[0], width), c)[None]
+            return newton.newton_step(weights[0], newton.slope_and_curvature(signed, weights[0], width), c)[None]
 
-        def search(weights: np.ndarray, steps: np.ndarray, width: float) -> np.ndarray:
-            return _losses_along(signed, weights[0], steps[0], width)[None]
+        def try_step(weights: np.ndarray, steps: np.ndarray, width: float) -> np.ndarray:
+            return newton.losses_along(signed, weights[0], steps[0], width)[None]
 
-        solution = _minimize(np.zeros((1, signed.shape[1])), c, _BAND_WIDTHS, find_step, search)
+        solution = newton.minimize(np.zeros((1, signed.shape[1])), c, newton.BAND_WIDTHS, find_step, try_step)
         return pa.Table.from_batches([_pair_row(pair_no, solution[0])])
 
-    own_pairs = [(label, pair_no) for pair_no, pair in enumerate(pairs) for label in pair]
-    memberships = pa.table(list(np.int32(own_pairs).T), names=["label", "pair_no"])
+    memberships = ", ".join(f"if(label in {pair}, {pair_no}, null)" for pair_no, pair in enumerate(pairs))
     return _collect_per_pair(
-        rows.sampleBy("label", shares, seed=0)
-        .select("label", "features", F.xxhash64("label", "features").alias("place"))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(memberships)), "label")
+        drawn.selectExpr("label", "features", "xxhash64(label, features) as place")
+        .selectExpr("*", f"explode(array_compact(array({memberships}))) as pair_no")
         .repartitionById(len(pairs), "pair_no")
         .groupBy("pair_no")
         .applyInArrow(solve, _PER_PAIR)
     )
 
 
-def _steps_over(
-    rows: DataFrame, pairs: list[tuple[int, int]], c: float, weights: np.ndarray, width: float
-) -> np.ndarray:
+def _refine(rows: DataFrame, pairs: list[Pair], weights: np.ndarray, c: float) -> np.ndarray:
+    find_steps, try_steps = partial(_steps_over, rows, pairs, c), partial(_losses_over, rows, pairs)
+    return newton.minimize(weights, c, newton.BAND_WIDTHS[1:], find_steps, try_steps)
+
+
+def _steps_over(rows: DataFrame, pairs: list[Pair], c: float, weights: np.ndarray, width: float) -> np.ndarray:
     """One pass. Each pair's Newton system is solved where its sums meet, so only the steps come back."""
 
+    def derivatives(pair_no: int, signed: np.ndarray) -> np.ndarray:
+        return newton.slope_and_curvature(signed, weights[pair_no], width)
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair_no, sums in zip(batch["pair_no"].to_pylist(), to_matrix(batch["values"])):
-                yield _pair_row(pair_no, _newton_step(weights[pair_no], sums, c))
+                yield _pair_row(pair_no, newton.newton_step(weights[pair_no], sums, c))
 
-    sums = _sum_per_pair(rows, pairs, lambda no, signed: _slope_and_curvature(signed, weights[no], width))
-    return _collect_per_pair(sums.mapInArrow(solve, _PER_PAIR))
+    return _collect_per_pair(_sum_per_pair(rows, pairs, derivatives).mapInArrow(solve, _PER_PAIR))
 
 
 def _losses_over(
-    rows: DataFrame, pairs: list[tuple[int, int]], weights: np.ndarray, steps: np.ndarray, width: float
+    rows: DataFrame, pairs: list[Pair], weights: np.ndarray, steps: np.ndarray, width: float
 ) -> np.ndarray:
     """One pass that tries every step size for every pair."""
-    sums = _sum_per_pair(rows, pairs, lambda no, signed: _losses_along(signed, weights[no], steps[no], width))
-    return _collect_per_pair(sums)
 
+    def losses(pair_no: int, signed: np.ndarray) -> np.ndarray:
+        return newton.losses_along(signed, weights[pair_no], steps[pair_no], width)
 
-def _sum_per_pair(
-    rows: DataFrame, pairs: list[tuple[int, int]], measure: Callable[[int, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """The sum of ``measure`` over all batches of rows, added up in two levels so that no task gets all parts."""
+    return _collect_per_pair(_sum_per_pair(rows, pairs, losses))
 
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sum_per_pair(rows: DataFrame, pairs: list[Pair], measure: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+    """The sum of ``measure`` over all rows: within each task, then in two levels so that no task gets all parts."""
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
         for batch in batches:
             labels, features = batch["label"].to_numpy(), to_matrix(batch["features"])
             for pair_no, pair in enumerate(pairs):
-                yield _pair_row(pair_no, measure(pair_no, _signed_rows(labels, features, pair)))
+                sums[pair_no] += measure(pair_no, _signed_rows(labels, features, pair))
+        return (_pair_row(pair_no, values) for pair_no, values in sums.items())
 
     return (
         rows.select("label", "features")
-        .mapInArrow(measure_batches, _PER_PAIR)
-        .withColumn("part", F.floor(F.spark_partition_id() / _TASKS_PER_PARTIAL_SUM))
+        .mapInArrow(sum_in_task, _PER_PAIR)
+        .selectExpr("*", f"spark_partition_id() div {_TASKS_PER_PARTIAL_SUM} as part")
         .groupBy("pair_no", "part")
         .agg(Summarizer.sum(array_to_vector("values")).alias("values"))
         .groupBy("pair_no")
@@ -158,58 +170,15 @@ def _sum_per_pair(
     )
 
 
-def _pair_row(pair_no: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"pair_no": np.int32([pair_no]), "values": to_lists([values])})
-
-
-def _collect_per_pair(per_pair: DataFrame) -> np.ndarray:
-    return to_matrix(per_pair.toArrow().sort_by("pair_no")["values"])
-
-
-def _minimize(
-    weights: np.ndarray, c: float, widths: tuple[float, ...], find_steps: _StepFinder, search: _LineSearch
-) -> np.ndarray:
-    for width in widths:
-        for _ in range(_MAX_STEPS_PER_BAND):
-            found = find_steps(weights, width)
-            steps, promised = found[:, :-1], found[:, -1]
-            candidates = weights[:, None] + _STEP_SIZES[:, None] * steps[:, None]
-            objectives = _penalty(candidates) + c * search(weights, steps, width)
-            best = objectives.argmin(axis=1)
-            weights = candidates[np.arange(len(weights)), best]
-            if np.all((promised <= _TOLERANCE * objectives[:, 0]) | (best == 0)):
-                break
-    return weights
-
-
-def _signed_rows(labels: np.ndarray, features: np.ndarray, pair: tuple[int, int]) -> np.ndarray:
-    """The pair's rows as y * (x, 1), so that their product with the weights is the margin."""
+def _signed_rows(labels: np.ndarray, features: np.ndarray, pair: Pair) -> np.ndarray:
     own = np.isin(labels, pair)
     signs = np.where(labels[own] == pair[0], 1.0, -1.0)[:, None]
     return np.hstack([features[own] * signs, signs])
 
 
-def _penalty(weights: np.ndarray) -> np.ndarray:
-    return np.square(weights[..., :-1]).sum(axis=-1) / 2
-
-
-def _slope_and_curvature(signed: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
-    """The gradient of the smoothed loss, followed by its Hessian."""
-    shortfall = 1 - signed @ weights
-    in_band = signed[(shortfall > 0) & (shortfall <= width)]
-    return np.append(-np.clip(shortfall / width, 0, 1) @ signed, in_band.T @ in_band / width)
-
-
-def _newton_step(weights: np.ndarray, slope_and_curvature: np.ndarray, c: float) -> np.ndarray:
-    """The step to the minimum of the quadratic model, followed by the decrease that the model promises."""
-    size = len(weights)
-    gradient = np.append(weights[:-1], 0) + c * slope_and_curvature[:size]
-    ridge = np.diag(np.append(np.ones(size - 1), _INTERCEPT_DAMPING))
-    step = -np.linalg.solve(ridge + c * slope_and_curvature[size:].reshape(size, size), gradient)
-    return np.append(step, -gradient @ step / 2)
+def _pair_row(pair_no: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"pair_no": np.int32([pair_no]), "values": to_lists([values])})
 
 
-def _losses_along(signed: np.ndarray, weights: np.ndarray, step: np.ndarray, width: float) -> np.ndarray:
-    shortfall = np.maximum(1 - signed @ weights - _STEP_SIZES[:, None] * (signed @ step), 0)
-    in_band = np.minimum(shortfall, width)
-    return (shortfall - in_band + in_band**2 / (2 * width)).sum(axis=1)
+def _collect_per_pair(per_pair: DataFrame) -> np.ndarray:
+    return to_matrix(per_pair.toArrow().sort_by("pair_no")["values"])

@@ -49,12 +49,20 @@ def gamma_scale(vectors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pick_landmarks(vectors: DataFrame, count: int, seed: int = SEED) -> np.ndarray:
-    """At most ``count`` different ``features``, drawn by a hash so that the layout of the rows doesn't matter."""
-    drawn = vectors.select("features", F.xxhash64(F.lit(seed), "features").alias("draw"))
-    lowest = drawn.select("draw").distinct().orderBy("draw").limit(count)
-    picked = drawn.join(F.broadcast(lowest), "draw", "semi").dropDuplicates(["draw"])
-    return to_matrix(picked.toArrow().sort_by("draw")["features"])
+def pick_landmarks(vectors: DataFrame, count: int, n_rows: int, seed: int = SEED) -> np.ndarray:
+    """The ``count`` different ``features`` with the lowest hashes, or all if there are fewer.
+
+    Only the rows below a cut-off are shuffled, about twice as many as are wanted. The cut-off is raised if
+    copies among the ``n_rows`` leave too few.
+    """
+    drawn = vectors.selectExpr("features", f"xxhash64({seed}, features) as draw")
+    share = 2 * count / n_rows
+    while True:
+        lowest = drawn.where(f"draw / pow(2, 64) + 0.5 <= {share}").dropDuplicates(["draw"]).orderBy("draw")
+        picked = lowest.limit(count).toArrow()
+        if len(picked) == count or share >= 1:
+            return to_matrix(picked["features"])
+        share *= 16
 
 
 def nystroem_basis(kernel: Kernel, landmarks: np.ndarray) -> np.ndarray:

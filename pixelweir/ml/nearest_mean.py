@@ -2,21 +2,20 @@
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions.arrays import map_rows
-from pixelweir.ml.stages import Stage, label_counts, stage_param
+from pixelweir.ml.classes import class_moments
+from pixelweir.ml.stages import Stage, stage_param
 
 
 class NearestMean:
     """Keeps the mean feature vector of each label."""
 
     def fit(self, rows: DataFrame) -> "NearestMeanModel":
-        labels = list(label_counts(rows, at_least=1))
-        means = dict(rows.groupBy("label").agg(vector_to_array(Summarizer.mean(F.col("features")))).collect())
-        return NearestMeanModel(labels=labels, means=[means[label] for label in labels])
+        moments = class_moments(rows, at_least=1)
+        return NearestMeanModel(labels=moments.labels, means=moments.means.tolist())
 
 
 class NearestMeanModel(Stage):

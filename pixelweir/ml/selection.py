@@ -1,18 +1,21 @@
 """Choosing among models: by name, or by how they do on held-out rows."""
 
 from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelweir.ml.classes import label_counts
 from pixelweir.ml.forest import Forest
-from pixelweir.ml.stages import Learner, label_counts, predict
+from pixelweir.ml.stages import Learner, predict
 from pixelweir.ml.svm import Svm
 from pixelweir.operators.metrics import confusion, summarize
 from pixelweir.options import MODEL_KINDS, require_choice
 from pixelweir.session import concurrently
+from pixelweir.sinks.tables import GrowingTable
+
+_CELLS = "trial_no int, label int, prediction int, n_pairs bigint"
 
 
 class Trial(NamedTuple):
@@ -24,35 +27,36 @@ class Trial(NamedTuple):
     held_out: DataFrame
 
 
-def learner_for(model_kind: str) -> Learner:
-    """The random forest ('rf') or the support vector classifier ('svm') with its default settings."""
+def learner_for(model_kind: str, **settings) -> Learner:
+    """The random forest ('rf') or the support vector classifier ('svm'); settings not given keep their defaults."""
     require_choice("model", model_kind, MODEL_KINDS)
-    return Forest() if model_kind == "rf" else Svm()
+    return Forest(**settings) if model_kind == "rf" else Svm(**settings)
 
 
-def compare(trials: Iterable[Trial]) -> DataFrame:
+def compare(trials: Iterable[Trial], out_dir: str) -> DataFrame:
     """Fit all trials side by side. One row per trial and label, with the trial's metrics repeated on each.
 
+    Each trial leaves its counts in the table ``confusion``, so its model is let go as soon as it has scored.
     ``is_best`` marks the most accurate trial, the earliest of a tie. The trials must share their training
     labels, of which there must be two; each of them is listed even if no scored row has or gets it.
     """
     trials = list(trials)
-    spark, keys = trials[0].training.sparkSession, ["trial_no", *trials[0].settings]
+    spark = trials[0].training.sparkSession
     labels = list(label_counts(trials[0].training, at_least=2))
-    listed = spark.range(1).select(F.explode(F.lit(labels)).alias("label"))
-    empty_cells = listed.select("label", F.col("label").alias("prediction"), F.lit(0).alias("n_pairs"))
-
-    def scored(trial_no: int) -> DataFrame:
-        settings, learner, training, held_out = trials[trial_no]
-        cells = confusion(predict(learner.fit(training), held_out)).unionByName(empty_cells)
-        return cells.withColumns({name: F.lit(value) for name, value in zip(keys, [trial_no, *settings.values()])})
-
-    cells = reduce(DataFrame.unionByName, concurrently(spark, scored, range(len(trials))))
-    summaries = summarize(cells, keys, keep_classes=True)
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("accuracy"), *summaries.columns)))
-    return (
-        summaries.agg(best_first.alias("trials"))
-        .select(F.posexplode("trials").alias("rank", "trial"))
-        .select("trial.*", (F.col("rank") == 0).alias("is_best"))
-        .select(*keys[1:], F.inline("classes"), "accuracy", "macro_f1", "is_best")
+    cells = GrowingTable(spark, f"{out_dir}/confusion", _CELLS)
+
+    def run(trial_no: int) -> None:
+        _, learner, training, held_out = trials[trial_no]
+        scored = predict(learner.fit(training), held_out)
+        cells.write(confusion(scored).withColumn("trial_no", F.lit(trial_no)), trial_no)
+
+    concurrently(spark, run, range(len(trials)))
+    listed = spark.range(len(trials), numPartitions=1).withColumn("label", F.explode(F.lit(labels)))
+    empty_cells = listed.selectExpr("int(id) as trial_no", "label", "label as prediction", "0L as n_pairs")
+    summaries = summarize(cells.read().unionByName(empty_cells), ["trial_no"], keep_classes=True)
+    best = summaries.selectExpr("min_by(trial_no, struct(-accuracy, trial_no))").scalar()
+    settings = (
+        F.get(F.lit([trial.settings[name] for trial in trials]), "trial_no").alias(name) for name in trials[0].settings
     )
+    is_best = (F.col("trial_no") == best).alias("is_best")
+    return summaries.select(*settings, F.inline("classes"), "accuracy", "macro_f1", is_best)

@@ -1,38 +1,33 @@
 """What all models share: the feature extractor stage, and the terms on which a learner plugs in."""
 
+from collections.abc import Callable
+from contextlib import suppress
 from pkgutil import resolve_name
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.functions.extractors import Extractor, extract
-from pixelweir.operators.records import labelled_images, valid_images
+from pixelweir.functions.arrays import VECTOR
+from pixelweir.functions.extractors import Extractor, extract, resolve_extractor
+from pixelweir.operators.records import labelled, with_features
 from pixelweir.options import DEFAULT_EXTRACTOR
 from pixelweir.session import cached
 
-# Models grow with the number of classes. More than this means that the labels are not class numbers.
-MAX_CLASSES = 1000
-
 
 class Learner(Protocol):
     """Anything that fits a model to the columns ``features`` (a vector) and ``label``.
 
-    The model must add a ``prediction`` column and support Spark ML's ``save`` and ``load``. Every
-    classifier of ``pyspark.ml`` qualifies.
+    The model must have ``transform(rows)``, which adds a ``prediction`` column, ``save(path)``, and the class
+    method ``load(path)``. Every classifier of ``pyspark.ml`` qualifies, and so does any ``Stage``.
     """
 
     def fit(self, rows: DataFrame, /) -> Transformer: ...
 
 
-class TooFewLabels(ValueError):
-    """The training rows hold fewer classes than the learner needs."""
-
-
 class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A transformer that consists of its parameters, so that it is saved as JSON and never as a pickle."""
 
@@ -40,6 +35,9 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(**values)
 
+    def param_values(self) -> dict[str, Any]:
+        return {param.name: value for param, value in self.extractParamMap().items()}
+
 
 def stage_param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
@@ -51,20 +49,15 @@ class FeatureExtractor(Stage):
     extractor = stage_param("extractor", "a built-in name, a function, or its 'module:name'")
 
     def __init__(self, extractor: Extractor = DEFAULT_EXTRACTOR):
-        super().__init__(extractor=_import_name(extractor) or extractor)
+        resolve_extractor(extractor)
+        super().__init__(extractor=extractor)
 
     def training_vectors(self, images: DataFrame) -> DataFrame:
         """The labelled images with their vectors in place of their pixels."""
-        return self.transform(labelled_images(images)).drop("image")
-
-    def write(self) -> MLWriter:
-        if callable(self.getOrDefault(self.extractor)):
-            raise ValueError("to be saved with a model, an extractor must be importable as 'module:name'")
-        return super().write()
+        return self.transform(labelled(images)).drop("image")
 
     def _transform(self, images: DataFrame) -> DataFrame:
-        features = extract("image", self.getOrDefault(self.extractor))
-        return valid_images(images).withColumn("features", array_to_vector(features))
+        return with_features(images, extract("image", self.getOrDefault(self.extractor), VECTOR))
 
 
 def image_model(extractor: FeatureExtractor, fitted: Transformer) -> PipelineModel:
@@ -85,29 +78,13 @@ def extractor_of(model: PipelineModel) -> Extractor:
 
 def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     """The rows with an integer ``prediction`` and what else the model adds, without images and vectors."""
-    scored = model.transform(rows).drop("image", "features")
-    return scored.withColumn("prediction", scored["prediction"].cast("int"))
-
-
-def label_counts(rows: DataFrame, at_least: int) -> dict[int, int]:
-    """The number of rows for each label, in ascending order of the labels."""
-    counts = dict(rows.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"the training rows hold more than {MAX_CLASSES} labels")
-    if len(counts) < at_least:
-        raise TooFewLabels(f"the training rows hold {len(counts)} labels; the model needs {at_least}")
-    return counts
-
-
-def class_number(labels: list[int]) -> Column:
-    """``class_no``, the position of ``label`` among ``labels``: Spark ML wants classes numbered without gaps."""
-    position = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
-    return position.alias("class_no", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
+    return model.transform(rows).drop("image", "features").withColumn("prediction", F.expr("int(prediction)"))
 
 
-def _import_name(function: Extractor) -> str | None:
-    try:
-        name = f"{function.__module__}:{function.__qualname__}"
-        return name if resolve_name(name) is function else None
-    except (AttributeError, ImportError, ValueError):
-        return None
+def import_name(definition: Callable) -> str:
+    """The 'module:name' under which another process finds a function or class."""
+    with suppress(AttributeError, ImportError, ValueError):
+        name = f"{definition.__module__}:{definition.__qualname__}"
+        if resolve_name(name) is definition:
+            return name
+    raise ValueError(f"to be saved with a model, {definition!r} must be importable as 'module:name'")

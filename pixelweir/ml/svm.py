@@ -5,14 +5,15 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.functions.arrays import map_rows
+from pixelweir.functions.arrays import INTEGERS, VECTOR, map_rows
+from pixelweir.ml.classes import ClassMoments, class_moments, class_number
 from pixelweir.ml.hinge import class_pairs, fit_pairs
-from pixelweir.ml.kernels import KERNELS, Kernel, gamma_scale, nystroem_basis, pick_landmarks
-from pixelweir.ml.stages import Stage, class_number, label_counts, stage_param
+from pixelweir.ml.kernels import KERNELS, Kernel, nystroem_basis, pick_landmarks
+from pixelweir.ml.stages import Stage, stage_param
 from pixelweir.options import SEED, require_choice, require_positive
 from pixelweir.session import cached
 
@@ -25,7 +26,7 @@ class Svm:
 
     A kernel other than 'linear' is expressed through ``n_landmarks`` of the training vectors. All rows are
     fitted, but the size of the model and the cost of a prediction do not grow with them.
-    ``gamma`` is a number, 'scale' (see ``gamma_scale``) or 'auto' (one over the vector length).
+    ``gamma`` is a number, 'auto' (one over the vector length) or 'scale' (that, over the variance of all values).
     """
 
     c: float = 1.0
@@ -45,31 +46,30 @@ class Svm:
             require_positive("gamma", self.gamma)
 
     def fit(self, rows: DataFrame) -> "SvmModel":
-        counts = label_counts(rows, at_least=2)
+        moments = class_moments(rows, at_least=2)
         vectors = rows.select("label", vector_to_array("features").alias("features"))
+        kernel = Kernel(self.kernel, self._gamma_for(moments), self.degree)
         if self.kernel == "linear":
-            kernel, landmarks = Kernel("linear"), np.empty(0)
-            solutions = fit_pairs(vectors, counts, self.c)
+            landmarks = np.empty(0)
+            solutions = fit_pairs(vectors, moments.counts, self.c)
             weights = solutions[:, :-1]
         else:
-            landmarks = pick_landmarks(vectors, self.n_landmarks, self.seed)
-            kernel = Kernel(self.kernel, self._gamma_for(vectors, landmarks.shape[1]), self.degree)
+            landmarks = pick_landmarks(vectors, self.n_landmarks, moments.n_rows, self.seed)
             basis = nystroem_basis(kernel, landmarks)
-            mapped = map_rows("nystroem_map", lambda chunk: kernel.between(chunk, landmarks) @ basis, "features")
-            solutions = fit_pairs(vectors.withColumn("features", mapped), counts, self.c)
+            solutions = fit_pairs(vectors, moments.counts, self.c, lambda x: kernel.between(x, landmarks) @ basis)
             weights = solutions[:, :-1] @ basis.T
         return SvmModel(
-            labels=list(counts),
+            labels=moments.labels,
             kernel=asdict(kernel),
             landmarks=landmarks.tolist(),
             weights=weights.tolist(),
             intercepts=solutions[:, -1].tolist(),
         )
 
-    def _gamma_for(self, vectors: DataFrame, n_features: int) -> float:
+    def _gamma_for(self, moments: ClassMoments) -> float:
         if self.gamma == "scale":
-            return gamma_scale(vectors).first().gamma
-        return 1 / n_features if self.gamma == "auto" else self.gamma
+            return 1 / (moments.n_features * moments.pooled_variance or 1)
+        return 1 / moments.n_features if self.gamma == "auto" else self.gamma
 
 
 class SvmModel(Stage):
@@ -97,7 +97,7 @@ class SvmModel(Stage):
             first_wins = margins(chunk) > 0
             return labels[(first_wins @ for_first + ~first_wins @ for_second).argmax(axis=1, keepdims=True)]
 
-        return rows.withColumn("prediction", map_rows("svm_vote", vote, vector_to_array("features"), "int")[0])
+        return rows.withColumn("prediction", map_rows("svm_vote", vote, vector_to_array("features"), INTEGERS)[0])
 
 
 @dataclass(frozen=True)
@@ -112,15 +112,15 @@ class CalibratedSvm:
 
     def fit(self, rows: DataFrame) -> "CalibratedSvmModel":
         model = self.svm.fit(rows)
-        margins = map_rows("svm_margins", model.margin_function(), vector_to_array("features"))
+        margins = map_rows("svm_margins", model.margin_function(), vector_to_array("features"), VECTOR)
         class_no = class_number(model.getOrDefault(model.labels))
-        with cached(rows.select(array_to_vector(margins).alias("features"), class_no)) as scored:
+        with cached(rows.select(margins.alias("features"), class_no)) as scored:
             # The penalty keeps the probabilities finite where the training rows are separated perfectly.
             regression = LogisticRegression(
                 labelCol="class_no", family="multinomial", regParam=1 / scored.count(), tol=1e-4
             ).fit(scored)
         return CalibratedSvmModel(
-            **{param.name: value for param, value in model.extractParamMap().items()},
+            **model.param_values(),
             slopes=regression.coefficientMatrix.toArray().tolist(),
             offsets=regression.interceptVector.toArray().tolist(),
         )

@@ -1,5 +1,6 @@
 """Features of single pictures as tables, and statistics of them over classes."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -7,29 +8,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions import gradients, textures
 from pixelweir.functions.arrays import to_lists, to_matrix
 from pixelweir.functions.bitmaps import pictures
 from pixelweir.functions.extractors import BUILT_IN, FIXED_LENGTH, extract_joined, measure_gray
-from pixelweir.functions.pixels import gray_levels
+from pixelweir.functions.pixels import are_images, gray_levels
+from pixelweir.operators.records import with_features
 from pixelweir.options import IMAGE_SIDE
 
+# A co-occurrence matrix takes half a megabyte. With more of them than this, a task hands on what it has.
+_MATRICES_PER_TASK = 256
+
 
 def hog_cell_table(images: DataFrame) -> DataFrame:
     """One row per image and 8x8 cell, with the edge ``strengths`` of its nine directions."""
     side, bins = IMAGE_SIDE // gradients.HOG_CELL, gradients.HOG_BINS
-    cell_no = F.col("cell_no")
     return (
-        images.select("record_id", measure_gray("image", gradients.hog_cells).alias("cells"))
-        .withColumn("cell_no", F.explode(F.sequence(F.lit(0), F.lit(side * side - 1))))
-        .select(
+        with_features(images, measure_gray("hog_cells", "image", [gradients.hog_cells]))
+        .selectExpr("record_id", "features", f"explode(sequence(0, {side * side - 1})) as cell_no")
+        .selectExpr(
             "record_id",
-            (cell_no / side).cast("int").alias("cell_row"),
-            (cell_no % side).alias("cell_col"),
-            F.slice("cells", cell_no * bins + 1, bins).alias("strengths"),
+            f"int(cell_no div {side}) as cell_row",
+            f"cell_no % {side} as cell_col",
+            f"slice(features, cell_no * {bins} + 1, {bins}) as strengths",
         )
     )
 
@@ -41,7 +45,7 @@ def vectors_by_extractor(images: DataFrame, names: tuple[str, ...] = FIXED_LENGT
         F.struct(F.lit(name).alias("extractor"), F.slice("joined", start, length).alias("features"))
         for name, start, length in zip(names, accumulate(lengths, initial=1), lengths)
     ]
-    joined = images.withColumn("joined", extract_joined("image", names))
+    joined = with_features(images, extract_joined("image", names), "joined")
     return joined.select(*images.drop("image").columns, F.inline(F.array(*parts)))
 
 
@@ -69,32 +73,39 @@ def feature_profiles(vectors: DataFrame, keys: list[str]) -> DataFrame:
 def pooled_cooccurrences(images: DataFrame) -> DataFrame:
     """The gray-level co-occurrence matrices of all images of each label, as one row per occupied cell.
 
-    An image has some 4,000 pixel pairs. Tasks count them for thousands of images at a time, so the rows
-    that reach the shuffle are cells of a matrix, not pairs.
+    An image has some 4,000 pixel pairs. A task counts those of all its images, so the rows that reach the
+    shuffle are cells of a matrix, not pairs. The window sees one matrix of at most 32,896 cells.
     """
     levels = textures.GRAY_LEVELS
+    cell_keys = ["label", "angle", "level_low", "level_high"]
+
+    def drained(matrices: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while matrices:
+            (label, angle), counts = matrices.popitem()
+            cells = np.flatnonzero(counts)
+            keys = np.int32(np.broadcast_arrays(label, angle, cells // levels, cells % levels))
+            yield pa.record_batch([*keys, counts[cells]], names=[*cell_keys, "n_pairs"])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = defaultdict(int)
         for batch in batches:
-            labels = batch["label"].to_numpy()
-            grays = gray_levels(to_matrix(batch["image"]).reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3))
+            valid = batch.filter(are_images(batch["image"]))
+            labels = valid["label"].to_numpy()
             for label in np.unique(labels):
-                for angle, low, high in textures.level_pairs(grays[labels == label]):
-                    counts = np.bincount((low * levels + high).ravel())
-                    cells = np.flatnonzero(counts)
-                    keys = np.int32(np.broadcast_arrays(label, angle, cells // levels, cells % levels))
-                    yield pa.record_batch([*keys, counts[cells]], names=[*cell_keys, "n_pairs"])
-
-    cell_keys = ["label", "angle", "level_low", "level_high"]
-    schema = "label int, angle int, level_low int, level_high int, n_pairs bigint"
-    all_pairs = F.sum("n_pairs").over(Window.partitionBy("label", "angle"))
-    cells_per_pair = F.when(F.col("level_low") == F.col("level_high"), 1).otherwise(2)
+                rgb = to_matrix(valid["image"].filter(labels == label)).reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3)
+                for angle, low, high in textures.level_pairs(gray_levels(rgb)):
+                    matrices[label, angle] += np.bincount((low * levels + high).ravel(), minlength=levels**2)
+                if len(matrices) > _MATRICES_PER_TASK:
+                    yield from drained(matrices)
+        yield from drained(matrices)
+
+    all_pairs = "sum(n_pairs) over (partition by label, angle)"
     return (
         images.select("label", "image")
-        .mapInArrow(count_pairs, schema)
+        .mapInArrow(count_pairs, "label int, angle int, level_low int, level_high int, n_pairs bigint")
         .groupBy(*cell_keys)
         .agg(F.sum("n_pairs").alias("n_pairs"))
-        .withColumn("share", F.col("n_pairs") / (all_pairs * cells_per_pair))
+        .selectExpr("*", f"n_pairs / ({all_pairs} * if(level_low = level_high, 1, 2)) as share")
     )
 
 

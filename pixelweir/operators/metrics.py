@@ -1,12 +1,12 @@
 """Accuracy and macro precision, recall and F1 for any grouping of (label, prediction) pairs.
 
-Everything starts from confusion counts. Tasks aggregate those before the shuffle, so a group with billions
-of pairs costs the later steps no more than any other.
+Everything starts from confusion counts, called cells. Tasks aggregate those before the shuffle, so a group
+with billions of pairs costs the later steps no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.operators.ordering import running_totals, with_counter_blocks
@@ -14,48 +14,34 @@ from pixelweir.operators.ordering import running_totals, with_counter_blocks
 METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1")
 CLASS_COUNTS = ("n_actual", "n_predicted", "n_hits")
 
+# The pairs of a cell that were predicted right.
+HITS = "if(label = prediction, n_pairs, 0)"
+
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    return pairs.where("label is not null and prediction is not null")
 
 
 def confusion(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n_pairs`` for each label and prediction that occur together in a group."""
-    return complete_pairs(pairs).groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n_pairs"))
-
-
-def hits() -> Column:
-    """The pairs of a confusion cell that were predicted right."""
-    return F.when(F.col("label") == F.col("prediction"), F.col("n_pairs")).otherwise(0)
+    return complete_pairs(pairs).groupBy(*keys, "label", "prediction").agg(F.expr("count(*) as n_pairs"))
 
 
 def class_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """From confusion cells: how often each ``class_label`` was the label, the prediction, and both."""
-
-    def role(class_label: str, *counts: Column) -> Column:
-        named = (count.cast("bigint").alias(name) for name, count in zip(CLASS_COUNTS, counts))
-        return F.struct(F.col(class_label).alias("class_label"), *named)
-
-    pairs, none = F.col("n_pairs"), F.lit(0)
-    roles = F.array(role("label", pairs, none, hits()), role("prediction", none, pairs, none))
-    sums = (F.sum(name).alias(name) for name in CLASS_COUNTS)
-    return cells.select(*keys, F.inline(roles)).groupBy(*keys, "class_label").agg(*sums)
-
-
-def class_scores(n_actual: Column, n_predicted: Column, n_hits: Column) -> dict[str, Column]:
-    """Precision, recall and F1 of one class; each is 0 where it is undefined."""
-    ratios = {
-        "precision": F.try_divide(n_hits, n_predicted),
-        "recall": F.try_divide(n_hits, n_actual),
-        "f1": F.try_divide(2 * n_hits, n_predicted + n_actual),
-    }
-    return {name: F.coalesce(ratio, F.lit(0.0)) for name, ratio in ratios.items()}
+    """How often each ``class_label`` was the label, the prediction, and both."""
+    roles = f"""
+        stack(2,
+            label, bigint(n_pairs), 0L, bigint({HITS}),
+            prediction, 0L, bigint(n_pairs), 0L
+        ) as (class_label, n_actual, n_predicted, n_hits)"""
+    sums = (F.expr(f"sum({name}) as {name}") for name in CLASS_COUNTS)
+    return cells.selectExpr(*keys, roles).groupBy(*keys, "class_label").agg(*sums)
 
 
 def class_report(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The counts and scores of every class in every group."""
-    scores = class_scores(*map(F.col, CLASS_COUNTS))
-    return class_counts(cells, keys).withColumns({f"class_{name}": score for name, score in scores.items()})
+    """The counts, precision, recall and F1 of every class in every group."""
+    scores = (f"{score} as class_{name}" for name, score in _class_scores(*CLASS_COUNTS).items())
+    return class_counts(cells, keys).selectExpr("*", *scores)
 
 
 def summarize(cells: DataFrame, keys: Sequence[str] = (), keep_classes: bool = False) -> DataFrame:
@@ -64,18 +50,13 @@ def summarize(cells: DataFrame, keys: Sequence[str] = (), keep_classes: bool = F
     The macro values are plain means over the classes that occur in the group as a label or as a prediction.
     A cell of zero pairs lists its class without making it count. A group without pairs has no row.
     """
-    n_actual, n_predicted, n_hits = map(F.col, CLASS_COUNTS)
-    occurs = n_actual + n_predicted > 0
-    scores = class_scores(n_actual, n_predicted, n_hits)
-    columns = [
-        F.sum(n_actual).alias("n_rows"),
-        F.try_divide(F.sum(n_hits), F.sum(n_actual)).alias("accuracy"),
-        *(F.avg(F.when(occurs, score)).alias(f"macro_{name}") for name, score in scores.items()),
-    ]
+    columns = ["sum(n_actual) as n_rows", "try_divide(sum(n_hits), sum(n_actual)) as accuracy"]
+    for name, score in _class_scores(*CLASS_COUNTS).items():
+        columns.append(f"avg({score}) filter (where n_actual + n_predicted > 0) as macro_{name}")
     if keep_classes:
-        one_class = F.struct(F.col("class_label").alias("label"), *CLASS_COUNTS)
-        columns.append(F.sort_array(F.collect_list(one_class)).alias("classes"))
-    return class_counts(cells, keys).groupBy(*keys).agg(*columns).where("n_rows > 0")
+        one_class = "struct(class_label as label, n_actual, n_predicted, n_hits)"
+        columns.append(f"sort_array(collect_list({one_class})) as classes")
+    return class_counts(cells, keys).groupBy(*keys).agg(*map(F.expr, columns)).where("n_rows > 0")
 
 
 def final_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
@@ -83,13 +64,13 @@ def final_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
     n_batches = cells.groupBy(*keys).agg(F.count_distinct(batch).alias("n_batches"))
     summary = summarize(cells, keys, keep_classes=True)
     counted = summary.join(n_batches, keys) if keys else repeat_on_rows(summary, n_batches, ["n_batches"])
-    return counted.select(*keys, "n_batches", "n_rows", *METRICS, "classes")
+    return counted.selectExpr(*keys, "n_batches", "n_rows", *METRICS, "classes")
 
 
 def repeat_on_rows(rows: DataFrame, summary: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
     """Add the ``columns`` of a one-row ``summary`` to every row."""
     one_value = summary.select(F.struct(*columns)).scalar()
-    return rows.withColumn("summary", one_value).select(*rows.columns, "summary.*")
+    return rows.withColumn("summary", one_value).selectExpr("* except (summary)", "summary.*")
 
 
 def running_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
@@ -99,27 +80,29 @@ def running_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
     scores after any batch, with no grid of batches by classes; as decimals, they add up without drift.
     """
     counts = with_counter_blocks(class_counts(cells, [*keys, batch]), batch)
-    totals = {f"all_{name}": F.col(name) for name in CLASS_COUNTS}
-    after = [F.col(name) for name in totals]
-    before = [F.col(name) - own for name, own in totals.items()]
-    new_scores, old_scores = class_scores(*after), class_scores(*before)
+    totals = {f"all_{name}": name for name in CLASS_COUNTS}
+    after, before = _class_scores(*totals), _class_scores(*(f"({total} - {own})" for total, own in totals.items()))
     exact = "decimal(18, 17)"
     changes = {
-        "n_rows": F.col("n_actual"),
-        "n_right": F.col("n_hits"),
-        "n_classes": (sum(before) == 0).cast("int"),
-        **{name: new_scores[name].cast(exact) - old_scores[name].cast(exact) for name in new_scores},
+        "n_rows": "n_actual",
+        "n_right": "n_hits",
+        "n_classes": "int(all_n_actual + all_n_predicted = n_actual + n_predicted)",
+        **{name: f"cast({after[name]} as {exact}) - cast({before[name]} as {exact})" for name in after},
     }
     per_batch = (
         running_totals(counts, [*keys, "class_label"], [batch], **totals)
         .groupBy(*keys, batch)
-        .agg(*(F.sum(change).alias(name) for name, change in changes.items()))
-    )
-    sums = {name: F.col(name) for name in changes}
-    return running_totals(with_counter_blocks(per_batch, batch), keys, [batch], **sums).select(
-        *keys,
-        batch,
-        "n_rows",
-        (F.col("n_right") / F.col("n_rows")).alias("accuracy"),
-        *((F.col(name).cast("double") / F.col("n_classes")).alias(f"macro_{name}") for name in new_scores),
+        .agg(*(F.expr(f"sum({change}) as {name}") for name, change in changes.items()))
     )
+    sums = running_totals(with_counter_blocks(per_batch, batch), keys, [batch], **{name: name for name in changes})
+    means = (f"double({name}) / n_classes as macro_{name}" for name in after)
+    return sums.selectExpr(*keys, batch, "n_rows", "n_right / n_rows as accuracy", *means)
+
+
+def _class_scores(n_actual: str, n_predicted: str, n_hits: str) -> dict[str, str]:
+    """Precision, recall and F1 of one class; each is 0 where it is undefined."""
+    return {
+        "precision": f"{n_hits} / greatest({n_predicted}, 1)",
+        "recall": f"{n_hits} / greatest({n_actual}, 1)",
+        "f1": f"2 * {n_hits} / greatest({n_predicted} + {n_actual}, 1)",
+    }

@@ -5,10 +5,8 @@ within each block, and what the earlier blocks contribute is joined on from one
 The rows must carry a ``block`` column that never decreases along the order.
 """
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BLOCKS_PER_PARTITION = 4
@@ -30,37 +28,34 @@ def with_quantile_blocks(rows: DataFrame, column: str, like: DataFrame) -> DataF
     cuts = like.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
     edges = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     blocks = Bucketizer(splits=edges, inputCol=column, outputCol="block").transform(rows)
-    return blocks.withColumn("block", F.col("block").cast("int"))
+    return blocks.withColumn("block", F.expr("int(block)"))
 
 
-def running_totals(rows: DataFrame, keys: list[str], order: list[str], **totals: Column) -> DataFrame:
-    """Add each named sum over the rows of the group up to and including this one."""
-    return _running(rows, keys, order, totals, F.sum, lambda earlier, own: F.coalesce(earlier + own, own))
+def running_totals(rows: DataFrame, keys: list[str], order: list[str], **totals: str) -> DataFrame:
+    """Add the sum of each named SQL expression over the rows of the group up to and including this one."""
+    return _running(rows, keys, order, totals, "sum", combined="coalesce({earlier} + {own}, {own})")
 
 
-def running_maxima(rows: DataFrame, keys: list[str], order: list[str], **maxima: Column) -> DataFrame:
-    """Add each named maximum over the rows of the group up to and including this one; nulls don't count."""
-    return _running(rows, keys, order, maxima, F.max, F.greatest)
+def running_maxima(rows: DataFrame, keys: list[str], order: list[str], **maxima: str) -> DataFrame:
+    """Like ``running_totals``, with the maximum in place of the sum. Nulls don't count."""
+    return _running(rows, keys, order, maxima, "max", combined="greatest({earlier}, {own})")
 
 
 def _running(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    values: dict[str, Column],
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: list[str], order: list[str], values: dict[str, str], aggregate: str, combined: str
 ) -> DataFrame:
-    block_keys = [*keys, "block"]
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    block_so_far = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    per_block = rows.groupBy(*block_keys).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    earlier = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))
+    group, block_keys = ", ".join(keys), [*keys, "block"]
+    earlier_blocks = f"partition by {group} order by block rows between unbounded preceding and 1 preceding"
+    block_so_far = f"partition by {group}, block order by {', '.join(order)} rows unbounded preceding"
+
+    per_block = (F.expr(f"{aggregate}({value}) as {name}") for name, value in values.items())
+    earlier = ", ".join(f"{aggregate}({name}) over ({earlier_blocks}) as {name}" for name in values)
+    carried = rows.groupBy(*block_keys).agg(*per_block).selectExpr(*block_keys, f"struct({earlier}) as earlier")
+    own = {name: F.expr(f"{aggregate}({value}) over ({block_so_far})") for name, value in values.items()}
     return (
-        rows.withColumns({name: aggregate(value).over(block_so_far) for name, value in values.items()})
-        .join(per_block.select(*block_keys, earlier.alias("earlier")), block_keys, "left")
-        .withColumns({name: combine(F.col("earlier")[name], F.col(name)) for name in values})
+        rows.withColumns(own)
+        .join(carried, block_keys, "left")
+        .withColumns({name: F.expr(combined.format(earlier=f"earlier.{name}", own=name)) for name in values})
         .drop("block", "earlier")
     )
 

@@ -1,27 +1,33 @@
 """Selecting the image records and bitmaps that can be worked on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions.bitmaps import is_bitmap
 from pixelweir.functions.pixels import is_image
+from pixelweir.operators.projection import with_columns_once
 
 
 def valid_images(records: DataFrame) -> DataFrame:
     """The records whose ``image`` is a complete 32x32 RGB picture."""
-    return records.where(is_image(F.col("image")))
+    return records.where(is_image("image"))
 
 
-def labelled_images(records: DataFrame) -> DataFrame:
-    """The valid images that also have a class number, so that they can train or test a model."""
-    return valid_images(records.where(F.col("label") >= 0))
+def with_features(records: DataFrame, features: Column, name: str = "features") -> DataFrame:
+    """Add the result of an extractor, and leave out the records for which it found no valid image."""
+    return with_columns_once(records, **{name: features}).where(f"{name} is not null")
 
 
-def valid_bitmaps(bitmaps: DataFrame) -> DataFrame:
-    """``bitmap_id`` and a ``bitmap`` struct for each row whose sizes agree with its bytes."""
-    usable = bitmaps.where(is_bitmap(F.col("height"), F.col("width"), F.col("channels"), F.col("pixels")))
-    return usable.select("bitmap_id", F.struct("height", "width", "pixels").alias("bitmap"))
+def labelled(records: DataFrame) -> DataFrame:
+    """The records that have a class number, so that they can train or test a model."""
+    return records.where("label >= 0")
 
 
 def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
+
+
+def valid_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """``bitmap_id`` and a ``bitmap`` struct for each row whose sizes agree with its bytes."""
+    usable = bitmaps.where(is_bitmap(F.col("height"), F.col("width"), F.col("channels"), F.col("pixels")))
+    return usable.selectExpr("bitmap_id", "struct(height, width, pixels) as bitmap")

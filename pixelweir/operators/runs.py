@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pixelweir import options
 from pixelweir.functions.extractors import BUILT_IN
 from pixelweir.operators.classes import with_predicted_class
-from pixelweir.operators.metrics import complete_pairs, confusion, hits, summarize
+from pixelweir.operators.metrics import HITS, complete_pairs, confusion, summarize
 from pixelweir.operators.ordering import running_maxima, with_quantile_blocks
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -75,7 +75,7 @@ def single_prediction_runs(log: DataFrame) -> DataFrame:
             F.max("prediction").alias("last_prediction"),
             n_rows.alias("n_rows"),
             F.count("*").alias("n_labels"),
-            (F.sum(hits()) / n_rows).alias("accuracy"),
+            (F.sum(F.expr(HITS)) / n_rows).alias("accuracy"),
             (F.max("n_pairs") / n_rows).alias("majority_accuracy"),
         )
         .where("prediction = last_prediction and n_labels > 1")
@@ -97,7 +97,7 @@ def accuracy_by_name(log: DataFrame, runs: DataFrame, classes: DataFrame) -> Dat
     return named.groupBy("run_id").agg(
         n_rows.alias("n_rows"),
         F.sum(F.when(same_name.isNull(), F.col("n_pairs")).otherwise(0)).alias("n_unnamed"),
-        (F.sum(hits()) / n_rows).alias("number_accuracy"),
+        (F.sum(F.expr(HITS)) / n_rows).alias("number_accuracy"),
         (F.sum(F.when(same_name, F.col("n_pairs")).otherwise(0)) / n_rows).alias("name_accuracy"),
     )
 
@@ -109,7 +109,7 @@ def accuracy_spread(log: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         logged_confusion(log, ["run_id", "batch_no"])
         .groupBy("run_id", "batch_no")
-        .agg((F.sum(hits()) / F.sum("n_pairs")).alias("accuracy"))
+        .agg((F.sum(F.expr(HITS)) / F.sum("n_pairs")).alias("accuracy"))
         .join(kinds, "run_id")
         .groupBy("model_kind")
         .agg(F.count("*").alias("n_batches"), *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)))
@@ -138,7 +138,7 @@ def loaded_models(runs: DataFrame, saves: DataFrame) -> DataFrame:
         like=starts.select("moment").union(writes.select("moment")),
     )
     # A save has no run_id here, and nulls sort first: it comes before a start at the same moment.
-    carried = running_maxima(timeline, ["save_path"], ["moment", "run_id"], held=F.col("save"))
+    carried = running_maxima(timeline, ["save_path"], ["moment", "run_id"], held="save")
     return carried.where(F.col("run_id").isNotNull()).select(
         "run_id",
         "held.save_id",

@@ -2,112 +2,119 @@
 
     {"0": {"feature-0": 17, ..., "feature-3071": 0, "label": 2}, "1": {...}}
 
-The features are a 32x32 tensor, ordered channel, row, column. Both directions use built-in functions only,
-and decoding needs no shuffle, so it works alike on tables and on streams.
+The features are a 32x32 tensor, ordered channel, row, column. Decoding uses built-in functions only and needs
+no shuffle, so it works alike on tables and on streams.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pixelweir.functions.arrays import to_matrix
 from pixelweir.functions.labels import one_hot_label
-from pixelweir.functions.pixels import IMAGE_VALUES, PLANE, holds_bytes, tensor_to_image
+from pixelweir.functions.pixels import IMAGE_VALUES, PLANE, tensor_to_image, text_array
 from pixelweir.operators.projection import with_columns_once
 
-# The keys of a record.
-_FEATURE_KEY = "feature-%d"
-_LABEL_KEY = "label"
-
 _MAX_LABEL = 2**31 - 1
+_PIXEL_VALUES = ", ".join(f"{value}D" for value in range(256))
+
+
+def gather_batches(records: DataFrame) -> DataFrame:
+    """One row per split and ``batch_no``, whose ``records`` hold the other columns in the order of ``record_no``."""
+    record = F.struct("record_no", *records.drop("split", "batch_no", "record_no").columns)
+    return records.groupBy("split", "batch_no").agg(F.sort_array(F.collect_list(record)).alias("records"))
 
 
-def encode_batches(records: DataFrame, n_values: int = IMAGE_VALUES, label: str = "label") -> DataFrame:
-    """One ``line`` per split and ``batch_no``, from tensors of ``n_values`` values.
+def encode_batches(batches: DataFrame, feature_order: np.ndarray) -> DataFrame:
+    """Replace the ``records`` of each batch, which have ``pixels`` and a ``label`` in any mode, by its ``line``.
 
-    The ``label`` column may be in any label mode. ``members`` holds the other columns of the batch's
-    records, in the order of ``record_no``.
+    ``feature_order`` gives the place among the pixels of each feature. The text is ten times as large as the
+    pixels, so it is made after the shuffle, and a line at a time. Filling a template is several times faster
+    than ``to_json``, which builds and escapes the 3,072 keys anew for every record.
     """
-    others = [name for name in records.columns if name not in ("split", "batch_no", "tensor")]
-    member = F.struct("record_no", F.struct(*others).alias("columns"), "tensor")
-    prefixes = _numbered_texts(f'"{_FEATURE_KEY}": ', n_values)
-
-    def as_json(record: Column, position: Column) -> Column:
-        features = F.zip_with(prefixes, record.tensor, lambda key, value: F.concat(key, value.cast("string")))
-        return F.concat(
-            F.format_string('"%d": {', position),
-            F.concat_ws(", ", features),
-            F.format_string(f', "{_LABEL_KEY}": %s}}', record.columns[label].cast("string")),
-        )
+    template = "".join(f'"{key}": %d, ' for key in _feature_keys(len(feature_order)))
+    others = batches.drop("records").schema
+
+    def as_line(pixels: pa.Array, labels: list[str]) -> str:
+        features = (template % tuple(values) for values in to_matrix(pixels)[:, feature_order].tolist())
+        records = (f'"{key}": {{{text}"label": {labels[key]}}}' for key, text in enumerate(features))
+        return "{" + ", ".join(records) + "}"
+
+    def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for at, (pixels, labels) in enumerate(zip(chunk["pixels"], chunk["labels"].to_pylist())):
+                yield chunk.select(others.names).take([at]).append_column("line", [as_line(pixels.values, labels)])
 
-    batches = records.groupBy("split", "batch_no").agg(F.sort_array(F.collect_list(member)).alias("batch"))
-    line = F.concat(F.lit("{"), F.concat_ws(", ", F.transform("batch", as_json)), F.lit("}"))
-    return batches.select("split", "batch_no", F.col("batch.columns").alias("members"), line.alias("line"))
+    columns = [*others.names, "records.pixels", "cast(records.label as array<string>) as labels"]
+    return batches.selectExpr(*columns).mapInArrow(encode, StructType([*others]).add("line", "string"))
 
 
 def decode_lines(lines: DataFrame, any_mode: bool = False) -> DataFrame:
     """One row per record of each ``payload``, with the line's other columns.
 
-    A usable record has its ``label`` and its ``image``, ordered row, column, channel. Any other has a
-    ``reason`` ('bad_shape', 'bad_pixel' or 'bad_label') and its ``raw_text``; it does not affect its
-    neighbors. A payload that is no JSON object gives a single row with the reason 'bad_line'.
+    A usable record has its ``label`` and its ``image``, ordered row, column, channel. Any other has its
+    ``raw_text`` and the first ``reason`` that applies, and does not affect its neighbors:
 
-    ``any_mode`` also accepts gray images and one-hot labels; ``channels`` and ``label_form`` tell which.
+    * 'bad_line': the payload is not one complete JSON object. It gives a single row with an empty key.
+    * 'bad_shape': the record's keys are not exactly the features in their order, and then the label.
+    * 'bad_pixel': a feature is no whole number in 0..255.
+    * 'bad_label': the label is no whole number that an int can hold, or is negative.
+
+    Of a record key that a line repeats, the last counts. ``any_mode`` also accepts gray images and one-hot
+    labels; ``channels`` and ``label_form`` tell which.
     """
     line_columns = [name for name in lines.columns if name != "payload"]
     fields = _read_fields(_split_records(lines, line_columns), any_mode)
-    tensor = F.col("tensor")
-    reason = (
-        F.when(F.col("record_key").isNull(), "bad_line")
-        .when(F.col("channels").isNull(), "bad_shape")
-        .when(~F.col("has_whole_bytes"), "bad_pixel")
-        .when(F.col("label").isNull(), "bad_label")
-    )
-    is_usable = F.col("reason").isNull()
-    image = F.when(F.col("channels") == 3, tensor_to_image(tensor)).otherwise(tensor)
-    return with_columns_once(fields, reason=reason).select(
+    reason = f"""
+        case when record_key is null then 'bad_line'
+             when channels is null then 'bad_shape'
+             when forall(features, value -> value in ({_PIXEL_VALUES})) is not true then 'bad_pixel'
+             when label is null then 'bad_label' end"""
+    image = F.when(F.expr("channels = 3"), tensor_to_image("features")).otherwise(F.col("features"))
+    return with_columns_once(fields, reason=F.expr(reason)).select(
         *line_columns,
-        F.coalesce("record_key", F.lit("")).alias("record_key"),
+        F.expr("coalesce(record_key, '') as record_key"),
         "channels",
-        "label_form",
+        F.expr("if(numbers is null, 'one_hot', 'number') as label_form"),
         "label",
-        F.when(is_usable, image).alias("image"),
+        F.when(F.isnull("reason"), image).cast("array<smallint>").alias("image"),
         "reason",
-        F.when(~is_usable, F.col("raw_text")).alias("raw_text"),
+        F.expr("if(reason is null, null, raw_text) as raw_text"),
     )
 
 
 def usable_records(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).drop("reason", "raw_text")
+    return decoded.where("reason is null").drop("reason", "raw_text")
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select("line_id", "record_key", "reason", "raw_text")
+    return decoded.where("reason is not null").select("line_id", "record_key", "reason", "raw_text")
 
 
 def _split_records(lines: DataFrame, line_columns: list[str]) -> DataFrame:
     """One row per record with its JSON text; a bad line keeps its whole text under a null key."""
-    payload, members, keys = F.col("payload"), F.col("members"), F.col("keys")
     # Text that spells out a record looks like that record once it is unescaped. With the escapes blanked
     # it has no quotes left, which tells the two apart. Only lines with a backslash are parsed again for this.
-    blanked = F.when(payload.contains("\\"), F.regexp_replace(payload, r"\\.", "_"))
-    parsed = lines.withColumns({"members": _members(payload), "blanked": F.map_values(_members(blanked))})
-
-    def record(key: Column, raw_text: Column, is_object: Column) -> Column:
-        return F.struct(key.alias("record_key"), raw_text.alias("raw_text"), is_object.alias("is_object"))
-
-    def member(entry: Column, position: Column) -> Column:
-        return record(entry.key, entry.value, F.coalesce(F.get("blanked", position).contains('"'), F.lit(True)))
-
-    def is_last_of_its_key(entry: Column, position: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), entry.record_key)
-
-    records = F.filter(F.transform(F.map_entries(members), member), is_last_of_its_key)
-    bad_line = F.array(record(F.lit(None).cast("string"), payload, F.lit(False)))
-    return parsed.withColumn("keys", F.map_keys(members)).select(
-        *line_columns, F.inline(F.coalesce(records, bad_line))
+    blanked = F.when(F.contains("payload", F.lit("\\")), F.regexp_replace("payload", r"\\.", "_"))
+    records = """
+        transform(map_entries(members), (entry, place) -> struct(
+            entry.key as record_key,
+            entry.value as raw_text,
+            contains(get(blanked, place), '"') is not false as is_object))"""
+    is_last_of_its_key = "(entry, place) -> not array_contains(slice(keys, place + 2, size(keys)), entry.record_key)"
+    bad_line = "array(struct(string(null) as record_key, payload as raw_text, false as is_object))"
+    return (
+        lines.withColumns({"members": _members("payload"), "blanked": F.map_values(_members(blanked))})
+        .withColumn("keys", F.map_keys("members"))
+        .select(*line_columns, F.expr(f"inline(coalesce(filter({records}, {is_last_of_its_key}), {bad_line}))"))
     )
 
 
-def _members(text: Column) -> Column:
+def _members(text: Column | str) -> Column:
     """The members of a JSON object as a map to their texts; null unless ``text`` is exactly one object."""
     # from_json stops after the first value and keeps what it read before an error. Inside an envelope,
     # a cut and trailing text both show.
@@ -118,50 +125,42 @@ def _members(text: Column) -> Column:
     )
 
     def only_object(parsed: Column) -> Column:
-        return F.when(parsed.closed & parsed.broken.isNull() & (F.size(parsed.found) == 1), parsed.found[0])
+        return F.when(parsed.closed & F.isnull(parsed.broken) & (F.size(parsed.found) == 1), F.get(parsed.found, 0))
 
-    return F.transform(F.array(envelope), only_object)[0]
+    # As the argument of a function, the envelope is parsed once however many of its fields are used.
+    return F.get(F.transform(F.array(envelope), only_object), 0)
 
 
 def _read_fields(records: DataFrame, any_mode: bool) -> DataFrame:
     """Parse each record. One that holds only numbers is parsed once; the fallbacks run for the others."""
-    text = F.when(F.col("is_object"), F.col("raw_text"))
-    numbers, values, keys = F.col("numbers"), F.col("values"), F.col("keys")
-    quoted_label = f'"{_LABEL_KEY}"'
-    without_label = F.concat(F.substring_index(text, quoted_label, 1), F.lit(quoted_label + ": null}"))
-
-    channels = F.when(keys == _record_keys(IMAGE_VALUES), 3)
-    number = numbers[_LABEL_KEY]
-    label = F.when(number.between(0, _MAX_LABEL) & (number == F.rint(number)), number).cast("int")
+    text = "if(is_object, raw_text, null)"
+    without_label = f"""concat(substring_index({text}, '"label"', 1), '"label": null}}')"""
+    channels = F.when(_has_keys(IMAGE_VALUES), 3)
+    label = F.expr(f"if(number between 0 and {_MAX_LABEL} and number = rint(number), int(number), null)")
     if any_mode:
-        channels = channels.when(keys == _record_keys(PLANE), 1)
-        label = F.coalesce(label, one_hot_label(F.from_json(text, f"{_LABEL_KEY} array<double>")[_LABEL_KEY]))
+        channels = channels.when(_has_keys(PLANE), 1)
+        label = F.coalesce(label, one_hot_label(F.expr(f"from_json({text}, 'label array<double>').label")))
 
-    is_whole = F.col("tensor").cast("array<double>") == values
     return (
-        records.withColumn("numbers", _numbers(text))
-        .withColumn("keys", F.coalesce(F.map_keys(numbers), F.json_object_keys(text)))
-        .withColumns({"channels": channels, "values": F.map_values(F.coalesce(numbers, _numbers(without_label)))})
-        .withColumn("values", F.slice(values, 1, F.col("channels") * PLANE))
-        .withColumn("tensor", values.try_cast("array<smallint>"))
-        .withColumns(
-            {
-                "has_whole_bytes": F.coalesce(holds_bytes(F.col("tensor")) & is_whole, F.lit(False)),
-                "label": label,
-                "label_form": F.when(numbers.isNull(), "one_hot").otherwise("number"),
-            }
+        records.selectExpr("*", f"{_numbers(text)} as numbers")
+        .selectExpr(
+            "*",
+            f"coalesce(map_keys(numbers), json_object_keys({text})) as keys",
+            f"map_values(coalesce(numbers, {_numbers(without_label)})) as fields",
+            "numbers['label'] as number",
         )
+        .withColumns({"channels": channels, "label": label})
+        .selectExpr("*", f"slice(fields, 1, channels * {PLANE}) as features")
     )
 
 
-def _numbers(text: Column) -> Column:
-    return F.from_json(text, "map<string, double>")
+def _numbers(text: str) -> str:
+    return f"from_json({text}, 'map<string, double>')"
 
 
-def _record_keys(n_values: int) -> Column:
-    return F.concat(_numbered_texts(_FEATURE_KEY, n_values), F.array(F.lit(_LABEL_KEY)))
+def _has_keys(n_values: int) -> Column:
+    return F.col("keys") == text_array([*_feature_keys(n_values), "label"])
 
 
-def _numbered_texts(pattern: str, count: int) -> Column:
-    # One literal that Spark splits while planning; thousands of separate literals would slow the planning.
-    return F.split(F.lit("\n".join(pattern % number for number in range(count))), "\n")
+def _feature_keys(n_values: int) -> list[str]:
+    return [f"feature-{number}" for number in range(n_values)]

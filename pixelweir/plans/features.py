@@ -2,10 +2,8 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pixelweir.functions.extractors import Extractor, extract
-from pixelweir.functions.pixels import gray_image
+from pixelweir.functions.extractors import Extractor, extract, gray_image
 from pixelweir.jobs.features import load_feature_table
 from pixelweir.operators.features import (
     feature_profiles,
@@ -13,7 +11,7 @@ from pixelweir.operators.features import (
     pooled_cooccurrences,
     vectors_by_extractor,
 )
-from pixelweir.operators.records import labelled_images, valid_images
+from pixelweir.operators.records import labelled, with_features
 from pixelweir.sources.tables import read_pictures
 from pixelweir.storage import workspace
 from pixelweir.streaming.backfill import backfill
@@ -22,8 +20,7 @@ from pixelweir.streaming.monitoring import ClassTextures
 
 def gray_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8-bit gray images from which all built-in extractors start."""
-    gray = gray_image(F.col("image")).alias("gray")
-    return valid_images(_records(spark, data_dir)).select("record_id", "label", gray)
+    return with_features(_records(spark, data_dir), gray_image("image"), "gray").select("record_id", "label", "gray")
 
 
 def hog_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +30,7 @@ def hog_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hog_cell_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge strength in nine directions for each 8x8 cell, before any normalization."""
-    return hog_cell_table(valid_images(_records(spark, data_dir)))
+    return hog_cell_table(_records(spark, data_dir))
 
 
 def lbp_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +70,13 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and variance of every feature within each class, to see which features separate the classes."""
-    images = labelled_images(_records(spark, data_dir)).select("label", "image")
+    images = labelled(_records(spark, data_dir)).select("label", "image")
     return feature_profiles(vectors_by_extractor(images), ["label", "extractor"])
 
 
 def glcm_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gray-level co-occurrence matrix per class and direction, pooled over the class's images."""
-    return pooled_cooccurrences(labelled_images(_records(spark, data_dir)))
+    return pooled_cooccurrences(labelled(_records(spark, data_dir)))
 
 
 def stream_class_lbp_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +91,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str, extractor: Extractor) -> DataFrame:
-    features = extract("image", extractor).alias("features")
-    return valid_images(_records(spark, data_dir)).select("record_id", features)
+    return with_features(_records(spark, data_dir), extract("image", extractor)).select("record_id", "features")

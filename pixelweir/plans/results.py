@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pixelweir.ml.stages import TooFewLabels
+from pixelweir.ml.classes import TooFewLabels
 from pixelweir.sinks.models import NoSavedModel
 from pixelweir.sinks.tables import empty_table
 

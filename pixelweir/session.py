@@ -1,4 +1,4 @@
-"""Creating a session, and running several Spark jobs on it at once."""
+"""Creating and tuning a session, and running several Spark jobs on it at once."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,18 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A row holds a whole image or a whole line of them, so the usual thousands per batch take gigabytes.
+# Spark's defaults suit rows of a few hundred bytes. Here a row holds an image, or a whole line of them.
+IMAGE_SETTINGS = {
+    # Thousands of such rows per batch would take gigabytes in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.inMemoryColumnarStorage.batchSize": "256",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # This is also the smallest piece that a file is cut into. It holds hundreds of images.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+_NEW_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The session has one user, so its streams can share the Python workers and generated code of its batch jobs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def session_builder(app_name: str = "pixelweir") -> SparkSession.Builder:
     """A builder with the settings that suit rows of images. The library also runs on any other session."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=IMAGE_SETTINGS | _NEW_SESSION_SETTINGS)
+
+
+def tune_for_images(spark: SparkSession) -> None:
+    """Give an existing session those of the ``IMAGE_SETTINGS`` that its owner has not set."""
+    for name, value in IMAGE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -38,7 +56,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """``work`` applied to each item, in order. Fits are chains of short stages and overlap well."""
+    """``work`` applied to each item, in order. Fits and small writes are chains of short stages and overlap well."""
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]

@@ -1,14 +1,17 @@
 """Saving a fitted model so that a reader never sees half of it."""
 
-from threading import Lock
+import json
+from pkgutil import resolve_name
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 
-from pixelweir.storage import Versions
+from pixelweir.ml.stages import Stage, import_name
+from pixelweir.storage import Versions, read_text_file, write_text_file
 
 # A reader may still be loading a model while the next ones are saved.
 _KEPT_VERSIONS = 3
+_MANIFEST = "stages.json"
 
 
 class NoSavedModel(FileNotFoundError):
@@ -16,34 +19,48 @@ class NoSavedModel(FileNotFoundError):
 
 
 class ModelStore:
-    """The model at a save path, feature extractor included, in Spark ML's own format.
+    """The model at a save path, feature extractor included.
 
-    Each save goes into a new numbered folder and replaces the earlier model at the moment it is complete.
-    A store clears away its own outdated saves, but nothing that it found at the path.
+    A model is a JSON list of its stages. A ``Stage`` is in that list with its parameters; any other stage,
+    such as a Spark ML classifier, saves itself into a folder beside it. Nothing is pickled.
+
+    Each save goes into a new version and replaces the earlier model at the moment it is complete. A store
+    clears away its own outdated saves, but nothing that it found at the path.
     """
 
     def __init__(self, spark: SparkSession, save_path: str):
         if not save_path:
             raise ValueError("save_path is required")
         self._spark = spark
-        self._versions = Versions(spark, save_path)
-        self._last_reserved = -1
-        self._lock = Lock()
-
-    def reserve(self) -> int:
-        """A number for a later save. Of saves that run at once, the one that reserved last prevails."""
-        with self._lock:
-            self._last_reserved = max(self._last_reserved + 1, self._versions.next_number())
-            return self._last_reserved
-
-    def save(self, model: PipelineModel, reserved: int | None = None) -> None:
-        with self._versions.writing(self.reserve() if reserved is None else reserved) as folder:
-            model.write().session(self._spark).overwrite().save(folder)
-        with self._lock:
-            self._versions.drop_own(keep=_KEPT_VERSIONS)
+        self._save_path = save_path
+        self._versions = Versions(spark, f"{save_path}/version=")
+
+    def reserve(self) -> str:
+        """A place for a later save. Of saves that run at once, the one that reserved last prevails."""
+        return self._versions.reserve()
+
+    def save(self, model: PipelineModel, reserved: str | None = None) -> None:
+        with self._versions.writing(reserved) as folder:
+            entries = [_save_stage(stage, f"{folder}/stage-{at}") for at, stage in enumerate(model.stages)]
+            write_text_file(self._spark, f"{folder}/{_MANIFEST}", json.dumps(entries, default=import_name))
+        self._versions.drop_own(keep=_KEPT_VERSIONS)
 
     def load(self) -> PipelineModel:
-        numbers = self._versions.complete()
-        if not numbers:
-            raise NoSavedModel(f"no model is saved at {self._versions.root}")
-        return PipelineModel.read().session(self._spark).load(self._versions.path(numbers[-1]))
+        folder = self._versions.newest()
+        if folder is None:
+            raise NoSavedModel(f"no model is saved at {self._save_path}")
+        entries = json.loads(read_text_file(self._spark, f"{folder}/{_MANIFEST}"))
+        return PipelineModel([_load_stage(entry, f"{folder}/stage-{at}") for at, entry in enumerate(entries)])
+
+
+def _save_stage(stage: Transformer, folder: str) -> dict:
+    entry = {"class": import_name(type(stage))}
+    if isinstance(stage, Stage):
+        return entry | {"params": stage.param_values()}
+    stage.save(folder)
+    return entry
+
+
+def _load_stage(entry: dict, folder: str) -> Transformer:
+    stage_type = resolve_name(entry["class"])
+    return stage_type(**entry["params"]) if issubclass(stage_type, Stage) else stage_type.load(folder)

@@ -1,55 +1,110 @@
-"""Parquet tables inside a job's output folder."""
+"""Parquet and text tables inside a job's output folder.
 
-from collections.abc import Sequence
+No write goes to a folder that exists. A rerun or a replayed micro-batch writes a new version, which takes the
+place of the earlier one for readers at the moment it is complete.
+"""
+
+import re
+from collections import deque
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pixelweir.storage import Versions
+from pixelweir.session import concurrently
+from pixelweir.storage import Versions, complete_folders
 
 
 def replace_table(rows: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the whole content of the table ``name``, and return the table as stored."""
-    path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=divided_by)
-    return _as_written(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns, divided_by)
+    spark = rows.sparkSession
+    with _output(spark, out_dir, name).writing() as folder:
+        rows.write.parquet(folder, partitionBy=divided_by)
+    return _as_written(spark.read.schema(rows.schema).parquet(folder), rows.columns, divided_by)
+
+
+def replace_tables(out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``replace_table`` for several independent tables at once."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, lambda name: replace_table(tables[name], out_dir, name), tables)))
+
+
+def replace_text(lines: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = ()) -> None:
+    """Write the one column of ``lines`` that does not divide them as the UTF-8 text files of the output ``name``."""
+    with _output(lines.sparkSession, out_dir, name).writing() as folder:
+        lines.write.partitionBy(*divided_by).text(folder)
+
+
+def output_folder(spark: SparkSession, out_dir: str, name: str) -> str:
+    """The folder with the current files of a table or text that a job has written."""
+    folder = _output(spark, out_dir, name).newest()
+    if folder is None:
+        raise FileNotFoundError(f"{out_dir} holds no complete output named {name!r}")
+    return folder
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The table that ``replace_table`` wrote last under this name."""
+    return spark.read.parquet(output_folder(spark, out_dir, name))
+
+
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    # The limit tells the optimizer that there are no rows, so no task is started to find that out.
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class GrowingTable:
-    """A table that gets one numbered folder per load or micro-batch.
+    """A table that gets one folder per load or micro-batch.
 
-    Writing a number again replaces that folder, so a replayed micro-batch doubles nothing.
+    Writing a batch again replaces that batch, so a replayed micro-batch doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, divided_by: Sequence[str] = ()):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._path = path
         self._divided_by = divided_by
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store the table's columns of ``rows`` under ``number``, or the next free one; return them as stored."""
-        number = self._versions.next_number() if number is None else number
-        with self._versions.writing(number) as folder:
-            rows.select(*self.schema.names).write.parquet(folder, "overwrite", self._divided_by)
-        return self._scan([number]).drop("version")
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store the table's columns of ``rows`` as that batch, or as the next one; return them as stored."""
+        return self._write(rows, self._attempts(self._next_batch() if batch_id is None else batch_id))
 
     def read(self) -> DataFrame:
-        return self._scan(self._versions.complete()).drop("version")
+        return self._scan(self._batches().values()).drop("batch")
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some written batches. The other folders, however many, are not looked into."""
+        return self._scan(self._attempts(batch_id).newest() for batch_id in batch_ids).drop("batch")
+
+    def _write(self, rows: DataFrame, attempts: Versions) -> DataFrame:
+        with attempts.writing() as folder:
+            rows.select(*self.schema.names).write.parquet(folder, partitionBy=self._divided_by)
+        return self._scan([folder]).drop("batch")
+
+    def _attempts(self, batch_id: int) -> Versions:
+        return Versions(self._spark, f"{self._path}/batch={_batch_name(batch_id)}-")
 
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("version", LongType())])
-        if not numbers:
+    def _batches(self) -> dict[int, str]:
+        """The folder of the last complete attempt at each batch."""
+        folders = complete_folders(self._spark, f"{self._path}/batch=*")
+        return {int(re.search(r"(\d+)-\d+$", folder)[1]): folder for folder in folders}
+
+    def _next_batch(self) -> int:
+        return max(self._batches(), default=-1) + 1
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema, folders = StructType([*self.schema, StructField("batch", StringType())]), list(folders)
+        if not folders:
             return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._versions.root)
-        return _as_written(reader.parquet(*map(self._versions.path, numbers)), schema.names, self._divided_by)
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        return _as_written(reader.parquet(*folders), schema.names, self._divided_by)
 
 
 class KeyedTable(GrowingTable):
     """A growing table whose writes are upserts: readers see the newest row for each key.
 
-    Most writes store only their own rows. Every so often one stores the whole table, and readers start there.
+    Most batches store only their own rows. Every so often one stores the whole table, and readers start there.
     """
 
     WHOLE_EVERY = 32
@@ -64,37 +119,48 @@ class KeyedTable(GrowingTable):
     ):
         super().__init__(spark, path, schema, divided_by)
         self._key = list(key)
-
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        number = self._versions.next_number() if number is None else number
-        if number > 0 and number % self.WHOLE_EVERY == 0:
-            earlier = self._scan(self._current(before=number))
-            rows = self._newest(earlier.unionByName(rows.select(*self.schema.names, F.lit(number).alias("version"))))
-        stored = super().write(rows, number)
-        self._versions.drop_own(keep=2 * self.WHOLE_EVERY)
+        self._written_here: deque[Versions] = deque()
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Upsert ``rows``, which hold each key once. Returns the stored batch, which has at least these rows."""
+        batch_id = self._next_batch() if batch_id is None else batch_id
+        if batch_id > 0 and batch_id % self.WHOLE_EVERY == 0:
+            changes = rows.select(*self.schema.names, F.lit(_batch_name(batch_id)).alias("batch"))
+            rows = self._newest(self._scan(self._current(before=batch_id)).unionByName(changes))
+        attempts = self._attempts(batch_id)
+        stored = self._write(rows, attempts)
+        self._written_here.append(attempts)
+        if len(self._written_here) > 2 * self.WHOLE_EVERY:
+            self._written_here.popleft().drop_own(keep=0)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a number was written."""
-        numbers = self._current(before)
-        rows = self._scan(numbers)
-        return (self._newest(rows) if len(numbers) > 1 else rows).drop("version")
+        """The table as it is now, or as it was ``before`` a batch was written."""
+        folders = self._current(before)
+        rows = self._scan(folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).drop("batch")
 
-    def _current(self, before: int | None) -> list[int]:
-        numbers = [number for number in self._versions.complete() if before is None or number < before]
-        last_whole = max((number for number in numbers if number % self.WHOLE_EVERY == 0), default=0)
-        return [number for number in numbers if number >= last_whole]
+    def _current(self, before: int | None) -> list[str]:
+        batches = {number: folder for number, folder in self._batches().items() if before is None or number < before}
+        last_whole = max((number for number in batches if number % self.WHOLE_EVERY == 0), default=0)
+        return [folder for number, folder in batches.items() if number >= last_whole]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("version")))
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    # The limit tells the optimizer that there are no rows, so no task is started to find that out.
-    return spark.createDataFrame([], schema).limit(0)
+def _output(spark: SparkSession, out_dir: str, name: str) -> Versions:
+    return Versions(spark, f"{out_dir}/{name}/version=")
+
+
+def _batch_name(batch_id: int) -> str:
+    """Padded, so that the names sort like the numbers."""
+    return f"{batch_id:010d}"
 
 
 def _as_written(stored: DataFrame, columns: Sequence[str], divided_by: Sequence[str]) -> DataFrame:
+    if not divided_by:
+        return stored
     # A folder name cannot tell empty text from null, and the columns that divide a table are never null.
-    return (stored.fillna("", list(divided_by)) if divided_by else stored).select(*columns)
+    return stored.fillna("", list(divided_by)).select(*columns)

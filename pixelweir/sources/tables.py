@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelweir.storage import size_in_bytes
+from pixelweir.session import tune_for_images
+from pixelweir.storage import count_row_groups
 
 SCHEMAS = {
     "class_folders": "split string, class_name string",
@@ -26,8 +27,8 @@ SCHEMAS = {
     ),
 }
 
-# By default Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Up to this many files, it is worth opening each one to see how far it can be divided.
+_FEW_FILES = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,16 +40,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pictures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to work on, read so that every core gets some of them."""
-    return spread(read_table(spark, data_dir, name), size_in_bytes(spark, table_path(data_dir, name)))
+    """A table whose rows are large and costly to work on, read so that every core gets some of them."""
+    tune_for_images(spark)
+    table = read_table(spark, data_dir, name)
+    return spread(table, table.inputFiles())
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Repartition by the first column if the files are too small for a split per core.
+def spread(rows: DataFrame, parquet_files: list[str]) -> DataFrame:
+    """Repartition by the first column if a scan of these files would leave cores idle.
 
-    A few megabytes of Parquet hold thousands of images. Larger inputs are returned as they are.
+    One row group can hold thousands of images. Inputs with enough files or row groups are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes >= cores * _SMALLEST_SPLIT_BYTES:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(parquet_files) > _FEW_FILES or sum(count_row_groups(spark, file) for file in parquet_files) >= cores:
         return rows
     return rows.repartition(cores, rows.columns[0])

@@ -3,10 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# The file that Spark leaves in a folder once all of it is written.
+_MARKER = "_SUCCESS"
+_VERSION_DIGITS = 8
+
 
 def workspace(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, inside the folder that ``spark.checkpoint.dir`` names."""
@@ -20,6 +25,55 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{shared.rstrip('/')}/pixelweir/{job}-{uuid.uuid4().hex}"
 
 
+class Versions:
+    """The successive contents of one output, in folders whose paths are ``prefix`` and a number.
+
+    The newest complete version is the output. Replacing it this way is atomic on every file system, a write
+    that fails leaves the earlier content readable, and nothing that was there before has to be removed.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self._prefix = prefix
+        self._last_reserved = -1
+        self._written_here: list[str] = []
+        self._lock = Lock()
+
+    def newest(self) -> str | None:
+        """The folder to read, if any is complete."""
+        return max(complete_folders(self._spark, f"{self._prefix}*"), default=None)
+
+    def reserve(self) -> str:
+        """An unused folder for a later write. Of writes that run at once, the one that reserved last prevails."""
+        with self._lock:
+            taken = [int(folder[-_VERSION_DIGITS:]) for folder in _matches(self._spark, f"{self._prefix}*")]
+            self._last_reserved = max([self._last_reserved, *taken]) + 1
+            return f"{self._prefix}{self._last_reserved:0{_VERSION_DIGITS}d}"
+
+    @contextmanager
+    def writing(self, reserved: str | None = None) -> Iterator[str]:
+        """The folder to write; it is complete once the block ends without an error."""
+        folder = reserved or self.reserve()
+        yield folder
+        file_system, marker = _locate(self._spark, f"{folder}/{_MARKER}")
+        file_system.createNewFile(marker)
+        with self._lock:
+            self._written_here.append(folder)
+
+    def drop_own(self, keep: int) -> None:
+        """Remove all but the newest ``keep`` versions that this object wrote. Others are never touched."""
+        with self._lock:
+            for folder in sorted(self._written_here, reverse=True)[keep:]:
+                file_system, location = _locate(self._spark, folder)
+                file_system.delete(location, True)
+                self._written_here.remove(folder)
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written folders that match a glob pattern, in the order of their names."""
+    return sorted(marker.removesuffix(f"/{_MARKER}") for marker in _matches(spark, f"{pattern}/{_MARKER}"))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's file sources spell it, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -31,47 +85,36 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-class Versions:
-    """Numbered sub-folders of ``root``, each of which counts only once it is written completely.
-
-    A marker file is created last. That is atomic on every file system, unlike renaming a folder.
-    """
+def count_row_groups(spark: SparkSession, file_uri: str) -> int:
+    """Into how many pieces a scan can cut a Parquet file at most. Only its footer is read."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(file_uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), location)) as file:
+        return file.getRowGroups().size()
 
-    _MARKER = "_COMPLETE"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self._spark = spark
-        self._written_here: set[int] = set()
-
-    def path(self, number: int) -> str:
-        return f"{self.root}/version={number}"
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file without running a job. It is an error if the file exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
-    def complete(self) -> list[int]:
-        """The numbers of the readable versions, in ascending order."""
-        file_system, pattern = _locate(self._spark, f"{self.root}/version=*/{self._MARKER}")
-        folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-        return sorted(int(folder.removeprefix("version=")) for folder in folders)
 
-    def next_number(self) -> int:
-        return max(self.complete(), default=-1) + 1
+def read_text_file(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
-    @contextmanager
-    def writing(self, number: int) -> Iterator[str]:
-        """The folder to write; it becomes readable if the block ends without an error."""
-        yield self.path(number)
-        file_system, marker = _locate(self._spark, f"{self.path(number)}/{self._MARKER}")
-        file_system.create(marker).close()
-        self._written_here.add(number)
 
-    def drop_own(self, keep: int) -> None:
-        """Remove all but the newest ``keep`` versions that this object wrote. Others are never touched."""
-        for number in sorted(self._written_here, reverse=True)[keep:]:
-            file_system, folder = _locate(self._spark, self.path(number))
-            file_system.delete(folder, True)
-            self._written_here.remove(number)
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelweir.session import tune_for_images
 from pixelweir.sources.streams import arriving_files
 from pixelweir.sources.tables import SCHEMAS, read_table, spread, table_path
 from pixelweir.storage import size_in_bytes, workspace
@@ -17,13 +18,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, micro_batches: i
 
     The table is read where it lies. Only one that has too few files for that is first copied into more.
     """
+    tune_for_images(spark)
     table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files >= micro_batches:
-        reader = arriving_files(spark, SCHEMAS[name], math.ceil(n_files / micro_batches))
+    files = table.inputFiles()
+    if len(files) >= micro_batches:
+        reader = arriving_files(spark, SCHEMAS[name], math.ceil(len(files) / micro_batches))
         # A file stream takes a folder or a pattern, and as a pattern the name also matches a single file.
-        stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-        return spread(stream, size_in_bytes(spark, table_path(data_dir, name)) // micro_batches)
+        return spread(reader.parquet(table_path(data_dir, f"{{{name}}}")), files)
     copy, files_per_batch = workspace(spark, name), spark.sparkContext.defaultParallelism
     table.repartition(micro_batches * files_per_batch).write.parquet(copy)
     return arriving_files(spark, SCHEMAS[name], files_per_batch).parquet(copy)

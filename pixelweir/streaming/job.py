@@ -19,6 +19,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Report every interval without input instead of one every ten seconds.
     "spark.sql.streaming.noDataProgressEventInterval": "0",
+    # Otherwise every start of a query launches its own Python workers and compiles its plans anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _POLL_SECONDS = 0.05
 _ONE_DAY = 24 * 60 * 60

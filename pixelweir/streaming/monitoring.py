@@ -11,7 +11,7 @@ from pixelweir.functions.extractors import extract
 from pixelweir.functions.textures import LBP_BINS
 from pixelweir.operators.idle import reports_at_stop
 from pixelweir.operators.metrics import METRICS, complete_pairs, summarize
-from pixelweir.operators.records import labelled_images
+from pixelweir.operators.records import labelled, with_features
 from pixelweir.operators.runs import save_entry
 from pixelweir.operators.traffic import batch_start
 from pixelweir.session import cached
@@ -105,7 +105,8 @@ class CurrentModels(RunningAggregate):
             stream.dropDuplicates(["save_id"])
             .groupBy(*self.key)
             .agg(F.max(save_entry()).alias("held"), F.count("*").alias("n_saves"))
-            .select(*self.key, "held.save_id", "held.run_id", "held.batch_no", "held.saved_at", "held.n_rows", "n_saves")
+            .select("*", "held.*")
+            .select(*self.key, "save_id", "run_id", "batch_no", "saved_at", "n_rows", "n_saves")
         )
 
 
@@ -116,12 +117,12 @@ class ClassTextures(RunningAggregate):
     key = ("split", "batch_start", "label")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        means = F.array(*(F.avg(F.col("histogram")[bin_no]) for bin_no in range(LBP_BINS)))
+        means = ", ".join(f"avg(features[{bin_no}])" for bin_no in range(LBP_BINS))
         return (
-            labelled_images(stream)
-            .select("split", batch_start(), "label", extract("image", "lbp").alias("histogram"))
+            with_features(labelled(stream), extract("image", "lbp"))
+            .select("split", batch_start(), "label", "features")
             .groupBy(*self.key)
-            .agg(F.count("*").alias("n_rows"), means.alias("mean_histogram"))
+            .agg(F.count("*").alias("n_rows"), F.expr(f"array({means})").alias("mean_histogram"))
         )
 
 

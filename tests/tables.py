@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pixelweir.sources.tables import SCHEMAS, table_path
+from tests.brute_force import image_of
 
 _TYPES = {
     "string": pa.string(),
@@ -43,6 +44,12 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def usable_labels(data_dir: str, split: str) -> dict[int, int]:
+    """The label of each record of a split that has one and a valid image."""
+    labelled = (row for row in stored_rows(data_dir, "image_records") if row["label"] is not None and row["label"] >= 0)
+    return {row["record_id"]: row["label"] for row in labelled if row["split"] == split and image_of(row) is not None}
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -47,8 +47,8 @@ def test_running_values_carry_across_blocks(spark):
     blocks = with_quantile_blocks(table, "moment", like=table)
     assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < len(rows) / 10
 
-    totals = running_totals(blocks, ["key"], ["moment"], result=F.col("value")).orderBy("moment").collect()
-    maxima = running_maxima(blocks, ["key"], ["moment"], result=F.col("value")).orderBy("moment").collect()
+    totals = running_totals(blocks, ["key"], ["moment"], result="value").orderBy("moment").collect()
+    maxima = running_maxima(blocks, ["key"], ["moment"], result="value").orderBy("moment").collect()
     for key in "ab":
         values = [value for own_key, _, value in rows if own_key == key]
         assert [row.result for row in totals if row.key == key] == list(accumulate(values))

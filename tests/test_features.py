@@ -1,11 +1,9 @@
-import os
-
 import numpy as np
 import pytest
 
 from pixelweir.functions.extractors import BUILT_IN, FIXED_LENGTH, extract
 from pixelweir.functions.keypoints import sift
-from pixelweir.jobs.features import load_feature_table
+from pixelweir.jobs.features import load_feature_table, reject_table
 from pixelweir.plans import features, models
 from tests import brute_force
 from tests.pictures import PLAIN_FRAMES, flat_list, in_color, noise
@@ -119,8 +117,8 @@ def test_feature_table_replaces_reloaded_records_and_quarantines_bad_ones(spark,
     first = [(1, "train", 0, image), (2, "test", None, image), *bad]
     assert load(*first) == load(*first) == [(1, "train", 0), (2, "test", None)]
     assert load((2, "train", 1, image)) == [(1, "train", 0), (2, "train", 1)]
-    assert {"split=train", "split=test"} <= set(os.listdir(tmp_path / "features" / "version=0"))
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert {folder.name for folder in tmp_path.glob("features/*/split=*")} == {"split=train", "split=test"}
+    rejects = reject_table(spark, str(tmp_path)).read()
     assert dict(rejects.select("record_id", "reason").collect()) == {3: "no_image", 4: "bad_shape", 5: "bad_pixel"}
 
 

@@ -1,14 +1,15 @@
-import os
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from pixelweir.jobs.ingest import ingest_images
 from pixelweir.jobs.send import lines_folder, send_files, send_folder
 from pixelweir.options import LoaderOptions
 from pixelweir.plans import folders
+from pixelweir.sinks.tables import read_output
 from pixelweir.sources.folder import read_class_folders, read_image_files
 from pixelweir.sources.tables import read_table
 from tests import brute_force
@@ -30,8 +31,9 @@ def as_image(tensor: list[int]) -> np.ndarray:
     return np.reshape(tensor, (-1, 32, 32)).transpose(1, 2, 0)
 
 
-def written_lines(out_dir: Path, split: str) -> list[str]:
-    texts = [file.read_text() for file in Path(lines_folder(str(out_dir), split)).glob("part-*")]
+def written_lines(spark, out_dir: Path, split: str) -> list[str]:
+    folder = Path(lines_folder(spark, str(out_dir), split).removeprefix("file:"))
+    texts = [file.read_text() for file in folder.glob("part-*")]
     assert all(text.endswith("\n") for text in texts)
     return [line for text in texts for line in text.splitlines()]
 
@@ -91,14 +93,24 @@ def test_a_folder_tree_gives_the_same_tables_and_a_rerun_replaces_them(spark, od
         files, class_folders = read_image_files(spark, image_folder), read_class_folders(spark, image_folder)
         images = ingest_images(files, class_folders, str(tmp_path))
     assert_same_table(images.toArrow(), folders.ingest_image_folder(spark, odd_dir).toArrow())
-    assert "split=train" in os.listdir(tmp_path / "images")
+    assert read_output(spark, str(tmp_path), "images").count() == images.count()
+    assert any("/split=train/" in file for file in images.inputFiles())
 
-    classes = spark.read.parquet(str(tmp_path / "classes")).drop("n_classes")
+    classes = read_output(spark, str(tmp_path), "classes").drop("n_classes")
     assert_same_table(classes.toArrow(), folders.class_index(spark, odd_dir).drop("n_samples").toArrow())
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    rejects = read_output(spark, str(tmp_path), "rejects")
     assert_same_table(rejects.toArrow(), folders.skipped_files(spark, odd_dir).toArrow())
 
 
+def test_a_strict_load_fails_on_a_damaged_file_and_keeps_the_earlier_table(spark, odd_dir, tmp_path):
+    files, class_folders = read_table(spark, odd_dir, "image_files"), read_table(spark, odd_dir, "class_folders")
+    sound = files.where("startswith(file_path, 'test/') or file_path = 'top.png'")
+    ingest_images(sound, class_folders, str(tmp_path), strict=True)
+    with pytest.raises(PySparkException, match="unreadable: train/banded/cut.png"):
+        ingest_images(files.where("endswith(file_path, 'cut.png')"), class_folders, str(tmp_path), strict=True)
+    assert read_output(spark, str(tmp_path), "images").count() == 6
+
+
 def test_images_can_be_loaded_without_labels(spark, odd_dir, tmp_path):
     files, class_folders = read_table(spark, odd_dir, "image_files"), read_table(spark, odd_dir, "class_folders")
     assert "label" not in ingest_images(files, class_folders, str(tmp_path), LoaderOptions(label_mode=None)).columns
@@ -130,13 +142,14 @@ def test_sent_lines_hold_the_listed_samples_in_the_listed_places(spark, image_fo
     for row in sorted(sent, key=lambda row: row["record_no"]):
         image = as_image(ingested[row["file_path"]]["tensor"]).ravel().tolist()
         batches[row["batch_no"]][str(row["record_no"])] = (3, "number", row["label"], image)
-    assert sorted(map(brute_force.decode, written_lines(tmp_path, "train")), key=str) == sorted(batches, key=str)
+    written = map(brute_force.decode, written_lines(spark, tmp_path, "train"))
+    assert sorted(written, key=str) == sorted(batches, key=str)
 
 
 @pytest.mark.parametrize(("label_mode", "label_form"), [("binary", "number"), ("categorical", "one_hot")])
 def test_lines_can_be_sent_in_the_other_modes(spark, odd_dir, tmp_path, label_mode, label_form):
     files, class_folders = read_table(spark, odd_dir, "image_files"), read_table(spark, odd_dir, "class_folders")
     send_files(files, class_folders, str(tmp_path), options=LoaderOptions(label_mode, "grayscale"))
-    (line,) = written_lines(tmp_path, "test")
+    (line,) = written_lines(spark, tmp_path, "test")
     decoded = Counter(record[:3] for record in brute_force.decode(line, any_mode=True).values())
     assert decoded == {(1, label_form, label): 2 for label in (0, 1, 3)}

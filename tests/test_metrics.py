@@ -5,6 +5,7 @@ from pixelweir.operators.idle import idle_stops
 from pixelweir.operators.metrics import METRICS, confusion, final_summary, summarize
 from pixelweir.plans import runs
 from pixelweir.sinks.reports import write_text_reports
+from pixelweir.sinks.tables import output_folder
 from tests.tables import rows_of, stored_rows
 
 _PAIRS = "run_id int, batch_no int, label int, prediction int"
@@ -15,7 +16,7 @@ def test_a_constant_prediction_on_four_classes(spark, tmp_path):
     pairs = spark.createDataFrame([(7, at % 5, label, 0) for at, label in enumerate(labels)], _PAIRS)
     summary = final_summary(confusion(pairs, ["run_id", "batch_no"]), ["run_id"], "batch_no")
     write_text_reports(summary, str(tmp_path), key="run_id")
-    assert [row.value for row in spark.read.text(str(tmp_path / "report")).collect()] == [
+    assert [row.value for row in spark.read.text(output_folder(spark, str(tmp_path), "report")).collect()] == [
         "run_id: 7 | batches: 5 | accuracy: 0.1714 | macro_precision: 0.0429 | macro_recall: 0.2500"
         " | macro_f1: 0.0732"
     ]

@@ -8,15 +8,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from pixelweir.jobs.learning import score, train
+from pixelweir.ml.classes import TooFewLabels
 from pixelweir.ml.forest import Forest
 from pixelweir.ml.nearest_mean import NearestMean
-from pixelweir.ml.stages import TooFewLabels, fit_images, predict
+from pixelweir.ml.stages import fit_images, predict
 from pixelweir.ml.svm import CalibratedSvm, Svm
 from pixelweir.plans import comparisons, models, modes
 from pixelweir.plans.features import channel_moments
+from pixelweir.sinks.tables import read_output
 from tests import brute_force
 from tests.pictures import flat_list, noise
-from tests.tables import rows_of
+from tests.tables import rows_of, usable_labels
 
 MODEL_QUERIES = [
     query
@@ -69,8 +71,7 @@ def by_trial(rows: list[dict], *settings: str) -> dict[tuple, dict]:
 def test_each_usable_record_is_scored_and_the_metrics_follow(spark, request, query, tables, split, least_accuracy):
     folder = request.getfixturevalue(tables)
     rows = rows_of(query(spark, folder))
-    usable = models.labelled_split(spark, folder, split).select("record_id", "label")
-    assert sorted((row["record_id"], row["label"]) for row in rows) == sorted(map(tuple, usable.collect()))
+    assert sorted((row["record_id"], row["label"]) for row in rows) == sorted(usable_labels(folder, split).items())
     expected = brute_force.metrics([(row["label"], row["prediction"]) for row in rows])
     assert all({name: row[name] for name in expected} == pytest.approx(expected) for row in rows)
     assert expected["accuracy"] >= least_accuracy
@@ -94,7 +95,7 @@ def test_unlabelled_images_get_class_names(spark, odd_dir):
 
 def test_a_reloaded_model_predicts_the_same(spark, data_dir):
     rows = rows_of(models.model_save_and_load(spark, data_dir))
-    n_test = models.labelled_split(spark, data_dir, "test").count()
+    n_test = len(usable_labels(data_dir, "test"))
     assert Counter((row["model_kind"], row["extractor"]) for row in rows) == {
         ("rf", "lbp"): n_test,
         ("svm", "lbp"): n_test,
@@ -111,9 +112,9 @@ def test_a_custom_extractor_is_saved_with_any_learner(spark, tmp_path, make_lear
     save_path = str(tmp_path / "model")
     train(tinted(spark, range(6)), make_learner(), save_path, str(tmp_path / "train"), channel_moments)
     score(tinted(spark, range(6, 9)), save_path, str(tmp_path / "test"))
-    assert spark.read.parquet(str(tmp_path / "train" / "metrics")).first().n_rows == 18
-    assert spark.read.parquet(str(tmp_path / "test" / "metrics")).first().accuracy == 1
-    assert spark.read.parquet(str(tmp_path / "test" / "predictions")).count() == 9
+    assert read_output(spark, str(tmp_path / "train"), "metrics").first().n_rows == 18
+    assert read_output(spark, str(tmp_path / "test"), "metrics").first().accuracy == 1
+    assert read_output(spark, str(tmp_path / "test"), "predictions").count() == 9
 
 
 def test_an_extractor_without_an_import_name_can_be_fitted_but_not_saved(spark, tmp_path):
@@ -188,6 +189,6 @@ def test_a_sweep_marks_the_simplest_of_the_most_accurate(spark, request, tables,
 
 def test_a_comparison_lists_training_labels_that_the_held_out_rows_lack(spark, small_dir):
     rows = rows_of(comparisons.svm_parameter_sweep(spark, small_dir))
-    labels = {row.label for row in models.labelled_split(spark, small_dir, "train").select("label").collect()}
+    labels = set(usable_labels(small_dir, "train").values())
     assert any(row["n_actual"] == row["n_predicted"] == 0 for row in rows)
     assert Counter(row["label"] for row in rows) == dict.fromkeys(labels, len(by_trial(rows, "c_value", "gamma_mode")))

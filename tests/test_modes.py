@@ -7,11 +7,12 @@ import pytest
 
 from pixelweir import cli
 from pixelweir.jobs.send import lines_folder
-from pixelweir.plans import folders, lines, models, modes
+from pixelweir.plans import folders, lines, modes
 from pixelweir.sinks.models import NoSavedModel
+from pixelweir.sinks.tables import output_folder
 from pixelweir.streaming.modes import run
 from tests import brute_force
-from tests.tables import rows_of, stored_rows
+from tests.tables import rows_of, stored_rows, usable_labels
 
 
 def streamed_records(spark, folder: str, split: str) -> list[dict]:
@@ -79,8 +80,8 @@ def test_cumulative_training_uses_everything_so_far(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = rows_of(modes.cumulative_training_stream(spark, folder).orderBy("batch_start"))
     assert [row["n_trained"] for row in rows] == np.cumsum([row["n_rows"] for row in rows]).tolist()
-    assert rows[-1]["n_trained"] == models.labelled_split(spark, folder, "train").count()
-    assert {row["n_test"] for row in rows} == {models.labelled_split(spark, folder, "test").count()}
+    assert rows[-1]["n_trained"] == len(usable_labels(folder, "train"))
+    assert {row["n_test"] for row in rows} == {len(usable_labels(folder, "test"))}
     assert all(row["accuracy"] == row["n_hits"] / row["n_test"] for row in rows)
     assert rows[-1]["accuracy"] >= 0.85
 
@@ -107,10 +108,11 @@ def test_the_command_line_from_a_folder_tree_to_the_report(spark, image_folder,
     for split, mode, pace in [("train", "train", ["--drain"]), ("test", "predict", ["--interval", "0.1"])]:
         sent = f"{tmp_path}/sent-{split}"
         cli.main(["send", "--folder", image_folder, "--split", split, "--batch-size", "4", "--out", sent])
-        paths = ["--save-path", f"{tmp_path}/model", "--lines", lines_folder(sent, split), "--out", f"{tmp_path}/{mode}"]
-        cli.main(["run", "--mode", mode, "--model", "svm", *paths, *pace])
+        paths = ["--lines", lines_folder(spark, sent, split), "--out", f"{tmp_path}/{mode}"]
+        cli.main(["run", "--mode", mode, "--model", "svm", "--save-path", f"{tmp_path}/model", *paths, *pace])
     assert "macro_f1" in capsys.readouterr().out
-    assert spark.read.text(f"{tmp_path}/predict/report").first().value.startswith("batches: 1 | accuracy: 1.0000")
+    report = spark.read.text(output_folder(spark, f"{tmp_path}/predict", "report"))
+    assert report.first().value.startswith("batches: 1 | accuracy: 1.0000")
 
 
 @pytest.mark.parametrize(

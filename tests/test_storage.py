@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 
 from pixelweir.ml.stages import FeatureExtractor, extractor_of
 from pixelweir.sinks.models import ModelStore
-from pixelweir.sinks.tables import KeyedTable
+from pixelweir.sinks.tables import GrowingTable, KeyedTable, read_output, replace_table
 from pixelweir.storage import Versions, workspace
 
 
@@ -26,14 +26,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace(cluster, "job")
 
 
-def test_an_unfinished_version_is_not_readable(spark, tmp_path):
-    versions = Versions(spark, str(tmp_path))
-    with versions.writing(9):
+def test_an_unfinished_version_is_not_readable_and_not_reused(spark, tmp_path):
+    versions = Versions(spark, f"{tmp_path}/version=")
+    with versions.writing() as finished:
         pass
-    with pytest.raises(RuntimeError), versions.writing(10) as folder:
-        os.mkdir(folder)
+    with pytest.raises(RuntimeError), versions.writing() as unfinished:
+        os.mkdir(unfinished)
         raise RuntimeError("made-up crash")
-    assert versions.complete() == [9]
+    assert versions.newest() == f"file:{finished}"
+    assert Versions(spark, f"{tmp_path}/version=").reserve() > unfinished
+
+
+def test_replacing_a_table_removes_nothing_that_was_there(spark, tmp_path):
+    (tmp_path / "images").mkdir()
+    (tmp_path / "images" / "notes.txt").write_text("not the job's")
+    with pytest.raises(FileNotFoundError):
+        read_output(spark, str(tmp_path), "images")
+    first, second = (replace_table(spark.range(count), str(tmp_path), "images") for count in (5, 3))
+    assert [table.count() for table in (first, second, read_output(spark, str(tmp_path), "images"))] == [5, 3, 3]
+    assert (tmp_path / "images" / "notes.txt").exists()
+
+
+def test_a_batch_written_again_replaces_only_itself(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), "id bigint")
+    for batch_id, first in [(9, 0), (10, 10), (9, 20)]:
+        table.write(spark.range(first, first + 2), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == [10, 11, 20, 21]
+    assert sorted(row.id for row in table.read_batches([9]).collect()) == [20, 21]
 
 
 def test_the_last_reserved_save_prevails_and_only_own_saves_are_cleared(spark, tmp_path):
@@ -45,7 +64,7 @@ def test_the_last_reserved_save_prevails_and_only_own_saves_are_cleared(spark, t
     for number in earlier:
         store.save(model_with("glcm"), number)
     assert extractor_of(ModelStore(spark, str(tmp_path)).load()) == "lbp"
-    assert sorted(os.listdir(tmp_path)) == ["notes.txt", "version=0", "version=3", "version=4", "version=5"]
+    assert sorted(os.listdir(tmp_path)) == ["notes.txt", *(f"version={number:08d}" for number in (0, 3, 4, 5))]
 
 
 def test_upserts_stay_right_when_the_table_is_rewritten_and_cleared(spark, tmp_path, monkeypatch):

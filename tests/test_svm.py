@@ -12,7 +12,7 @@ from pixelweir.ml.kernels import pick_landmarks
 from pixelweir.ml.svm import Svm
 from pixelweir.plans import features, models
 from tests import brute_force
-from tests.tables import rows_of, stored_rows
+from tests.tables import rows_of, stored_rows, usable_labels
 
 
 def clouds(seed: int, count: int, spread: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +39,7 @@ def objective(weights: np.ndarray, intercept: float, points: np.ndarray, signs:
 def test_every_pair_reaches_its_optimum(spark, c, spread, start_rows):
     points, labels = clouds(1, 300, spread)
     counts = dict(sorted(Counter(labels.tolist()).items()))
-    solutions = fit_pairs(as_rows(spark, points, labels), counts, c, start_rows)
+    solutions = fit_pairs(as_rows(spark, points, labels), counts, c, start_rows=start_rows)
     for solution, pair in zip(solutions, combinations(counts, 2), strict=True):
         own, signs = points[np.isin(labels, pair)], np.where(labels[np.isin(labels, pair)] == pair[0], 1, -1)
         optimum, _, _ = brute_force.svm_dual(own @ own.T, signs, c)
@@ -50,7 +50,7 @@ def test_every_pair_reaches_its_optimum(spark, c, spread, start_rows):
 def test_linear_weights_on_stored_images(spark, request, tables):
     folder = request.getfixturevalue(tables)
     vectors = dict(features.hog_features(spark, folder).collect())
-    labels = dict(models.labelled_split(spark, folder, "train").select("record_id", "label").collect())
+    labels = usable_labels(folder, "train")
     rows = rows_of(models.linear_svm_weights(spark, folder))
     assert sorted((row["label_a"], row["label_b"]) for row in rows) == [*combinations(sorted({*labels.values()}), 2)]
     for row in rows:
@@ -94,9 +94,9 @@ def test_predictions_agree_with_the_exact_kernel_machine(spark, svm, kernel):
 def test_landmarks_differ_from_each_other_and_ignore_the_layout(spark):
     points, labels = clouds(1, 40)
     rows = as_rows(spark, points.repeat(5, axis=0), labels.repeat(5))
-    landmarks = pick_landmarks(rows, 30)
+    landmarks = pick_landmarks(rows, 30, n_rows=200)
     assert len(np.unique(landmarks, axis=0)) == 30
-    np.testing.assert_array_equal(landmarks, pick_landmarks(rows.repartition(3), 30))
+    np.testing.assert_array_equal(landmarks, pick_landmarks(rows.repartition(3), 30, n_rows=200))
 
 
 @pytest.mark.parametrize("settings", [{"kernel": "RBF"}, {"gamma": "wide"}, {"gamma": 0}, {"c": -1}])
@@ -129,7 +129,7 @@ def test_probabilities_are_calibrated_on_held_out_images(spark, request, tables)
     by_record = {}
     for row in rows_of(models.svm_class_probabilities(spark, folder)):
         by_record.setdefault(row["record_id"], {})[row["class_label"]] = row["probability"]
-    assert len(by_record) == models.labelled_split(spark, folder, "test").count()
+    assert len(by_record) == len(usable_labels(folder, "test"))
     assert all(sum(chances.values()) == pytest.approx(1) for chances in by_record.values())
     assert np.mean([max(chances, key=chances.get) == labels[key] for key, chances in by_record.items()]) >= 0.85
     assert -np.mean([np.log(chances[labels[key]]) for key, chances in by_record.items()]) <= 0.5

@@ -1,6 +1,8 @@
 """The command line: ``python -m pixelweir ingest | send | run``."""
 
 import argparse
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +16,36 @@ from pixelweir.session import session_builder
 from pixelweir.sources.folder import read_class_folders, read_image_files
 from pixelweir.streaming.modes import run
 
+_SHOWN_ROWS = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
-    given.action(session_builder().getOrCreate(), given).show(100, truncate=False)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    given.action(session_builder().getOrCreate(), given).show(_SHOWN_ROWS, truncate=False)
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    loader = _loader_options(given)
     files, class_folders = read_image_files(spark, given.folder), read_class_folders(spark, given.folder)
-    images = ingest_images(files, class_folders, given.out, _loader_options(given))
+    images = ingest_images(files, class_folders, given.out, loader, given.strict)
     return images.groupBy("split", "class_name").count().orderBy("split", "class_name")
 
 
 def _send(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    sent = send_folder(spark, given.folder, given.out, given.batch_size, given.split, _loader_options(given))
+    sent = send_folder(
+        spark,
+        given.folder,
+        given.out,
+        given.batch_size,
+        given.split,
+        options=_loader_options(given),
+        seed=given.seed,
+        lines_per_file=given.lines_per_file,
+    )
     counts = sent.agg(F.count("*").alias("records"), F.count_distinct("batch_no").alias("batches"))
-    return counts.withColumn("lines", F.lit(lines_folder(given.out, given.split)))
+    return counts.withColumn("lines", F.lit(lines_folder(spark, given.out, given.split)))
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -41,7 +57,9 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         given.lines,
         given.out,
         extractor=given.extractor,
+        model_settings=dict(given.set),
         cumulative=given.cumulative,
+        consecutive_idle=given.consecutive_idle,
         interval_seconds=None if given.drain else given.interval,
         files_per_trigger=given.files_per_trigger,
     )
@@ -52,34 +70,61 @@ def _loader_options(given: argparse.Namespace) -> LoaderOptions:
     return LoaderOptions(given.label_mode, given.color_mode, given.interpolation, *given.size)
 
 
-def _parser() -> argparse.ArgumentParser:
-    loader = argparse.ArgumentParser(add_help=False)
-    loader.add_argument("--folder", required=True, help="root of the tree <split>/<class>/<image>")
-    loader.add_argument("--out", required=True, help="folder for the job's tables")
-    loader.add_argument("--label-mode", choices=options.LABEL_MODES, default="int")
-    loader.add_argument("--color-mode", choices=options.COLOR_MODES, default="rgb")
-    loader.add_argument("--interpolation", choices=options.INTERPOLATIONS, default="bilinear")
-    loader.add_argument("--size", nargs=2, type=int, metavar=("WIDTH", "HEIGHT"), default=[options.IMAGE_SIDE] * 2)
+def _setting(text: str) -> tuple[str, object]:
+    """``name=value``, with the value as a number if it is one."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pixelweir", description="Classify labelled images on Spark.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("ingest", parents=[loader], help="load an image folder").set_defaults(action=_ingest)
 
-    send = commands.add_parser("send", parents=[loader], help="write a split as JSON batch lines")
-    send.add_argument("--batch-size", type=int, required=True, help="images per line")
-    send.add_argument("--split", default="train")
+    ingest = commands.add_parser("ingest", help="load an image folder into tables")
+    ingest.set_defaults(action=_ingest)
+    _add_loader_arguments(ingest)
+    ingest.add_argument("--strict", action="store_true", help="fail on unreadable images and unknown classes")
+
+    send = commands.add_parser("send", help="write a split as JSON batch lines")
     send.set_defaults(action=_send)
+    _add_loader_arguments(send)
+    send.add_argument("--batch-size", "--batch_size", type=int, required=True, help="images per line")
+    send.add_argument("--split", default="train")
+    send.add_argument("--seed", type=int, default=options.SEED, help="decides the order of the images")
+    send.add_argument("--lines-per-file", type=int, help="lets a consumer take a few lines at a time")
 
-    consume = commands.add_parser("run", help="train or predict on the lines that arrive in a folder")
-    consume.add_argument("--mode", choices=options.RUN_MODES, required=True)
-    consume.add_argument("--model", choices=options.MODEL_KINDS, required=True)
-    consume.add_argument("--save-path", required=True, help="where the model is kept")
-    consume.add_argument("--lines", required=True, help="folder in which the line files arrive")
-    consume.add_argument("--out", required=True, help="folder for checkpoint and tables; reuse it to resume")
-    consume.add_argument("--extractor", default=options.DEFAULT_EXTRACTOR, help="built-in name or module:function")
-    consume.add_argument("--cumulative", action="store_true", help="train on all batches so far")
-    consume.add_argument("--interval", type=float, default=options.BATCH_SECONDS, help="seconds per micro-batch")
-    consume.add_argument("--files-per-trigger", type=int, help="most files to take in one micro-batch")
-    consume.add_argument("--drain", action="store_true", help="take the lines that are there, then end")
+    consume = commands.add_parser("run", help="train or predict on arriving lines")
     consume.set_defaults(action=_run)
+    _add_run_arguments(consume)
     return parser
+
+
+def _add_loader_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--folder", required=True, help="root of the tree <split>/<class>/<image>")
+    command.add_argument("--out", required=True, help="folder for the job's tables")
+    command.add_argument("--label-mode", choices=options.LABEL_MODES, default="int")
+    command.add_argument("--color-mode", choices=options.COLOR_MODES, default="rgb")
+    command.add_argument("--interpolation", choices=options.INTERPOLATIONS, default="bilinear")
+    command.add_argument("--size", nargs=2, type=int, metavar=("WIDTH", "HEIGHT"), default=[options.IMAGE_SIDE] * 2)
+
+
+def _add_run_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--mode", choices=options.RUN_MODES, required=True)
+    command.add_argument("--model", choices=options.MODEL_KINDS, required=True)
+    command.add_argument("--save-path", "--save_path", required=True, help="where the model is kept")
+    command.add_argument("--lines", required=True, help="folder in which line files arrive, or tcp://host:port")
+    command.add_argument("--out", required=True, help="folder for checkpoint and tables; reuse it to resume")
+    command.add_argument("--interval", type=float, default=options.BATCH_SECONDS, help="seconds per micro-batch")
+    command.add_argument("--files-per-trigger", type=int, help="most files to take in one micro-batch")
+    command.add_argument("--drain", action="store_true", help="take the lines that are there, then end")
+
+    train = command.add_argument_group("train mode")
+    train.add_argument("--extractor", default=options.DEFAULT_EXTRACTOR, help="built-in name or module:function")
+    train.add_argument("--set", type=_setting, nargs="+", default=[], metavar="NAME=VALUE", help="model settings")
+    train.add_argument("--cumulative", action="store_true", help="train on all batches so far")
+
+    predict = command.add_argument_group("predict mode")
+    predict.add_argument("--consecutive-idle", action="store_true", help="end only at three idle intervals in a row")

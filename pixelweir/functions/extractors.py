@@ -76,7 +76,9 @@ def gray_image(image: Column | str) -> Column:
     return measure_gray("gray", image, [np.int16], SHORTS)
 
 
-def measure_gray(name: str, image: Column | str, measures: list[GrayMeasure], result_type: DataType = DOUBLES) -> Column:
+def measure_gray(
+    name: str, image: Column | str, measures: list[GrayMeasure], result_type: DataType = DOUBLES
+) -> Column:
     """The results of some measures of each image's gray levels, joined; plans show the step as ``name``."""
 
     def apply(images: np.ndarray) -> np.ndarray:

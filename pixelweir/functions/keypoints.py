@@ -111,12 +111,13 @@ def _describe(layer: np.ndarray, row: float, column: float, sigma: float) -> Ite
 
     weight = magnitude * np.exp(-2 * (distance / DESCRIPTOR_CELLS) ** 2)
     cell_centers = np.arange(DESCRIPTOR_CELLS)[:, None] - (DESCRIPTOR_CELLS - 1) / 2
-    bin_centers = np.arange(DESCRIPTOR_BINS) / DESCRIPTOR_BINS
+    bin_centers = np.arange(DESCRIPTOR_BINS)[:, None] / DESCRIPTOR_BINS
     for direction in _dominant_directions(turns, magnitude * np.exp(-2 * distance**2)):
         turned = position * np.exp(-2j * np.pi * direction)
-        in_cell = _tent(turned.imag - cell_centers)[:, None] * _tent(turned.real - cell_centers) * weight
-        in_bin = _tent((((turns - direction)[:, None] - bin_centers + 0.5) % 1 - 0.5) * DESCRIPTOR_BINS)
-        yield (in_cell.reshape(DESCRIPTOR_CELLS**2, -1) @ in_bin).ravel()
+        in_cell = (_tent(turned.imag - cell_centers) * weight)[:, None] * _tent(turned.real - cell_centers)
+        off_center = turns - direction - bin_centers
+        in_bin = _tent((off_center - np.rint(off_center)) * DESCRIPTOR_BINS)
+        yield (in_cell.reshape(DESCRIPTOR_CELLS**2, -1) @ in_bin.T).ravel()
 
 
 def _dominant_directions(turns: np.ndarray, weight: np.ndarray) -> np.ndarray:

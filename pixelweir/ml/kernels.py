@@ -4,7 +4,6 @@ An exact kernel machine compares every row with every other. After such a map a
 work in a few passes.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions.arrays import map_rows, to_matrix
+from pixelweir.operators.features import feature_profiles
 from pixelweir.options import SEED
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
@@ -34,18 +34,18 @@ class Kernel:
         return np.tanh(self.gamma * products) if self.name == "sigmoid" else products
 
 
-def gamma_scale(vectors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def gamma_scale(vectors: DataFrame, keys: list[str]) -> DataFrame:
     """The kernel width 'scale' per group: 1 / (length x variance of all values of ``features``), or 1."""
-    n_features, variance = F.max("position") + 1, F.var_pop("value")
+    # Every position has the same rows, so the variance of all values is that within plus that between positions.
     return (
-        vectors.select(*keys, F.posexplode("features").alias("position", "value"))
+        feature_profiles(vectors, keys)
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("position") == 0).alias("n_rows"),
-            n_features.alias("n_features"),
-            variance.alias("feature_variance"),
-            F.coalesce(F.try_divide(F.lit(1.0), n_features * variance), F.lit(1.0)).alias("gamma"),
+            F.expr("max(n_rows) as n_rows"),
+            F.expr("int(count(*)) as n_features"),
+            F.expr("avg(feature_variance) + var_pop(feature_mean) as feature_variance"),
         )
+        .selectExpr("*", "coalesce(try_divide(1, n_features * feature_variance), 1) as gamma")
     )
 
 

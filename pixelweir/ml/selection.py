@@ -1,6 +1,7 @@
 """Choosing among models: by name, or by how they do on held-out rows."""
 
 from collections.abc import Iterable
+from dataclasses import fields
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,10 @@ class Trial(NamedTuple):
 def learner_for(model_kind: str, **settings) -> Learner:
     """The random forest ('rf') or the support vector classifier ('svm'); settings not given keep their defaults."""
     require_choice("model", model_kind, MODEL_KINDS)
-    return Forest(**settings) if model_kind == "rf" else Svm(**settings)
+    learner_type = Forest if model_kind == "rf" else Svm
+    for name in settings:
+        require_choice("model setting", name, [field.name for field in fields(learner_type)])
+    return learner_type(**settings)
 
 
 def compare(trials: Iterable[Trial], out_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Where a run would have stopped for lack of input, and what it would have reported then."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.operators.metrics import METRICS, summarize
+from pixelweir.operators.ordering import with_counter_blocks
 from pixelweir.options import IDLE_LIMIT
 
 
@@ -13,35 +14,37 @@ def idle_stops(cells: DataFrame, consecutive: bool, idle_limit: int = IDLE_LIMIT
     A run stops at its ``idle_limit``-th empty interval, counted from its start. With ``consecutive`` the count
     starts at the first data and resets whenever data comes.
 
-    Only the few intervals that follow each batch can be the stop, so no run has to be sorted or walked.
+    Only the few intervals that follow each batch can be the stop, and each task passes on only the earliest
+    of those per run, so no run has to be sorted or walked.
     """
-    batches = cells.select("run_id", F.col("batch_no").cast("bigint")).distinct()
+    batches = cells.selectExpr("run_id", "bigint(batch_no) as batch_no").distinct()
     # The start of a run acts like a batch just before interval 0.
-    counted_from = F.array("batch_no") if consecutive else F.array(F.lit(-1), "batch_no")
-    intervals = (
-        batches.select("run_id", F.explode(counted_from).alias("batch_no"))
-        .withColumn("waited", F.explode(F.sequence(F.lit(0), F.lit(idle_limit))))
-        .groupBy("run_id", (F.col("batch_no") + F.col("waited")).alias("stop_batch_no"))
-        .agg(F.min("waited").alias("waited"))
-    )
-    candidates = intervals.where(F.col("waited") >= (idle_limit if consecutive else 1))
-    rank = F.row_number().over(Window.partitionBy("run_id").orderBy("stop_batch_no"))
+    counted_from = "array(batch_no)" if consecutive else "array(-1, batch_no)"
+    least_wait, rank = (idle_limit, 1) if consecutive else (1, idle_limit)
     return (
-        candidates.withColumn("rank", rank)
-        .where(F.col("rank") == (1 if consecutive else idle_limit))
+        batches.selectExpr("run_id", f"explode({counted_from}) as batch_no")
+        .selectExpr("*", f"explode(sequence(0, {idle_limit})) as waited")
+        .groupBy("run_id", F.expr("batch_no + waited as stop_batch_no"))
+        .agg(F.min("waited").alias("waited"))
+        .where(f"waited >= {least_wait}")
+        .selectExpr("*", "row_number() over (partition by run_id order by stop_batch_no) as rank")
+        .where(f"rank = {rank}")
         .select("run_id", "stop_batch_no")
     )
 
 
 def reports_at_stop(cells: DataFrame, consecutive: bool, idle_limit: int = IDLE_LIMIT) -> DataFrame:
-    """From confusion cells per run and batch: each run's metrics up to its stop, and the pairs it misses."""
-    numbered = cells.where(F.col("batch_no") >= 0)
-    stopped = numbered.join(idle_stops(numbered, consecutive, idle_limit), "run_id")
-    in_time = F.col("batch_no") < F.col("stop_batch_no")
+    """From confusion cells per run and batch: each run's metrics up to its stop, and the pairs it misses.
+
+    The stop is joined to each block of a run's batches, so that the cells of a long run stay spread out.
+    """
+    numbered = with_counter_blocks(cells.where("batch_no >= 0"), "batch_no")
+    stops = numbered.select("run_id", "block").distinct().join(idle_stops(numbered, consecutive, idle_limit), "run_id")
+    stopped = numbered.join(stops, ["run_id", "block"]).selectExpr("*", "batch_no < stop_batch_no as in_time")
     counts = stopped.groupBy("run_id", "stop_batch_no").agg(
-        F.count_distinct(F.when(in_time, F.col("batch_no"))).alias("n_batches"),
-        F.sum(F.when(in_time, F.col("n_pairs")).otherwise(0)).alias("n_rows"),
-        F.sum(F.when(in_time, 0).otherwise(F.col("n_pairs"))).alias("n_missed"),
+        F.expr("count(distinct if(in_time, batch_no, null)) as n_batches"),
+        F.expr("sum(if(in_time, n_pairs, 0)) as n_rows"),
+        F.expr("sum(if(in_time, 0, n_pairs)) as n_missed"),
     )
-    metrics = summarize(stopped.where(in_time), ["run_id"]).select("run_id", *METRICS)
+    metrics = summarize(stopped.where("in_time"), ["run_id"]).select("run_id", *METRICS)
     return counts.join(metrics, "run_id", "left")

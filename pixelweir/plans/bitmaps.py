@@ -1,4 +1,8 @@
-"""Queries on decoded bitmaps of any size. Bitmaps whose sizes disagree with their bytes are left out."""
+"""Queries on decoded bitmaps of any size.
+
+A bitmap is gray, BGR or BGRA bytes, ordered row, column, channel. One whose sizes disagree with its bytes is left
+out. Alpha is dropped. A ``tensor`` is ordered channel, row, column, and does not keep the aspect ratio.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +34,20 @@ def grayscale_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local gradient descriptors on a grid, cut or padded to 128 of them."""
+    """Local gradient descriptors on a grid, cut or padded to 128 of them.
+
+    A descriptor has 128 values and describes a 16x16 patch; patches start every four pixels. This suits pictures
+    in which a keypoint detector finds nothing. A bitmap smaller than a patch gets an empty vector.
+    """
     return grid_descriptor_table(_bitmaps(spark, data_dir))
 
 
 def native_size_textures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texture features at each bitmap's own resolution, where resizing has not blurred them."""
+    """Texture features at each bitmap's own resolution, where resizing has not blurred them.
+
+    ``lbp`` and ``glcm`` are the vectors of those two extractors. A single row or column of pixels has no
+    ``glcm``.
+    """
     return native_textures(_bitmaps(spark, data_dir))
 
 

@@ -1,4 +1,8 @@
-"""Queries that describe the image records. Records without a valid image are left out."""
+"""Queries that describe the image records.
+
+An image is 3,072 values in 0..255: 32x32 pixels of red, green and blue. Records that hold anything else are left
+out, and repeated images count each time. Statistics by class take only the records with a label of 0 or more.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,11 @@ def gray_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hog_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default vector: 324 contrast-normalized strengths of edges by place and direction."""
+    """The default vector: 324 contrast-normalized strengths of edges by place and direction.
+
+    Each of the nine overlapping blocks of 2x2 cells is scaled to length 1, capped at 0.2 and scaled again. The
+    order is block, cell, direction. A flat image gives zeros.
+    """
     return _vectors(spark, data_dir, "hog")
 
 
@@ -34,22 +42,38 @@ def hog_cell_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lbp_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine shares of local binary patterns, which describe the finest texture."""
+    """Nine shares of local binary patterns, which describe the finest texture.
+
+    A pixel's pattern is the number of its eight neighbors that are at least as bright, if those form one arc.
+    Pixels with several arcs share the last bin with pattern 8.
+    """
     return _vectors(spark, data_dir, "lbp")
 
 
 def glcm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six properties of the gray levels of neighboring pixels, in four directions."""
+    """Six properties of the gray levels of neighboring pixels, in four directions.
+
+    They are contrast, dissimilarity, homogeneity, angular second moment, energy and correlation, each at 0, 45,
+    90 and 135 degrees.
+    """
     return _vectors(spark, data_dir, "glcm")
 
 
 def gabor_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and variance of the responses to 16 Gabor filters."""
+    """Mean and variance of the responses to 16 Gabor filters.
+
+    The filters are ordered by angle (four), width (two) and wavelength (two). The image is mirrored at its
+    borders.
+    """
     return _vectors(spark, data_dir, "gabor")
 
 
 def sift_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The descriptors of up to 128 scale-invariant keypoints, padded with zeros to 16,384 values."""
+    """The descriptors of up to 128 scale-invariant keypoints, padded with zeros to 16,384 values.
+
+    Each has 128 values and length 1, and the keypoint with the most contrast comes first. An image without
+    keypoints gives zeros only, so that all vectors are equally long.
+    """
     return _vectors(spark, data_dir, "sift")
 
 
@@ -64,7 +88,11 @@ def channel_moments(image: np.ndarray) -> np.ndarray:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of all four fixed-length vectors joined, 389 values per image."""
+    """The stored table of all four fixed-length vectors joined, 389 values per image.
+
+    The order is hog, lbp, glcm, gabor. The table is divided by split and keyed by record, so loading a record
+    again replaces its row. Records without a valid image go to a table of rejects with the reason.
+    """
     return load_feature_table(_records(spark, data_dir), workspace(spark, "features"))
 
 
@@ -75,12 +103,20 @@ def class_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glcm_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One gray-level co-occurrence matrix per class and direction, pooled over the class's images."""
+    """One gray-level co-occurrence matrix per class and direction, pooled over the class's images.
+
+    A row per pair of gray levels that occurs side by side. ``share`` is its cell in the symmetric, normalized
+    matrix.
+    """
     return pooled_cooccurrences(labelled(_records(spark, data_dir)))
 
 
 def stream_class_lbp_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean texture histogram per split, batch and class, kept current by a stream of the records."""
+    """The mean texture histogram per split, batch and class, kept current by a stream of the records.
+
+    It shows a class drifting before any model gets worse. A record updates its own five-second batch however late
+    it is.
+    """
     job = ClassTextures(spark, workspace(spark, "class-textures"))
     backfill(job, data_dir, "image_records")
     return job.table.read()

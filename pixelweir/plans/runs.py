@@ -1,6 +1,7 @@
 """Queries on the history of runs: their options, their saved models and their logged predictions.
 
-A replayed pair counts once, and a pair without a label or a prediction counts in no metric.
+A replayed pair counts once, and a pair without a label or a prediction counts in no metric. A macro metric is the
+plain mean over the classes that occur as a label or as a prediction; a score that is undefined counts as 0.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,33 +61,54 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs whose model gave one class for everything, as happens after a one-class last batch."""
+    """The runs whose model gave one class for everything, as happens after a one-class last batch.
+
+    ``majority_accuracy`` is what always guessing the run's most frequent label would have scored.
+    """
     return runs.single_prediction_runs(_log(spark, data_dir))
 
 
 def accuracy_by_class_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run rescored by class name, which stays right when splits number their classes differently."""
+    """Each run rescored by class name, which stays right when splits number their classes differently.
+
+    ``n_unnamed`` counts the pairs whose label or prediction has no class folder. They count as wrong.
+    """
     classes = number_classes(read_table(spark, data_dir, "class_folders"))
     return runs.accuracy_by_name(_log(spark, data_dir), _runs(spark, data_dir), classes)
 
 
 def batch_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5th, 50th and 95th percentile of per-batch accuracy for each model kind."""
+    """The 5th, 50th and 95th percentile of per-batch accuracy for each model kind.
+
+    Every batch weighs the same. The values come from a sketch and are off by at most 0.01% in rank.
+    """
     return runs.accuracy_spread(_log(spark, data_dir), _runs(spark, data_dir))
 
 
 def loaded_model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training run and batch behind the model that each predict run found at its path."""
+    """The training run and batch behind the model that each predict run found at its path.
+
+    Every save overwrites its path, so this is the latest save at or before the run's start, or the one with the
+    greatest id among those of the same moment. The columns are null if there was none.
+    """
     return runs.loaded_models(_runs(spark, data_dir), read_table(spark, data_dir, "model_saves"))
 
 
 def idle_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's report if it stops at its third empty interval, and the pairs that this misses."""
+    """Each run's report if it stops at its third empty interval, and the pairs that this misses.
+
+    Empty intervals count from the start of the run and the count never resets, so a slow sender can end a run
+    before its first batch. Such a run has null metrics. The log is read as a stream.
+    """
     return _idle_reports(spark, data_dir, consecutive=False)
 
 
 def idle_stop_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's report if it stops only after three empty intervals in a row."""
+    """Each run's report if it stops only after three empty intervals in a row.
+
+    The count begins after the run's first batch, so neither a slow start nor short stalls end it. The log is read
+    as a stream.
+    """
     return _idle_reports(spark, data_dir, consecutive=True)
 
 

@@ -30,10 +30,12 @@ def replace_tables(out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(spark, lambda name: replace_table(tables[name], out_dir, name), tables)))
 
 
-def replace_text(lines: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = ()) -> None:
+def replace_text(
+    lines: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = (), lines_per_file: int | None = None
+) -> None:
     """Write the one column of ``lines`` that does not divide them as the UTF-8 text files of the output ``name``."""
     with _output(lines.sparkSession, out_dir, name).writing() as folder:
-        lines.write.partitionBy(*divided_by).text(folder)
+        lines.write.partitionBy(*divided_by).option("maxRecordsPerFile", lines_per_file or 0).text(folder)
 
 
 def output_folder(spark: SparkSession, out_dir: str, name: str) -> str:

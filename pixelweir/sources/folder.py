@@ -21,6 +21,7 @@ _ENTRY = pa.schema(
         "size_bytes": pa.int64(),
     }
 )
+_ENTRIES_PER_BATCH = 10_000
 
 
 def read_class_folders(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
@@ -76,10 +77,10 @@ def _descend(entries: DataFrame, root: str, recursive: bool = False) -> DataFram
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
             for folder in batch["file_path"].filter(is_folder).to_pylist():
-                listing = file_system.get_file_info(
-                    pyarrow.fs.FileSelector(f"{base}/{folder}", recursive=recursive)
-                )
-                yield pa.RecordBatch.from_pylist([describe(found) for found in listing], batch.schema)
+                listing = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+                for start in range(0, len(listing), _ENTRIES_PER_BATCH):
+                    described = [describe(found) for found in listing[start : start + _ENTRIES_PER_BATCH]]
+                    yield pa.RecordBatch.from_pylist(described, batch.schema)
 
     return _dealt_out(entries).mapInArrow(list_folders, entries.schema)
 

@@ -1,23 +1,36 @@
 """Streams of JSON batch lines and of image files, in the shapes that the streaming jobs take."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pixelweir.options import require_positive
 from pixelweir.storage import qualified
 
 
 def arriving_files(spark: SparkSession, schema: str, files_per_trigger: int | None) -> DataStreamReader:
     """A reader of every file that appears, however old its date; ``files_per_trigger`` limits the intake."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+    if files_per_trigger is None:
+        return reader
+    require_positive("files_per_trigger", files_per_trigger)
+    return reader.option("maxFilesPerTrigger", files_per_trigger)
 
 
-def stream_line_files(
-    spark: SparkSession, folder: str, split: str = "train", files_per_trigger: int | None = None
+def stream_lines(
+    spark: SparkSession, source: str, split: str = "train", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The lines of the text files that arrive in ``folder``, marked as belonging to ``split``."""
-    messages = arriving_files(spark, "value string", files_per_trigger).text(folder)
+    """The lines of the text files that arrive in a folder, marked as belonging to ``split``.
+
+    With ``tcp://host:port`` for the folder, they are read from a sender that listens there. That is only for
+    trying things out: Spark reads a socket on one machine, and cannot ask it for a line again after a failure.
+    """
+    address = urlsplit(source)
+    if address.scheme == "tcp":
+        return as_lines(spark.readStream.load(format="socket", host=address.hostname, port=address.port), split)
+    messages = arriving_files(spark, "value string", files_per_trigger).text(source)
     return as_lines(messages, split, origin=["_metadata.file_path"])
 
 

@@ -19,6 +19,7 @@ from pixelweir.sinks.reports import write_text_reports
 from pixelweir.sinks.tables import GrowingTable, KeyedTable, empty_table, replace_table
 from pixelweir.sources.tables import SCHEMAS
 from pixelweir.streaming.job import StreamJob
+from pixelweir.streaming.repeats import first_copies
 
 
 class RunningAggregate(StreamJob):
@@ -102,7 +103,7 @@ class CurrentModels(RunningAggregate):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropDuplicates(["save_id"])
+            first_copies(stream, "save_id")
             .groupBy(*self.key)
             .agg(F.max(save_entry()).alias("held"), F.count("*").alias("n_saves"))
             .select("*", "held.*")
@@ -149,4 +150,4 @@ class PredictionArchive(StreamJob):
 
 
 def _new_pairs(stream: DataFrame) -> DataFrame:
-    return complete_pairs(stream).dropDuplicates(["pair_id"])
+    return first_copies(complete_pairs(stream), "pair_id")

@@ -1,0 +1,25 @@
+"""Removing the rows that a stream delivers more than once."""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_ARROW_BATCHES_AT_ONCE = 128
+
+
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row the first time its ``key`` is seen. Rows with the same key must be equal.
+
+    A copy can come after any time, so the keys stay in the state store for good. Unlike its batch form, the
+    streaming ``dropDuplicates`` sends every copy to the partition of its key. Tasks therefore drop the copies
+    that they can see first, and a row that is replayed without end does not swamp that partition.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
+            rows = pa.Table.from_batches(some).combine_chunks()
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])

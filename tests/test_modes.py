@@ -1,5 +1,6 @@
 """Train mode and predict mode from end to end."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,9 +8,11 @@ import pytest
 
 from pixelweir import cli
 from pixelweir.jobs.send import lines_folder
+from pixelweir.ml.stages import extractor_of
 from pixelweir.plans import folders, lines, modes
-from pixelweir.sinks.models import NoSavedModel
+from pixelweir.sinks.models import ModelStore, NoSavedModel
 from pixelweir.sinks.tables import output_folder
+from pixelweir.sources.streams import stream_lines
 from pixelweir.streaming.modes import run
 from tests import brute_force
 from tests.tables import rows_of, stored_rows, usable_labels
@@ -51,7 +54,8 @@ def test_predict_mode_scores_every_test_record(spark, data_dir, query):
     expected = brute_force.metrics([(row["label"], row["prediction"]) for row in rows])
     assert expected["accuracy"] >= 0.7
     for row in rows:
-        in_batch = [other["label"] == other["prediction"] for other in rows if other["batch_start"] == row["batch_start"]]
+        batch = [other for other in rows if other["batch_start"] == row["batch_start"]]
+        in_batch = [other["label"] == other["prediction"] for other in batch]
         assert row["batch_accuracy"] == pytest.approx(np.mean(in_batch))
         assert row["n_batches"] == len({other["batch_start"] for other in rows})
         assert {name: row[name] for name in expected} == pytest.approx(expected)
@@ -86,6 +90,19 @@ def test_cumulative_training_uses_everything_so_far(spark, request, tables):
     assert rows[-1]["accuracy"] >= 0.85
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_last_batch_training_uses_each_batch_alone(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    usable = usable_labels(folder, "train")
+    arrivals = [row["received_at"] for row in stored_rows(folder, "image_records") if row["record_id"] in usable]
+    rows = rows_of(modes.last_batch_training_stream(spark, folder))
+    sizes = {row["batch_start"].timestamp(): row["n_trained"] for row in rows}
+    assert sizes == Counter(moment.timestamp() // 5 * 5 for moment in arrivals)
+    assert all(row["n_rows"] == row["n_trained"] for row in rows)
+    assert {row["n_test"] for row in rows} == {len(usable_labels(folder, "test"))}
+    assert all(row["accuracy"] >= 0.6 for row in rows)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_from_the_folder_to_the_final_report(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -102,7 +119,7 @@ def test_from_the_folder_to_the_final_report(spark, request, tables):
         assert row["accuracy"] >= 0.7
 
 
-def test_the_command_line_from_a_folder_tree_to_the_report(spark, image_folder, tmp_path, capsys):
+def test_the_command_line_from_a_folder_tree_to_the_report(spark, image_folder, tmp_path, capsys, caplog):
     cli.main(["ingest", "--folder", image_folder, "--out", f"{tmp_path}/images", "--size", "8", "4"])
     assert len(spark.read.parquet(f"{tmp_path}/images/images").first().tensor) == 3 * 8 * 4
     for split, mode, pace in [("train", "train", ["--drain"]), ("test", "predict", ["--interval", "0.1"])]:
@@ -111,10 +128,44 @@ def test_the_command_line_from_a_folder_tree_to_the_report(spark, image_folder,
         paths = ["--lines", lines_folder(spark, sent, split), "--out", f"{tmp_path}/{mode}"]
         cli.main(["run", "--mode", mode, "--model", "svm", "--save-path", f"{tmp_path}/model", *paths, *pace])
     assert "macro_f1" in capsys.readouterr().out
+    assert re.search(r"trained batch: .* rows: 18 .*\n.*scored batch: .* rows: 6 \| accuracy: 1.0000", caplog.text)
     report = spark.read.text(output_folder(spark, f"{tmp_path}/predict", "report"))
     assert report.first().value.startswith("batches: 1 | accuracy: 1.0000")
 
 
+def test_the_command_line_paces_the_lines_and_passes_on_model_settings(spark, image_folder, tmp_path):
+    sent, save_path, out_dir = (f"{tmp_path}/{name}" for name in ("sent", "model", "out"))
+    cli.main(["send", "--folder", image_folder, "--batch_size", "9", "--lines-per-file", "1", "--out", sent])
+    paths = ["--save_path", save_path, "--lines", lines_folder(spark, sent, "train"), "--out", out_dir]
+    choices = ["--extractor", "lbp", "--set", "kernel=poly", "degree=2", "--cumulative"]
+    cli.main(["run", "--mode", "train", "--model", "svm", *paths, *choices, "--files-per-trigger", "1", "--drain"])
+    model = ModelStore(spark, save_path).load()
+    kernel = model.stages[-1].getOrDefault("kernel")
+    assert (extractor_of(model), kernel["name"], kernel["degree"]) == ("lbp", "poly", 2)
+    assert len(list(tmp_path.glob("out/metrics/batch=*"))) == 2
+
+
+def test_a_socket_gives_lines_of_the_same_shape_as_files(spark, tmp_path):
+    # Nothing connects until a query is started.
+    assert stream_lines(spark, "tcp://localhost:1").dtypes == stream_lines(spark, str(tmp_path)).dtypes
+
+
+@pytest.mark.parametrize(
+    ("settings", "message"),
+    [
+        ({"extractor": "HOG"}, "extractor"),
+        ({"model_settings": {"kernel": "rbf"}}, "model setting"),
+        ({"model_settings": {"max_depth": 31}}, "max_depth"),
+        ({"interval_seconds": 0}, "interval_seconds"),
+        ({"files_per_trigger": 0}, "files_per_trigger"),
+    ],
+)
+def test_bad_settings_are_refused_before_anything_is_read(spark, tmp_path, settings, message):
+    with pytest.raises(ValueError, match=message):
+        run(spark, "train", "rf", f"{tmp_path}/model", f"{tmp_path}/missing", f"{tmp_path}/out", **settings)
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [(("Train", "rf", "path"), "mode"), (("train", None, "path"), "model"), (("predict", "svm", ""), "save_path")],

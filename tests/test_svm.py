@@ -58,7 +58,8 @@ def test_linear_weights_on_stored_images(spark, request, tables):
         points = np.array([vectors[key] for key in ids])
         signs = np.array([1 if labels[key] == row["label_a"] else -1 for key in ids])
         assert row["n_rows"] == len(ids)
-        assert row["objective"] == pytest.approx(objective(np.array(row["weights"]), row["intercept"], points, signs, 1))
+        reached = objective(np.array(row["weights"]), row["intercept"], points, signs, 1)
+        assert row["objective"] == pytest.approx(reached)
         assert row["objective"] <= 1.025 * brute_force.svm_dual(points @ points.T, signs, 1)[0]
 
 
@@ -99,6 +100,21 @@ def test_landmarks_differ_from_each_other_and_ignore_the_layout(spark):
     np.testing.assert_array_equal(landmarks, pick_landmarks(rows.repartition(3), 30, n_rows=200))
 
 
+def test_landmarks_are_found_among_many_copies(spark):
+    points, labels = clouds(1, 12)
+    rows = as_rows(spark, points.repeat(200, axis=0), labels.repeat(200))
+    assert len(np.unique(pick_landmarks(rows, 10, n_rows=2400), axis=0)) == 10
+    assert len(pick_landmarks(rows, 20, n_rows=2400)) == 12
+
+
+def test_pairs_that_take_turns_get_the_same_weights(spark, monkeypatch):
+    points, labels = clouds(1, 100)
+    rows, counts = as_rows(spark, points, labels), dict(sorted(Counter(labels.tolist()).items()))
+    together = fit_pairs(rows, counts, c=1)
+    monkeypatch.setattr("pixelweir.ml.hinge._PAIRS_AT_ONCE", 2)
+    np.testing.assert_allclose(fit_pairs(rows, counts, c=1), together)
+
+
 @pytest.mark.parametrize("settings", [{"kernel": "RBF"}, {"gamma": "wide"}, {"gamma": 0}, {"c": -1}])
 def test_unknown_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):

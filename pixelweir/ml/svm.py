@@ -1,5 +1,6 @@
 """A kernel support vector classifier for any number of classes, which Spark ML lacks."""
 
+import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,9 @@ from pixelweir.session import cached
 
 GAMMA_MODES = ("scale", "auto")
 
+# The calibration makes dozens of passes over rows of a few numbers each, so small tasks would be all overhead.
+_CALIBRATION_ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Svm:
@@ -114,10 +118,12 @@ class CalibratedSvm:
         model = self.svm.fit(rows)
         margins = map_rows("svm_margins", model.margin_function(), vector_to_array("features"), VECTOR)
         class_no = class_number(model.getOrDefault(model.labels))
-        with cached(rows.select(margins.alias("features"), class_no)) as scored:
+        n_rows = rows.count()
+        tasks = math.ceil(n_rows / _CALIBRATION_ROWS_PER_TASK)
+        with cached(rows.select(margins.alias("features"), class_no).repartition(tasks)) as scored:
             # The penalty keeps the probabilities finite where the training rows are separated perfectly.
             regression = LogisticRegression(
-                labelCol="class_no", family="multinomial", regParam=1 / scored.count(), tol=1e-4
+                labelCol="class_no", family="multinomial", regParam=1 / n_rows, tol=1e-4
             ).fit(scored)
         return CalibratedSvmModel(
             **model.param_values(),

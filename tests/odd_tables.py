@@ -13,7 +13,7 @@ _LARGEST_INT = 2**31 - 1
 
 def build() -> dict[str, list[tuple]]:
     return {
-        "class_folders": class_folders(),
+        "class_folders": class_folders() + class_folders()[::5],
         "image_files": [(path, at(0), len(content or b""), content) for path, content in image_files().items()],
         "bitmaps": _bitmaps(),
         "wire_lines": _wire_lines(),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.operators.ordering import running_totals, with_counter_blocks
+from pixelweir.storage import computed_once
 
 METRICS = ("accuracy", "macro_precision", "macro_recall", "macro_f1")
 CLASS_COUNTS = ("n_actual", "n_predicted", "n_hits")
@@ -17,6 +18,9 @@ CLASS_COUNTS = ("n_actual", "n_predicted", "n_hits")
 # The pairs of a cell that were predicted right.
 HITS = "if(label = prediction, n_pairs, 0)"
 
+# Counted in whole steps of this size, the changes of a score add up without any drift.
+_SCORE_STEP = "pow(2, -46)"
+
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where("label is not null and prediction is not null")
@@ -27,15 +31,15 @@ def confusion(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return complete_pairs(pairs).groupBy(*keys, "label", "prediction").agg(F.expr("count(*) as n_pairs"))
 
 
-def class_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """How often each ``class_label`` was the label, the prediction, and both."""
+def class_counts(cells: DataFrame, keys: Sequence[str] = (), maxima: Sequence[str] = ()) -> DataFrame:
+    """How often each ``class_label`` was the label, the prediction, and both; also the greatest of any ``maxima``."""
     roles = f"""
         stack(2,
             label, bigint(n_pairs), 0L, bigint({HITS}),
             prediction, 0L, bigint(n_pairs), 0L
         ) as (class_label, n_actual, n_predicted, n_hits)"""
-    sums = (F.expr(f"sum({name}) as {name}") for name in CLASS_COUNTS)
-    return cells.selectExpr(*keys, roles).groupBy(*keys, "class_label").agg(*sums)
+    columns = [f"sum({name}) as {name}" for name in CLASS_COUNTS] + [f"max({name}) as {name}" for name in maxima]
+    return cells.selectExpr(*keys, *maxima, roles).groupBy(*keys, "class_label").agg(*map(F.expr, columns))
 
 
 def class_report(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -44,19 +48,22 @@ def class_report(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return class_counts(cells, keys).selectExpr("*", *scores)
 
 
-def summarize(cells: DataFrame, keys: Sequence[str] = (), keep_classes: bool = False) -> DataFrame:
-    """``n_rows`` and the four metrics per group, and on request the array of its ``classes`` with their counts.
+def summarize(
+    cells: DataFrame, keys: Sequence[str] = (), maxima: Sequence[str] = (), keep_classes: bool = False
+) -> DataFrame:
+    """Per group ``n_rows``, the greatest of any ``maxima``, the four metrics, and on request its ``classes``.
 
     The macro values are plain means over the classes that occur in the group as a label or as a prediction.
     A cell of zero pairs lists its class without making it count. A group without pairs has no row.
     """
-    columns = ["sum(n_actual) as n_rows", "try_divide(sum(n_hits), sum(n_actual)) as accuracy"]
+    columns = ["sum(n_actual) as n_rows", *(f"max({name}) as {name}" for name in maxima)]
+    columns.append("try_divide(sum(n_hits), sum(n_actual)) as accuracy")
     for name, score in _class_scores(*CLASS_COUNTS).items():
         columns.append(f"avg({score}) filter (where n_actual + n_predicted > 0) as macro_{name}")
     if keep_classes:
         one_class = "struct(class_label as label, n_actual, n_predicted, n_hits)"
         columns.append(f"sort_array(collect_list({one_class})) as classes")
-    return class_counts(cells, keys).groupBy(*keys).agg(*map(F.expr, columns)).where("n_rows > 0")
+    return class_counts(cells, keys, maxima).groupBy(*keys).agg(*map(F.expr, columns)).where("n_rows > 0")
 
 
 def final_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
@@ -77,25 +84,25 @@ def running_summary(cells: DataFrame, keys: list[str], batch: str) -> DataFrame:
     """For each batch, the metrics over it and all earlier batches of its group.
 
     A class's scores change only in the batches where it occurs. Adding up those changes gives the sum of the
-    scores after any batch, with no grid of batches by classes; as decimals, they add up without drift.
+    scores after any batch, with no grid of batches by classes.
     """
-    counts = with_counter_blocks(class_counts(cells, [*keys, batch]), batch)
+    counts = computed_once(class_counts(cells, [*keys, batch]), "class-counts")
     totals = {f"all_{name}": name for name in CLASS_COUNTS}
     after, before = _class_scores(*totals), _class_scores(*(f"({total} - {own})" for total, own in totals.items()))
-    exact = "decimal(18, 17)"
     changes = {
         "n_rows": "n_actual",
         "n_right": "n_hits",
         "n_classes": "int(all_n_actual + all_n_predicted = n_actual + n_predicted)",
-        **{name: f"cast({after[name]} as {exact}) - cast({before[name]} as {exact})" for name in after},
+        **{name: f"rint({after[name]} / {_SCORE_STEP}) - rint({before[name]} / {_SCORE_STEP})" for name in after},
     }
     per_batch = (
-        running_totals(counts, [*keys, "class_label"], [batch], **totals)
+        running_totals(with_counter_blocks(counts, batch), [*keys, "class_label"], [batch], **totals)
         .groupBy(*keys, batch)
         .agg(*(F.expr(f"sum({change}) as {name}") for name, change in changes.items()))
     )
-    sums = running_totals(with_counter_blocks(per_batch, batch), keys, [batch], **{name: name for name in changes})
-    means = (f"double({name}) / n_classes as macro_{name}" for name in after)
+    blocks = with_counter_blocks(computed_once(per_batch, "score-changes"), batch)
+    sums = running_totals(blocks, keys, [batch], **{name: name for name in changes})
+    means = (f"{name} * {_SCORE_STEP} / n_classes as macro_{name}" for name in after)
     return sums.selectExpr(*keys, batch, "n_rows", "n_right / n_rows as accuracy", *means)
 
 

@@ -7,6 +7,7 @@ no shuffle, so it works alike on tables and on streams.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +37,23 @@ def encode_batches(batches: DataFrame, feature_order: np.ndarray) -> DataFrame:
     pixels, so it is made after the shuffle, and a line at a time. Filling a template is several times faster
     than ``to_json``, which builds and escapes the 3,072 keys anew for every record.
     """
-    template = "".join(f'"{key}": %d, ' for key in _feature_keys(len(feature_order)))
+    # Every value gets a gap of three zero bytes. What its digits leave of them is taken out again.
+    template = np.frombuffer("".join(f'"{key}": \0\0\0, ' for key in _feature_keys(len(feature_order))).encode(), "u1")
+    gaps, digits = np.flatnonzero(template == 0), np.arange(256).astype("S3")
     others = batches.drop("records").schema
 
-    def as_line(pixels: pa.Array, labels: list[str]) -> str:
-        features = (template % tuple(values) for values in to_matrix(pixels)[:, feature_order].tolist())
-        records = (f'"{key}": {{{text}"label": {labels[key]}}}' for key, text in enumerate(features))
-        return "{" + ", ".join(records) + "}"
+    def as_record(key: int, pixels: np.ndarray, label: str) -> bytes:
+        text = template.copy()
+        text[gaps] = digits[pixels[feature_order]].view("u1")
+        return b'"%d": {%s"label": %s}' % (key, text.tobytes().replace(b"\0", b""), label.encode())
+
+    def as_line(pixels: pa.Array, labels: list[str]) -> pa.Array:
+        return pa.array([b"{%s}" % b", ".join(map(as_record, count(), to_matrix(pixels), labels))], pa.string())
 
     def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             for at, (pixels, labels) in enumerate(zip(chunk["pixels"], chunk["labels"].to_pylist())):
-                yield chunk.select(others.names).take([at]).append_column("line", [as_line(pixels.values, labels)])
+                yield chunk.select(others.names).take([at]).append_column("line", as_line(pixels.values, labels))
 
     columns = [*others.names, "records.pixels", "cast(records.label as array<string>) as labels"]
     return batches.selectExpr(*columns).mapInArrow(encode, StructType([*others]).add("line", "string"))

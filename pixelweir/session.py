@@ -24,8 +24,6 @@ IMAGE_SETTINGS = {
 _NEW_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # The session has one user, so its streams can share the Python workers and generated code of its batch jobs.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line behind every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

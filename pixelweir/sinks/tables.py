@@ -136,10 +136,16 @@ class KeyedTable(GrowingTable):
             self._written_here.popleft().drop_own(keep=0)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch was written."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch was written.
+
+        ``matching`` holds some of the key's columns. Only rows that agree with one of its rows are returned, and
+        only they are shuffled to find the newest.
+        """
         folders = self._current(before)
         rows = self._scan(folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "semi")
         return (self._newest(rows) if len(folders) > 1 else rows).drop("batch")
 
     def _current(self, before: int | None) -> list[str]:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark leaves in a folder once all of it is written.
 _MARKER = "_SUCCESS"
@@ -25,6 +25,13 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{shared.rstrip('/')}/pixelweir/{job}-{uuid.uuid4().hex}"
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in a new workspace, for a plan that would otherwise compute them in several branches."""
+    folder = workspace(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Versions:
     """The successive contents of one output, in folders whose paths are ``prefix`` and a number.
 

@@ -17,10 +17,10 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs an extra lookup for every row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Report every interval without input instead of one every ten seconds.
     "spark.sql.streaming.noDataProgressEventInterval": "0",
-    # Otherwise every start of a query launches its own Python workers and compiles its plans anew.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 _POLL_SECONDS = 0.05
 _ONE_DAY = 24 * 60 * 60

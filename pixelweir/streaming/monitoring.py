@@ -86,13 +86,11 @@ class BatchMetrics(BatchConfusion):
         self.metrics = KeyedTable(spark, f"{out_dir}/metrics", schema, self._BATCH)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        changed = self.table.write(rows, batch_id)
-        self.metrics.write(self._summaries(self.table.read().join(changed, self._BATCH, "semi")), batch_id)
+        changed = self.table.write(rows, batch_id).select(*self._BATCH)
+        self.metrics.write(self._summaries(self.table.read(matching=changed)), batch_id)
 
     def _summaries(self, cells: DataFrame) -> DataFrame:
-        latest = cells.groupBy(*self._BATCH).agg(F.max("last_scored_at").alias("last_scored_at"))
-        summaries = summarize(cells, self._BATCH).join(latest, self._BATCH)
-        return summaries.select(*self._BATCH, "n_rows", "last_scored_at", *METRICS)
+        return summarize(cells, self._BATCH, maxima=["last_scored_at"])
 
 
 class CurrentModels(RunningAggregate):

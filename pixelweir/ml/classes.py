@@ -47,10 +47,10 @@ class ClassMoments(NamedTuple):
         return float(np.mean(shares @ (self.variances + between)))
 
 
-def class_moments(rows: DataFrame, at_least: int) -> ClassMoments:
+def class_moments(rows: DataFrame, at_least: int, at_most: int = MAX_CLASSES) -> ClassMoments:
     """One pass over ``label`` and the vector ``features``, of which only partial sums are shuffled."""
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
-    found = _per_label(rows, summary, at_least)
+    found = _per_label(rows, summary, at_least, at_most)
     return ClassMoments(
         counts={label: count for label, (count, _, _) in found.items()},
         means=np.array([mean.toArray() for _, mean, _ in found.values()]),
@@ -60,7 +60,7 @@ def class_moments(rows: DataFrame, at_least: int) -> ClassMoments:
 
 def label_counts(rows: DataFrame, at_least: int) -> dict[int, int]:
     """The number of rows for each label, in ascending order of the labels."""
-    return _per_label(rows, F.count("*"), at_least)
+    return _per_label(rows, F.count("*"), at_least, MAX_CLASSES)
 
 
 def class_number(labels: list[int]) -> Column:
@@ -69,10 +69,10 @@ def class_number(labels: list[int]) -> Column:
     return position.alias("class_no", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
 
 
-def _per_label(rows: DataFrame, aggregate: Column, at_least: int) -> dict:
-    found = dict(rows.groupBy("label").agg(aggregate).orderBy("label").take(MAX_CLASSES + 1))
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"the training rows hold more than {MAX_CLASSES} labels")
+def _per_label(rows: DataFrame, aggregate: Column, at_least: int, at_most: int) -> dict:
+    found = dict(rows.groupBy("label").agg(aggregate).orderBy("label").take(at_most + 1))
+    if len(found) > at_most:
+        raise ValueError(f"the training rows hold more labels than the {at_most} that the model can take")
     if len(found) < at_least:
         raise TooFewLabels(f"the training rows hold {len(found)} labels; the model needs {at_least}")
     return found

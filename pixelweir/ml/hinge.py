@@ -2,7 +2,7 @@
 
 For each pair this minimizes ``|w|^2 / 2 + C * sum(max(0, 1 - y * (w.x + b)))``, with y = +1 for the first
 class. Spark ML's ``LinearSVC`` solves the same problem, but one pair at a time and in hundreds of passes over
-the rows. Newton's method needs a few passes, and all pairs share them.
+the rows. Newton's method needs a few dozen passes, and all pairs share them.
 
 Tasks first solve each pair on a bounded draw of its rows. If that draw was not everything, passes over all
 rows then carry those solutions to the optimum; they shuffle sums, never rows.

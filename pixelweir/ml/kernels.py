@@ -1,7 +1,7 @@
 """Kernels, and maps to vectors whose dot products approximate them.
 
 An exact kernel machine compares every row with every other. After such a map a linear model does the same
-work in a few passes.
+work at a cost that is linear in the rows.
 """
 
 from dataclasses import dataclass

@@ -20,6 +20,9 @@ from pixelweir.session import cached
 
 GAMMA_MODES = ("scale", "auto")
 
+# The model grows with the square of the classes and goes to every task. At this many it has some 30 MB.
+MAX_CLASSES = 128
+
 # The calibration makes dozens of passes over rows of a few numbers each, so small tasks would be all overhead.
 _CALIBRATION_ROWS_PER_TASK = 200_000
 
@@ -50,7 +53,7 @@ class Svm:
             require_positive("gamma", self.gamma)
 
     def fit(self, rows: DataFrame) -> "SvmModel":
-        moments = class_moments(rows, at_least=2)
+        moments = class_moments(rows, at_least=2, at_most=MAX_CLASSES)
         vectors = rows.select("label", vector_to_array("features").alias("features"))
         kernel = Kernel(self.kernel, self._gamma_for(moments), self.degree)
         if self.kernel == "linear":

@@ -14,8 +14,7 @@ Result = TypeVar("Result")
 # Spark's defaults suit rows of a few hundred bytes. Here a row holds an image, or a whole line of them.
 IMAGE_SETTINGS = {
     # Thousands of such rows per batch would take gigabytes in every task.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     # This is also the smallest piece that a file is cut into. It holds hundreds of images.
     "spark.sql.files.openCostInBytes": "256k",
@@ -41,6 +40,22 @@ def tune_for_images(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session while the block runs."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while the block runs. The lineage stays, so a lost executor only costs a recomputation."""

@@ -55,9 +55,12 @@ def read_image_files(spark: SparkSession, root: str, split: str | None = None) -
 
 
 def _split_contents(spark: SparkSession, root: str, split: str | None) -> DataFrame:
-    top = spark.createDataFrame(pa.Table.from_pylist([{"file_path": "", "is_folder": True}], _ENTRY))
-    splits = _descend(top, root)
-    return _descend(splits if split is None else splits.where(F.col("file_path") == split), root)
+    file_system, base = _open(root)
+    start = base if split is None else f"{base}/{split}"
+    if file_system.get_file_info(start).type != pyarrow.fs.FileType.Directory:
+        raise FileNotFoundError(f"{start} is not a folder")
+    top = spark.createDataFrame(pa.Table.from_pylist([{"file_path": split or "", "is_folder": True}], _ENTRY))
+    return _descend(_descend(top, root) if split is None else top, root)
 
 
 def _descend(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:

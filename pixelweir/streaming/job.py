@@ -1,14 +1,14 @@
 """Starting, pacing and stopping a streaming job."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelweir.options import BATCH_SECONDS, IDLE_LIMIT, require_positive
+from pixelweir.session import overriding
 from pixelweir.streaming.idle import IdleCounter
 
 _STREAM_SETTINGS = {
@@ -84,7 +84,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.plan(stream).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         # A query takes a copy of the session's settings as it starts.
-        with _starting, _overriding(stream.sparkSession, self.settings):
+        with _starting, overriding(stream.sparkSession, self.settings):
             return writer.start(checkpointLocation=f"{self.out_dir}/checkpoint")
 
 
@@ -96,18 +96,3 @@ def _stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
                 return
     finally:
         query.stop()
-
-
-@contextmanager
-def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

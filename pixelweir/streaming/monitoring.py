@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixelweir.functions.extractors import extract
 from pixelweir.functions.textures import LBP_BINS
 from pixelweir.operators.idle import reports_at_stop
-from pixelweir.operators.metrics import METRICS, complete_pairs, summarize
+from pixelweir.operators.metrics import complete_pairs, summarize
 from pixelweir.operators.records import labelled, with_features
 from pixelweir.operators.runs import save_entry
 from pixelweir.operators.traffic import batch_start

@@ -11,7 +11,8 @@ from tests.tables import write_tables
 def spark(tmp_path_factory):
     session = (
         session_builder("pixelweir-tests")
-        .master("local[*]")
+        # A failed task is tried once more, as on a cluster.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")

@@ -59,6 +59,12 @@ def test_hand_computed_frames(spark):
     assert vectors_of(spark, "sift", flat) == [[0] * 16_384]
 
 
+def test_every_valid_odd_image_gets_finite_keypoint_descriptors(spark, odd_dir, expected):
+    vectors = dict(features.sift_features(spark, odd_dir).collect())
+    assert sorted(vectors) == sorted(expected)
+    assert all(np.allclose(np.linalg.norm(descriptors(vector), axis=1), 1) for vector in vectors.values())
+
+
 def test_a_null_image_gives_null_features(spark):
     assert vectors_of(spark, "lbp", None) == [None]
     assert vectors_of(spark, "lbp", None, noise(1), None) == [None, *vectors_of(spark, "lbp", noise(1)), None]

@@ -111,6 +111,12 @@ def test_a_strict_load_fails_on_a_damaged_file_and_keeps_the_earlier_table(spark
     assert read_output(spark, str(tmp_path), "images").count() == 6
 
 
+def test_a_split_that_does_not_exist_is_refused(spark, image_folder, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Train"):
+        send_folder(spark, image_folder, str(tmp_path), batch_size=4, split="Train")
+    assert not list(tmp_path.iterdir())
+
+
 def test_images_can_be_loaded_without_labels(spark, odd_dir, tmp_path):
     files, class_folders = read_table(spark, odd_dir, "image_files"), read_table(spark, odd_dir, "class_folders")
     assert "label" not in ingest_images(files, class_folders, str(tmp_path), LoaderOptions(label_mode=None)).columns

@@ -93,9 +93,11 @@ def test_unlabelled_images_get_class_names(spark, odd_dir):
     }
 
 
-def test_a_reloaded_model_predicts_the_same(spark, data_dir):
-    rows = rows_of(models.model_save_and_load(spark, data_dir))
-    n_test = len(usable_labels(data_dir, "test"))
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_a_reloaded_model_predicts_the_same(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = rows_of(models.model_save_and_load(spark, folder))
+    n_test = len(usable_labels(folder, "test"))
     assert Counter((row["model_kind"], row["extractor"]) for row in rows) == {
         ("rf", "lbp"): n_test,
         ("svm", "lbp"): n_test,
@@ -156,8 +158,10 @@ def test_the_leaves_of_a_tree_are_bounded(spark, data_dir):
     assert all(1 < tree.numNodes < 2 * 6 for tree in forest.trees)
 
 
-def test_extractors_and_models_compared(spark, data_dir):
-    trials = by_trial(rows_of(comparisons.extractor_model_comparison(spark, data_dir)), "extractor", "model_kind")
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_extractors_and_models_compared(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    trials = by_trial(rows_of(comparisons.extractor_model_comparison(spark, folder)), "extractor", "model_kind")
     assert len(trials) == 8
     for (extractor, kind), row in trials.items():
         assert row["accuracy"] >= (0.8 if extractor == "hog" else 0.7 if kind == "rf" else 0.4 * (extractor != "gabor"))

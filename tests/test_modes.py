@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from pixelweir import cli
-from pixelweir.jobs.send import lines_folder
+from pixelweir.jobs.send import lines_folder, send_folder
 from pixelweir.ml.stages import extractor_of
 from pixelweir.plans import folders, lines, modes
 from pixelweir.sinks.models import ModelStore, NoSavedModel
@@ -15,9 +16,32 @@ from pixelweir.sinks.tables import output_folder
 from pixelweir.sources.streams import stream_lines
 from pixelweir.streaming.modes import run
 from tests import brute_force
-from tests.tables import rows_of, stored_rows, usable_labels
+from tests.pictures import line, record, striped
+from tests.tables import at, rows_of, stored_rows, usable_labels, write_tables
 
 
+@pytest.fixture(scope="module")
+def striped_lines_dir(tmp_path_factory):
+    """Lines that can be learned from, among made-up damaged ones. The earlier train batch is labelled wrongly."""
+
+    def batch(seeds: range, shift: int = 0) -> str:
+        return line(*(record(striped(kind, seed), (kind + shift) % 3) for kind in range(3) for seed in seeds), None)
+
+    arrivals = [
+        ("train", 5, batch(range(4))),
+        ("train", 4.999999, batch(range(4), shift=1)),
+        ("train", 60, batch(range(1))[:-9]),
+        ("test", 100, batch(range(4, 6))),
+        ("test", 100, batch(range(4, 6))),
+        ("test", 200, None),
+        ("test", 9000, batch(range(6, 7), shift=1)),
+        ("Test", 9000, batch(range(1))),
+    ]
+    rows = [(number, 1, split, at(seconds), payload) for number, (split, seconds, payload) in enumerate(arrivals)]
+    return write_tables(tmp_path_factory.mktemp("striped"), wire_lines=rows)
+
+
+@cache
 def streamed_records(spark, folder: str, split: str) -> list[dict]:
     line_ids = {row["line_id"] for row in stored_rows(folder, "wire_lines") if row["split"] == split}
     return [row for row in rows_of(lines.stream_hog_features(spark, folder)) if row["line_id"] in line_ids]
@@ -44,13 +68,15 @@ def test_train_mode_reports_every_batch(spark, request, tables, query, least_lab
             assert row["n_predicted"] is row["n_hits"] is row["accuracy"] is row["macro_f1"] is None
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "striped_lines_dir"])
 @pytest.mark.parametrize("query", [modes.predict_forest_stream, modes.predict_svm_stream])
-def test_predict_mode_scores_every_test_record(spark, data_dir, query):
+def test_predict_mode_scores_every_test_record(spark, request, tables, query):
     def identity(row: dict) -> tuple:
         return row["line_id"], row["record_key"], row["batch_start"], row["label"]
 
-    rows = rows_of(query(spark, data_dir))
-    assert sorted(map(identity, rows)) == sorted(map(identity, streamed_records(spark, data_dir, "test")))
+    folder = request.getfixturevalue(tables)
+    rows = rows_of(query(spark, folder))
+    assert sorted(map(identity, rows)) == sorted(map(identity, streamed_records(spark, folder, "test")))
     expected = brute_force.metrics([(row["label"], row["prediction"]) for row in rows])
     assert expected["accuracy"] >= 0.7
     for row in rows:
@@ -145,6 +171,14 @@ def test_the_command_line_paces_the_lines_and_passes_on_model_settings(spark, im
     assert len(list(tmp_path.glob("out/metrics/batch=*"))) == 2
 
 
+def test_each_further_send_is_one_more_pass_for_a_consumer_of_all_versions(spark, image_folder, tmp_path):
+    paths = f"{tmp_path}/model", f"{tmp_path}/sent/lines/*/split=train", f"{tmp_path}/out"
+    for passes in (1, 2):
+        send_folder(spark, image_folder, f"{tmp_path}/sent", batch_size=32, seed=passes)
+        report = run(spark, "train", "svm", *paths, cumulative=True, interval_seconds=None)
+        assert report.where("is_saved").first().n_trained == 18 * passes
+
+
 def test_a_socket_gives_lines_of_the_same_shape_as_files(spark, tmp_path):
     # Nothing connects until a query is started.
     assert stream_lines(spark, "tcp://localhost:1").dtypes == stream_lines(spark, str(tmp_path)).dtypes

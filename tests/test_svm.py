@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 
 from pixelweir.ml.hinge import fit_pairs
 from pixelweir.ml.kernels import pick_landmarks
-from pixelweir.ml.svm import Svm
+from pixelweir.ml.svm import MAX_CLASSES, Svm
 from pixelweir.plans import features, models
 from tests import brute_force
 from tests.tables import rows_of, stored_rows, usable_labels
@@ -100,6 +100,12 @@ def test_landmarks_differ_from_each_other_and_ignore_the_layout(spark):
     np.testing.assert_array_equal(landmarks, pick_landmarks(rows.repartition(3), 30, n_rows=200))
 
 
+def test_more_classes_than_a_model_can_hold_are_refused(spark):
+    rows = as_rows(spark, np.ones((MAX_CLASSES + 1, 2)), np.arange(MAX_CLASSES + 1))
+    with pytest.raises(ValueError, match="more labels"):
+        Svm().fit(rows.withColumn("features", array_to_vector("features")))
+
+
 def test_landmarks_are_found_among_many_copies(spark):
     points, labels = clouds(1, 12)
     rows = as_rows(spark, points.repeat(200, axis=0), labels.repeat(200))

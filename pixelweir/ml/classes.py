@@ -35,9 +35,9 @@ class ClassMoments(NamedTuple):
         return self.means.shape[1]
 
     @property
-    def n_used_features(self) -> int:
-        """The features that are not zero in every row."""
-        return int(np.any(np.vstack([self.means, self.variances]), axis=0).sum())
+    def n_varying_features(self) -> int:
+        """The features that do not have the same value in every row."""
+        return np.count_nonzero(self.variances.max(axis=0) + np.ptp(self.means, axis=0))
 
     @property
     def pooled_variance(self) -> float:

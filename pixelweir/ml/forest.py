@@ -9,7 +9,7 @@ from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.ml.classes import class_moments, class_number
+from pixelweir.ml.classes import ClassMoments, class_moments, class_number
 from pixelweir.ml.stages import Stage, stage_param
 from pixelweir.options import SEED, require_choice, require_positive
 from pixelweir.session import cached
@@ -51,25 +51,30 @@ class Forest:
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         moments = class_moments(rows, at_least=1)
-        classifier = RandomForestClassifier(
+        # Positions that are padding in every row would take up most of the features that a node draws.
+        is_padded = 0 < moments.n_varying_features < moments.n_features / 2
+        features = "varying" if is_padded else "features"
+        selectors = [VarianceThresholdSelector(outputCol=features).fit(rows)] if is_padded else []
+
+        arranged = PipelineModel(selectors).transform(_in_stable_order(rows, moments.n_rows))
+        with cached(arranged.select(features, class_number(moments.labels))) as training:
+            trees = self._classifier(features, moments).fit(training)
+        return PipelineModel([*selectors, trees, ClassLabels(labels=moments.labels)])
+
+    def _classifier(self, features: str, moments: ClassMoments) -> RandomForestClassifier:
+        return RandomForestClassifier(
+            featuresCol=features,
             labelCol="class_no",
             predictionCol="predicted_no",
             rawPredictionCol="",
             probabilityCol="",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
-            maxBins=self.max_bins or _bins_for(moments.n_used_features),
+            maxBins=self.max_bins or _bins_for(moments.n_varying_features),
             minInstancesPerNode=math.ceil(moments.n_rows / self.max_leaves),
             seed=self.seed,
             cacheNodeIds=True,
         )
-        # Positions that are padding in every row would take up most of the features that a node draws.
-        is_padded = 0 < moments.n_used_features < moments.n_features / 2
-        trim = PipelineModel([VarianceThresholdSelector(outputCol="varying").fit(rows)] if is_padded else [])
-        classifier.setFeaturesCol("varying" if is_padded else "features")
-        arranged = trim.transform(_in_stable_order(rows, moments.n_rows))
-        with cached(arranged.select(classifier.getFeaturesCol(), class_number(moments.labels))) as training:
-            return PipelineModel([*trim.stages, classifier.fit(training), ClassLabels(labels=moments.labels)])
 
 
 class ClassLabels(Stage):

@@ -42,18 +42,19 @@ class Versions:
     def __init__(self, spark: SparkSession, prefix: str):
         self._spark = spark
         self._prefix = prefix
+        self._pattern = prefix + "[0-9]" * _VERSION_DIGITS
         self._last_reserved = -1
         self._written_here: list[str] = []
         self._lock = Lock()
 
     def newest(self) -> str | None:
         """The folder to read, if any is complete."""
-        return max(complete_folders(self._spark, f"{self._prefix}*"), default=None)
+        return max(complete_folders(self._spark, self._pattern), default=None)
 
     def reserve(self) -> str:
         """An unused folder for a later write. Of writes that run at once, the one that reserved last prevails."""
         with self._lock:
-            taken = [int(folder[-_VERSION_DIGITS:]) for folder in _matches(self._spark, f"{self._prefix}*")]
+            taken = [int(folder[-_VERSION_DIGITS:]) for folder in _matches(self._spark, self._pattern)]
             self._last_reserved = max([self._last_reserved, *taken]) + 1
             return f"{self._prefix}{self._last_reserved:0{_VERSION_DIGITS}d}"
 

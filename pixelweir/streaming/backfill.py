@@ -10,7 +10,7 @@ from pixelweir.sources.tables import SCHEMAS, read_table, spread, table_path
 from pixelweir.storage import size_in_bytes, workspace
 from pixelweir.streaming.job import StreamJob
 
-_STORED_BYTES_PER_STATE_PARTITION = 1 << 30
+_STORED_BYTES_PER_STATE_PARTITION = 256 << 20
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, micro_batches: int = 1) -> DataFrame:

@@ -143,6 +143,12 @@ def test_images_that_are_all_alike_give_the_larger_class(spark, learner):
     assert {row.prediction for row in predict(fit_images(images, learner), images).collect()} == {1}
 
 
+def test_a_forest_fits_equal_vectors_that_are_mostly_zeros(spark):
+    black = F.array_repeat(F.lit(0).cast("smallint"), 3072).alias("image")
+    images = spark.range(12).select("id", (F.col("id") > 2).cast("int").alias("label"), black)
+    assert {row.prediction for row in predict(fit_images(images, Forest(), "lbp"), images).collect()} == {1}
+
+
 def test_the_forest_is_the_same_however_the_rows_are_stored(spark, small_dir):
     def trees(images) -> list[str]:
         forest = next(stage for stage in fit_images(images, Forest(n_trees=5)).stages if hasattr(stage, "trees"))

@@ -38,7 +38,7 @@ def test_an_unfinished_version_is_not_readable_and_not_reused(spark, tmp_path):
 
 
 def test_replacing_a_table_removes_nothing_that_was_there(spark, tmp_path):
-    (tmp_path / "images").mkdir()
+    (tmp_path / "images" / "version=draft").mkdir(parents=True)
     (tmp_path / "images" / "notes.txt").write_text("not the job's")
     with pytest.raises(FileNotFoundError):
         read_output(spark, str(tmp_path), "images")

@@ -4,8 +4,9 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml.util import MLReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class Forest:
         return PipelineModel([*selectors, trees, ClassLabels(labels=moments.labels)])
 
     def _classifier(self, features: str, moments: ClassMoments) -> RandomForestClassifier:
-        return RandomForestClassifier(
+        return _TreesClassifier(
             featuresCol=features,
             labelCol="class_no",
             predictionCol="predicted_no",
@@ -77,6 +78,25 @@ class Forest:
         )
 
 
+class Trees(RandomForestClassificationModel):
+    """Spark ML's forest model, except that its trees get Python wrappers only if someone asks for them.
+
+    PySpark makes them for every new model, in some sixty calls to the JVM per tree. For a small batch that
+    is a large part of the fit.
+    """
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return RandomForestClassificationModel.read()
+
+
+class _TreesClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> Trees:
+        return Trees(java_model)
+
+
 class ClassLabels(Stage):
     """Turns a model's dense class number ``predicted_no`` back into the label it stands for."""
 

@@ -23,25 +23,25 @@ def logged_confusion(log: DataFrame, keys: list[str]) -> DataFrame:
 def option_problems(runs: DataFrame) -> DataFrame:
     """One row for each option of a run that is 'missing' though required, or 'invalid'."""
     required = {
-        "run_mode": F.col("run_mode").isin(*options.RUN_MODES),
-        "model_kind": F.col("model_kind").isin(*options.MODEL_KINDS),
-        "save_path": F.col("save_path") != "",
-        "batch_size": F.col("batch_size") > 0,
+        "run_mode": f"in {options.RUN_MODES}",
+        "model_kind": f"in {options.MODEL_KINDS}",
+        "save_path": "!= ''",
+        "batch_size": "> 0",
     }
     optional = {
-        "extractor": F.col("extractor").isin(*BUILT_IN),
-        "label_mode": F.col("label_mode").isin(*options.LABEL_MODES),
-        "color_mode": F.col("color_mode").isin(*options.COLOR_MODES),
-        "interpolation": F.col("interpolation").isin(*options.INTERPOLATIONS),
+        "extractor": f"in {tuple(BUILT_IN)}",
+        "label_mode": f"in {options.LABEL_MODES}",
+        "color_mode": f"in {options.COLOR_MODES}",
+        "interpolation": f"in {options.INTERPOLATIONS}",
     }
 
-    def finding(name: str, is_valid: Column) -> Column:
-        problem = F.when(~is_valid, "invalid").when(F.col(name).isNull() & F.lit(name in required), "missing")
-        given_value = F.col(name).cast("string")
-        return F.struct(F.lit(name).alias("option_name"), problem.alias("problem"), given_value.alias("given_value"))
+    def finding(name: str, condition: str) -> str:
+        is_missing = f"{name} is null" if name in required else "false"
+        problem = f"case when {is_missing} then 'missing' when not {name} {condition} then 'invalid' end"
+        return f"struct('{name}' as option_name, {problem} as problem, string({name}) as given_value)"
 
-    findings = F.array(*(finding(name, is_valid) for name, is_valid in (required | optional).items()))
-    return runs.select("run_id", F.inline(findings)).where(F.col("problem").isNotNull())
+    findings = ", ".join(finding(name, condition) for name, condition in (required | optional).items())
+    return runs.selectExpr("run_id", f"inline(array({findings}))").where("problem is not null")
 
 
 def leaderboard(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -92,13 +92,11 @@ def accuracy_by_name(log: DataFrame, runs: DataFrame, classes: DataFrame) -> Dat
     run_splits = runs.select("run_id", F.coalesce("split", F.lit("train")).alias("split"))
     cells = logged_confusion(log, ["run_id"]).join(run_splits, "run_id")
     named = with_predicted_class(cells.join(classes, ["split", "label"], "left"), classes)
-    same_name = F.col("class_name") == F.col("predicted_class")
-    n_rows = F.sum("n_pairs")
     return named.groupBy("run_id").agg(
-        n_rows.alias("n_rows"),
-        F.sum(F.when(same_name.isNull(), F.col("n_pairs")).otherwise(0)).alias("n_unnamed"),
-        (F.sum(F.expr(HITS)) / n_rows).alias("number_accuracy"),
-        (F.sum(F.when(same_name, F.col("n_pairs")).otherwise(0)) / n_rows).alias("name_accuracy"),
+        F.expr("sum(n_pairs) as n_rows"),
+        F.expr("sum(if(class_name is null or predicted_class is null, n_pairs, 0)) as n_unnamed"),
+        F.expr(f"sum({HITS}) / sum(n_pairs) as number_accuracy"),
+        F.expr("sum(if(class_name = predicted_class, n_pairs, 0)) / sum(n_pairs) as name_accuracy"),
     )
 
 

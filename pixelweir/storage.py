@@ -48,8 +48,9 @@ class Versions:
         self._lock = Lock()
 
     def newest(self) -> str | None:
-        """The folder to read, if any is complete."""
-        return max(complete_folders(self._spark, self._pattern), default=None)
+        """The folder to read, spelled as it was for writing; None if none is complete."""
+        complete = complete_folders(self._spark, self._pattern)
+        return self._prefix + complete[-1][-_VERSION_DIGITS:] if complete else None
 
     def reserve(self) -> str:
         """An unused folder for a later write. Of writes that run at once, the one that reserved last prevails."""

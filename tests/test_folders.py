@@ -32,7 +32,7 @@ def as_image(tensor: list[int]) -> np.ndarray:
 
 
 def written_lines(spark, out_dir: Path, split: str) -> list[str]:
-    folder = Path(lines_folder(spark, str(out_dir), split).removeprefix("file:"))
+    folder = Path(lines_folder(spark, str(out_dir), split))
     texts = [file.read_text() for file in folder.glob("part-*")]
     assert all(text.endswith("\n") for text in texts)
     return [line for text in texts for line in text.splitlines()]

@@ -2,6 +2,8 @@
 
 import inspect
 from collections import Counter
+from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -28,6 +30,27 @@ MODEL_QUERIES = [
 ]
 
 
+@dataclass
+class LargestLabel:
+    """A learner and model in one that owes nothing to Spark ML."""
+
+    label: int = 0
+
+    def fit(self, rows):
+        return LargestLabel(rows.agg(F.max("label")).first()[0])
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", F.lit(self.label))
+
+    def save(self, path: str) -> None:
+        Path(path).mkdir(parents=True)
+        Path(path, "label.txt").write_text(str(self.label))
+
+    @classmethod
+    def load(cls, path: str):
+        return cls(int(Path(path, "label.txt").read_text()))
+
+
 def tinted(spark, seeds: range, labels: tuple[int, ...] = (0, 1, 2)):
     """Noise in which the channel with the number of the label is dark."""
     rows = [
@@ -119,6 +142,12 @@ def test_a_custom_extractor_is_saved_with_any_learner(spark, tmp_path, make_lear
     assert read_output(spark, str(tmp_path / "test"), "predictions").count() == 9
 
 
+def test_a_plain_object_can_be_the_model(spark, tmp_path):
+    train(tinted(spark, range(2)), LargestLabel(), f"{tmp_path}/model", f"{tmp_path}/train")
+    predictions, _ = score(tinted(spark, range(2, 3)), f"{tmp_path}/model", f"{tmp_path}/test")
+    assert [row.prediction for row in predictions.collect()] == [2, 2, 2]
+
+
 def test_an_extractor_without_an_import_name_can_be_fitted_but_not_saved(spark, tmp_path):
     def means(image):
         return image.mean(axis=(0, 1))

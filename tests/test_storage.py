@@ -33,7 +33,7 @@ def test_an_unfinished_version_is_not_readable_and_not_reused(spark, tmp_path):
     with pytest.raises(RuntimeError), versions.writing() as unfinished:
         os.mkdir(unfinished)
         raise RuntimeError("made-up crash")
-    assert versions.newest() == f"file:{finished}"
+    assert versions.newest() == finished
     assert Versions(spark, f"{tmp_path}/version=").reserve() > unfinished
 
 

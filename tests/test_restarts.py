@@ -11,6 +11,7 @@ from pixelweir.ml.nearest_mean import NearestMean
 from pixelweir.ml.svm import Svm
 from pixelweir.plans import features_sql, runs_sql
 from pixelweir.sinks.models import ModelStore
+from pixelweir.sinks.tables import KeyedTable
 from pixelweir.sources.streams import arriving_files, stream_image_files
 from pixelweir.sources.tables import SCHEMAS
 from pixelweir.streaming import monitoring
@@ -35,6 +36,12 @@ class Inbox:
         pq.write_table(as_table(self._name, rows), next(self._files))
 
 
+@pytest.fixture(autouse=True)
+def frequent_rewrites(monkeypatch):
+    """The third micro-batch already rewrites its keyed tables, so that both kinds of write are exercised."""
+    monkeypatch.setattr(KeyedTable, "WHOLE_EVERY", 2)
+
+
 def crash_after_storing(job: StreamJob, stream) -> None:
     """Fail between a micro-batch's writes and its commit, so that the next start has to repeat it."""
     store = job.store

@@ -2,6 +2,8 @@
 
 Spark's own file sources see neither empty folders nor names that begin with a dot or an underscore, and
 leaving out one class folder shifts the labels of the others. Here tasks list the tree, a level at a time.
+The listing is stored, so that all steps of a job see the same files and Spark plans joins by its true size.
+
 ``root`` is a path that every executor has mounted, or any URI that ``pyarrow.fs`` understands.
 """
 
@@ -13,6 +15,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir.storage import computed_once
+
 _ENTRY = pa.schema(
     {
         "file_path": pa.string(),
@@ -26,9 +30,8 @@ _ENTRIES_PER_BATCH = 10_000
 
 def read_class_folders(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
     """One row (split, class_name) per sub-folder of a split, for one split or for all."""
-    segments = F.split("file_path", "/")
-    folders = _split_contents(spark, root, split).where("is_folder")
-    return folders.select(segments[0].alias("split"), segments[1].alias("class_name"))
+    folders = _split_contents(spark, root, split).where("is_folder").select(F.split("file_path", "/").alias("names"))
+    return computed_once(folders.selectExpr("names[0] as split", "names[1] as class_name"), "class-folders")
 
 
 def read_image_files(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
@@ -51,7 +54,8 @@ def read_image_files(spark: SparkSession, root: str, split: str | None = None) -
         return pa.array([content(file_path) for file_path in paths.to_pylist()], pa.binary())
 
     files = _descend(_split_contents(spark, root, split), root, recursive=True).where("not is_folder")
-    return _dealt_out(files).drop("is_folder").withColumn("file_bytes", read_files("file_path"))
+    listing = computed_once(files.drop("is_folder"), "image-files")
+    return _dealt_out(listing).withColumn("file_bytes", read_files("file_path"))
 
 
 def _split_contents(spark: SparkSession, root: str, split: str | None) -> DataFrame:

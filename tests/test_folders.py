@@ -13,6 +13,7 @@ from pixelweir.sinks.tables import read_output
 from pixelweir.sources.folder import read_class_folders, read_image_files
 from pixelweir.sources.tables import read_table
 from tests import brute_force
+from tests.pictures import noise, png
 from tests.tables import assert_same_table, rows_of, stored_rows
 
 
@@ -111,6 +112,16 @@ def test_a_strict_load_fails_on_a_damaged_file_and_keeps_the_earlier_table(spark
     assert read_output(spark, str(tmp_path), "images").count() == 6
 
 
+def test_a_file_that_arrives_after_the_listing_is_left_for_the_next_run(spark, tmp_path):
+    folder = tmp_path / "tree" / "train" / "ringed"
+    folder.mkdir(parents=True)
+    (folder / "early.png").write_bytes(png(noise(1)))
+    tree = read_image_files(spark, f"{tmp_path}/tree"), read_class_folders(spark, f"{tmp_path}/tree")
+    (folder / "late.png").write_bytes(png(noise(2)))
+    assert [row.file_path for row in ingest_images(*tree, f"{tmp_path}/out").collect()] == ["train/ringed/early.png"]
+    assert read_output(spark, f"{tmp_path}/out", "rejects").isEmpty()
+
+
 def test_a_split_that_does_not_exist_is_refused(spark, image_folder, tmp_path):
     with pytest.raises(FileNotFoundError, match="Train"):
         send_folder(spark, image_folder, str(tmp_path), batch_size=4, split="Train")

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,31 @@ _VERSION_DIGITS = 8
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job``, inside the folder that ``spark.checkpoint.dir`` names."""
+    """A new folder for one run of ``job``, inside the folder that ``spark.checkpoint.dir`` names.
+
+    Only a session that runs on one machine may leave that unset, and then uses the machine's temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelweir-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir(), f"pixelweir-{context.applicationId}").as_uri()
     return f"{shared.rstrip('/')}/pixelweir/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new ``workspace`` that is made here, and removed again when the block ends."""
+    folder = workspace(spark, job)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a table in a new workspace, for a plan that would otherwise compute them in several branches."""
     folder = workspace(rows.sparkSession, name)

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, reached through Spark's own Hadoop configuration."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,7 @@ from contextlib import closing, contextmanager
 from pathlib import Path
 from threading import Lock
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark leaves in a folder once all of it is written.
@@ -98,6 +100,12 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.removesuffix(f"/{_MARKER}") for marker in _matches(spark, f"{pattern}/{_MARKER}"))
 
 
+def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """For Python code inside tasks: the file system of a mounted path or of a URI, and the path within it."""
+    file_system, within = pyarrow.fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    return file_system, within.rstrip("/")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's file sources spell it, with its scheme."""
     file_system, location = _locate(spark, path)

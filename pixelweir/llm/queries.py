@@ -1,14 +1,24 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables, and reads its table whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir.llm.embedding_dedup import EmbeddingDedup
+from pixelweir.llm.html_extraction import extract_main_text
+from pixelweir.llm.language_model import train_and_score
 from pixelweir.llm.mixing import Mix, cyclic_weights
+from pixelweir.llm.piece_codec import PieceCodec
+from pixelweir.llm.quality_classifier import fit_quality_model, with_statistics
+from pixelweir.llm.quality_rules import RULES, LineRules
+from pixelweir.llm.secret_scan import FIXED_KINDS, SecretScanner
 from pixelweir.llm.sharding import shuffle_into_shards
+from pixelweir.llm.staging import stored
 from pixelweir.llm.text_dedup import TextDedup
 from pixelweir.sources.tables import spread, table_path
 
+# A document counts as good from this score on.
+LEAST_QUALITY = 0.3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read so that every core gets some of its rows."""
@@ -50,3 +60,74 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share 85% of their 3-word shingles, and whether it is the one kept."""
     return TextDedup(width=3, threshold=0.85).components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a discriminant from which a fifth of the labels is held out."""
+    described = with_statistics(read_corpus_table(spark, data_dir, "documents"))
+    described = stored(described.select("doc_id", "statistics"), "text-statistics")
+    held_out = _in_fold(0, of=5)
+    model = fit_quality_model(described, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return model.score(described).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the line rules remove from each document, and whether it is kept.
+
+    Apart from those rules, a document fails if it has under ten words or over a fifth of them in repeated windows.
+    """
+    cleaned = LineRules().clean(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")).selectExpr(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        "kept and not base_failed as kept",
+        *(f"n_{rule}_lines" for rule in RULES),
+        "lost_chars",
+        "crc32(binary(clean_text)) as clean_crc32",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, with one block per line, and its length."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as kind:start:end, with counts and a digest of those of the fixed forms."""
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
+
+    scanned = SecretScanner().scan(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) as n_{kind}" for kind in FIXED_KINDS),
+        f"sha2({listed(f'filter(secrets, s -> s.kind in {FIXED_KINDS})')}, 256) as base_sha256",
+        f"{listed('secrets')} as spans",
+        "array_min(secrets.log10_guesses) as least_log10_guesses",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under add-one unigrams and under trigrams, with a seventh held out."""
+    model, scores = train_and_score(read_corpus_table(spark, data_dir, "documents"), learn=~_in_fold(2, of=7))
+    return scores.selectExpr(
+        "doc_id",
+        "not learned as held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.smoothing.unigrams.n_tokens}L as train_tokens",
+        "unigram_score as base_score",
+        "score",
+    )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, whether ``sentencepiece`` agrees, and whether they decode to the text."""
+    encoded = PieceCodec(model_path, threads=2).encode(read_corpus_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

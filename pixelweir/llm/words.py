@@ -1,5 +1,7 @@
 """The words of many texts at once. A word is a run of anything but ASCII white space."""
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,14 @@ class Words:
         self.offsets = np.searchsorted(self.owners, np.arange(len(texts) + 1))
         self.counts = np.diff(self.offsets)
 
+    def joined(self, bounds: np.ndarray) -> "Words":
+        """The same words, with the texts between neighbouring ``bounds`` taken as one."""
+        joined = copy.copy(self)
+        joined.offsets = self.offsets[bounds]
+        joined.counts = np.diff(joined.offsets)
+        joined.owners = np.repeat(np.arange(len(joined.counts)), joined.counts)
+        return joined
+
     def total(self, per_spelling: pa.Array) -> np.ndarray:
         """For each text, the sum over its words of an integer or boolean that is given for the vocabulary."""
         return segment_sums(as_numpy(per_spelling)[self.ids], self.offsets)

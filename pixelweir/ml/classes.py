@@ -7,9 +7,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models grow with the number of classes. More than this means that the labels are not class numbers.
-MAX_CLASSES = 1000
-
 
 class TooFewLabels(ValueError):
     """The training rows hold fewer classes than the learner needs."""
@@ -35,9 +32,9 @@ class ClassMoments(NamedTuple):
         return self.means.shape[1]
 
     @property
-    def n_varying_features(self) -> int:
-        """The features that do not have the same value in every row."""
-        return np.count_nonzero(self.variances.max(axis=0) + np.ptp(self.means, axis=0))
+    def constant_features(self) -> list[int]:
+        """The positions that have the same value in every row."""
+        return np.flatnonzero(self.variances.max(axis=0) + np.ptp(self.means, axis=0) == 0).tolist()
 
     @property
     def pooled_variance(self) -> float:
@@ -47,10 +44,10 @@ class ClassMoments(NamedTuple):
         return float(np.mean(shares @ (self.variances + between)))
 
 
-def class_moments(rows: DataFrame, at_least: int, at_most: int = MAX_CLASSES) -> ClassMoments:
+def class_moments(rows: DataFrame, at_least: int) -> ClassMoments:
     """One pass over ``label`` and the vector ``features``, of which only partial sums are shuffled."""
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
-    found = _per_label(rows, summary, at_least, at_most)
+    found = _per_label(rows, summary, at_least)
     return ClassMoments(
         counts={label: count for label, (count, _, _) in found.items()},
         means=np.array([mean.toArray() for _, mean, _ in found.values()]),
@@ -60,7 +57,7 @@ def class_moments(rows: DataFrame, at_least: int, at_most: int = MAX_CLASSES) ->
 
 def label_counts(rows: DataFrame, at_least: int) -> dict[int, int]:
     """The number of rows for each label, in ascending order of the labels."""
-    return _per_label(rows, F.count("*"), at_least, MAX_CLASSES)
+    return _per_label(rows, F.count("*"), at_least)
 
 
 def class_number(labels: list[int]) -> Column:
@@ -69,10 +66,8 @@ def class_number(labels: list[int]) -> Column:
     return position.alias("class_no", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
 
 
-def _per_label(rows: DataFrame, aggregate: Column, at_least: int, at_most: int) -> dict:
-    found = dict(rows.groupBy("label").agg(aggregate).orderBy("label").take(at_most + 1))
-    if len(found) > at_most:
-        raise ValueError(f"the training rows hold more labels than the {at_most} that the model can take")
+def _per_label(rows: DataFrame, aggregate: Column, at_least: int) -> dict:
+    found = dict(sorted(rows.groupBy("label").agg(aggregate).collect(), key=lambda row: row.label))
     if len(found) < at_least:
         raise TooFewLabels(f"the training rows hold {len(found)} labels; the model needs {at_least}")
     return found

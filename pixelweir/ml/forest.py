@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.util import MLReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.ml.classes import ClassMoments, class_moments, class_number
+from pixelweir.ml.classes import class_moments, class_number
 from pixelweir.ml.stages import Stage, stage_param
 from pixelweir.options import SEED, require_choice, require_positive
 from pixelweir.session import cached
@@ -22,67 +22,98 @@ MAX_DEPTH = 30
 _FEW_TASKS = 8
 _LEAST_ROWS_PER_TASK = 800
 _MOST_ROWS_PER_TASK = 100_000
-
-# About how many thresholds a node compares, over all the features that it draws.
-_THRESHOLDS_PER_NODE = 256
-_FEWEST_BINS, _MOST_BINS = 4, 32
+# Equal rows travel together in runs of up to this many.
+_COPIES_PER_RUN = 256
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Every tree sees a bootstrap of all the rows.
+    """Every tree sees a bootstrap of all the rows. No setting depends on the data.
 
-    Unpruned trees grow with the data, and the model has to fit into every executor. ``max_leaves`` bounds a
-    tree by asking for larger leaves once there are more rows than that.
+    A ``max_depth`` of None means the deepest that Spark ML can grow. It cuts a feature at quantiles, into
+    ``max_bins`` ranges. Features with the same value in all rows, such as padding, are never drawn for a split.
 
-    Spark ML cuts a feature at quantiles, into ``max_bins`` ranges. By default long vectors get fewer bins per
-    feature, since a node then has that many more features to choose from.
+    Unpruned trees grow with the rows, and the model has to fit into every executor. For very many rows, either raise
+    ``min_leaf_rows`` or set ``max_train_rows``, which fits on a seeded draw of about that many.
     """
 
     n_trees: int = 100
-    max_depth: int = MAX_DEPTH
+    max_depth: int | None = MAX_DEPTH
     seed: int = SEED
-    max_leaves: int = 50_000
-    max_bins: int | None = None
+    max_bins: int = 16
+    min_leaf_rows: int = 1
+    max_train_rows: int | None = None
 
     def __post_init__(self):
         require_positive("n_trees", self.n_trees)
-        require_positive("max_leaves", self.max_leaves)
-        require_choice("max_depth", self.max_depth, range(1, MAX_DEPTH + 1))
+        require_positive("min_leaf_rows", self.min_leaf_rows)
+        require_choice("max_depth", self.max_depth, [*range(1, MAX_DEPTH + 1), None])
+        if self.max_train_rows is not None:
+            require_positive("max_train_rows", self.max_train_rows)
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         moments = class_moments(rows, at_least=1)
-        # Positions that are padding in every row would take up most of the features that a node draws.
-        is_padded = 0 < moments.n_varying_features < moments.n_features / 2
-        features = "varying" if is_padded else "features"
-        selectors = [VarianceThresholdSelector(outputCol=features).fit(rows)] if is_padded else []
-
-        arranged = PipelineModel(selectors).transform(_in_stable_order(rows, moments.n_rows))
-        with cached(arranged.select(features, class_number(moments.labels))) as training:
-            trees = self._classifier(features, moments).fit(training)
-        return PipelineModel([*selectors, trees, ClassLabels(labels=moments.labels)])
+        selector = VaryingFeatures(constant=moments.constant_features, length=moments.n_features)
+        arranged = selector.transform(self._arranged(rows, moments.n_rows))
+        with cached(arranged.select("varying", class_number(moments.labels))) as training:
+            trees = self._classifier().fit(training)
+        return PipelineModel([selector, trees, ClassLabels(labels=moments.labels)])
 
-    def _classifier(self, features: str, moments: ClassMoments) -> RandomForestClassifier:
+    def _classifier(self) -> RandomForestClassifier:
         return _TreesClassifier(
-            featuresCol=features,
+            featuresCol="varying",
             labelCol="class_no",
             predictionCol="predicted_no",
             rawPredictionCol="",
             probabilityCol="",
             numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins or _bins_for(moments.n_varying_features),
-            minInstancesPerNode=math.ceil(moments.n_rows / self.max_leaves),
+            maxDepth=self.max_depth or MAX_DEPTH,
+            maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
             cacheNodeIds=True,
         )
 
+    def _arranged(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Place and sort rows by label and features alone: the bootstrap draws by position.
+
+        So neither ids, paths or times nor a repeated task can change the trees. Equal rows are counted and dealt
+        out again in numbered runs, which spreads an image with very many copies.
+        """
+        n_used = min(n_rows, self.max_train_rows or n_rows)
+        tasks = math.ceil(max(min(n_used / _LEAST_ROWS_PER_TASK, _FEW_TASKS), n_used / _MOST_ROWS_PER_TASK))
+        return (
+            rows.groupBy("label", "features")
+            .count()
+            .selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_PER_RUN}L)) as first_copy")
+            .selectExpr("*", "xxhash64(label, features, first_copy) as place")
+            .repartition(tasks, "place")
+            .sortWithinPartitions("place")
+            .selectExpr("*", f"explode(sequence(1L, least(count - first_copy, {_COPIES_PER_RUN}))) as copy")
+            .where(f"xxhash64({self.seed}, place, copy) / pow(2, 64) + 0.5 <= {n_used / n_rows}d")
+            .select("label", "features")
+        )
+
+
+class VaryingFeatures(Stage):
+    """Adds ``varying``: the features that were not constant in training, or the first if all were."""
+
+    constant = stage_param("constant", "the positions that had one value in all training rows")
+    length = stage_param("length", "the number of features")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        constant = set(self.getOrDefault(self.constant))
+        if not constant:
+            return rows.withColumn("varying", F.col("features"))
+        varying = [position for position in range(self.getOrDefault(self.length)) if position not in constant]
+        return VectorSlicer(inputCol="features", outputCol="varying", indices=varying or [0]).transform(rows)
+
 
 class Trees(RandomForestClassificationModel):
     """Spark ML's forest model, except that its trees get Python wrappers only if someone asks for them.
 
     PySpark makes them for every new model, in some sixty calls to the JVM per tree. For a small batch that
-    is a large part of the fit.
+    is a large part of the fit. The hooks used for this are why the package pins PySpark's minor version.
     """
 
     trees = property(RandomForestClassificationModel.trees.func)
@@ -105,17 +136,3 @@ class ClassLabels(Stage):
     def _transform(self, rows: DataFrame) -> DataFrame:
         label = F.get(F.lit(self.getOrDefault(self.labels)), F.expr("int(predicted_no)"))
         return rows.withColumn("prediction", label).drop("predicted_no", "varying")
-
-
-def _bins_for(n_features: int) -> int:
-    return min(max(round(_THRESHOLDS_PER_NODE / math.sqrt(n_features or 1)), _FEWEST_BINS), _MOST_BINS)
-
-
-def _in_stable_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Place and sort rows by their content: the bootstrap draws by position, also when a task is run again.
-
-    All columns go into the hash, so ids spread the copies of an image.
-    """
-    tasks = math.ceil(max(min(n_rows / _LEAST_ROWS_PER_TASK, _FEW_TASKS), n_rows / _MOST_ROWS_PER_TASK))
-    placed = rows.select("features", "label", F.xxhash64(*sorted(rows.columns)).alias("place"))
-    return placed.repartition(tasks, "place").sortWithinPartitions("place")

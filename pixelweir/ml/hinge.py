@@ -4,8 +4,9 @@ For each pair this minimizes ``|w|^2 / 2 + C * sum(max(0, 1 - y * (w.x + b)))``,
 class. Spark ML's ``LinearSVC`` solves the same problem, but one pair at a time and in hundreds of passes over
 the rows. Newton's method needs a few dozen passes, and all pairs share them.
 
-Tasks first solve each pair on a bounded draw of its rows. If that draw was not everything, passes over all
-rows then carry those solutions to the optimum; they shuffle sums, never rows.
+Tasks first solve each pair on a bounded draw of its rows. More rows can only raise the objective, so the draw's
+optimum is a lower bound, and a pass over all rows shows how far each solution is from it. Further passes carry
+those that are too far to the optimum. The passes shuffle sums, never rows.
 """
 
 from collections import defaultdict
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from pixelweir.functions.arrays import map_rows, to_lists, to_matrix
 from pixelweir.ml import newton
+from pixelweir.ml.classes import class_number
+from pixelweir.options import SEED
 from pixelweir.session import cached
 
 START_ROWS_PER_CLASS = 16_384
@@ -45,21 +48,31 @@ def fit_pairs(
     c: float,
     feature_map: FeatureMap = np.asarray,
     start_rows: int = START_ROWS_PER_CLASS,
+    seed: int = SEED,
 ) -> np.ndarray:
     """For each of ``class_pairs``, the weights and then the intercept.
 
     The rows have a ``label`` and the array ``features``. ``feature_map`` turns a matrix of those into the x.
     """
-    all_pairs = class_pairs(list(label_counts))
-    turns = [all_pairs[at : at + _PAIRS_AT_ONCE] for at in range(0, len(all_pairs), _PAIRS_AT_ONCE)]
-    shares = {label: min(1.0, start_rows / count) for label, count in label_counts.items()}
-    is_everything = min(shares.values()) == 1
-    drawn = rows if is_everything else rows.sampleBy("label", shares, seed=0)
-    starts = [_solve_in_tasks(drawn, pairs, c, feature_map) for pairs in turns]
-    if is_everything:
-        return np.vstack(starts)
-    with cached(rows.select("label", map_rows("feature_map", feature_map, "features").alias("features"))) as mapped:
-        return np.vstack([_refine(mapped, pairs, weights, c) for pairs, weights in zip(turns, starts)])
+    pairs = class_pairs(list(label_counts))
+    solved = _solve_in_tasks(_drawn(rows, label_counts, start_rows, seed), list(label_counts), c, feature_map)
+    if len(solved) < len(pairs):
+        # The draw can miss classes that are many copies of a few vectors. Their pairs start from zero.
+        width = feature_map(np.array([rows.first().features])).shape[1]
+        solved = dict.fromkeys(range(len(pairs)), np.zeros(width + 2)) | solved
+    started = np.array([solved[pair_no] for pair_no in range(len(pairs))])
+    weights, lower_bounds = started[:, :-1], started[:, -1]
+
+    def loss(pair_no: int, signed: np.ndarray) -> np.ndarray:
+        return np.array([newton.final_loss(signed, weights[pair_no])])
+
+    reached = newton.penalty(weights) + c * _collect_per_pair(_sum_per_pair(rows, pairs, loss, feature_map))[:, 0]
+    unfinished = np.flatnonzero(reached > (1 + newton.TOLERANCE) * lower_bounds)
+    if len(unfinished):
+        with cached(rows.select("label", map_rows("feature_map", feature_map, "features").alias("features"))) as mapped:
+            for turn in np.split(unfinished, range(_PAIRS_AT_ONCE, len(unfinished), _PAIRS_AT_ONCE)):
+                weights[turn] = _refine(mapped, [pairs[pair_no] for pair_no in turn], weights[turn], c)
+    return weights
 
 
 def pair_objectives(rows: DataFrame, labels: list[int], weights: np.ndarray, c: float) -> DataFrame:
@@ -91,13 +104,27 @@ def pair_objectives(rows: DataFrame, labels: list[int], weights: np.ndarray, c:
     )
 
 
-def _solve_in_tasks(drawn: DataFrame, pairs: list[Pair], c: float, feature_map: FeatureMap) -> np.ndarray:
-    """One task per pair, which gets the bounded draw of its two classes."""
+def _drawn(rows: DataFrame, label_counts: dict[int, int], start_rows: int, seed: int) -> DataFrame:
+    """About ``start_rows`` rows of each class, by a hash of their content. Equal ones come as one with ``copies``."""
+    shares = F.lit([start_rows / count for count in label_counts.values()])
+    place = F.xxhash64(F.lit(seed), "label", "features").alias("place")
+    return (
+        rows.select("label", "features", place, class_number(list(label_counts)).cast("int").alias("class_no"))
+        .where(F.col("place") / 2.0**64 + 0.5 <= F.get(shares, "class_no"))
+        .groupBy("label", "features", "place", "class_no")
+        .agg(F.least(F.count("*"), F.lit(start_rows)).alias("copies"))
+    )
+
+
+def _solve_in_tasks(drawn: DataFrame, labels: list[int], c: float, feature_map: FeatureMap) -> dict[int, np.ndarray]:
+    """For each pair of which rows were drawn, the solution on those rows followed by its objective there."""
+    pairs = class_pairs(labels)
 
     def solve(group: pa.Table) -> pa.Table:
         pair_no = group["pair_no"][0].as_py()
         ordered = group.sort_by("place")
         signed = _signed_rows(ordered["label"].to_numpy(), feature_map(to_matrix(ordered["features"])), pairs[pair_no])
+        signed = signed.repeat(ordered["copies"].to_numpy(), axis=0)
 
         def find_step(weights: np.ndarray, width: float) -> np.ndarray:
             return newton.newton_step(weights[0], newton.slope_and_curvature(signed, weights[0], width), c)[None]
@@ -106,16 +133,20 @@ def _solve_in_tasks(drawn: DataFrame, pairs: list[Pair], c: float, feature_map:
             return newton.losses_along(signed, weights[0], steps[0], width)[None]
 
         solution = newton.minimize(np.zeros((1, signed.shape[1])), c, newton.BAND_WIDTHS, find_step, try_step)
-        return pa.Table.from_batches([_pair_row(pair_no, solution[0])])
-
-    memberships = ", ".join(f"if(label in {pair}, {pair_no}, null)" for pair_no, pair in enumerate(pairs))
-    return _collect_per_pair(
-        drawn.selectExpr("label", "features", "xxhash64(label, features) as place")
-        .selectExpr("*", f"explode(array_compact(array({memberships}))) as pair_no")
-        .repartitionById(len(pairs), "pair_no")
+        objective = newton.penalty(solution[0]) + c * newton.final_loss(signed, solution[0])
+        return pa.Table.from_batches([_pair_row(pair_no, np.append(solution[0], objective))])
+
+    tasks = min(len(pairs), drawn.sparkSession.sparkContext.defaultParallelism)
+    solved = (
+        drawn.selectExpr("*", f"explode(array_remove(sequence(0, {len(labels) - 1}), class_no)) as other")
+        .selectExpr("*", "bigint(least(class_no, other)) as low", "greatest(class_no, other) as high")
+        .selectExpr("*", f"int(low * ({2 * len(labels) - 3} - low) div 2 + high - 1) as pair_no")
+        .repartitionById(tasks, "pair_no")
         .groupBy("pair_no")
         .applyInArrow(solve, _PER_PAIR)
+        .toArrow()
     )
+    return dict(zip(solved["pair_no"].to_pylist(), solved["values"].to_numpy()))
 
 
 def _refine(rows: DataFrame, pairs: list[Pair], weights: np.ndarray, c: float) -> np.ndarray:
@@ -148,13 +179,18 @@ def _losses_over(
     return _collect_per_pair(_sum_per_pair(rows, pairs, losses))
 
 
-def _sum_per_pair(rows: DataFrame, pairs: list[Pair], measure: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+def _sum_per_pair(
+    rows: DataFrame,
+    pairs: list[Pair],
+    measure: Callable[[int, np.ndarray], np.ndarray],
+    feature_map: FeatureMap = np.asarray,
+) -> DataFrame:
     """The sum of ``measure`` over all rows: within each task, then in two levels so that no task gets all parts."""
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            labels, features = batch["label"].to_numpy(), to_matrix(batch["features"])
+            labels, features = batch["label"].to_numpy(), feature_map(to_matrix(batch["features"]))
             for pair_no, pair in enumerate(pairs):
                 sums[pair_no] += measure(pair_no, _signed_rows(labels, features, pair))
         return (_pair_row(pair_no, values) for pair_no, values in sums.items())

@@ -10,10 +10,11 @@ import numpy as np
 
 # The hinge is rounded off over a band. One of width h leaves the objective at most a share of 2h too high.
 BAND_WIDTHS = (1.0, 0.2, 0.04, 0.01)
+# A solution is final once no more than this share of its objective is left to gain.
+TOLERANCE = 1e-3
 
 _STEP_SIZES = np.append(0, 2 ** -np.arange(0, 20, 0.5))
-_TOLERANCE = 1e-3
-_MAX_STEPS_PER_BAND = 100
+_MAX_STEPS_PER_BAND = 1000
 _INTERCEPT_DAMPING = 1e-2
 
 
@@ -36,8 +37,10 @@ def minimize(
             objectives = penalty(candidates) + c * try_steps(weights, steps, width)
             best = objectives.argmin(axis=1)
             weights = candidates[np.arange(len(weights)), best]
-            if np.all((promised <= _TOLERANCE * objectives[:, 0]) | (best == 0)):
+            if np.all((promised <= TOLERANCE * objectives[:, 0]) | (best == 0)):
                 break
+        else:
+            raise ArithmeticError(f"the SVM did not converge in {_MAX_STEPS_PER_BAND} steps; try a smaller c")
     return weights
 
 
@@ -63,6 +66,15 @@ def newton_step(weights: np.ndarray, derivatives: np.ndarray, c: float) -> np.nd
 
 def losses_along(signed: np.ndarray, weights: np.ndarray, step: np.ndarray, width: float) -> np.ndarray:
     """The smoothed loss without the step, and then for ever smaller fractions of it."""
-    shortfall = np.maximum(1 - signed @ weights - _STEP_SIZES[:, None] * (signed @ step), 0)
+    return _smoothed_loss(signed @ weights + _STEP_SIZES[:, None] * (signed @ step), width)
+
+
+def final_loss(signed: np.ndarray, weights: np.ndarray) -> float:
+    """The loss with the narrowest band."""
+    return _smoothed_loss(signed @ weights, BAND_WIDTHS[-1])
+
+
+def _smoothed_loss(margins: np.ndarray, width: float) -> np.ndarray:
+    shortfall = np.maximum(1 - margins, 0)
     in_band = np.minimum(shortfall, width)
-    return (shortfall - in_band + in_band**2 / (2 * width)).sum(axis=1)
+    return (shortfall - in_band + in_band**2 / (2 * width)).sum(axis=-1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixelweir.ml.classes import label_counts
 from pixelweir.ml.forest import Forest
 from pixelweir.ml.stages import Learner, predict
-from pixelweir.ml.svm import Svm
+from pixelweir.ml.svm import CalibratedSvm, Svm
 from pixelweir.operators.metrics import confusion, summarize
 from pixelweir.options import MODEL_KINDS, require_choice
 from pixelweir.session import concurrently
@@ -29,8 +29,13 @@ class Trial(NamedTuple):
 
 
 def learner_for(model_kind: str, **settings) -> Learner:
-    """The random forest ('rf') or the support vector classifier ('svm'); settings not given keep their defaults."""
+    """The random forest ('rf') or the support vector classifier ('svm'); settings not given keep their defaults.
+
+    The settings are the fields of ``Forest`` or ``Svm``. With ``probabilities=True`` an SVM also gives those.
+    """
     require_choice("model", model_kind, MODEL_KINDS)
+    if model_kind == "svm" and settings.pop("probabilities", False):
+        return CalibratedSvm(learner_for("svm", **settings))
     learner_type = Forest if model_kind == "rf" else Svm
     for name in settings:
         require_choice("model setting", name, [field.name for field in fields(learner_type)])

@@ -46,7 +46,7 @@ def stage_param(name: str, doc: str) -> Param:
 class FeatureExtractor(Stage):
     """Adds the vector ``features`` to the rows with a valid ``image``, and leaves out the others."""
 
-    extractor = stage_param("extractor", "a built-in name, a function, or its 'module:name'")
+    extractor = stage_param("extractor", "a built-in name with any settings, a function, or its 'module:name'")
 
     def __init__(self, extractor: Extractor = DEFAULT_EXTRACTOR):
         resolve_extractor(extractor)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pixelweir.functions.arrays import INTEGERS, VECTOR, map_rows
 from pixelweir.ml.classes import ClassMoments, class_moments, class_number
-from pixelweir.ml.hinge import class_pairs, fit_pairs
+from pixelweir.ml.hinge import START_ROWS_PER_CLASS, fit_pairs
 from pixelweir.ml.kernels import KERNELS, Kernel, nystroem_basis, pick_landmarks
 from pixelweir.ml.stages import Stage, stage_param
 from pixelweir.options import SEED, require_choice, require_positive
@@ -20,9 +21,6 @@ from pixelweir.session import cached
 
 GAMMA_MODES = ("scale", "auto")
 
-# The model grows with the square of the classes and goes to every task. At this many it has some 30 MB.
-MAX_CLASSES = 128
-
 # The calibration makes dozens of passes over rows of a few numbers each, so small tasks would be all overhead.
 _CALIBRATION_ROWS_PER_TASK = 200_000
 
@@ -34,6 +32,8 @@ class Svm:
     A kernel other than 'linear' is expressed through ``n_landmarks`` of the training vectors. All rows are
     fitted, but the size of the model and the cost of a prediction do not grow with them.
     ``gamma`` is a number, 'auto' (one over the vector length) or 'scale' (that, over the variance of all values).
+    The fit starts from a seeded draw of about ``start_rows`` rows per class, which affects its speed only. The model
+    grows with the square of the number of classes.
     """
 
     c: float = 1.0
@@ -42,10 +42,12 @@ class Svm:
     gamma: str | float = "scale"
     seed: int = SEED
     n_landmarks: int = 512
+    start_rows: int = START_ROWS_PER_CLASS
 
     def __post_init__(self):
         require_positive("c", self.c)
         require_positive("n_landmarks", self.n_landmarks)
+        require_positive("start_rows", self.start_rows)
         require_choice("kernel", self.kernel, KERNELS)
         if isinstance(self.gamma, str):
             require_choice("gamma", self.gamma, GAMMA_MODES)
@@ -53,17 +55,18 @@ class Svm:
             require_positive("gamma", self.gamma)
 
     def fit(self, rows: DataFrame) -> "SvmModel":
-        moments = class_moments(rows, at_least=2, at_most=MAX_CLASSES)
+        moments = class_moments(rows, at_least=2)
         vectors = rows.select("label", vector_to_array("features").alias("features"))
         kernel = Kernel(self.kernel, self._gamma_for(moments), self.degree)
+        solve = partial(fit_pairs, vectors, moments.counts, self.c, start_rows=self.start_rows, seed=self.seed)
         if self.kernel == "linear":
             landmarks = np.empty(0)
-            solutions = fit_pairs(vectors, moments.counts, self.c)
+            solutions = solve()
             weights = solutions[:, :-1]
         else:
             landmarks = pick_landmarks(vectors, self.n_landmarks, moments.n_rows, self.seed)
             basis = nystroem_basis(kernel, landmarks)
-            solutions = fit_pairs(vectors, moments.counts, self.c, lambda x: kernel.between(x, landmarks) @ basis)
+            solutions = solve(lambda x: kernel.between(x, landmarks) @ basis)
             weights = solutions[:, :-1] @ basis.T
         return SvmModel(
             labels=moments.labels,
@@ -98,11 +101,12 @@ class SvmModel(Stage):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         labels, margins = np.int32(self.getOrDefault(self.labels)), self.margin_function()
-        for_first, for_second = np.float64(np.transpose(class_pairs(labels))[:, :, None] == labels)
+        first, second = np.triu_indices(len(labels), 1)
 
         def vote(chunk: np.ndarray) -> np.ndarray:
-            first_wins = margins(chunk) > 0
-            return labels[(first_wins @ for_first + ~first_wins @ for_second).argmax(axis=1, keepdims=True)]
+            winners = np.where(margins(chunk) > 0, first, second) + len(labels) * np.arange(len(chunk))[:, None]
+            votes = np.bincount(winners.ravel(), minlength=len(chunk) * len(labels)).reshape(len(chunk), -1)
+            return labels[votes.argmax(axis=1, keepdims=True)]
 
         return rows.withColumn("prediction", map_rows("svm_vote", vote, vector_to_array("features"), INTEGERS)[0])
 

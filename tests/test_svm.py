@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from pixelweir.ml import newton
 from pixelweir.ml.hinge import fit_pairs
 from pixelweir.ml.kernels import pick_landmarks
-from pixelweir.ml.svm import MAX_CLASSES, Svm
+from pixelweir.ml.stages import fit_images
+from pixelweir.ml.svm import Svm
 from pixelweir.plans import features, models
 from tests import brute_force
 from tests.tables import rows_of, stored_rows, usable_labels
@@ -100,10 +102,24 @@ def test_landmarks_differ_from_each_other_and_ignore_the_layout(spark):
     np.testing.assert_array_equal(landmarks, pick_landmarks(rows.repartition(3), 30, n_rows=200))
 
 
-def test_more_classes_than_a_model_can_hold_are_refused(spark):
-    rows = as_rows(spark, np.ones((MAX_CLASSES + 1, 2)), np.arange(MAX_CLASSES + 1))
-    with pytest.raises(ValueError, match="more labels"):
-        Svm().fit(rows.withColumn("features", array_to_vector("features")))
+def test_many_classes_with_one_row_each_are_told_apart(spark):
+    points = np.random.default_rng(0).standard_normal((129, 8))
+    rows = as_rows(spark, points, np.arange(129)).withColumn("features", array_to_vector("features"))
+    assert Svm(n_landmarks=24, c=10).fit(rows).transform(rows).where("label = prediction").count() > 120
+
+
+def test_passes_over_all_rows_make_up_for_a_small_start_on_stored_images(spark, data_dir):
+    training, test = (models.labelled_split(spark, data_dir, split) for split in ("train", "test"))
+    whole, refined = (
+        [row.prediction for row in fit_images(training, svm).transform(test).orderBy("record_id").collect()]
+        for svm in (Svm(n_landmarks=64), Svm(n_landmarks=64, start_rows=5))
+    )
+    assert np.mean(np.equal(whole, refined)) >= 0.98
+
+
+def test_classes_that_the_draw_misses_are_still_fitted(spark):
+    rows = as_rows(spark, np.eye(2).repeat(500, axis=0), np.repeat([0, 1], 500))
+    np.testing.assert_allclose(fit_pairs(rows, {0: 500, 1: 500}, c=1, start_rows=1), [[1, -1, 0]], atol=0.02)
 
 
 def test_landmarks_are_found_among_many_copies(spark):
@@ -119,6 +135,15 @@ def test_pairs_that_take_turns_get_the_same_weights(spark, monkeypatch):
     together = fit_pairs(rows, counts, c=1)
     monkeypatch.setattr("pixelweir.ml.hinge._PAIRS_AT_ONCE", 2)
     np.testing.assert_allclose(fit_pairs(rows, counts, c=1), together)
+    np.testing.assert_allclose(fit_pairs(rows.coalesce(2), counts, c=1, start_rows=8), together, atol=0.1)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so():
+    def always_promising(weights, width):
+        return np.array([[0, 0, 1e9]])
+
+    with pytest.raises(ArithmeticError, match="converge"):
+        newton.minimize(np.zeros((1, 2)), 1, (1.0,), always_promising, lambda *_: 100.0 - np.arange(41)[None])
 
 
 @pytest.mark.parametrize("settings", [{"kernel": "RBF"}, {"gamma": "wide"}, {"gamma": 0}, {"c": -1}])

@@ -10,21 +10,28 @@ from weakref import WeakSet
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pixelweir.options import LoaderOptions
+
 DECODER_JAR = Path(__file__).resolve().parents[1] / "jvm" / "decode-image.jar"
 
 _FUNCTION = "pixelweir_decode_image"
-_DECODED = "image_format string, height int, width int, pixels binary"
+_DECODED = "image_format string, orientation int, height int, width int, pixels binary"
 _prepared_sessions: WeakSet[SparkSession] = WeakSet()
 
 
-def decode_image(spark: SparkSession, file_bytes: Column) -> Column:
-    """A struct (image_format, height, width, pixels), or null unless the bytes are a complete PNG or JPEG.
+def decode_image(spark: SparkSession, file_bytes: Column, resize: LoaderOptions | None = None) -> Column:
+    """A struct (image_format, orientation, height, width, pixels); null unless the bytes are a complete PNG or JPEG.
 
     The pixels are ordered row, column, then blue, green, red. Gray is copied to the three channels,
-    palettes are resolved and alpha is dropped; no gamma or color profile is applied.
+    palettes are resolved and alpha is dropped; no gamma or color profile is applied. A JPEG is set upright by its
+    orientation tag.
+
+    For a ``resize``, the pixels are only the grid that ``bitmaps.blend`` needs, so a picture of any size takes little
+    memory. They are null for one of over 2**31 pixels or 2**24 columns, or if its full bitmap would exceed 2 GB.
     """
     if spark not in _prepared_sessions:
         spark.sql(f'ADD JAR "{DECODER_JAR.as_uri()}"')
         spark.udf.registerJavaFunction(_FUNCTION, "pixelweir.DecodeImage", _DECODED)
         _prepared_sessions.add(spark)
-    return F.call_udf(_FUNCTION, file_bytes)
+    target = (resize.height, resize.width, resize.interpolation == "bilinear") if resize else (0, 0, False)
+    return F.call_udf(_FUNCTION, file_bytes, *map(F.lit, target))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.functions.bitmaps import to_image
+from pixelweir.functions.bitmaps import blend
 from pixelweir.functions.extractors import Extractor, extract
 from pixelweir.operators.classes import number_classes
-from pixelweir.operators.samples import FAULTS, accepted, files_left_out, load_samples, open_samples
+from pixelweir.operators.samples import FAULTS, accepted, load_samples, open_samples, rejected_files
 from pixelweir.options import DEFAULT_EXTRACTOR, LoaderOptions
+from pixelweir.session import cached
 from pixelweir.sinks.tables import replace_table, replace_tables
 
 
@@ -25,19 +26,23 @@ def ingest_images(
     """
     classes = number_classes(class_folders)
     loaded = load_samples(files, classes, options)
-    images = replace_table(accepted(_refusing_faults(loaded) if strict else loaded), out_dir, "images", ["split"])
-    replace_tables(out_dir, classes=classes, rejects=files_left_out(files, classes, images))
-    return images
+    return _store(_refusing_faults(loaded) if strict else loaded, classes, out_dir, "images")
 
 
 def ingest_features(
     files: DataFrame, class_folders: DataFrame, out_dir: str, extractor: Extractor = DEFAULT_EXTRACTOR
 ) -> DataFrame:
     """Write ``features`` (divided by split), ``classes`` and ``rejects``, and return the feature table."""
-    classes, features = number_classes(class_folders), extract(to_image("bitmap"), extractor).alias("features")
-    rows = accepted(open_samples(files, classes)).select("file_path", "split", "label", features)
-    table = replace_table(rows, out_dir, "features", ["split"])
-    replace_tables(out_dir, classes=classes, rejects=files_left_out(files, classes, table))
+    classes, options = number_classes(class_folders), LoaderOptions()
+    features = extract(blend("bitmap", options, channel_axis=2), extractor).alias("features")
+    loaded = open_samples(files, classes, options).select("file_path", "split", "label", features, "reason")
+    return _store(loaded, classes, out_dir, "features")
+
+
+def _store(loaded: DataFrame, classes: DataFrame, out_dir: str, name: str) -> DataFrame:
+    with cached(loaded):
+        table = replace_table(accepted(loaded), out_dir, name, ["split"])
+        replace_tables(out_dir, classes=classes, rejects=rejected_files(loaded))
     return table
 
 

@@ -1,13 +1,17 @@
 """Image files are encoded by the tests and must come back as they went in. The damaged ones are made up."""
 
+import struct
 import zipfile
+import zlib
 
 import numpy as np
 import pytest
 
 from pixelweir.functions.decoding import DECODER_JAR
-from pixelweir.operators.samples import decode_files
+from pixelweir.operators.samples import decode_files, load_samples
+from pixelweir.options import LoaderOptions
 from pixelweir.plans import folders
+from tests import brute_force
 from tests.pictures import in_color, jpeg, jpeg_segment, noise, png
 from tests.tables import rows_of, stored_rows
 
@@ -21,6 +25,29 @@ def decode(spark):
     return decode_all
 
 
+@pytest.fixture
+def load(spark):
+    def load_all(*contents: bytes, **options) -> list[dict]:
+        named = [(f"train/a/{number:02d}.png", content) for number, content in enumerate(contents)]
+        files = spark.createDataFrame(named, "file_path string, file_bytes binary")
+        classes = spark.sql("select 'train' as split, 'a' as class_name, 0 as label, 1 as n_classes")
+        return rows_of(load_samples(files, classes, LoaderOptions(**options)).coalesce(1).orderBy("file_path"))
+
+    return load_all
+
+
+def oriented(content: bytes, tag: int, byte_order: str = "<") -> bytes:
+    """A JPEG with an orientation tag, which comes after another tag."""
+    tags = struct.pack(f"{byte_order}HIH HHIHH HHIHH I", 42, 8, 2, 0x0100, 3, 1, 6, 0, 0x0112, 3, 1, tag, 0, 0)
+    return content[:2] + jpeg_segment(0xE1, b"Exif\0\0" + {"<": b"II", ">": b"MM"}[byte_order] + tags) + content[2:]
+
+
+def claiming(content: bytes, side: int) -> bytes:
+    """A PNG whose header is forged, with a matching checksum, to claim a square of this side."""
+    header = b"IHDR" + struct.pack(">II", side, side) + content[24:29]
+    return content[:12] + header + struct.pack(">I", zlib.crc32(header)) + content[33:]
+
+
 def rgb(decoded: dict) -> np.ndarray:
     return np.reshape(list(decoded["pixels"]), (decoded["height"], decoded["width"], 3))[..., ::-1]
 
@@ -78,6 +105,52 @@ def test_other_damage_is_unreadable_and_never_fails_the_job(decode):
     assert [row["image_format"] for row in results] == ["unreadable"] * 5
 
 
+@pytest.mark.parametrize("byte_order", "<>")
+def test_a_jpeg_is_set_upright_before_it_is_resized(decode, load, byte_order):
+    plain = jpeg(noise(1, 11, 19, 3))
+    stored = rgb(decode(plain)[0])
+    swapped = stored.swapaxes(0, 1)
+    upright = [stored, stored, stored[:, ::-1], np.rot90(stored, 2), stored[::-1], swapped]
+    upright += [np.rot90(stored, -1), np.rot90(swapped, 2), np.rot90(stored), stored, stored]
+    files = [oriented(plain, tag, byte_order) for tag in range(10)]
+    files.append(plain[:2] + jpeg_segment(0xE1, b"Exif\0\0II*\0\xff\xff\xff\x7f") + plain[2:])
+    loaded = load(*files, width=7), load(*files, width=7, interpolation="nearest")
+    assert [row["orientation"] for row in loaded[0]] == [1, *range(1, 9), 1, 1]
+    for picture, whole, blended, picked in zip(upright, decode(*files), *loaded, strict=True):
+        np.testing.assert_array_equal(rgb(whole), picture)
+        assert (blended["height"], blended["width"]) == picture.shape[:2]
+        np.testing.assert_allclose(blended["tensor"], brute_force.resized(picture, width=7), atol=0.5001)
+        np.testing.assert_array_equal(picked["tensor"], brute_force.resized(picture, nearest=True, width=7))
+
+
+@pytest.mark.parametrize("image_format", ["png", "jpeg"])
+def test_interlaced_and_progressive_files_decode_like_plain_ones(spark, decode, image_format):
+    java, codecs = spark._jvm.java.io, spark._jvm.javax.imageio
+    image = codecs.ImageIO.read(java.ByteArrayInputStream(png(noise(1, 21, 13, 3))))
+
+    def written(progressive: bool) -> bytes:
+        writer, content = codecs.ImageIO.getImageWritersByFormatName(image_format).next(), java.ByteArrayOutputStream()
+        settings, stream = writer.getDefaultWriteParam(), codecs.stream.MemoryCacheImageOutputStream(content)
+        settings.setProgressiveMode(int(progressive))
+        writer.setOutput(stream)
+        writer.write(None, codecs.IIOImage(image, None, None), settings)
+        stream.close()
+        return bytes(content.toByteArray())
+
+    plain, progressive = decode(written(False), written(True))
+    assert written(False) != written(True) and plain["pixels"] == progressive["pixels"] is not None
+
+
+def test_a_huge_picture_is_loaded_in_strips_but_a_forged_size_is_unreadable(load):
+    ramp = (np.arange(8200) % 251).astype(np.uint8)
+    picture = np.broadcast_to(ramp[:, None], (8200, 8200)) // 2 + ramp // 64
+    whole = png(picture)
+    loaded, *forged = load(whole, claiming(whole, 8300), claiming(png(noise(1)), 2**31 - 1), color_mode="grayscale")
+    assert (loaded["reason"], loaded["height"], loaded["width"]) == (None, 8200, 8200)
+    np.testing.assert_allclose(loaded["tensor"], brute_force.resized(picture), atol=0.5001)
+    assert [row["reason"] for row in forged] == ["unreadable"] * 2
+
+
 def test_stored_files_are_readable_exactly_if_they_are_complete(spark, data_dir):
     formats = {row["file_path"]: row["image_format"] for row in rows_of(folders.decode_image_files(spark, data_dir))}
     for file in stored_rows(data_dir, "image_files"):

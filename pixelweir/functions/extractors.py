@@ -1,6 +1,7 @@
 """Feature vectors as column expressions. Each gives null for an array that is no valid image."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from pkgutil import resolve_name
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from pixelweir.functions.pixels import are_images, gray_levels
 from pixelweir.functions.textures import LBP_BINS, gabor, glcm, lbp
 from pixelweir.options import IMAGE_SIDE, require_choice
 
-# A built-in name, a function from one 32x32x3 RGB image to a vector, or that function's "module:name".
-Extractor = str | Callable[[np.ndarray], ArrayLike]
+# A built-in name; a mapping of that "name" and any keyword arguments of its function, such as
+# {"name": "hog", "cell": 4}; a function from one 32x32x3 RGB image to a vector; or that function's "module:name".
+Extractor = str | Mapping[str, object] | Callable[[np.ndarray], ArrayLike]
 
 # A function from a stack of gray images (image, row, column) to their values.
 GrayMeasure = Callable[[np.ndarray], np.ndarray]
@@ -42,9 +44,11 @@ FIXED_LENGTH = ("hog", "lbp", "glcm", "gabor")
 
 
 def resolve_extractor(extractor: Extractor) -> BuiltIn | Callable[[np.ndarray], ArrayLike]:
-    """What an extractor's name stands for. An unknown name is an error."""
+    """What an extractor's name stands for. An unknown name or an impossible setting is an error."""
     if callable(extractor):
         return extractor
+    if isinstance(extractor, Mapping):
+        return _with_settings(**extractor)
     if ":" in str(extractor):
         return resolve_name(extractor)
     require_choice("extractor", extractor, BUILT_IN)
@@ -55,7 +59,8 @@ def extract(image: Column | str, extractor: Extractor, result_type: DataType | N
     """The features of each image, as an array unless ``result_type`` asks for a Spark ML vector."""
     resolved = resolve_extractor(extractor)
     if isinstance(resolved, BuiltIn):
-        return measure_gray(extractor, image, [resolved.measure], result_type or resolved.array_type)
+        name = extractor if isinstance(extractor, str) else extractor["name"]
+        return measure_gray(name, image, [resolved.measure], result_type or resolved.array_type)
 
     def each_image(images: np.ndarray) -> list[np.ndarray]:
         pictures = images.astype(np.uint8).reshape(-1, IMAGE_SIDE, IMAGE_SIDE, 3)
@@ -86,3 +91,14 @@ def measure_gray(
         return np.hstack([measure(grays).reshape(len(grays), -1) for measure in measures])
 
     return map_rows(name, apply, image, result_type, are_images)
+
+
+def _with_settings(name: str | None = None, **settings) -> BuiltIn:
+    """The settings are tried on a blank image, which also gives the length of the vector."""
+    require_choice("extractor", name, BUILT_IN)
+    measure = partial(BUILT_IN[name].measure, **settings)
+    try:
+        length = measure(np.zeros((1, IMAGE_SIDE, IMAGE_SIDE), np.int32)).size
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"extractor {name!r} cannot work with {settings}: {error}") from error
+    return BuiltIn(measure, length, BUILT_IN[name].array_type)

@@ -1,8 +1,15 @@
 """Histograms of gradient directions, computed inside tasks on stacks of gray images (image, row, column)."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from pixelweir.options import require_choice, require_positive
+
+# The side of a square, or a height and a width.
+Size = int | Sequence[int]
+
 # Histogram of oriented gradients (Dalal and Triggs, 2005): bins, pixels per cell side, cells per block side.
 HOG_BINS = 9
 HOG_CELL = 8
@@ -22,14 +29,29 @@ GRID_PATCH = GRID_STEP * DESCRIPTOR_CELLS
 _CAP = 0.2
 
 
-def hog_cells(grays: np.ndarray) -> np.ndarray:
+def hog_cells(grays: np.ndarray, orientations: int = HOG_BINS, cell: Size = HOG_CELL) -> np.ndarray:
     """Mean gradient magnitude per direction, ignoring its sign: (image, cell row, cell column, bin)."""
-    return _cell_histograms(grays, HOG_CELL, HOG_BINS, degrees=180) / HOG_CELL**2
+    return _cell_histograms(grays, cell, orientations, degrees=180) / np.prod(_both_sides(cell))
 
 
-def hog(grays: np.ndarray) -> np.ndarray:
-    """The contrast-normalized overlapping blocks of ``hog_cells``: 324 values for a 32x32 image."""
-    return normalize(_blocks(hog_cells(grays), _HOG_BLOCK), epsilon=1e-10).reshape(len(grays), -1)
+def hog(
+    grays: np.ndarray,
+    orientations: int = HOG_BINS,
+    cell: Size = HOG_CELL,
+    block: Size = _HOG_BLOCK,
+    block_norm: str = "L2-Hys",
+) -> np.ndarray:
+    """The contrast-normalized overlapping blocks of ``hog_cells``: by default 324 values for a 32x32 image.
+
+    A ``cell`` is measured in pixels and a ``block`` in cells.
+    """
+    require_positive("orientations", orientations)
+    require_choice("block_norm", block_norm, ("L1", "L1-sqrt", "L2", "L2-Hys"))
+    blocks = _blocks(hog_cells(grays, orientations, cell), block)
+    if block_norm.startswith("L1"):
+        shares = blocks / (blocks.sum(axis=-1, keepdims=True) + 1e-5)
+        return (shares if block_norm == "L1" else np.sqrt(shares)).reshape(len(grays), -1)
+    return (normalize if block_norm == "L2-Hys" else _unit)(blocks, epsilon=1e-10).reshape(len(grays), -1)
 
 
 def grid_descriptors(gray: np.ndarray, max_descriptors: int) -> np.ndarray:
@@ -48,11 +70,7 @@ def join_descriptors(histograms: np.ndarray, max_descriptors: int) -> np.ndarray
 
 def normalize(histograms: np.ndarray, epsilon: float = np.finfo(float).tiny) -> np.ndarray:
     """Scale to length 1, cap the large values, and scale again. Zeros stay zeros."""
-
-    def unit(values: np.ndarray) -> np.ndarray:
-        return values / np.sqrt(np.square(values).sum(axis=-1, keepdims=True) + epsilon)
-
-    return unit(np.minimum(unit(histograms), _CAP))
+    return _unit(np.minimum(_unit(histograms, epsilon), _CAP), epsilon)
 
 
 def polar_gradients(grays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,17 +81,29 @@ def polar_gradients(grays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(down * down + right * right), np.degrees(np.arctan2(down, right))
 
 
-def _cell_histograms(grays: np.ndarray, cell: int, bins: int, degrees: int) -> np.ndarray:
-    count, rows, columns = len(grays), grays.shape[1] // cell, grays.shape[2] // cell
-    magnitude, direction = (values[:, : rows * cell, : columns * cell] for values in polar_gradients(grays))
+def _unit(values: np.ndarray, epsilon: float) -> np.ndarray:
+    return values / np.sqrt(np.square(values).sum(axis=-1, keepdims=True) + epsilon)
+
+
+def _cell_histograms(grays: np.ndarray, cell: Size, bins: int, degrees: int) -> np.ndarray:
+    height, width = _both_sides(cell)
+    count, rows, columns = len(grays), grays.shape[1] // height, grays.shape[2] // width
+    magnitude, direction = (values[:, : rows * height, : columns * width] for values in polar_gradients(grays))
     # The nudge puts a direction that lies exactly on a boundary, such as 45 degrees, into the upper bin.
     bin_no = np.floor(direction * (bins / degrees) + 1e-9).astype(np.intp) % bins
-    cell_no = np.arange(count * rows * columns).reshape(count, rows, columns).repeat(cell, 1).repeat(cell, 2)
+    cell_no = np.arange(count * rows * columns).reshape(count, rows, columns).repeat(height, 1).repeat(width, 2)
     sums = np.bincount((cell_no * bins + bin_no).ravel(), magnitude.ravel(), count * rows * columns * bins)
     return sums.reshape(count, rows, columns, bins)
 
 
-def _blocks(cells: np.ndarray, side: int) -> np.ndarray:
-    """Every square of ``side`` x ``side`` cells: (image, block, values by cell row, cell column and bin)."""
-    squares = np.moveaxis(sliding_window_view(cells, (side, side), axis=(1, 2)), 3, -1)
-    return squares.reshape(len(cells), -1, side * side * cells.shape[-1])
+def _blocks(cells: np.ndarray, block: Size) -> np.ndarray:
+    """Every block of that many cells: (image, block, values by cell row, cell column and bin)."""
+    height, width = _both_sides(block)
+    windows = np.moveaxis(sliding_window_view(cells, (height, width), axis=(1, 2)), 3, -1)
+    return windows.reshape(len(cells), -1, height * width * cells.shape[-1])
+
+
+def _both_sides(size: Size) -> list[int]:
+    sides = np.broadcast_to(size, 2).tolist()
+    require_positive("size", min(sides))
+    return sides

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pixelweir.functions.gradients import (
     DESCRIPTOR_BINS,
@@ -13,6 +14,7 @@ from pixelweir.functions.gradients import (
     polar_gradients,
 )
 from pixelweir.functions.textures import filter_matrix
+from pixelweir.options import require_positive
 
 # The customary settings: layers per octave, blur of an octave's first layer, least contrast on a scale of
 # 0..1, largest ratio of curvatures, pixels left out at the border, and the orientation histogram.
@@ -24,21 +26,24 @@ _BORDER = 5
 _ORIENTATION_BINS = 36
 _SECOND_PEAK = 0.8
 
+# The layers of so many images, and the arrays of their keypoints, take a few megabytes.
+_IMAGES_AT_ONCE = 16
+
 
 def sift(grays: np.ndarray, max_descriptors: int = MAX_DESCRIPTORS) -> np.ndarray:
     """Each image's unit-length descriptors, strongest keypoint first, cut or padded with zeros."""
-    found: list[list[tuple[float, np.ndarray]]] = [[] for _ in grays]
-    for layers in _octaves(grays / 255):
-        for image, (layer, row, column), contrast in _extrema(np.diff(layers, axis=1)):
-            sigma = _BASE_SIGMA * 2 ** (layer / _LAYERS)
-            histograms = _describe(layers[image, round(layer)], row, column, sigma)
-            found[image] += [(contrast, histogram) for histogram in histograms]
-
-    def joined(keypoints: list[tuple[float, np.ndarray]]) -> np.ndarray:
-        ranked = [histogram for _, histogram in sorted(keypoints, key=lambda keypoint: -keypoint[0])]
-        return join_descriptors(np.reshape(ranked, (-1, DESCRIPTOR_LENGTH)), max_descriptors)
-
-    return np.stack([joined(keypoints) for keypoints in found])
+    require_positive("max_descriptors", max_descriptors)
+    found = [(np.empty(0, int), np.empty(0), np.empty((0, DESCRIPTOR_LENGTH)))]
+    for start in range(0, len(grays), _IMAGES_AT_ONCE):
+        for layers in _octaves(grays[start : start + _IMAGES_AT_ONCE] / 255):
+            images, places, contrasts = _extrema(np.diff(layers, axis=1))
+            if len(images):
+                keypoints, histograms = _describe(layers, images, places)
+                found.append((start + images[keypoints], contrasts[keypoints], histograms))
+    images, contrasts, histograms = map(np.concatenate, zip(*found))
+    order = np.lexsort([-contrasts, images])
+    per_image = np.split(histograms[order], np.searchsorted(images[order], np.arange(1, len(grays))))
+    return np.stack([join_descriptors(ranked, max_descriptors) for ranked in per_image])
 
 
 def _octaves(levels: np.ndarray) -> Iterator[np.ndarray]:
@@ -62,15 +67,15 @@ def _blur(sigma: float, size: int) -> np.ndarray:
     return filter_matrix(taps / taps.sum(), size)
 
 
-def _extrema(differences: np.ndarray) -> Iterator[tuple[int, np.ndarray, float]]:
+def _extrema(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Image, fractional (layer, row, column) and contrast of the extrema that are neither faint nor edges."""
-    margin = _BORDER - 1
-    highest = lowest = inner = differences[:, :, margin:-margin, margin:-margin]
-    for axis in (1, 2, 3):
-        highest, lowest = _of_three(np.maximum, highest, axis), _of_three(np.minimum, lowest, axis)
-    center = inner[:, 1:-1, 1:-1, 1:-1]
-    is_peak = ((center == highest) | (center == lowest)) & (np.abs(center) > _MIN_CONTRAST / 2)
-    peaks = np.argwhere(is_peak) + (0, 1, _BORDER, _BORDER)
+    inner = differences[:, :, _BORDER:-_BORDER, _BORDER:-_BORDER]
+    below, center, above = inner[:, :-2], inner[:, 1:-1], inner[:, 2:]
+    # Few samples are extreme across the layers, so only those are compared with all their 26 neighbors.
+    is_candidate = ((center - below) * (center - above) >= 0) & (np.abs(center) > _MIN_CONTRAST / 2)
+    peaks = np.argwhere(is_candidate) + (0, 1, _BORDER, _BORDER)
+    cubes = sliding_window_view(differences, (3, 3, 3), axis=(1, 2, 3))[tuple((peaks - (0, 1, 1, 1)).T)].reshape(-1, 27)
+    peaks = peaks[(cubes[:, 13] == cubes.max(axis=1)) | (cubes[:, 13] == cubes.min(axis=1))]
 
     def at(step: np.ndarray | int) -> np.ndarray:
         return differences[tuple((peaks + step).T)]
@@ -91,44 +96,69 @@ def _extrema(differences: np.ndarray) -> Iterator[tuple[int, np.ndarray, float]]
     edge_limit = (_MAX_CURVATURE_RATIO + 1) ** 2 / _MAX_CURVATURE_RATIO
     is_blob = np.linalg.trace(spatial) ** 2 < edge_limit * np.linalg.det(spatial)
     keep = is_blob & (contrast >= _MIN_CONTRAST) & (np.abs(shift) < 1).all(axis=1)
-    return zip(peaks[keep, 0], peaks[keep, 1:] + shift[keep], contrast[keep])
-
-
-def _of_three(choose: np.ufunc, values: np.ndarray, axis: int) -> np.ndarray:
-    line = values.swapaxes(0, axis)
-    return choose(choose(line[:-2], line[2:]), line[1:-1]).swapaxes(0, axis)
-
-
-def _describe(layer: np.ndarray, row: float, column: float, sigma: float) -> Iterator[np.ndarray]:
-    """For each dominant direction at a keypoint, the gradient histograms of 4x4 cells turned that way."""
-    magnitude, degrees = (values.ravel() for values in polar_gradients(layer[None]))
-    rows, columns = np.indices(layer.shape).reshape(2, -1)
-    # Positions are complex numbers in cell widths, so that turning the grid is one multiplication.
-    position = ((columns - column) + 1j * (rows - row)) / (3 * sigma)
-    distance = np.abs(position)
-    near = distance < (DESCRIPTOR_CELLS + 1) / np.sqrt(2)
-    position, distance, magnitude, turns = position[near], distance[near], magnitude[near], degrees[near] / 360
-
-    weight = magnitude * np.exp(-2 * (distance / DESCRIPTOR_CELLS) ** 2)
-    cell_centers = np.arange(DESCRIPTOR_CELLS)[:, None] - (DESCRIPTOR_CELLS - 1) / 2
-    bin_centers = np.arange(DESCRIPTOR_BINS)[:, None] / DESCRIPTOR_BINS
-    for direction in _dominant_directions(turns, magnitude * np.exp(-2 * distance**2)):
-        turned = position * np.exp(-2j * np.pi * direction)
-        in_cell = (_tent(turned.imag - cell_centers) * weight)[:, None] * _tent(turned.real - cell_centers)
-        off_center = turns - direction - bin_centers
-        in_bin = _tent((off_center - np.rint(off_center)) * DESCRIPTOR_BINS)
-        yield (in_cell.reshape(DESCRIPTOR_CELLS**2, -1) @ in_bin.T).ravel()
-
-
-def _dominant_directions(turns: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The high peaks of the smoothed histogram of directions, as fractions of a full turn."""
-    bin_no = np.rint(turns * _ORIENTATION_BINS).astype(int) % _ORIENTATION_BINS
-    votes = np.bincount(bin_no, weight, _ORIENTATION_BINS)
-    smooth = np.convolve(np.concatenate([votes[-3:], votes, votes[:3]]), [1, 4, 6, 4, 1], mode="valid")
-    before, here, after = smooth[:-2], smooth[1:-1], smooth[2:]
-    top = np.flatnonzero((here > before) & (here >= after) & (here >= _SECOND_PEAK * here.max()))
-    return (top + (before - after)[top] / (2 * (before - 2 * here + after)[top])) / _ORIENTATION_BINS
-
-
-def _tent(distance: np.ndarray) -> np.ndarray:
-    return np.maximum(1 - np.abs(distance), 0)
+    return peaks[keep, 0], peaks[keep, 1:] + shift[keep], contrast[keep]
+
+
+def _describe(layers: np.ndarray, images: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each dominant direction of each keypoint: which keypoint, and the histograms of 4x4 cells turned that way.
+
+    Arrays hold a row per keypoint or direction and a column per pixel of its layer.
+    """
+    n_layers, side = layers.shape[1:3]
+    used, layer_of = np.unique(images * n_layers + np.rint(places[:, 0]).astype(int), return_inverse=True)
+    gradients = polar_gradients(layers.reshape(-1, side, side)[used])
+    magnitude, degrees = (values.astype(np.float32).reshape(len(used), -1)[layer_of] for values in gradients)
+    turns = degrees / 360
+    cell_width = 3 * _BASE_SIGMA * 2 ** (places[:, :1] / _LAYERS)
+    down, right = (((np.arange(side) - places[:, [axis]]) / cell_width).astype(np.float32) for axis in (1, 2))
+
+    def over_pixels(combine: np.ufunc, by_row: np.ndarray, by_column: np.ndarray) -> np.ndarray:
+        return combine(by_row[:, :, None], by_column[:, None]).reshape(-1, side * side)
+
+    def weighted(width: float) -> np.ndarray:
+        return magnitude * over_pixels(np.multiply, *(np.exp(-2 * (offset / width) ** 2) for offset in (down, right)))
+
+    keypoints, directions = _dominant_directions(turns, weighted(1))
+    directions = directions.astype(np.float32)[:, None]
+    cosine, sine = np.cos(2 * np.pi * directions), np.sin(2 * np.pi * directions)
+    rows = over_pixels(np.subtract, down[keypoints] * cosine, right[keypoints] * sine)
+    columns = over_pixels(np.add, down[keypoints] * sine, right[keypoints] * cosine)
+    reach = (DESCRIPTOR_CELLS + 1) / 2
+    inside = np.maximum(np.abs(rows), np.abs(columns)) < reach
+    bins = ((turns[keypoints] - directions)[inside] + 2) * DESCRIPTOR_BINS
+    weights = weighted(DESCRIPTOR_CELLS)[keypoints][inside]
+    return keypoints, _histograms(inside.sum(axis=1), rows[inside] + reach, columns[inside] + reach, bins, weights)
+
+
+def _histograms(
+    sizes: np.ndarray, rows: np.ndarray, columns: np.ndarray, bins: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Share each weight among the eight cells and bins around its place. Histogram i gets the next ``sizes[i]``.
+
+    The grid has a margin of one cell before it and two after it, which takes the shares that fall outside.
+    """
+    side = DESCRIPTOR_CELLS + 3
+    (row, down), (column, right), (bin_no, onward) = (
+        (np.int32(values), values - np.floor(values)) for values in (rows, columns, bins)
+    )
+    cells = np.repeat(np.arange(len(sizes)) * side**2, sizes) + (row * side + column)
+    slots = cells * DESCRIPTOR_BINS + (bin_no & DESCRIPTOR_BINS - 1)
+    sums = np.zeros((len(sizes), side, side, DESCRIPTOR_BINS))
+    for row_step, in_row in enumerate([weights * (1 - down), weights * down]):
+        for column_step, in_cell in enumerate([in_row * (1 - right), in_row * right]):
+            for bin_step, share in enumerate([in_cell * (1 - onward), in_cell * onward]):
+                at_corner = np.bincount(slots, share, sums.size).reshape(sums.shape)
+                sums += np.roll(at_corner, (row_step, column_step, bin_step), axis=(1, 2, 3))
+    return sums[:, 1:-2, 1:-2].reshape(-1, DESCRIPTOR_LENGTH)
+
+
+def _dominant_directions(turns: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The high peaks of each row's smoothed histogram of directions: their rows, and their fractions of a turn."""
+    count = len(turns)
+    slots = np.rint(turns * _ORIENTATION_BINS).astype(np.int32)
+    slots += _ORIENTATION_BINS * ((slots < 0) + np.arange(count, dtype=np.int32)[:, None])
+    votes = np.bincount(slots.ravel(), weight.ravel(), count * _ORIENTATION_BINS).reshape(count, -1)
+    here = sum(tap * np.roll(votes, shift, axis=1) for shift, tap in enumerate((1, 4, 6, 4, 1), -2))
+    before, after = np.roll(here, 1, axis=1), np.roll(here, -1, axis=1)
+    top = np.nonzero((here > before) & (here >= after) & (here >= _SECOND_PEAK * here.max(axis=1, keepdims=True)))
+    return top[0], (top[1] + (before - after)[top] / (2 * (before - 2 * here + after)[top])) / _ORIENTATION_BINS

@@ -1,101 +1,141 @@
 """Texture measures, computed inside tasks on stacks of gray images (image, row, column)."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
 
+from pixelweir.options import require_choice, require_positive
+
 LBP_BINS = 9
 GRAY_LEVELS = 256
 
-# The eight neighbors as (row, column) steps along the circle; the diagonal ones lie 0.70711 steps away.
-_LBP_NEIGHBORS = ((0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1), (1, 0), (1, 1))
-_LBP_DIAGONAL, _LBP_STEP = 70_711, 100_000
+# The neighbors of a pixel lie at offsets that are rounded to five decimals.
+_LBP_STEP = 100_000
 
-# The (row, column) offset of a pixel's partner for each co-occurrence angle in degrees.
-GLCM_OFFSETS = {0: (0, 1), 45: (1, 1), 90: (1, 0), 135: (1, -1)}
+# The default co-occurrence angles in degrees, and the properties in their default order.
+GLCM_ANGLES = (0, 45, 90, 135)
+GLCM_PROPERTIES = ("contrast", "dissimilarity", "homogeneity", "ASM", "energy", "correlation")
 
-# The Gabor filter bank is every combination of these angles, widths and wavelengths.
-_GABOR_ANGLES = (0, np.pi / 4, np.pi / 2, 3 * np.pi / 4)
+# The default Gabor filter bank is every combination of these angles in degrees, widths and wavelengths.
+_GABOR_ANGLES = (0, 45, 90, 135)
 _GABOR_SIGMAS = (1, 3)
 _GABOR_WAVELENGTHS = (np.pi / 4, np.pi / 2)
 _NEGLIGIBLE_VARIANCE = 1e-12
 
 
-def lbp(grays: np.ndarray) -> np.ndarray:
-    """Shares of the uniform local binary patterns 0 to 7, then of pattern 8 and all others together."""
+def lbp(grays: np.ndarray, points: int = LBP_BINS - 1, radius: float = 1) -> np.ndarray:
+    """Shares of the uniform local binary patterns below ``points``, then of that pattern and all others together."""
+    require_choice("points", points, range(1, 65))
+    require_positive("radius", radius)
     count, height, width = grays.shape
-    padded = np.pad(grays, ((0, 0), (1, 1), (1, 1)))
-
-    def rise(down: int, right: int) -> np.ndarray:
-        return padded[:, 1 + down : 1 + down + height, 1 + right : 1 + right + width] - grays
+    margin = math.ceil(radius)
+    padded = np.pad(grays, ((0, 0), (margin, margin), (margin, margin)))
 
-    def is_not_darker(down: int, right: int) -> np.ndarray:
-        if down == 0 or right == 0:
-            return rise(down, right) >= 0
+    def is_not_darker(angle: float) -> np.ndarray:
         # The sign of the bilinear interpolation, in whole numbers so that ties are exact.
-        sides = rise(down, 0) + rise(0, right)
-        return _LBP_DIAGONAL * rise(down, right) + (_LBP_STEP - _LBP_DIAGONAL) * sides >= 0
-
-    bits = np.stack([is_not_darker(*step) for step in _LBP_NEIGHBORS])
+        corners = product(_nearest_two(-radius * math.sin(angle)), _nearest_two(radius * math.cos(angle)))
+        rises = (
+            np.int64(tall * wide) * (padded[:, margin + down :, margin + right :][:, :height, :width] - grays)
+            for (down, tall), (right, wide) in corners
+            if tall * wide and (down or right)
+        )
+        return sum(rises) >= 0
+
+    bits = np.stack([is_not_darker(2 * math.pi * point / points) for point in range(points)])
     changes = (bits != np.roll(bits, 1, axis=0)).sum(axis=0, dtype=np.uint8)
-    bin_no = np.where(changes <= 2, bits.sum(axis=0, dtype=np.uint8), LBP_BINS - 1)
-    slots = bin_no.reshape(count, -1) + LBP_BINS * np.arange(count)[:, None]
-    return np.bincount(slots.ravel(), minlength=count * LBP_BINS).reshape(count, -1) / (height * width)
+    bin_no = np.where(changes <= 2, bits.sum(axis=0, dtype=np.uint8), points)
+    slots = bin_no.reshape(count, -1) + (points + 1) * np.arange(count)[:, None]
+    return np.bincount(slots.ravel(), minlength=count * (points + 1)).reshape(count, -1) / (height * width)
+
+
+def _nearest_two(offset: float) -> list[tuple[int, int]]:
+    """The whole offsets on either side of ``offset``, each with its weight."""
+    whole, part = divmod(round(offset * _LBP_STEP), _LBP_STEP)
+    return [(whole, _LBP_STEP - part), (whole + 1, part)]
 
 
-def glcm(grays: np.ndarray) -> np.ndarray:
-    """Contrast, dissimilarity, homogeneity, angular second moment, energy and correlation, for four angles each.
+def glcm(
+    grays: np.ndarray,
+    distances: Sequence[int] = (1,),
+    angles: Sequence[float] = GLCM_ANGLES,
+    properties: Sequence[str] = GLCM_PROPERTIES,
+    symmetric: bool = True,
+) -> np.ndarray:
+    """Properties of the normalized gray-level co-occurrence matrices, ordered by property, distance and angle.
 
-    They are those of the symmetric, normalized co-occurrence matrix, but come straight from the pixel pairs:
-    a 32x32 image has far fewer pairs than the matrix has cells.
+    They come straight from the pixel pairs: a 32x32 image has far fewer pairs than a matrix has cells.
     """
-    by_angle = [_pair_properties(low, high) for _, low, high in level_pairs(grays)]
-    return np.stack(by_angle, axis=-1).reshape(len(grays), -1)
+    for name in properties:
+        require_choice("property", name, GLCM_PROPERTIES)
+    by_offset = [_pair_properties(*_pixel_pairs(grays, *offset), symmetric) for offset in product(distances, angles)]
+    return np.column_stack([values[name] for name in properties for values in by_offset])
 
 
 def level_pairs(grays: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each angle, the smaller and the larger gray level of all neighboring pixels: (image, pair)."""
+    """For each default angle, the smaller and the larger gray level of all neighboring pixels: (image, pair)."""
+    for angle in GLCM_ANGLES:
+        pixel, partner = _pixel_pairs(grays, 1, angle)
+        yield angle, np.minimum(pixel, partner), np.maximum(pixel, partner)
+
+
+def _pixel_pairs(grays: np.ndarray, distance: int, angle: float) -> tuple[np.ndarray, np.ndarray]:
     count, height, width = grays.shape
-    for angle, (down, right) in GLCM_OFFSETS.items():
-        first, last = max(0, -right), width - max(0, right)
-        pixel, partner = grays[:, : height - down, first:last], grays[:, down:, first + right : last + right]
-        low, high = np.minimum(pixel, partner), np.maximum(pixel, partner)
-        yield angle, low.reshape(count, -1), high.reshape(count, -1)
+    down, right = (round(distance * part(math.radians(angle))) for part in (math.sin, math.cos))
+    if abs(down) >= height or abs(right) >= width:
+        raise ValueError(f"no two pixels lie {distance} apart at {angle} degrees")
+
+    def with_partner(down: int, right: int) -> np.ndarray:
+        return grays[:, max(0, -down) : height - max(0, down), max(0, -right) : width - max(0, right)]
+
+    return with_partner(down, right).reshape(count, -1), with_partner(-down, -right).reshape(count, -1)
 
 
-def _pair_properties(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gap = high - low
+def _pair_properties(pixel: np.ndarray, partner: np.ndarray, symmetric: bool) -> dict[str, np.ndarray]:
+    gap = np.abs(partner - pixel)
     contrast = np.mean(gap * gap, axis=1)
+    if symmetric:
+        second_moment = _sum_of_squared_shares(gap * GRAY_LEVELS + np.minimum(pixel, partner), mirrored=True)
+        spread = np.concatenate([pixel, partner], axis=1).var(axis=1)
+        covariance = spread - contrast / 2
+    else:
+        second_moment = _sum_of_squared_shares(pixel * GRAY_LEVELS + partner, mirrored=False)
+        spread = pixel.std(axis=1) * partner.std(axis=1)
+        covariance = np.mean((pixel - pixel.mean(axis=1, keepdims=True)) * partner, axis=1)
+    correlation = np.divide(covariance, spread, out=np.ones_like(spread), where=spread > 0)
     homogeneity = np.mean(1 / (1 + gap * gap), axis=1)
-    second_moment = _sum_of_squared_shares(low, gap)
-    variance = np.concatenate([low, high], axis=1).var(axis=1)
-    correlation = 1 - np.divide(contrast, 2 * variance, out=np.zeros_like(variance), where=variance > 0)
-    return np.column_stack(
-        [contrast, gap.mean(axis=1), homogeneity, second_moment, np.sqrt(second_moment), correlation]
-    )
+    values = contrast, gap.mean(axis=1), homogeneity, second_moment, np.sqrt(second_moment), correlation
+    return dict(zip(GLCM_PROPERTIES, values))
 
 
-def _sum_of_squared_shares(low: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    n_pairs = low.shape[1]
-    cells = np.sort(gap * GRAY_LEVELS + low, axis=1)
+def _sum_of_squared_shares(cells: np.ndarray, mirrored: bool) -> np.ndarray:
+    n_pairs = cells.shape[1]
+    cells = np.sort(cells, axis=1)
     starts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
     squares = np.square(np.diff(starts, append=cells.size))
-    # Pairs of unequal levels are divided between two cells, which halves the sum of their squares.
-    squares = np.where(cells.ravel()[starts] < GRAY_LEVELS, squares, squares / 2)
+    if mirrored:
+        # Pairs of unequal levels are divided between two cells, which halves the sum of their squares.
+        squares = np.where(cells.ravel()[starts] < GRAY_LEVELS, squares, squares / 2)
     return np.bincount(starts // n_pairs, squares) / n_pairs**2
 
 
-def gabor(grays: np.ndarray) -> np.ndarray:
-    """Mean and variance of the response to each of the 16 filters.
+def gabor(
+    grays: np.ndarray,
+    angles: Sequence[float] = _GABOR_ANGLES,
+    sigmas: Sequence[float] = _GABOR_SIGMAS,
+    wavelengths: Sequence[float] = _GABOR_WAVELENGTHS,
+) -> np.ndarray:
+    """Mean and variance of the response to each filter, ordered by angle, width and wavelength.
 
     A Gabor filter is the real part of a product of two complex one-dimensional filters, so a response
     costs a few small matrix products instead of a two-dimensional convolution.
     """
+    require_positive("sigma and wavelength", min([*sigmas, *wavelengths]))
     count, height, width = grays.shape
     levels = grays.astype(float)
     columns = []
-    for angle, sigma, wavelength in product(_GABOR_ANGLES, _GABOR_SIGMAS, _GABOR_WAVELENGTHS):
+    for angle, sigma, wavelength in product(np.radians(angles), sigmas, wavelengths):
         radius = np.ceil(3 * sigma * max(abs(np.cos(angle)), abs(np.sin(angle))))
         offsets = np.arange(-radius, radius + 1)
         envelope = np.exp(-0.5 * (offsets / sigma) ** 2) / (np.sqrt(2 * np.pi) * sigma)

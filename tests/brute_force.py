@@ -44,11 +44,12 @@ def resized(picture: np.ndarray, nearest: bool = False, width: int = 32, height:
     return result.ravel()
 
 
-def hog(levels: np.ndarray) -> np.ndarray:
-    cells = np.zeros((4, 4, 9))
+def hog(levels: np.ndarray, bins: int = 9, cell: int = 8, block: int = 2) -> np.ndarray:
+    cells = np.zeros((32 // cell, 32 // cell, bins))
     for y, x, magnitude, angle in _gradients(levels):
-        cells[y // 8, x // 8, int(angle % 180 // 20)] += magnitude / 64
-    return np.concatenate([_capped(cells[y : y + 2, x : x + 2].ravel(), 1e-10) for y, x in np.ndindex(3, 3)])
+        cells[y // cell, x // cell, int(angle % 180 // (180 // bins))] += magnitude / cell**2
+    corners = product(range(len(cells) - block + 1), repeat=2)
+    return np.concatenate([_capped(cells[y : y + block, x : x + block].ravel(), 1e-10) for y, x in corners])
 
 
 def grid_descriptors(levels: np.ndarray) -> list[np.ndarray]:
@@ -60,44 +61,45 @@ def grid_descriptors(levels: np.ndarray) -> list[np.ndarray]:
     return [_capped(patch.reshape(4, 4, 4, 4, 8).sum(axis=(1, 3)).ravel(), 0) for patch in patches]
 
 
-def lbp(levels: np.ndarray) -> list[float]:
+def lbp(levels: np.ndarray, radius: int = 1) -> list[float]:
     value = Counter({place: int(level) for place, level in np.ndenumerate(levels)})
-    far = Fraction("0.70711")
+    near, far = divmod(Fraction(f"{radius / math.sqrt(2):.5f}"), 1)
     codes = Counter()
     for y, x in np.ndindex(levels.shape):
         bits = []
         for dy, dx in [(-1, -1), (-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1)]:
-            neighbor = value[y + dy, x + dx]
+            neighbor = value[y + radius * dy, x + radius * dx]
             if dy and dx:
-                sides = value[y + dy, x] + value[y, x + dx]
-                neighbor = far * far * neighbor + far * (1 - far) * sides + (1 - far) ** 2 * value[y, x]
+                r, c = y + near * dy, x + near * dx
+                sides = value[r + dy, c] + value[r, c + dx]
+                neighbor = far * far * value[r + dy, c + dx] + far * (1 - far) * sides + (1 - far) ** 2 * value[r, c]
             bits.append(neighbor >= value[y, x])
         codes[sum(bits) if sum(bits[i] != bits[i - 1] for i in range(8)) <= 2 else 9] += 1
     return [codes[code] / levels.size for code in range(8)] + [(codes[8] + codes[9]) / levels.size]
 
 
-def glcm(levels: np.ndarray) -> np.ndarray:
+def glcm(levels: np.ndarray, offsets=((0, 1), (1, 1), (1, 0), (1, -1)), symmetric: bool = True) -> np.ndarray:
     i, j = np.indices((256, 256))
     by_angle = []
-    for dy, dx in [(0, 1), (1, 1), (1, 0), (1, -1)]:
+    for dy, dx in offsets:
         counts = np.zeros((256, 256))
         for (y, x), level in np.ndenumerate(levels):
-            if y + dy < levels.shape[0] and 0 <= x + dx < levels.shape[1]:
+            if 0 <= y + dy < levels.shape[0] and 0 <= x + dx < levels.shape[1]:
                 counts[level, levels[y + dy, x + dx]] += 1
-        p = (counts + counts.T) / (2 * counts.sum())
-        mean = (p * i).sum()
-        variance = (p * (i - mean) ** 2).sum()
-        correlation = (p * (i - mean) * (j - mean)).sum() / variance if variance else 1
+        p = (counts + counts.T) / (2 * counts.sum()) if symmetric else counts / counts.sum()
+        off_i, off_j = i - (p * i).sum(), j - (p * j).sum()
+        spread = math.sqrt((p * off_i**2).sum() * (p * off_j**2).sum())
+        correlation = (p * off_i * off_j).sum() / spread if spread else 1
         sums = [(p * weight).sum() for weight in ((i - j) ** 2, abs(i - j), 1 / (1 + (i - j) ** 2), p)]
         by_angle.append([*sums, math.sqrt(sums[-1]), correlation])
     return np.transpose(by_angle).ravel()
 
 
-def gabor(levels: np.ndarray) -> list[float]:
+def gabor(levels: np.ndarray, quarters=range(4), sigmas=(1, 3), wavelengths=(math.pi / 4, math.pi / 2)) -> list[float]:
     features = []
-    for quarter, sigma, wavelength in product(range(4), (1, 3), (math.pi / 4, math.pi / 2)):
+    for quarter, sigma, wavelength in product(quarters, sigmas, wavelengths):
         angle = quarter * math.pi / 4
-        radius = 3 if sigma == 1 else 7 if quarter % 2 else 9
+        radius = 7 if (sigma, quarter % 2) == (3, 1) else 3 * sigma
         padded, response = np.pad(levels, radius, mode="symmetric"), np.zeros((32, 32))
         for y, x in product(range(-radius, radius + 1), repeat=2):
             wave = math.cos(2 * math.pi * (x * math.cos(angle) + y * math.sin(angle)) / wavelength)

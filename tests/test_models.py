@@ -5,10 +5,13 @@ from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from pixelweir.functions.keypoints import sift
 from pixelweir.jobs.learning import score, train
 from pixelweir.ml.classes import TooFewLabels
 from pixelweir.ml.forest import Forest
@@ -20,7 +23,7 @@ from pixelweir.plans.features import channel_moments
 from pixelweir.sinks.tables import read_output
 from tests import brute_force
 from tests.pictures import flat_list, noise
-from tests.tables import rows_of, usable_labels
+from tests.tables import rows_of, stored_rows, usable_labels
 
 MODEL_QUERIES = [
     query
@@ -134,7 +137,7 @@ def test_a_reloaded_model_predicts_the_same(spark, request, tables):
     "make_learner", [lambda: Forest(n_trees=10), Svm, CalibratedSvm, NearestMean, lambda: LogisticRegression(maxIter=5)]
 )
 def test_a_custom_extractor_is_saved_with_any_learner(spark, tmp_path, make_learner):
-    save_path = str(tmp_path / "model")
+    save_path = str(tmp_path / "m[1]{a,b}")
     train(tinted(spark, range(6)), make_learner(), save_path, str(tmp_path / "train"), channel_moments)
     score(tinted(spark, range(6, 9)), save_path, str(tmp_path / "test"))
     assert read_output(spark, str(tmp_path / "train"), "metrics").first().n_rows == 18
@@ -187,10 +190,43 @@ def test_the_forest_is_the_same_however_the_rows_are_stored(spark, small_dir):
     assert trees(images) == trees(images.orderBy(F.desc("record_id")).repartition(3))
 
 
-def test_the_leaves_of_a_tree_are_bounded(spark, data_dir):
-    model = fit_images(models.labelled_split(spark, data_dir, "train"), Forest(n_trees=5, max_leaves=6))
-    forest = next(stage for stage in model.stages if hasattr(stage, "trees"))
-    assert all(1 < tree.numNodes < 2 * 6 for tree in forest.trees)
+def few_vectors(spark, n_rows: int):
+    features = array_to_vector(F.expr("array(double(id % 7), double(id % 2), 0d)")).alias("features")
+    return spark.range(n_rows).select(features, F.expr("int(id % 2) as label"))
+
+
+def test_the_settings_of_the_trees_do_not_depend_on_the_number_of_rows(spark):
+    for n_rows in (500, 60_000):
+        forest = Forest(n_trees=2, max_depth=None).fit(few_vectors(spark, n_rows)).stages[1]
+        assert (forest.getMinInstancesPerNode(), forest.getMaxBins(), forest.getMaxDepth()) == (1, 16, 30)
+        assert forest.numFeatures == 2
+
+
+def test_a_tree_can_be_bounded_by_its_leaves_or_by_its_rows(spark, data_dir):
+    def n_nodes(**settings) -> int:
+        model = fit_images(models.labelled_split(spark, data_dir, "train"), Forest(n_trees=5, **settings))
+        return model.stages[-2].totalNumNodes
+
+    assert 5 < max(n_nodes(min_leaf_rows=50), n_nodes(max_train_rows=30)) < n_nodes() / 2
+
+
+def test_extractor_settings_come_back_with_their_models(spark, data_dir):
+    images = {row["record_id"]: brute_force.image_of(row) for row in stored_rows(data_dir, "image_records")}
+    rows = rows_of(models.extractor_settings_models(spark, data_dir))
+    assert {row["record_id"]: row["label"] for row in rows} == usable_labels(data_dir, "test")
+    accuracies = np.mean([np.equal(row["predictions"], row["label"]) for row in rows], axis=0)
+    assert all(accuracies >= [0.7, 0.7, 0.7, 0.5, 0.5])
+    for row in rows[:4]:
+        levels = brute_force.gray(images[row["record_id"]])
+        expected = {
+            "hog": brute_force.hog(levels, bins=6, cell=4, block=3),
+            "lbp": brute_force.lbp(levels, radius=2),
+            "glcm": brute_force.glcm(levels, [(0, 1), (1, 0), (0, 2), (2, 0)]).reshape(6, 4)[[0, 5]].ravel(),
+            "gabor": brute_force.gabor(levels, (0, 2), (2,), (4, 8)),
+            "sift": sift(levels[None])[0, :2048],
+        }
+        for name, vector in expected.items():
+            np.testing.assert_allclose(row[name], vector, rtol=1e-6, atol=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

@@ -1,34 +1,29 @@
 """The stored feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelweir.functions.extractors import FIXED_LENGTH, extract_joined
-from pixelweir.functions.pixels import image_problem, is_image
-from pixelweir.operators.records import with_features
+from pixelweir.functions.pixels import image_problem
+from pixelweir.operators.projection import with_columns_once
 from pixelweir.sinks.tables import KeyedTable
 
-_FEATURES = "record_id bigint, split string, label int, features array<double>"
-_REJECTS = "record_id bigint, split string, reason string"
-_KEY = ["record_id"]
+_RECORDS = "record_id bigint, split string, label int, features array<double>, reason string"
 
 
-def feature_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """One row per record with its joined vectors, divided by split."""
-    return KeyedTable(spark, f"{out_dir}/features", _FEATURES, _KEY, divided_by=["split"])
+class FeatureTable:
+    """One row per record, divided by split: its joined vectors, or the ``reason`` why its latest load has none."""
 
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self._records = KeyedTable(spark, f"{out_dir}/features", _RECORDS, ["record_id"], divided_by=["split"])
 
-def reject_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The records that came without a valid image in some load, with the latest reason."""
-    return KeyedTable(spark, f"{out_dir}/rejects", _REJECTS, _KEY)
+    def load(self, records: DataFrame, extractors: tuple[str, ...] = FIXED_LENGTH) -> None:
+        """Upsert ``records`` in one pass over their images. A record loaded again replaces its earlier row."""
+        described = with_columns_once(records, features=extract_joined("image", extractors))
+        self._records.write(described.withColumn("reason", F.when(F.isnull("features"), image_problem("image"))))
 
+    def features(self) -> DataFrame:
+        return self._records.read().where("reason is null").drop("reason")
 
-def load_feature_table(records: DataFrame, out_dir: str, extractors: tuple[str, ...] = FIXED_LENGTH) -> DataFrame:
-    """Upsert the joined vectors of ``records`` into the feature table, and return that table.
-
-    A record loaded again replaces its earlier row. One without a valid image goes to the rejects instead.
-    """
-    table = feature_table(records.sparkSession, out_dir)
-    table.write(with_features(records, extract_joined("image", extractors)))
-    rejects = records.where(~is_image("image")).withColumn("reason", image_problem("image"))
-    reject_table(records.sparkSession, out_dir).write(rejects)
-    return table.read()
+    def rejects(self) -> DataFrame:
+        return self._records.read().where("reason is not null").select("record_id", "split", "reason")

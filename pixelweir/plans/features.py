@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir.functions.extractors import Extractor, extract, gray_image
-from pixelweir.jobs.features import load_feature_table
+from pixelweir.jobs.features import FeatureTable
 from pixelweir.operators.features import (
     feature_profiles,
     hog_cell_table,
@@ -91,9 +91,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all four fixed-length vectors joined, 389 values per image.
 
     The order is hog, lbp, glcm, gabor. The table is divided by split and keyed by record, so loading a record
-    again replaces its row. Records without a valid image go to a table of rejects with the reason.
+    again replaces its row. Records without a valid image are set aside in it with the reason.
     """
-    return load_feature_table(_records(spark, data_dir), workspace(spark, "features"))
+    table = FeatureTable(spark, workspace(spark, "features"))
+    table.load(_records(spark, data_dir))
+    return table.features()
 
 
 def class_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

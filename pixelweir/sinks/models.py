@@ -4,10 +4,11 @@ import json
 from pkgutil import resolve_name
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.util import MLReadable
 from pyspark.sql import SparkSession
 
 from pixelweir.ml.stages import Stage, import_name
-from pixelweir.storage import Versions, read_text_file, write_text_file
+from pixelweir.storage import Versions, literal, read_text_file, write_text_file
 
 # A reader may still be loading a model while the next ones are saved.
 _KEPT_VERSIONS = 3
@@ -63,4 +64,6 @@ def _save_stage(stage: Transformer, folder: str) -> dict:
 
 def _load_stage(entry: dict, folder: str) -> Transformer:
     stage_type = resolve_name(entry["class"])
-    return stage_type(**entry["params"]) if issubclass(stage_type, Stage) else stage_type.load(folder)
+    if issubclass(stage_type, Stage):
+        return stage_type(**entry["params"])
+    return stage_type.load(literal(folder) if issubclass(stage_type, MLReadable) else folder)

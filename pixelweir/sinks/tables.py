@@ -1,7 +1,8 @@
 """Parquet and text tables inside a job's output folder.
 
 No write goes to a folder that exists. A rerun or a replayed micro-batch writes a new version, which takes the
-place of the earlier one for readers at the moment it is complete.
+place of the earlier one for readers at the moment it is complete. The earlier one is then hidden from plain readers
+too, but not removed.
 """
 
 import re
@@ -13,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pixelweir.session import concurrently
-from pixelweir.storage import Versions, complete_folders
+from pixelweir.storage import Versions, complete_folders, literal
 
 
 def replace_table(rows: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the whole content of the table ``name``, and return the table as stored."""
     spark = rows.sparkSession
-    with _output(spark, out_dir, name).writing() as folder:
+    with _output(spark, out_dir, name).replacing() as folder:
         rows.write.parquet(folder, partitionBy=divided_by)
-    return _as_written(spark.read.schema(rows.schema).parquet(folder), rows.columns, divided_by)
+    return _as_written(spark.read.schema(rows.schema).parquet(literal(folder)), rows.columns, divided_by)
 
 
 def replace_tables(out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -31,10 +32,19 @@ def replace_tables(out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def replace_text(
-    lines: DataFrame, out_dir: str, name: str, divided_by: Sequence[str] = (), lines_per_file: int | None = None
+    lines: DataFrame,
+    out_dir: str,
+    name: str,
+    divided_by: Sequence[str] = (),
+    lines_per_file: int | None = None,
+    keep_earlier: bool = False,
 ) -> None:
-    """Write the one column of ``lines`` that does not divide them as the UTF-8 text files of the output ``name``."""
-    with _output(lines.sparkSession, out_dir, name).writing() as folder:
+    """Write the one column of ``lines`` that does not divide them as the UTF-8 text files of the output ``name``.
+
+    With ``keep_earlier``, the earlier versions stay visible for a consumer that reads them all.
+    """
+    versions = _output(lines.sparkSession, out_dir, name)
+    with versions.writing() if keep_earlier else versions.replacing() as folder:
         lines.write.partitionBy(*divided_by).option("maxRecordsPerFile", lines_per_file or 0).text(folder)
 
 
@@ -48,7 +58,7 @@ def output_folder(spark: SparkSession, out_dir: str, name: str) -> str:
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The table that ``replace_table`` wrote last under this name."""
-    return spark.read.parquet(output_folder(spark, out_dir, name))
+    return spark.read.parquet(literal(output_folder(spark, out_dir, name)))
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -72,25 +82,27 @@ class GrowingTable:
         """Store the table's columns of ``rows`` as that batch, or as the next one; return them as stored."""
         return self._write(rows, self._attempts(self._next_batch() if batch_id is None else batch_id))
 
-    def read(self) -> DataFrame:
-        return self._scan(self._batches().values()).drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch was written."""
+        return self._scan(self._batches(before).values()).drop("batch")
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some written batches. The other folders, however many, are not looked into."""
         return self._scan(self._attempts(batch_id).newest() for batch_id in batch_ids).drop("batch")
 
     def _write(self, rows: DataFrame, attempts: Versions) -> DataFrame:
-        with attempts.writing() as folder:
+        with attempts.replacing() as folder:
             rows.select(*self.schema.names).write.parquet(folder, partitionBy=self._divided_by)
         return self._scan([folder]).drop("batch")
 
     def _attempts(self, batch_id: int) -> Versions:
         return Versions(self._spark, f"{self._path}/batch={_batch_name(batch_id)}-")
 
-    def _batches(self) -> dict[int, str]:
+    def _batches(self, before: int | None = None) -> dict[int, str]:
         """The folder of the last complete attempt at each batch."""
-        folders = complete_folders(self._spark, f"{self._path}/batch=*")
-        return {int(re.search(r"(\d+)-\d+$", folder)[1]): folder for folder in folders}
+        folders = complete_folders(self._spark, f"{literal(self._path)}/batch=*")
+        numbered = ((int(re.search(r"=(-?\d+)-\d+$", folder)[1]), folder) for folder in folders)
+        return {number: folder for number, folder in numbered if before is None or number < before}
 
     def _next_batch(self) -> int:
         return max(self._batches(), default=-1) + 1
@@ -100,7 +112,7 @@ class GrowingTable:
         if not folders:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return _as_written(reader.parquet(*folders), schema.names, self._divided_by)
+        return _as_written(reader.parquet(*map(literal, folders)), schema.names, self._divided_by)
 
 
 class KeyedTable(GrowingTable):
@@ -149,7 +161,7 @@ class KeyedTable(GrowingTable):
         return (self._newest(rows) if len(folders) > 1 else rows).drop("batch")
 
     def _current(self, before: int | None) -> list[str]:
-        batches = {number: folder for number, folder in self._batches().items() if before is None or number < before}
+        batches = self._batches(before)
         last_whole = max((number for number in batches if number % self.WHOLE_EVERY == 0), default=0)
         return [folder for number, folder in batches.items() if number >= last_whole]
 

@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, reached through Spark's own Hadoop configuration."""
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -46,7 +47,7 @@ def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a table in a new workspace, for a plan that would otherwise compute them in several branches."""
     folder = workspace(rows.sparkSession, name)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 class Versions:
@@ -59,7 +60,7 @@ class Versions:
     def __init__(self, spark: SparkSession, prefix: str):
         self._spark = spark
         self._prefix = prefix
-        self._pattern = prefix + "[0-9]" * _VERSION_DIGITS
+        self._pattern = literal(prefix) + "[0-9]" * _VERSION_DIGITS
         self._last_reserved = -1
         self._written_here: list[str] = []
         self._lock = Lock()
@@ -86,15 +87,36 @@ class Versions:
         with self._lock:
             self._written_here.append(folder)
 
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Like ``writing``. Afterwards the earlier versions get names that Spark passes over, and stay under those.
+
+        So reading the parent folder in the plain way gives the new version alone.
+        """
+        with self.writing() as folder:
+            yield folder
+        number = folder[-_VERSION_DIGITS:]
+        for other in _matches(self._spark, self._pattern) if int(number) else ():
+            if other[-_VERSION_DIGITS:] < number:
+                file_system, hidden = _locate(self._spark, _hidden(other))
+                if not file_system.rename(_locate(self._spark, other)[1], hidden):
+                    raise OSError(f"{other} has been replaced but could not be hidden")
+
     def drop_own(self, keep: int) -> None:
         """Remove all but the newest ``keep`` versions that this object wrote. Others are never touched."""
         with self._lock:
             for folder in sorted(self._written_here, reverse=True)[keep:]:
-                file_system, location = _locate(self._spark, folder)
-                file_system.delete(location, True)
+                for name in (folder, _hidden(folder)):
+                    file_system, location = _locate(self._spark, name)
+                    file_system.delete(location, True)
                 self._written_here.remove(folder)
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The completely written folders that match a glob pattern, in the order of their names."""
     return sorted(marker.removesuffix(f"/{_MARKER}") for marker in _matches(spark, f"{pattern}/{_MARKER}"))
@@ -106,12 +128,6 @@ def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return file_system, within.rstrip("/")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as Spark's file sources spell it, with its scheme."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -138,6 +154,11 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
+def _hidden(folder: str) -> str:
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/_replaced-{name.replace('=', '-')}"
+
+
 def _matches(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]

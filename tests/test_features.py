@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from pixelweir.functions.extractors import BUILT_IN, FIXED_LENGTH, extract
+from pixelweir.functions.extractors import BUILT_IN, FIXED_LENGTH, extract, resolve_extractor
 from pixelweir.functions.keypoints import sift
-from pixelweir.jobs.features import load_feature_table, reject_table
+from pixelweir.jobs.features import FeatureTable
 from pixelweir.plans import features, models
 from tests import brute_force
 from tests.pictures import PLAIN_FRAMES, flat_list, in_color, noise
@@ -75,9 +75,28 @@ def test_a_custom_extractor_gets_one_image_at_a_time(spark):
     assert vectors_of(spark, lambda one: [*one.shape, one[3, 5, 1]], image) == [[32, 32, 3, image[3, 5, 1]]]
 
 
-def test_an_unknown_extractor_is_refused(spark):
+@pytest.mark.parametrize(
+    "extractor",
+    ["HOG", {"cell": 4}, {"name": "hog", "cells": 4}, {"name": "hog", "block": 5}, {"name": "glcm", "distances": [32]}],
+)
+def test_an_unknown_extractor_or_an_impossible_setting_is_refused(spark, extractor):
     with pytest.raises(ValueError, match="extractor"):
-        extract("image", "HOG")
+        extract("image", extractor)
+
+
+def test_further_extractor_settings():
+    levels = noise(1, 32, 32)
+
+    def vector(name: str, **settings) -> np.ndarray:
+        return resolve_extractor({"name": name} | settings).measure(levels[None])[0]
+
+    one_way = brute_force.glcm(levels, [(0, -3), (-2, -2)], symmetric=False)
+    np.testing.assert_allclose(vector("glcm", distances=[3], angles=[180, 225], symmetric=False), one_way)
+    for norm, power in [("L1", 1), ("L1-sqrt", 2), ("L2", 2)]:
+        blocks = vector("hog", cell=[16, 4], block=[1, 2], block_norm=norm).reshape(2 * 7, 2 * 9)
+        np.testing.assert_allclose((blocks**power).sum(axis=1), 1, rtol=1e-6)
+    shares = vector("lbp", points=12, radius=1.5)
+    assert len(shares) == 13 and shares.sum() == pytest.approx(1)
 
 
 def test_keypoint_descriptors_have_unit_length_and_come_first(spark, small_dir):
@@ -114,9 +133,11 @@ def test_feature_table_joins_the_four_vectors(spark, odd_dir, expected):
 
 
 def test_feature_table_replaces_reloaded_records_and_quarantines_bad_ones(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path))
+
     def load(*rows) -> list[tuple]:
-        table = load_feature_table(spark.createDataFrame(rows, _RECORDS), str(tmp_path))
-        return sorted(map(tuple, table.drop("features").collect()))
+        table.load(spark.createDataFrame(rows, _RECORDS))
+        return sorted(map(tuple, table.features().drop("features").collect()))
 
     image = flat_list(noise(1))
     bad = [(3, "train", 0, None), (4, "train", 0, image[1:]), (5, "train", 0, [None, *image[1:]])]
@@ -124,8 +145,10 @@ def test_feature_table_replaces_reloaded_records_and_quarantines_bad_ones(spark,
     assert load(*first) == load(*first) == [(1, "train", 0), (2, "test", None)]
     assert load((2, "train", 1, image)) == [(1, "train", 0), (2, "train", 1)]
     assert {folder.name for folder in tmp_path.glob("features/*/split=*")} == {"split=train", "split=test"}
-    rejects = reject_table(spark, str(tmp_path)).read()
-    assert dict(rejects.select("record_id", "reason").collect()) == {3: "no_image", 4: "bad_shape", 5: "bad_pixel"}
+    assert dict(table.rejects().drop("split").collect()) == {3: "no_image", 4: "bad_shape", 5: "bad_pixel"}
+
+    assert load((1, "train", 0, None), (3, "train", 0, image)) == [(2, "train", 1), (3, "train", 0)]
+    assert dict(table.rejects().drop("split").collect()) == {1: "no_image", 4: "bad_shape", 5: "bad_pixel"}
 
 
 def test_class_profiles_match_brute_force(spark, odd_dir, expected):

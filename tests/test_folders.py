@@ -93,8 +93,9 @@ def test_a_folder_tree_gives_the_same_tables_and_a_rerun_replaces_them(spark, od
     for _ in range(2):
         files, class_folders = read_image_files(spark, image_folder), read_class_folders(spark, image_folder)
         images = ingest_images(files, class_folders, str(tmp_path))
-    assert_same_table(images.toArrow(), folders.ingest_image_folder(spark, odd_dir).toArrow())
+    assert_same_table(images.drop("orientation").toArrow(), folders.ingest_image_folder(spark, odd_dir).toArrow())
     assert read_output(spark, str(tmp_path), "images").count() == images.count()
+    assert spark.read.parquet(f"{tmp_path}/images").count() == images.count()
     assert any("/split=train/" in file for file in images.inputFiles())
 
     classes = read_output(spark, str(tmp_path), "classes").drop("n_classes")

@@ -1,6 +1,7 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -42,13 +43,21 @@ def test_replacing_a_table_removes_nothing_that_was_there(spark, tmp_path):
     (tmp_path / "images" / "notes.txt").write_text("not the job's")
     with pytest.raises(FileNotFoundError):
         read_output(spark, str(tmp_path), "images")
-    first, second = (replace_table(spark.range(count), str(tmp_path), "images") for count in (5, 3))
-    assert [table.count() for table in (first, second, read_output(spark, str(tmp_path), "images"))] == [5, 3, 3]
-    assert (tmp_path / "images" / "notes.txt").exists()
+    assert [replace_table(spark.range(count), str(tmp_path), "images").count() for count in (5, 4, 3)] == [5, 4, 3]
+    assert read_output(spark, str(tmp_path), "images").count() == 3
+    assert (tmp_path / "images" / "notes.txt").exists() and (tmp_path / "images" / "version=draft").exists()
+    assert [len(pq.read_table(folder)) for folder in sorted(tmp_path.glob("images/_replaced-*"))] == [5, 4]
+
+
+def test_a_plain_read_after_a_rerun_gives_each_row_once(spark, tmp_path):
+    for count in (5, 3):
+        replace_table(spark.range(count).selectExpr("id", "'train' as split"), str(tmp_path), "images", ["split"])
+        GrowingTable(spark, f"{tmp_path}/landed", "id bigint").write(spark.range(count), batch_id=0)
+    assert spark.read.parquet(f"{tmp_path}/images").count() == spark.read.parquet(f"{tmp_path}/landed").count() == 3
 
 
 def test_a_batch_written_again_replaces_only_itself(spark, tmp_path):
-    table = GrowingTable(spark, str(tmp_path), "id bigint")
+    table = GrowingTable(spark, f"{tmp_path}/t[1]*", "id bigint")
     for batch_id, first in [(9, 0), (10, 10), (9, 20)]:
         table.write(spark.range(first, first + 2), batch_id)
     assert sorted(row.id for row in table.read().collect()) == [10, 11, 20, 21]

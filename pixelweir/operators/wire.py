@@ -93,6 +93,12 @@ def decode_lines(lines: DataFrame, any_mode: bool = False) -> DataFrame:
     )
 
 
+def in_color(decoded: DataFrame) -> DataFrame:
+    """Copy the levels of gray images to all three channels. Converting those back to gray gives the same levels."""
+    copied = "flatten(transform(image, level -> array_repeat(level, 3)))"
+    return decoded.withColumn("image", F.expr(f"if(channels = 1, {copied}, image)"))
+
+
 def usable_records(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason is null").drop("reason", "raw_text")
 
@@ -122,16 +128,19 @@ def _split_records(lines: DataFrame, line_columns: list[str]) -> DataFrame:
 
 def _members(text: Column | str) -> Column:
     """The members of a JSON object as a map to their texts; null unless ``text`` is exactly one object."""
-    # from_json stops after the first value and keeps what it read before an error. Inside an envelope,
-    # a cut and trailing text both show.
+    # from_json stops after the first value and keeps what it read before an error. Inside an envelope, a cut and
+    # trailing text both show. The text cannot close the envelope or open another one, because it would have to
+    # contain its own hash to stand in for the seal on either side.
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"found": ['), text, F.lit('], "closed": true}')),
-        "found array<map<string, string>>, closed boolean, broken string",
+        F.concat(F.lit('{"found": [{"seal": '), seal, F.lit("}, "), text, F.lit(', {"seal": '), seal, F.lit("}]}")),
+        "found array<map<string, string>>, broken string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
     )
 
     def only_object(parsed: Column) -> Column:
-        return F.when(parsed.closed & F.isnull(parsed.broken) & (F.size(parsed.found) == 1), F.get(parsed.found, 0))
+        is_sealed = (F.get(parsed.found, 0)["seal"] == seal) & (F.get(parsed.found, 2)["seal"] == seal)
+        return F.when(is_sealed & F.isnull(parsed.broken), F.get(parsed.found, 1))
 
     # As the argument of a function, the envelope is parsed once however many of its fields are used.
     return F.get(F.transform(F.array(envelope), only_object), 0)

@@ -43,6 +43,7 @@ def _send(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         options=_loader_options(given),
         seed=given.seed,
         lines_per_file=given.lines_per_file,
+        another_pass=given.another_pass,
     )
     counts = sent.agg(F.count("*").alias("records"), F.count_distinct("batch_no").alias("batches"))
     return counts.withColumn("lines", F.lit(lines_folder(spark, given.out, given.split)))
@@ -56,12 +57,13 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         given.save_path,
         given.lines,
         given.out,
-        extractor=given.extractor,
+        extractor=dict(given.extractor_set, name=given.extractor) if given.extractor_set else given.extractor,
         model_settings=dict(given.set),
         cumulative=given.cumulative,
         consecutive_idle=given.consecutive_idle,
         interval_seconds=None if given.drain else given.interval,
         files_per_trigger=given.files_per_trigger,
+        bytes_per_trigger=given.bytes_per_trigger,
     )
     return report.drop("classes")
 
@@ -71,7 +73,7 @@ def _loader_options(given: argparse.Namespace) -> LoaderOptions:
 
 
 def _setting(text: str) -> tuple[str, object]:
-    """``name=value``, with the value as a number if it is one."""
+    """``name=value``, with the value as a number, list or truth value if it is JSON."""
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)
@@ -95,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("--split", default="train")
     send.add_argument("--seed", type=int, default=options.SEED, help="decides the order of the images")
     send.add_argument("--lines-per-file", type=int, help="lets a consumer take a few lines at a time")
+    send.add_argument("--another-pass", action="store_true", help="add to the earlier lines instead of replacing them")
 
     consume = commands.add_parser("run", help="train or predict on arriving lines")
     consume.set_defaults(action=_run)
@@ -119,11 +122,13 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--out", required=True, help="folder for checkpoint and tables; reuse it to resume")
     command.add_argument("--interval", type=float, default=options.BATCH_SECONDS, help="seconds per micro-batch")
     command.add_argument("--files-per-trigger", type=int, help="most files to take in one micro-batch")
+    command.add_argument("--bytes-per-trigger", type=int, default=options.BYTES_PER_TRIGGER, help="or else, most bytes")
     command.add_argument("--drain", action="store_true", help="take the lines that are there, then end")
 
     train = command.add_argument_group("train mode")
     train.add_argument("--extractor", default=options.DEFAULT_EXTRACTOR, help="built-in name or module:function")
-    train.add_argument("--set", type=_setting, nargs="+", default=[], metavar="NAME=VALUE", help="model settings")
+    for option, subject in (("--extractor-set", "settings of a built-in extractor"), ("--set", "model settings")):
+        train.add_argument(option, type=_setting, nargs="+", default=[], metavar="NAME=VALUE", help=subject)
     train.add_argument("--cumulative", action="store_true", help="train on all batches so far")
 
     predict = command.add_argument_group("predict mode")

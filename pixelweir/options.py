@@ -13,6 +13,8 @@ INTERPOLATIONS = ("nearest", "bilinear")
 IMAGE_SIDE = 32
 BATCH_SIZE = 32
 BATCH_SECONDS = 5
+# The stored bytes that one micro-batch takes at most, which bounds what it caches and what a failure repeats.
+BYTES_PER_TRIGGER = 8 << 30
 IDLE_LIMIT = 3
 SEED = 42
 DEFAULT_EXTRACTOR = "hog"

@@ -142,7 +142,7 @@ def stream_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _idle_reports(spark: SparkSession, data_dir: str, consecutive: bool) -> DataFrame:
     job = monitoring.BatchConfusion(spark, workspace(spark, "idle-stops"))
-    backfill(job, data_dir, "prediction_log", micro_batches=1)
+    backfill(job, data_dir, "prediction_log", fewest_batches=1)
     return job.write_idle_reports(consecutive)
 
 

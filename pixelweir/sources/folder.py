@@ -9,22 +9,17 @@ The listing is stored, so that all steps of a job see the same files and Spark p
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelweir.storage import computed_once
+from pixelweir.storage import computed_once, literal, task_file_system, workspace
 
-_ENTRY = pa.schema(
-    {
-        "file_path": pa.string(),
-        "is_folder": pa.bool_(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "size_bytes": pa.int64(),
-    }
-)
+_ENTRIES = "file_path string, is_folder boolean"
+_DESCRIPTION = pa.struct({"modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
 
 
@@ -37,10 +32,24 @@ def read_class_folders(spark: SparkSession, root: str, split: str | None = None)
 def read_image_files(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
     """One row per file at any depth; ``file_bytes`` is null if the file cannot be opened.
 
-    The names are dealt out again before reading, so the files of a large class are read by many tasks.
     A query that does not use ``file_bytes`` opens nothing.
     """
-    file_system, base = _open(root)
+    return open_files(list_files(spark, root, workspace(spark, "image-files"), split), root)
+
+
+def list_files(spark: SparkSession, root: str, scratch: str, split: str | None = None) -> DataFrame:
+    """The ``file_path`` of every file. Each level of the tree is stored under ``scratch`` and dealt out anew."""
+    entries, levels = _split_contents(spark, root, split), []
+    while not levels or not entries.isEmpty():
+        levels.append(f"{scratch}/level-{len(levels)}")
+        _descend(entries, root).write.parquet(levels[-1])
+        entries = spark.read.schema(_ENTRIES).parquet(literal(levels[-1])).where("is_folder")
+    return spark.read.schema(_ENTRIES).parquet(*map(literal, levels)).where("not is_folder").drop("is_folder")
+
+
+def open_files(paths: DataFrame, root: str) -> DataFrame:
+    """Listed files as rows of ``image_files``. They are dealt out first, so a large class is read by many tasks."""
+    file_system, base = task_file_system(root)
 
     def content(file_path: str) -> bytes | None:
         try:
@@ -50,54 +59,55 @@ def read_image_files(spark: SparkSession, root: str, split: str | None = None) -
             return None
 
     @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        return pa.array([content(file_path) for file_path in paths.to_pylist()], pa.binary())
+    def read_files(names: pa.Array) -> pa.Array:
+        return pa.array([content(file_path) for file_path in names.to_pylist()], pa.binary())
 
-    files = _descend(_split_contents(spark, root, split), root, recursive=True).where("not is_folder")
-    listing = computed_once(files.drop("is_folder"), "image-files")
-    return _dealt_out(listing).withColumn("file_bytes", read_files("file_path"))
+    @F.arrow_udf("modified_at timestamp, size_bytes bigint")
+    def describe_files(names: pa.Array) -> pa.Array:
+        found = file_system.get_file_info([f"{base}/{file_path}" for file_path in names.to_pylist()])
+        return pa.array([(file.mtime, file.size) for file in found], _DESCRIPTION)
+
+    described = describe_files("file_path")
+    return _dealt_out(paths).select(
+        "file_path",
+        *(described[name].alias(name) for name in _DESCRIPTION.names),
+        read_files("file_path").alias("file_bytes"),
+    )
 
 
 def _split_contents(spark: SparkSession, root: str, split: str | None) -> DataFrame:
-    file_system, base = _open(root)
+    file_system, base = task_file_system(root)
     start = base if split is None else f"{base}/{split}"
     if file_system.get_file_info(start).type != pyarrow.fs.FileType.Directory:
         raise FileNotFoundError(f"{start} is not a folder")
-    top = spark.createDataFrame(pa.Table.from_pylist([{"file_path": split or "", "is_folder": True}], _ENTRY))
+    top = spark.createDataFrame(pa.table({"file_path": [split or ""], "is_folder": [True]}))
     return _descend(_descend(top, root) if split is None else top, root)
 
 
-def _descend(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:
-    """Replace each folder by what it holds, and keep the files."""
-    file_system, base = _open(root)
+def _descend(entries: DataFrame, root: str) -> DataFrame:
+    """Replace each folder by the names in it, and keep the files."""
+    file_system, base = task_file_system(root)
 
-    def describe(found: pyarrow.fs.FileInfo) -> dict:
-        return {
-            "file_path": found.path[len(base) :].lstrip("/"),
-            "is_folder": found.type == pyarrow.fs.FileType.Directory,
-            "modified_at": found.mtime,
-            "size_bytes": found.size,
-        }
+    def names_in(folder: str) -> Iterator[tuple[str, bool]]:
+        """A mounted folder is read entry by entry. PyArrow gives the listing of any other only as a whole."""
+        if isinstance(file_system, pyarrow.fs.LocalFileSystem):
+            return ((entry.name, entry.is_dir()) for entry in os.scandir(f"{base}/{folder}"))
+        listing = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}"))
+        return ((found.base_name, found.type == pyarrow.fs.FileType.Directory) for found in listing)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
-            for folder in batch["file_path"].filter(is_folder).to_pylist():
-                listing = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                for start in range(0, len(listing), _ENTRIES_PER_BATCH):
-                    described = [describe(found) for found in listing[start : start + _ENTRIES_PER_BATCH]]
-                    yield pa.RecordBatch.from_pylist(described, batch.schema)
+            folders = batch["file_path"].filter(is_folder).to_pylist()
+            found = ((f"{folder}/{name}".lstrip("/"), kind) for folder in folders for name, kind in names_in(folder))
+            while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.record_batch(list(zip(*some)), batch.schema)
 
-    return _dealt_out(entries).mapInArrow(list_folders, entries.schema)
+    return _dealt_out(entries).mapInArrow(list_folders, _ENTRIES)
 
 
 def _dealt_out(entries: DataFrame) -> DataFrame:
     # The count is explicit because Spark would merge these partitions: names are small, their work is not.
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return entries.repartition(partitions, "file_path")
-
-
-def _open(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    file_system, base = pyarrow.fs.FileSystem.from_uri(root if ":/" in root else os.path.abspath(root))
-    return file_system, base.rstrip("/")

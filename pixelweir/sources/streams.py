@@ -1,4 +1,4 @@
-"""Streams of JSON batch lines and of image files, in the shapes that the streaming jobs take."""
+"""Streams of JSON batch lines, in the shape that the streaming jobs take."""
 
 from urllib.parse import urlsplit
 
@@ -6,21 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pixelweir.options import require_positive
-from pixelweir.storage import qualified
+from pixelweir.options import BYTES_PER_TRIGGER, require_positive
 
 
-def arriving_files(spark: SparkSession, schema: str, files_per_trigger: int | None) -> DataStreamReader:
-    """A reader of every file that appears, however old its date; ``files_per_trigger`` limits the intake."""
+def arriving_files(
+    spark: SparkSession, schema: str, files_per_trigger: int | None = None, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataStreamReader:
+    """A reader of every file that appears, however old its date.
+
+    A micro-batch takes ``files_per_trigger`` files if that is given, and else up to ``bytes_per_trigger``.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger is None:
-        return reader
+        require_positive("bytes_per_trigger", bytes_per_trigger)
+        return reader.option("maxBytesPerTrigger", bytes_per_trigger)
     require_positive("files_per_trigger", files_per_trigger)
     return reader.option("maxFilesPerTrigger", files_per_trigger)
 
 
 def stream_lines(
-    spark: SparkSession, source: str, split: str = "train", files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    split: str = "train",
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """The lines of the text files that arrive in a folder, marked as belonging to ``split``.
 
@@ -30,35 +39,19 @@ def stream_lines(
     address = urlsplit(source)
     if address.scheme == "tcp":
         return as_lines(spark.readStream.load(format="socket", host=address.hostname, port=address.port), split)
-    messages = arriving_files(spark, "value string", files_per_trigger).text(source)
-    return as_lines(messages, split, origin=["_metadata.file_path"])
+    return as_lines(arriving_files(spark, "value string", files_per_trigger, bytes_per_trigger).text(source), split)
 
 
 def as_lines(messages: DataFrame, split: str, origin: list[str] | None = None) -> DataFrame:
     """Adapt any source with a ``value`` column, such as Spark's text, socket and Kafka sources.
 
-    A line counts as received when its micro-batch starts, a time that Spark keeps across restarts. Its id
-    is a hash of its text and of the ``origin`` columns, for example Kafka's partition and offset.
+    A line counts as received when its micro-batch starts, a time that Spark keeps across restarts. Its ``line_id``
+    is a hash of the ``origin`` columns, for example Kafka's partition and offset. Without those, the job that reads
+    the line derives an id from its position.
     """
     return messages.select(
-        F.xxhash64(*(origin or []), "value").alias("line_id"),
+        *([F.xxhash64(*origin).alias("line_id")] if origin else []),
         F.lit(split).alias("split"),
         F.current_timestamp().alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
-
-
-def stream_image_files(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The files that arrive under an image folder, as rows of ``image_files``.
-
-    Spark takes empty files and names that begin with a dot or an underscore for unfinished uploads, and
-    passes over them.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = arriving_files(spark, schema, files_per_trigger).load(root, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, root)) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelweir.session import tune_for_images
 from pixelweir.storage import count_row_groups
 
 SCHEMAS = {
@@ -41,7 +40,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_pictures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are large and costly to work on, read so that every core gets some of them."""
-    tune_for_images(spark)
     table = read_table(spark, data_dir, name)
     return spread(table, table.inputFiles())
 

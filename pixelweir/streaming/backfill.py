@@ -4,39 +4,41 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelweir.session import tune_for_images
+from pixelweir.options import BYTES_PER_TRIGGER
 from pixelweir.sources.streams import arriving_files
 from pixelweir.sources.tables import SCHEMAS, read_table, spread, table_path
-from pixelweir.storage import size_in_bytes, workspace
+from pixelweir.storage import literal, size_in_bytes, workspace
 from pixelweir.streaming.job import StreamJob
 
 _STORED_BYTES_PER_STATE_PARTITION = 256 << 20
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, micro_batches: int = 1) -> DataFrame:
-    """A stored table as a stream of about ``micro_batches`` micro-batches.
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, fewest_batches: int = 1, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
+    """A stored table as a stream of ``fewest_batches`` or more micro-batches of up to about ``bytes_per_trigger``.
 
     The table is read where it lies. Only one that has too few files for that is first copied into more.
     """
-    tune_for_images(spark)
-    table = read_table(spark, data_dir, name)
-    files = table.inputFiles()
-    if len(files) >= micro_batches:
-        reader = arriving_files(spark, SCHEMAS[name], math.ceil(len(files) / micro_batches))
+    table, size = read_table(spark, data_dir, name), size_in_bytes(spark, table_path(data_dir, name))
+    files, n_batches = table.inputFiles(), max(fewest_batches, math.ceil(size / bytes_per_trigger))
+    if len(files) >= n_batches:
+        limit = min(bytes_per_trigger, math.ceil(size / fewest_batches))
         # A file stream takes a folder or a pattern, and as a pattern the name also matches a single file.
-        return spread(reader.parquet(table_path(data_dir, f"{{{name}}}")), files)
+        pattern = table_path(data_dir, f"{{{name}}}")
+        return spread(arriving_files(spark, SCHEMAS[name], bytes_per_trigger=limit).parquet(pattern), files)
     copy, files_per_batch = workspace(spark, name), spark.sparkContext.defaultParallelism
-    table.repartition(micro_batches * files_per_batch).write.parquet(copy)
-    return arriving_files(spark, SCHEMAS[name], files_per_batch).parquet(copy)
+    table.repartition(n_batches * files_per_batch).write.parquet(copy)
+    return arriving_files(spark, SCHEMAS[name], files_per_batch).parquet(literal(copy))
 
 
-def backfill(job: StreamJob, data_dir: str, name: str, micro_batches: int = 2, restart: bool = False) -> None:
+def backfill(job: StreamJob, data_dir: str, name: str, fewest_batches: int = 2, restart: bool = False) -> None:
     """Run ``job`` over a whole table. With ``restart`` it is stopped after one micro-batch and resumed."""
     spark = job.spark
     # The number of state partitions is fixed at the first start, and each one costs time in every micro-batch.
     needed = size_in_bytes(spark, table_path(data_dir, name)) // _STORED_BYTES_PER_STATE_PARTITION
     job.settings["spark.sql.shuffle.partitions"] = str(max(needed, spark.sparkContext.defaultParallelism))
-    stream = table_stream(spark, data_dir, name, micro_batches)
+    stream = table_stream(spark, data_dir, name, fewest_batches)
     if restart:
         job.run_one_batch(stream)
     job.drain(stream)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelweir.options import BATCH_SECONDS, IDLE_LIMIT, require_positive
-from pixelweir.session import overriding
+from pixelweir.session import IMAGE_SETTINGS, overriding
 from pixelweir.streaming.idle import IdleCounter
 
 _STREAM_SETTINGS = {
@@ -34,10 +34,15 @@ class StreamJob(ABC):
     second time, so ``store`` has to be repeatable.
     """
 
+    # A job on pictures runs with those of the ``IMAGE_SETTINGS`` that the session's owner has not set.
+    reads_pictures = True
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
         self.settings = dict(_STREAM_SETTINGS)
+        if self.reads_pictures:
+            self.settings |= {name: spark.conf.get(name, value) for name, value in IMAGE_SETTINGS.items()}
 
     @abstractmethod
     def plan(self, stream: DataFrame) -> DataFrame:

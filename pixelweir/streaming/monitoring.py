@@ -19,7 +19,6 @@ from pixelweir.sinks.reports import write_text_reports
 from pixelweir.sinks.tables import GrowingTable, KeyedTable, empty_table, replace_table
 from pixelweir.sources.tables import SCHEMAS
 from pixelweir.streaming.job import StreamJob
-from pixelweir.streaming.repeats import first_copies
 
 
 class RunningAggregate(StreamJob):
@@ -27,6 +26,7 @@ class RunningAggregate(StreamJob):
 
     source: str
     key: tuple[str, ...]
+    reads_pictures = False
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
@@ -101,7 +101,7 @@ class CurrentModels(RunningAggregate):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return (
-            first_copies(stream, "save_id")
+            stream.dropDuplicates(["save_id"])
             .groupBy(*self.key)
             .agg(F.max(save_entry()).alias("held"), F.count("*").alias("n_saves"))
             .select("*", "held.*")
@@ -114,6 +114,7 @@ class ClassTextures(RunningAggregate):
 
     source = "image_records"
     key = ("split", "batch_start", "label")
+    reads_pictures = True
 
     def plan(self, stream: DataFrame) -> DataFrame:
         means = ", ".join(f"avg(features[{bin_no}])" for bin_no in range(LBP_BINS))
@@ -128,24 +129,33 @@ class ClassTextures(RunningAggregate):
 class PredictionArchive(StreamJob):
     """Merges pairs into ``predictions`` by ``pair_id``.
 
-    It asks the table, not the stream's state, what is new, so feeding it again from any source is harmless.
+    It asks the table, not the stream's state, what is new, so feeding it again from any source is harmless. The table
+    ``id_ranges`` says which ids each of its folders spans, and only folders that can hold an arriving id are opened.
     """
 
+    reads_pictures = False
+
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         self.predictions = GrowingTable(spark, f"{out_dir}/predictions", SCHEMAS["prediction_log"])
+        self._ranges = KeyedTable(spark, f"{out_dir}/id_ranges", "folder long, lowest long, highest long", ["folder"])
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.predictions.schema.names)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
+        span = F.min("pair_id").alias("lowest"), F.max("pair_id").alias("highest")
         with cached(rows.distinct()) as pairs:
-            # The bounds let the scan skip old files by their statistics. The semi join comes first because
-            # Spark can broadcast a small micro-batch for it, and then need not shuffle the stored ids.
-            lowest, highest = pairs.agg(F.min("pair_id"), F.max("pair_id")).first()
-            stored = self.predictions.read().select("pair_id").where(F.col("pair_id").between(lowest, highest))
-            self.predictions.write(pairs.join(stored.join(pairs, "pair_id", "semi"), "pair_id", "anti"))
+            lowest, highest = pairs.agg(*span).first()
+            overlapping = F.when((F.col("lowest") <= highest) & (F.col("highest") >= lowest), F.col("folder"))
+            touched, n_folders = self._ranges.read().agg(F.collect_list(overlapping), F.count("*")).first()
+            stored = self.predictions.read_batches(touched).where(F.col("pair_id").between(lowest, highest))
+            # The semi join comes first because Spark can broadcast a small micro-batch for it, and then need not
+            # shuffle the stored ids. Sorted files let later scans skip row groups by their statistics.
+            new = pairs.join(stored.join(pairs, "pair_id", "semi"), "pair_id", "anti").sortWithinPartitions("pair_id")
+            written = self.predictions.write(new, n_folders)
+        self._ranges.write(written.agg(F.lit(n_folders).cast("long").alias("folder"), *span), n_folders)
 
 
 def _new_pairs(stream: DataFrame) -> DataFrame:
-    return first_copies(complete_pairs(stream), "pair_id")
+    return complete_pairs(stream).dropDuplicates(["pair_id"])

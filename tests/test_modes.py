@@ -10,6 +10,7 @@ import pytest
 from pixelweir import cli
 from pixelweir.jobs.send import lines_folder, send_folder
 from pixelweir.ml.stages import extractor_of
+from pixelweir.options import LoaderOptions
 from pixelweir.plans import folders, lines, modes
 from pixelweir.sinks.models import ModelStore, NoSavedModel
 from pixelweir.sinks.tables import output_folder
@@ -163,22 +164,74 @@ def test_the_command_line_paces_the_lines_and_passes_on_model_settings(spark, im
     sent, save_path, out_dir = (f"{tmp_path}/{name}" for name in ("sent", "model", "out"))
     cli.main(["send", "--folder", image_folder, "--batch_size", "9", "--lines-per-file", "1", "--out", sent])
     paths = ["--save_path", save_path, "--lines", lines_folder(spark, sent, "train"), "--out", out_dir]
-    choices = ["--extractor", "lbp", "--set", "kernel=poly", "degree=2", "--cumulative"]
+    choices = ["--extractor", "lbp", "--extractor-set", "radius=2", "--set", "kernel=poly", "degree=2", "--cumulative"]
     cli.main(["run", "--mode", "train", "--model", "svm", *paths, *choices, "--files-per-trigger", "1", "--drain"])
     model = ModelStore(spark, save_path).load()
     kernel = model.stages[-1].getOrDefault("kernel")
-    assert (extractor_of(model), kernel["name"], kernel["degree"]) == ("lbp", "poly", 2)
-    assert len(list(tmp_path.glob("out/metrics/batch=*"))) == 2
+    assert (extractor_of(model), kernel["name"], kernel["degree"]) == ({"name": "lbp", "radius": 2}, "poly", 2)
+    assert len(list(tmp_path.glob("out/vectors/batch=*"))) == 2
 
 
 def test_each_further_send_is_one_more_pass_for_a_consumer_of_all_versions(spark, image_folder, tmp_path):
     paths = f"{tmp_path}/model", f"{tmp_path}/sent/lines/*/split=train", f"{tmp_path}/out"
     for passes in (1, 2):
-        send_folder(spark, image_folder, f"{tmp_path}/sent", batch_size=32, seed=passes)
+        send_folder(spark, image_folder, f"{tmp_path}/sent", batch_size=32, seed=passes, another_pass=True)
         report = run(spark, "train", "svm", *paths, cumulative=True, interval_seconds=None)
         assert report.where("is_saved").first().n_trained == 18 * passes
 
 
+def test_runs_in_different_folders_save_equal_trees_from_gray_one_hot_lines(spark, image_folder, tmp_path):
+    def trees_and_report(out_dir: str, lines_per_file: int) -> tuple:
+        options = LoaderOptions("categorical", "grayscale")
+        send_folder(spark, image_folder, out_dir, batch_size=4, options=options, lines_per_file=lines_per_file)
+        paths = f"{out_dir}/model", lines_folder(spark, out_dir, "train"), f"{out_dir}/train"
+        settings = {"n_trees": 5, "max_depth": None}
+        report = run(spark, "train", "rf", *paths, model_settings=settings, interval_seconds=None).drop("batch_start")
+        assert report.first().n_rows == 18
+        return ModelStore(spark, paths[0]).load().stages[-2].toDebugString.splitlines()[1:], report.collect()
+
+    assert trees_and_report(f"{tmp_path}/first", 1) == trees_and_report(f"{tmp_path}/second", 9)
+
+
+def accepted_records(folder: str, split: str) -> dict[tuple, tuple]:
+    """The window and label of each record that a producer in any mode can have sent."""
+    return {
+        (row["line_id"], key): (row["received_at"].timestamp() // 5 * 5, outcome[2])
+        for row in stored_rows(folder, "wire_lines")
+        for key, outcome in brute_force.decode(row["payload"], any_mode=True).items()
+        if row["split"] == split and isinstance(outcome, tuple)
+    }
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_train_mode_keeps_the_prediction_of_every_record(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = rows_of(modes.train_stream_predictions(spark, folder))
+    expected = accepted_records(folder, "train")
+    assert len(rows) == len({(row["model_kind"], row["line_id"], row["record_key"]) for row in rows}) == 2 * len(expected)
+    batches = {}
+    for row in rows:
+        assert (row["batch_start"].timestamp(), row["label"]) == expected[row["line_id"], row["record_key"]]
+        batches.setdefault((row["model_kind"], row["batch_start"]), []).append(row)
+    for (kind, _), batch in batches.items():
+        labels, accuracy = {row["label"] for row in batch}, np.mean([row["label"] == row["prediction"] for row in batch])
+        if kind == "svm" and len(labels) == 1:
+            labels, accuracy = {None}, None
+        assert {row["prediction"] for row in batch} <= labels and (accuracy is None or accuracy >= 0.9 or len(batch) < 20)
+        assert {(row["n_rows"], row["batch_accuracy"]) for row in batch} == {(len(batch), accuracy)}
+
+
+def test_probabilities_pass_through_both_modes(spark, data_dir):
+    training = list(accepted_records(data_dir, "train").values())
+    latest = [label for window, label in training if window == max(training)[0]]
+    rows = rows_of(modes.predict_stream_probabilities(spark, data_dir))
+    assert sorted((row["line_id"], row["record_key"]) for row in rows) == sorted(accepted_records(data_dir, "test"))
+    for row in rows:
+        assert (row["n_trained"], row["class_labels"]) == (len(latest), sorted(set(latest)))
+        assert sum(row["probabilities"]) == pytest.approx(1) and min(row["probabilities"]) >= 0
+    assert np.mean([row["class_labels"][np.argmax(row["probabilities"])] == row["label"] for row in rows]) >= 0.7
+
+
 def test_a_socket_gives_lines_of_the_same_shape_as_files(spark, tmp_path):
     # Nothing connects until a query is started.
     assert stream_lines(spark, "tcp://localhost:1").dtypes == stream_lines(spark, str(tmp_path)).dtypes

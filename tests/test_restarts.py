@@ -1,24 +1,28 @@
 """Streaming jobs under late rows, repeated rows, restarts and crashes."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pixelweir.jobs.ingest import ingest_images
 from pixelweir.jobs.learning import train
 from pixelweir.ml.nearest_mean import NearestMean
 from pixelweir.ml.svm import Svm
 from pixelweir.plans import features_sql, runs_sql
 from pixelweir.sinks.models import ModelStore
-from pixelweir.sinks.tables import KeyedTable
-from pixelweir.sources.streams import arriving_files, stream_image_files
+from pixelweir.sinks.tables import KeyedTable, read_output
+from pixelweir.sources.folder import read_image_files
+from pixelweir.sources.streams import arriving_files, stream_lines
 from pixelweir.sources.tables import SCHEMAS
 from pixelweir.streaming import monitoring
+from pixelweir.streaming.backfill import table_stream
 from pixelweir.streaming.job import StreamJob
-from pixelweir.streaming.landing import FeatureLanding, FileLanding, ImageLanding
+from pixelweir.streaming.landing import FeatureLanding, FolderLanding, ImageLanding
 from pixelweir.streaming.scoring import Scoring
-from pixelweir.streaming.training import BatchTrainer, LineTraining, RecordTraining
+from pixelweir.streaming.training import BatchTrainer, LineTraining, RecordTraining, training_predictions
 from tests.pictures import flat_list, line, noise, png, record, striped
 from tests.tables import as_table, assert_same_table, at, run_sql, stored_rows
 
@@ -99,6 +103,15 @@ def test_feeding_the_archive_again_changes_nothing(spark, tmp_path):
     assert sorted(row.pair_id for row in job.predictions.read().collect()) == [1, 2]
 
 
+def test_the_archive_opens_only_folders_that_can_hold_an_arriving_id(spark, tmp_path, monkeypatch):
+    job, opened = monitoring.PredictionArchive(spark, str(tmp_path)), []
+    read_batches = job.predictions.read_batches
+    monkeypatch.setattr(job.predictions, "read_batches", lambda ids: opened.append(sorted(ids)) or read_batches(ids))
+    for batch_id, ids in enumerate([(1, 9), (10, 19), (20, 29), (12, 19)]):
+        job.store(spark.createDataFrame(as_table("prediction_log", [(n, 1, 0, at(0), 1, 1) for n in ids])), batch_id)
+    assert opened == [[], [], [], [1]] and job.predictions.read().count() == 7
+
+
 @pytest.mark.parametrize(("job_type", "table"), [(ImageLanding, "images"), (FeatureLanding, "features")])
 def test_landed_records_are_neither_lost_nor_doubled(spark, tmp_path, job_type, table):
     inbox, out_dir = Inbox(spark, tmp_path / "in", "wire_lines"), f"{tmp_path}/out"
@@ -115,18 +128,63 @@ def test_landed_records_are_neither_lost_nor_doubled(spark, tmp_path, job_type,
     assert list(map(tuple, job.rejects.read().collect())) == [(3, "", "bad_line", "link lost")]
 
 
-def test_a_restart_loads_only_the_new_files_of_a_folder(spark, tmp_path):
-    folder = tmp_path / "my images" / "train" / "ringed"
-    folder.mkdir(parents=True)
-    class_folders = spark.createDataFrame([("train", "Clear"), ("train", "ringed")], SCHEMAS["class_folders"])
-    for arrivals in [{"50% a.png": png(noise(1))}, {"b.png": png(noise(2)), "c.png": b"no picture"}]:
+def test_a_folder_stream_loads_what_the_batch_job_does_across_restarts(spark, tmp_path):
+    root, out_dir = tmp_path / "my images", f"{tmp_path}/out"
+    class_folders = spark.createDataFrame([("train", "_b"), ("train", "a")], SCHEMAS["class_folders"])
+    picture = png(noise(1))
+
+    def job_after(arrivals: dict[str, bytes]) -> FolderLanding:
         for name, content in arrivals.items():
-            (folder / name).write_bytes(content)
-        job = FileLanding(class_folders, f"{tmp_path}/out")
-        job.drain(stream_image_files(spark, f"{tmp_path}/my images/"))
-    loaded = sorted(map(tuple, job.images.read().select("file_path", "label").collect()))
-    assert loaded == [("train/ringed/50% a.png", 1), ("train/ringed/b.png", 1)]
-    assert list(map(tuple, job.rejects.read().collect())) == [("train/ringed/c.png", "unreadable")]
+            (root / "train" / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / "train" / name).write_bytes(content)
+        return FolderLanding(f"{root}/", class_folders, out_dir)
+
+    job = job_after({"a/50% x.png": picture, "a/_y.png": picture, "a/empty.png": b""})
+    job.drain(job.clock())
+    job = job_after({"a/.z.png": picture, "a/c.png": b"no picture"})
+    crash_after_storing(job, job.clock())
+    for arrivals in ({"_b/deep/_b/x.png": picture}, {}):
+        job = job_after(arrivals)
+        job.drain(job.clock())
+        assert (job.images.read().count(), job.rejects.read().count()) == (4, 2)
+    images = ingest_images(read_image_files(spark, str(root)), class_folders, f"{tmp_path}/batch")
+    assert_same_table(job.images.read().toArrow(), images.toArrow())
+    assert_same_table(job.rejects.read().toArrow(), read_output(spark, f"{tmp_path}/batch", "rejects").toArrow())
+
+
+def test_equal_lines_in_one_file_get_different_ids(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.txt").write_text(3 * (line(record(noise(1), 0)) + "\n"))
+    job = ImageLanding(spark, f"{tmp_path}/out")
+    job.drain(stream_lines(spark, f"{tmp_path}/in"))
+    assert job.images.read().select("line_id", "record_key").distinct().count() == 3
+
+
+@pytest.mark.parametrize("cumulative", [False, True])
+def test_a_backfill_in_small_micro_batches_fits_each_batch_once(spark, small_dir, tmp_path, cumulative):
+    class Counting(NearestMean):
+        def fit(self, rows):
+            fits.append(rows)
+            return super().fit(rows)
+
+    reports, size = [], os.path.getsize(f"{small_dir}/image_records.parquet")
+    for limit in (size, size // 3):
+        fits = []
+        trainer = BatchTrainer(spark, f"{tmp_path}/{limit}", Counting(), f"{tmp_path}/model", cumulative=cumulative)
+        RecordTraining(trainer).drain(table_stream(spark, small_dir, "image_records", bytes_per_trigger=limit))
+        reports.append(trainer.report().toArrow())
+        assert len(fits) == len(reports[-1]) > 2
+    assert len(list(tmp_path.glob(f"{limit}/vectors/batch=*"))) >= 3
+    assert_same_table(*reports)
+
+
+def test_a_live_stream_fits_after_every_micro_batch(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "wire_lines")
+    job = LineTraining(BatchTrainer(spark, f"{tmp_path}/out", NearestMean(), f"{tmp_path}/model"))
+    for label in (0, 1):
+        inbox.deliver(wire_line(label, 0, label))
+        job.run_one_batch(inbox.stream)
+        assert saved_labels(spark, f"{tmp_path}/model") == list(range(label + 1))
 
 
 def test_training_keeps_the_model_of_the_latest_batch_that_can_be_fitted(spark, tmp_path):
@@ -153,6 +211,8 @@ def test_training_keeps_the_model_of_the_latest_batch_that_can_be_fitted(spark,
     inbox.deliver(wire_line(6, 20, 2))
     assert resume() == [(2, True, False), (2, True, False), (2, True, True)]
     assert saved_labels(spark, save_path) == [0, 2]
+    predictions = training_predictions(spark, f"{tmp_path}/out").read().collect()
+    assert sorted(row.line_id for row in predictions if row.prediction == row.label) == [1, 2, 2, 3, 4, 6]
 
 
 def test_a_late_record_refits_all_later_cumulative_models(spark, tmp_path):

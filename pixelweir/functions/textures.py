@@ -33,15 +33,16 @@ def lbp(grays: np.ndarray, points: int = LBP_BINS - 1, radius: float = 1) -> np.
     margin = math.ceil(radius)
     padded = np.pad(grays, ((0, 0), (margin, margin), (margin, margin)))
 
+    def rise(down: int, right: int) -> np.ndarray:
+        return padded[:, margin + down :, margin + right :][:, :height, :width] - grays
+
     def is_not_darker(angle: float) -> np.ndarray:
         # The sign of the bilinear interpolation, in whole numbers so that ties are exact.
         corners = product(_nearest_two(-radius * math.sin(angle)), _nearest_two(radius * math.cos(angle)))
-        rises = (
-            np.int64(tall * wide) * (padded[:, margin + down :, margin + right :][:, :height, :width] - grays)
-            for (down, tall), (right, wide) in corners
-            if tall * wide and (down or right)
-        )
-        return sum(rises) >= 0
+        weights = {(down, right): tall * wide for (down, tall), (right, wide) in corners if down or right}
+        unit = math.gcd(*weights.values()) or 1
+        whole = np.int32 if sum(weights.values()) // unit * GRAY_LEVELS < 2**31 else np.int64
+        return sum(whole(weight // unit) * rise(*corner) for corner, weight in weights.items() if weight) >= 0
 
     bits = np.stack([is_not_darker(2 * math.pi * point / points) for point in range(points)])
     changes = (bits != np.roll(bits, 1, axis=0)).sum(axis=0, dtype=np.uint8)

@@ -1,5 +1,7 @@
 """The stored input tables: one Parquet file or folder ``<name>.parquet`` each, with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir.storage import count_row_groups
@@ -41,10 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_pictures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are large and costly to work on, read so that every core gets some of them."""
     table = read_table(spark, data_dir, name)
-    return spread(table, table.inputFiles())
+    return spread(table, input_files(table))
+
+
+def input_files(table: DataFrame) -> Sequence[str]:
+    """The table's files. The list stays in the JVM, where millions of names cost nothing more to count."""
+    return table._jdf.inputFiles()
 
 
-def spread(rows: DataFrame, parquet_files: list[str]) -> DataFrame:
+def spread(rows: DataFrame, parquet_files: Sequence[str]) -> DataFrame:
     """Repartition by the first column if a scan of these files would leave cores idle.
 
     One row group can hold thousands of images. Inputs with enough files or row groups are not shuffled.

@@ -124,6 +124,8 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """For Python code inside tasks: the file system of a mounted path or of a URI, and the path within it."""
+    # Hadoop writes a local URI without escaping it, and has a scheme of its own for S3.
+    path = re.sub("^file:/+", "/", re.sub("^s3a:", "s3:", path))
     file_system, within = pyarrow.fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
     return file_system, within.rstrip("/")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelweir.options import BYTES_PER_TRIGGER
 from pixelweir.sources.streams import arriving_files
-from pixelweir.sources.tables import SCHEMAS, read_table, spread, table_path
+from pixelweir.sources.tables import SCHEMAS, input_files, read_table, spread, table_path
 from pixelweir.storage import literal, size_in_bytes, workspace
 from pixelweir.streaming.job import StreamJob
 
@@ -21,7 +21,7 @@ def table_stream(
     The table is read where it lies. Only one that has too few files for that is first copied into more.
     """
     table, size = read_table(spark, data_dir, name), size_in_bytes(spark, table_path(data_dir, name))
-    files, n_batches = table.inputFiles(), max(fewest_batches, math.ceil(size / bytes_per_trigger))
+    files, n_batches = input_files(table), max(fewest_batches, math.ceil(size / bytes_per_trigger))
     if len(files) >= n_batches:
         limit = min(bytes_per_trigger, math.ceil(size / fewest_batches))
         # A file stream takes a folder or a pattern, and as a pattern the name also matches a single file.

@@ -28,8 +28,11 @@ def in_color(gray: np.ndarray) -> np.ndarray:
 
 
 def striped(pattern: int, seed: int) -> np.ndarray:
-    """A noisy RGB picture of one of three easily learned classes."""
-    stripes = (_ROW, _COLUMN, _ROW + _COLUMN)[pattern] // 3 % 2
+    """A noisy RGB picture of one of three easily learned classes.
+
+    The stripes differ in width as well as direction, because local binary patterns do not see a quarter turn.
+    """
+    stripes = (_ROW, _COLUMN // 2, _ROW + _COLUMN)[pattern] // 3 % 2
     return in_color(150 * stripes) + noise(seed) // 4
 
 

@@ -208,16 +208,19 @@ def test_train_mode_keeps_the_prediction_of_every_record(spark, request, tables)
     folder = request.getfixturevalue(tables)
     rows = rows_of(modes.train_stream_predictions(spark, folder))
     expected = accepted_records(folder, "train")
-    assert len(rows) == len({(row["model_kind"], row["line_id"], row["record_key"]) for row in rows}) == 2 * len(expected)
+    keys = {(row["model_kind"], row["line_id"], row["record_key"]) for row in rows}
+    assert len(rows) == len(keys) == 2 * len(expected)
     batches = {}
     for row in rows:
         assert (row["batch_start"].timestamp(), row["label"]) == expected[row["line_id"], row["record_key"]]
         batches.setdefault((row["model_kind"], row["batch_start"]), []).append(row)
     for (kind, _), batch in batches.items():
-        labels, accuracy = {row["label"] for row in batch}, np.mean([row["label"] == row["prediction"] for row in batch])
+        labels = {row["label"] for row in batch}
+        accuracy = np.mean([row["label"] == row["prediction"] for row in batch])
         if kind == "svm" and len(labels) == 1:
             labels, accuracy = {None}, None
-        assert {row["prediction"] for row in batch} <= labels and (accuracy is None or accuracy >= 0.9 or len(batch) < 20)
+        assert {row["prediction"] for row in batch} <= labels
+        assert accuracy is None or accuracy >= 0.9 or len(batch) < 20
         assert {(row["n_rows"], row["batch_accuracy"]) for row in batch} == {(len(batch), accuracy)}
 
 

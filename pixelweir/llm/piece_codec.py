@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, verified against ``sentencepiece`` itself."""
 
+import operator
 import os
 import re
 from pathlib import Path
@@ -19,7 +20,10 @@ from pixelweir.llm.words import segment_sums
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _PROBES = ["", " ", "Hello,  world! ", "  a\tb\n\nc" + " " * 40 + "d", "<s> <unk> <0x41>", "Größe 2024 日本語 🙂 é"]
-_CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 40
+_ENCODED = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32()), "agrees": pa.bool_()})
+# A task remembers the first half million words or so that it meets, which include all frequent ones.
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_AT_ONCE = 4096
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -40,7 +44,7 @@ class PieceCodec:
         self._has_prefix = np.array([prefixed and piece.text.startswith(MARKER) for piece in model.pieces])
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._is_squeezed = np.array([model.squeeze_spaces and piece.text == MARKER for piece in model.pieces])
-        self._cache: dict[str, tuple[int, ...]] = {}
+        self._met = pa.RecordBatch.from_pylist([], _ENCODED)
         if self.encode_texts(pa.array(_PROBES))["token_ids"].to_pylist() != self._original.encode(_PROBES):
             raise ValueError("the rebuilt model does not encode as sentencepiece does")
 
@@ -69,17 +73,17 @@ class PieceCodec:
 
     def encode_texts(self, texts: pa.Array) -> dict:
         """The columns that ``encode`` adds. A word that the task has met before is not encoded again."""
-        filled = texts.fill_null("")
+        filled = texts.fill_null("").cast(pa.large_string())
         words, bounds = _words(filled) if self._by_words else (filled, np.arange(len(texts) + 1))
         words = words.dictionary_encode()
-        spellings, agree = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False))
-        per_word = spellings.take(words.indices)
+        encoded = self._encode_distinct(words.dictionary)
+        per_word = encoded["ids"].take(words.indices)
         offsets = as_numpy(per_word.offsets)[bounds]
         ids = pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
         return {
             "token_ids": ids,
             "n_tokens": np.diff(offsets).astype(np.int64),
-            "parity": segment_sums(~agree[as_numpy(words.indices)], bounds) == 0,
+            "parity": segment_sums(~as_numpy(encoded["agrees"])[as_numpy(words.indices)], bounds) == 0,
             "round_trip": pc.equal(self.decode_ids(ids), texts).fill_null(True),
         }
 
@@ -104,31 +108,31 @@ class PieceCodec:
         except pa.ArrowInvalid:
             return pa.array([content and _repaired(content) for content in contents.to_pylist()], pa.string())
 
-    def _encode_distinct(self, words: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each word, and whether ``sentencepiece`` agrees. Only words on which it does are remembered."""
+    def _encode_distinct(self, words: pa.Array) -> pa.RecordBatch:
+        """Each ``word`` with its ``ids``, and whether ``sentencepiece`` ``agrees``."""
         task = TaskContext.get()
         threads = self._threads or (task.cpus() if task else 1)
         if task:
             os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        ids, agree = list(map(self._cache.get, words)), np.ones(len(words), bool)
-        places = [place for place, known in enumerate(ids) if known is None]
-        new = words[places].tolist()
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, word, ours, theirs in zip(places, new, encodings, self._original.encode(new, num_threads=threads)):
-            ids[place] = ours.ids
-            if ids[place] != theirs:
-                agree[place] = False
-            elif len(self._cache) < _CACHED_WORDS and len(word) <= _CACHED_WORD_CHARS:
-                self._cache[word] = tuple(theirs)
-        return pa.array(ids, pa.list_(pa.int32())), agree
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        parts = [self._met.filter(pc.is_in(self._met["word"], words))]
+        new = words.filter(pc.invert(pc.is_in(words, parts[0]["word"])))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[start : start + _WORDS_AT_ONCE]
+            spelled = some.to_pylist()
+            ours = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+            agrees = list(map(operator.eq, ours, self._original.encode(spelled, num_threads=threads)))
+            parts.append(pa.record_batch([some, ours, agrees], _ENCODED))
+        if self._met.nbytes < _REMEMBERED_BYTES:
+            self._met = pa.concat_batches([self._met, *parts[1:]])
+        encoded = pa.concat_batches(parts)
+        return encoded.take(pc.index_in(words, encoded["word"]))
+
+
+def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """Cut out the first space of each gap within a text; the dummy prefix of the next word will stand for it.
 
     Returns the words and, for each text, its first word. A space after the marker's last byte is left alone.
     """
-    texts = texts.cast(pa.large_string())
     starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[starts[0] : starts[-1]]
     starts = starts - starts[0]

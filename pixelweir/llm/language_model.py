@@ -6,8 +6,9 @@ train, with counts that the block has already summed; to score, with the trie re
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pixelweir.llm.batches import as_numpy, map_groups, piece_bounds
 from pixelweir.llm.integer_codes import from_varints, to_varints
 from pixelweir.llm.ngram_trie import NgramTrie, Smoothing, merge_counts, ngram_paths, write_trie
-from pixelweir.llm.staging import join_lookup, scratch_tables, stored
-from pixelweir.llm.token_blocks import count_vocabulary, numbered_blocks, spelled_blocks
+from pixelweir.llm.staging import Store, join_lookup, scratch_tables, stored
+from pixelweir.llm.token_blocks import Unigrams, count_vocabulary, numbered_blocks, spelled_blocks
 from pixelweir.llm.words import combine
 from pixelweir.storage import workspace
 
 _FEWEST_SHARDS = 128
 _MESSAGE_BYTES_AT_ONCE = 3 << 20
+# Blocks are numbered and scored in this many parts, so that only one part's shuffle files exist at a time.
+_N_PARTS = 2
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,14 @@ class LanguageModel:
         """
         with scratch_tables(docs.sparkSession, "scored-tokens") as store:
             spelled = store(spelled_blocks(docs.select("doc_id", "text", F.lit(False).alias("learned"))))
-            return self.score_blocks(store(numbered_blocks(spelled, self.vocabulary, self.smoothing.unigrams)))
+            return self.score_blocks(_numbered(spelled, self.vocabulary, self.smoothing.unigrams, store))
 
     def score_blocks(self, blocks: DataFrame) -> DataFrame:
-        """``score`` for stored ``numbered_blocks``. A trie with a very frequent pair is asked in several tasks."""
+        """``score`` for stored ``numbered_blocks``."""
+        return _in_parts(blocks, lambda part: stored(self._scores(part), "text-scores"))
+
+    def _scores(self, blocks: DataFrame) -> DataFrame:
+        """A trie with a very frequent pair is asked in several tasks."""
         order, n_shards, smoothing, folder = self.order, self.n_shards, self.smoothing, self.folder
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +80,7 @@ class LanguageModel:
         )
         scores = map_groups(answers.groupBy("block"), _sum_answers, "block long, score array<double>")
         per_document = F.arrays_zip("doc_id", "learned", "n_tokens", "n_known", "unigram_score", "score")
-        return stored(blocks.join(scores, "block").select(F.inline(per_document)), "text-scores")
+        return blocks.join(scores, "block").select(F.inline(per_document))
 
 
 def train_and_score(
@@ -92,7 +99,7 @@ def train_and_score(
         with scratch_tables(spark, "spelled-tokens") as store:
             spelled = store(spelled_blocks(marked))
             vocabulary, unigrams = count_vocabulary(spelled, store)
-            blocks = keep(numbered_blocks(spelled, vocabulary, unigrams))
+            blocks = _numbered(spelled, vocabulary, unigrams, keep)
         smoothing, folder = Smoothing(unigrams, strength), workspace(spark, "ngram-tries")
         n_shards = max(_FEWEST_SHARDS, math.ceil(unigrams.n_tokens / shard_tokens))
         tries = stored(_build_tries(blocks, order, smoothing, n_shards, folder), "ngram-shards")
@@ -100,6 +107,15 @@ def train_and_score(
         return model, model.score_blocks(blocks)
 
 
+def _numbered(spelled: DataFrame, vocabulary: DataFrame, unigrams: Unigrams, store: Store) -> DataFrame:
+    return _in_parts(spelled, lambda part: store(numbered_blocks(part, vocabulary, unigrams)))
+
+
+def _in_parts(blocks: DataFrame, compute_and_store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    parts = (blocks.where(f"pmod(block + shiftright(block, 32), {_N_PARTS}) = {part}") for part in range(_N_PARTS))
+    return reduce(DataFrame.union, map(compute_and_store, parts))
+
+
 def _build_tries(blocks: DataFrame, order: int, smoothing: Smoothing, n_shards: int, folder: str) -> DataFrame:
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, lengths, paths in _block_paths(batches, order, smoothing.unigrams.end_id):

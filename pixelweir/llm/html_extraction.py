@@ -30,7 +30,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     samples = pages.select(_host(), F.col("html").cast("string")).where("host is not null and html != ''")
     partial = samples.mapInArrow(_partial_wrappers, _WRAPPERS)
-    salted = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_TASKS)))
+    salted = partial.withColumn("salt", F.spark_partition_id() % _MERGE_TASKS).repartition("host", "salt").drop("salt")
     return stored(_merged(_merged(salted, finish=False).repartition("host"), finish=True), "wrappers")
 
 

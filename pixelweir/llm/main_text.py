@@ -1,12 +1,11 @@
 """Which slots of a wrapper hold the article, and reading a page through such a wrapper.
 
 The evidence is what all pages of a host have put into a slot. The template's own text is the same for different
-articles, menus are mostly links, comments are repeated records after the prose, and the article is where the most
-varying prose lies. Names such as ``class="advert"`` add to that where a site uses them.
+articles, menus are mostly links, comments are repeated records after the prose, and the article is the first large
+body of varying prose after the headline. Names such as ``class="advert"`` add to that where a site uses them.
 """
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pixelweir.llm.html_tokens import CONTAINERS, FRAMES, HEADINGS, LINK, TEXT, Token
@@ -22,6 +21,8 @@ _FRAME_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_BONUS = 3.0
+# What follows the headline is the article unless something later, such as the comments, is this many times as long.
+_OUTWEIGHED = 4.0
 # Within an article, these may well say the same on every page.
 _MAY_BE_FIXED = HEADINGS | {"th", "td", "dt", "li"}
 
@@ -33,6 +34,14 @@ class _Block(NamedTuple):
     path: tuple[Item, ...]
 
 
+class _Container(NamedTuple):
+    """The blocks that a container of a page spans, and the wrapper's items from the root to it."""
+
+    start: int
+    end: int
+    path: tuple[Item, ...]
+
+
 def assess(wrapper: Item) -> Item:
     """Mark the items that are never part of an article, and score each container as the place of the article."""
     _assess(wrapper, _prose(wrapper), in_article=False, is_named=False)
@@ -43,11 +52,14 @@ def assess(wrapper: Item) -> Item:
 
 def main_text(page: Token, wrapper: Item | None) -> str:
     """The blocks of the article, one per line, by an assessed wrapper or else by one made from this page alone."""
-    containers: list[tuple[Item, ...]] = []
-    blocks = list(_blocks(page, wrapper, (), containers))
-    best = max(containers, key=lambda path: path[-1].score, default=None)
-    if not blocks or best is None:
+    blocks: list[_Block] = []
+    containers: list[_Container] = []
+    _read(page, wrapper, (), blocks, containers)
+    if not blocks:
         return ""
+    headlines = [place for place, block in enumerate(blocks) if block.path[-1].tag == "h1"]
+    varying = [place for place in headlines if blocks[place].path[-1].score]
+    best = _holder_of_article(containers, varying)
     depth = next((depth for depth, item in enumerate(best) if item.tag == "article"), len(best) - 1)
     region = best[depth]
 
@@ -57,27 +69,34 @@ def main_text(page: Token, wrapper: Item | None) -> str:
         return path[depth] is region or path[depth].label == region.label != region.tag
 
     chosen = [place for place, block in enumerate(blocks) if is_inside(block.path)]
-    headlines = [place for place, block in enumerate(blocks) if block.path[-1].tag == "h1"]
     if chosen and not set(headlines) & set(chosen):
         # The headline and the lead often stand just outside the element that holds the paragraphs.
-        for start in [place for place in headlines if place < chosen[0] and blocks[place].path[-1].score][-1:]:
+        for start in [place for place in varying if place < chosen[0]][-1:]:
             chosen[:0] = [place for place in range(start, chosen[0]) if blocks[place].path[-1].tag not in CONTAINERS]
     return "\n".join(blocks[place].text for place in chosen)
 
 
-def _blocks(token: Token, item: Item | None, path: tuple[Item, ...], containers: list) -> Iterator[_Block]:
-    """The texts outside of noise, in page order. The paths of the containers on the way are added to a list."""
+def _read(token: Token, item: Item | None, path: tuple[Item, ...], blocks: list, containers: list) -> None:
+    """Add the texts and the containers outside of noise to the lists, in the order in which they end."""
     item = item or assess(take_page(None, token))
     if item.is_noise:
         return
     if token.tag == TEXT:
-        yield _Block(token.text, path)
+        blocks.append(_Block(token.text, path))
         return
-    path = (*path, item)
-    if token.tag in CONTAINERS:
-        containers.append(path)
+    start, path = len(blocks), (*path, item)
     for child, match in zip(token.children, align(item.children, token.children)):
-        yield from _blocks(child, match, path, containers)
+        _read(child, match, path, blocks, containers)
+    if token.tag in CONTAINERS:
+        containers.append(_Container(start, len(blocks), path))
+
+
+def _holder_of_article(containers: list[_Container], headlines: list[int]) -> tuple[Item, ...]:
+    """The path of the first container from the headline on that is not outweighed; without one, of the heaviest."""
+    following = [container for container in containers if headlines and container.end > headlines[0]]
+    heaviest = max(following or containers, key=lambda container: container.path[-1].score)
+    large = [container for container in following if _OUTWEIGHED * container.path[-1].score > heaviest.path[-1].score]
+    return min(large, key=lambda container: (container.start, len(container.path)), default=heaviest).path
 
 
 def _assess(item: Item, all_prose: int, in_article: bool, is_named: bool) -> None:
@@ -99,8 +118,7 @@ def _assess(item: Item, all_prose: int, in_article: bool, is_named: bool) -> Non
     if item.tag == "h1":
         item.score = _prose(item) / item.count
     elif item.tag in CONTAINERS:
-        has_headline = any(child.tag == "h1" and child.score > 0 for child in item.children)
-        _score(item, _ARTICLE_BONUS ** (is_named + has_headline))
+        _score(item, _ARTICLE_BONUS if is_named else 1)
 
 
 def _score(container: Item, bonus: float) -> None:
@@ -109,14 +127,15 @@ def _score(container: Item, bonus: float) -> None:
     listed = {child.label for child in children if child.group and _is_box(child)}
     prose = [child for child in children if child.tag not in CONTAINERS]
     paragraphs = prose + [child for child in children if _is_box(child) and child.label in listed]
-    container.score = round(bonus * sum(map(_prose, paragraphs)) / container.count, 1)
+    in_paragraphs = sum(_prose(child) for child in paragraphs if child.tag not in HEADINGS | FRAMES)
+    container.score = round(bonus * in_paragraphs / container.count, 1)
     for box in filter(_is_box, children):
         in_such_boxes = sum(_prose(other) for other in children if other.label == box.label)
         box.is_noise = 2 * in_such_boxes < sum(map(_prose, prose))
     for child in children[children.index(prose[-1]) + 1 :] if prose else ():
         inner = [item for item in child.walk() if item.tag in CONTAINERS]
         if any(item.group and item.tag == "div" and not _is_box(item) for item in inner):
-            child.is_noise = max(item.score for item in inner) * _ARTICLE_BONUS < container.score
+            child.is_noise = max(item.score for item in inner) < 2 * container.score
 
 
 def _keep_only_headline(item: Item) -> bool:

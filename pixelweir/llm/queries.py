@@ -11,10 +11,11 @@ from pixelweir.llm.piece_codec import PieceCodec
 from pixelweir.llm.quality_classifier import fit_quality_model, with_statistics
 from pixelweir.llm.quality_rules import RULES, LineRules
 from pixelweir.llm.secret_scan import FIXED_KINDS, SecretScanner
-from pixelweir.llm.sharding import shuffle_into_shards
+from pixelweir.llm.sharding import write_shards
 from pixelweir.llm.staging import stored
 from pixelweir.llm.text_dedup import TextDedup
-from pixelweir.sources.tables import spread, table_path
+from pixelweir.sources.tables import input_files, spread, table_path
+from pixelweir.storage import workspace
 
 # A document counts as good from this score on.
 LEAST_QUALITY = 0.3
@@ -23,7 +24,7 @@ LEAST_QUALITY = 0.3
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read so that every core gets some of its rows."""
     table = spark.read.parquet(table_path(data_dir, name))
-    return spread(table, table.inputFiles())
+    return spread(table, input_files(table))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -38,10 +39,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shuffled shards of equal row counts, with a size and checksum of what arrived."""
+    """Each document's place in 16 shuffled shards of equal row counts, with a size and checksum of what was written."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return shuffle_into_shards(docs, 16, stable_partitions=True).select(
+    return write_shards(docs, workspace(spark, "shards"), 16, stable_partitions=True).select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

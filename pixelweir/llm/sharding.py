@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from pixelweir.llm.batches import unpacked
 from pixelweir.llm.staging import salt_count, stored
+from pixelweir.session import overriding
+from pixelweir.storage import literal
 
 # Up to this many counts (128 MB), the matrix is sent to the partitions instead of the partitions to the matrix.
 _BROADCAST_CELLS = 1 << 24
 # monotonically_increasing_id() numbers the rows of a partition in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 _HALVINGS_PER_STAGE = 6
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, stable_partitions: bool = False) -> DataFrame:
-    """Add ``shard`` and ``slot`` (gapless from 0) so that every arrangement of the rows is equally likely.
+def write_shards(
+    rows: DataFrame, path: str, n_shards: int, seed: int = 0, stable_partitions: bool = False
+) -> DataFrame:
+    """Write the rows as Parquet folders ``shard=N`` so that every arrangement is equally likely; return them as stored.
 
-    Shard sizes are at most one apart, with the larger ones first. The rows are exchanged once, and no task holds a
-    whole shard. Equal partitions and an equal ``seed`` give an equal result.
+    Each row gets a ``slot``, gapless from 0 in its shard, and each file is in slot order. Shard sizes are at most one
+    apart, with the larger ones first. The rows are exchanged once, and no task holds a whole shard. Equal partitions
+    and an equal ``seed`` give an equal result. It is an error if ``path`` exists.
 
     The partitions are counted before they are dealt, so they must not change in between. The rows are therefore
     written first, unless ``stable_partitions`` promises that, as a plain scan of files does. A partition with more
@@ -33,8 +39,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, stable_pa
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    if not stable_partitions:
-        rows = stored(rows, "shard-input")
+    spark = rows.sparkSession
+    # Spark would otherwise split files by the number of cores, which changes when an executor comes or goes.
+    with overriding(spark, {_FEWEST_SPLITS: spark.conf.get(_FEWEST_SPLITS, "16")}):
+        sharded = _sharded(rows if stable_partitions else stored(rows, "shard-input"), n_shards, seed)
+        sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(sharded.schema).parquet(literal(path))
+
+
+def _sharded(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
     sizes = stored(rows.select(F.spark_partition_id().alias("part")).groupBy("part").count(), "shard-sizes")
     matrix = communication_matrix(sizes, n_shards, seed)
     running = "aggregate(counts, array(0L), (ends, n) -> array_append(ends, element_at(ends, -1) + n))"
@@ -55,11 +68,6 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, stable_pa
     return unpacked(placed, "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder ``shard=N`` per shard, with each file in slot order. It is an error if ``path`` exists."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def communication_matrix(sizes: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """For each ``part`` with its ``count`` of rows, the ``counts`` that it sends to the shards.
 

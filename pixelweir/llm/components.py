@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("parent"))
     while True:
-        by_child = edges.repartition("id").sortWithinPartitions("id")
+        by_child = edges.repartition("id").sortWithinPartitions("id", "parent")
         edges = store(by_child.mapInArrow(_contract, "id long, parent long").distinct())
         unsettled = store(_unsettled(edges))
         if unsettled.isEmpty():

@@ -107,7 +107,7 @@ class PieceModel:
         ]
 
     def _names(self) -> list[str]:
-        """No normalised text holds a space, so a name with one keeps ``<s>`` in a text from being taken for a control."""
+        """Normalised text holds no space, so a name with one keeps ``<s>`` in a text from being read as a control."""
         return [f" {text} " if kind in (Kind.CONTROL, Kind.UNKNOWN) else text for text, _, kind in self.pieces]
 
     def _unigram(self) -> models.Unigram:

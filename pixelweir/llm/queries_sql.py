@@ -5,9 +5,12 @@ with texts as (
     select doc_id, coalesce(text, '') as text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') as words
     from documents
 ),
+runs as (
+    select doc_id, start, list(word) over (partition by doc_id order by start rows 4 preceding) as run
+    from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) - 4 as start from texts)
+),
 windows as (
-    select doc_id, start, count(*) over (partition by doc_id, words[start : start + 4]) as n_found
-    from (select doc_id, words, unnest(range(1, len(words) - 3)) as start from texts)
+    select doc_id, start, count(*) over (partition by doc_id, run) as n_found from runs where start >= 1
 ),
 repeats as (
     select doc_id, count(distinct place) as n_repeat_words

@@ -48,7 +48,7 @@ _SECRETS = "secrets array<struct<kind: string, start: long, end: long, log10_gue
 
 
 class Secret(NamedTuple):
-    """``start`` and the exclusive ``end`` count code points; ``parts`` names the kinds of part in the cheapest guess."""
+    """``start`` and the exclusive ``end`` count code points; ``parts`` says what the cheapest guess is made of."""
 
     kind: str
     start: int

@@ -4,7 +4,6 @@ Each class is a Gaussian over a few statistics of the text. Good prose lies in a
 from it in many directions at once; unlike a linear rule, a covariance per class can enclose the one within the other.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,25 +111,16 @@ def fit_quality_model(
     nothing to tell apart: every text then gets the smoothed share of good rows, which is 0.5 without any labels.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)").distinct()
-    examples = described.select("doc_id", "statistics").join(known, "doc_id").drop("doc_id")
-    partial = examples.mapInArrow(_products, "cell int, total double")
+    # With a constant 1 before the statistics, the sums of products hold a count, the sums and the second moments.
+    examples = described.selectExpr("doc_id", "array_prepend(statistics, 1d) as terms").join(known, "doc_id")
+    by_term = examples.select("*", F.posexplode("terms").alias("row", "term")).groupBy("quality", "row")
+    sums = (F.expr(f"sum(term * terms[{column}])") for column in range(N_STATISTICS + 1))
     products = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
-    for cell, total in partial.groupBy("cell").sum("total").collect():
-        products.flat[cell] = total
+    for quality, row, *totals in by_term.agg(*sums).collect():
+        products[quality, row] = totals
     return _discriminant(products, pooling, shrinkage)
 
 
-def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class, the sums of products of a constant 1 and the statistics: a count, sums and second moments."""
-    products = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
-    for batch in batches:
-        extended = np.column_stack([np.ones(len(batch)), to_matrix(batch["statistics"])])
-        for quality in (0, 1):
-            members = extended[as_numpy(batch["quality"]) == quality]
-            products[quality] += members.T @ members
-    yield pa.record_batch({"cell": np.arange(products.size, dtype=np.int32), "total": products.ravel()})
-
-
 def _discriminant(products: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     counts, sums = products[:, 0, 0], products[:, 0, 1:]
     log_priors = np.log((counts + 1) / (counts.sum() + 2))

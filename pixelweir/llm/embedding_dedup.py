@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: short binary codes decide which pairs are worth an exact cosine.
 
-1. Equal vectors are folded into one. The others are coded, and only the codes go into a bucket per band.
+1. Equal vectors are folded into one, and the links within large tight groups are counted without comparisons. All
+   vectors are coded, and only the codes go into a bucket per band.
 2. Buckets are cut into bounded tiles. A pair stays if the upper confidence bound of its estimate reaches the
-   threshold, and if no earlier band has brought it together.
+   threshold, and if neither a tight group nor an earlier band has brought it together.
 3. The vectors that are left in some pair are fetched once per tile and compared exactly. A tile returns a count and
    one edge per vector, so the pairs of a large group never become rows.
 """
@@ -13,18 +14,18 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions.arrays import to_matrix
 from pixelweir.llm.batches import arrow_schema, as_numpy, map_groups, with_fields
+from pixelweir.llm.cliques import clique_numbers, dense_centres
 from pixelweir.llm.components import connected_components, smallest_reachable
-from pixelweir.llm.rotation_codes import Bands, RotationCoder, scaled_rows, unit_rows
+from pixelweir.llm.rotation_codes import Bands, RotationCoder, scaled_rows, units_by_length
 from pixelweir.llm.staging import Store, join_lookup, scratch_tables, stored
-from pixelweir.llm.tiles import TILE, by_tile
+from pixelweir.llm.tiles import TILE, by_tile, chunk_counts
 
-_CODE_FIELDS = "code binary, factors array<float>, band_keys array<long>"
+_CODE_FIELDS = "code binary, factors array<float>, band_keys array<long>, group long"
 _KEY = "key struct<first: long, second: long>"
 _BUCKET = "bucket struct<dims: int, band: int, bits: long>"
 _SCREENED_FIELDS = f"{_BUCKET}, low_chunk long, high_chunk long, {_KEY}, place long, partners binary"
@@ -37,8 +38,7 @@ class EmbeddingDedup:
 
     At every table size, a pair exactly at the threshold is overlooked with a probability of about ``miss_rate``: the
     bands grow wider with the table, to keep about ``bucket_rows`` vectors in a bucket, and more numerous to make up
-    for that. Counting the links within a group of m distinct near copies takes m² comparisons, which are spread over
-    tiles of about twice ``chunk_rows`` vectors.
+    for that. A task compares about twice ``chunk_rows`` vectors at a time.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or has no ``vec_id`` is linked with
     nothing; nor are vectors of different lengths linked. Repeated rows count as links of each other, and rows that
@@ -84,23 +84,25 @@ class EmbeddingDedup:
             return stored(labelled, "embedding-components")
 
     def _linked(self, distinct: DataFrame, store: Store) -> DataFrame:
-        """For each tile in which a vector has links: how many, and the smallest id that they lead to there."""
+        """For each tile or tight group in which a vector has links: how many, and the smallest id they lead to."""
         width = math.ceil(math.log2(max(2, distinct.count() / self.bucket_rows)))
-        search = _Search(self.threshold, self.miss_rate, self.seed, width)
+        search = _Search(self.threshold, self.miss_rate, self.seed, width, dense_centres(distinct, self.seed))
         encode = F.arrow_udf(lambda lists: search.encode(lists), _CODE_FIELDS)
         coded = with_fields(distinct, encode("vector"), search.code_schema.names)
-        coded = store(coded.select("key", F.size("vector").alias("dims"), *search.code_schema.names))
+        coded = store(coded.withColumn("dims", F.size("vector")).drop("vector"))
 
         entries = coded.select("*", F.posexplode("band_keys").alias("band", "bits"))
-        entries = entries.select(F.struct("dims", "band", "bits").alias("bucket"), "key", "code", "factors")
-        chunks = entries.groupBy("bucket").agg(F.ceil(F.count("*") / self.chunk_rows).alias("reach"))
-        placed = (
-            join_lookup(entries, store(chunks.where("reach > 1")), "bucket", spread_by="key", how="left")
-            .fillna(1, "reach")
-            .withColumn("chunk", F.pmod("key.first", "reach"))
-        )
-        screened = map_groups(by_tile(placed), search.screen, _SCREENED_FIELDS)
-        return map_groups(screened.join(distinct, "key").groupBy(*TILE), search.confirm, _LINKED_FIELDS)
+        entries = entries.select(F.struct("dims", "band", "bits").alias("bucket"), "key", "group", "code", "factors")
+        divided = store(chunk_counts(entries, self.chunk_rows).where("n_inside > 0 or n_outside > 1"))
+        placed = join_lookup(entries, divided, "bucket", spread_by="key", how="left")
+        tiles = by_tile(placed.fillna({"n_inside": 0, "n_outside": 1}), spread_by="key")
+        screened = map_groups(tiles, search.screen, _SCREENED_FIELDS)
+        compared = map_groups(screened.join(distinct, "key").groupBy(*TILE), search.confirm, _LINKED_FIELDS)
+
+        grouped = coded.where("group is not null")
+        totals = store(grouped.groupBy("group").agg(F.min("id").alias("root"), F.sum("weight").alias("total")))
+        counted = join_lookup(grouped, totals, "group", spread_by="key")
+        return compared.union(counted.selectExpr("key", "id", "root", "total - weight as n_links"))
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
@@ -116,21 +118,20 @@ def _keyed(vectors: DataFrame) -> DataFrame:
 class _Search:
     """The steps that run inside tasks. Half of the miss rate is spent on the bands and half on the bound."""
 
-    def __init__(self, threshold: float, miss_rate: float, seed: int, band_width: int):
+    def __init__(self, threshold: float, miss_rate: float, seed: int, band_width: int, centres: dict[int, np.ndarray]):
         self.code_schema = arrow_schema(_CODE_FIELDS)
-        self._threshold, self._seed = threshold, seed
+        self._threshold, self._seed, self._centres = threshold, seed, centres
         self._bands = Bands(band_width, threshold, miss_rate / 2, seed)
         self._n_deviations = -NormalDist().inv_cdf(miss_rate / 2)
         self._coders: dict[int, RotationCoder] = {}
 
     def encode(self, lists: pa.Array) -> pa.Array:
-        lengths = as_numpy(pc.list_value_length(lists))
         fields = [None] * len(lists)
-        for dims in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == dims)
-            codes, factors = self._coder(dims).encode(unit_rows(to_matrix(lists.take(rows))))
+        for rows, units in units_by_length(lists):
+            codes, factors = self._coder(units.shape[1]).encode(units)
             keys = self._bands.keys(np.unpackbits(codes, axis=1))
-            for row, *coded in zip(rows, map(bytes, codes), factors.astype(np.float32), keys):
+            groups = clique_numbers(units, self._centres, self._threshold)
+            for row, *coded in zip(rows, map(bytes, codes), factors.astype(np.float32), keys, groups):
                 fields[row] = tuple(coded)
         return pa.array(fields, pa.struct(self.code_schema))
 
@@ -149,7 +150,9 @@ class _Search:
         left, right = np.nonzero(ours @ theirs.T + margins >= self._threshold)
         left, right = low[left], high[right]
 
+        groups = as_numpy(tile["group"].fill_null(-1))
         once = (chunks[left] != chunks[right]) | (left < right)
+        once &= (groups[left] != groups[right]) | (groups[left] < 0)
         left, right = left[once], right[once]
         for keys in self._bands.keys(bits).T[: bucket["band"]] if len(left) else ():
             new = keys[left] != keys[right]

@@ -7,8 +7,12 @@ another's second is therefore an unbiased estimate of their cosine, with a varia
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from pixelweir.functions.arrays import to_matrix
 
 _LEAST_BITS = 256
 
@@ -60,6 +64,14 @@ class Bands:
         return sampled @ (1 << np.arange(self._places.shape[1], dtype=np.int64))
 
 
+def units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among the vectors, the places of those that have it, and their directions."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, unit_rows(to_matrix(vectors.take(rows)))
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     scaled = scaled_rows(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -19,7 +19,7 @@ from pixelweir.llm.batches import as_numpy, unpacked, with_text_fields
 from pixelweir.llm.components import connected_components
 from pixelweir.llm.minhash import MinMaxHasher, folded, shingle_set
 from pixelweir.llm.staging import Store, join_lookup, scratch_tables, stored
-from pixelweir.llm.tiles import by_tile
+from pixelweir.llm.tiles import by_tile, chunk_counts
 
 
 @dataclass(frozen=True)
@@ -106,27 +106,12 @@ class TextDedup:
         return with_low.join(side("high"), "high").where(are_similar("low_text", "high_text")).select("low", "high")
 
     def _screened(self, members: DataFrame, suspects: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-        """The pairs within a bucket that could still join two components.
-
-        The members of a bucket's largest component fill its last chunks, which do not meet each other.
-        """
+        """The pairs within a bucket that could still join two components."""
         labelled = members.where("size > 2 and id != pivot").join(components, "id", "left")
-        labelled = store(labelled.select("bucket", "id", F.coalesce("component_id", "id").alias("component")))
-        parts = labelled.groupBy("bucket", "component").count()
-        split = parts.groupBy("bucket").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.max("count") / self.chunk_rows).alias("n_inside"),
-            F.ceil((F.sum("count") - F.max("count")) / self.chunk_rows).alias("n_outside"),
-        )
-        placed = join_lookup(labelled, store(split.where("n_outside > 0")), "bucket", spread_by="id").selectExpr(
-            "bucket",
-            "id",
-            "component",
-            "if(component = largest, n_outside + pmod(hash(id), n_inside), pmod(hash(id), n_outside)) as chunk",
-            "if(component = largest, n_outside, n_outside + n_inside) as reach",
-        )
-        ratio = self._ratio()
-        tiles = by_tile(placed.join(suspects.drop("text"), "id"))
+        labelled = store(labelled.select("bucket", "id", F.coalesce("component_id", "id").alias("group")))
+        divided = store(chunk_counts(labelled, self.chunk_rows).where("n_outside > 0"))
+        placed = join_lookup(labelled, divided, "bucket", spread_by="id")
+        tiles, ratio = by_tile(placed.join(suspects.drop("text"), "id"), spread_by="id"), self._ratio()
         return tiles.applyInArrow(lambda tile: _screen_tile(tile, *ratio), "low long, high long")
 
 
@@ -149,7 +134,7 @@ def _screen_tile(tile: pa.Table, numerator: int, denominator: int) -> pa.Table:
     """The pairs across components whose sizes and parities allow a similarity of numerator / denominator."""
     one_chunk = tile["low_chunk"][0] == tile["high_chunk"][0]
     tile = tile.sort_by("n_shingles")
-    ids, sizes, components, chunks = (as_numpy(tile[name]) for name in ("id", "n_shingles", "component", "chunk"))
+    ids, sizes, components, chunks = (as_numpy(tile[name]) for name in ("id", "n_shingles", "group", "chunk"))
     parities = tile["parity"].to_pylist()
     lengths = np.array([len(parity) for parity in parities])
     ends = np.searchsorted(sizes * numerator, sizes * denominator, side="right")

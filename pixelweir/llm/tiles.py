@@ -1,4 +1,8 @@
-"""Cutting the comparisons within a bucket into tiles, so that no task holds a large bucket."""
+"""Cutting the comparisons within a bucket into tiles, so that no task holds a large bucket.
+
+Members with the same ``group`` are already known to belong together. Those of a bucket's largest group fill its last
+chunks, which do not meet each other, so a huge group costs work in proportion to its size and not to its square.
+"""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -6,11 +10,28 @@ from pyspark.sql import functions as F
 TILE = ["bucket", "low_chunk", "high_chunk"]
 
 
-def by_tile(members: DataFrame) -> GroupedData:
-    """Group members into tiles, each of which holds two chunks of one bucket, or one chunk alone.
+def chunk_counts(members: DataFrame, chunk_rows: int) -> DataFrame:
+    """For each ``bucket``, its ``largest`` group, and the chunks inside and outside it. Null is no group."""
+    largest = F.max(F.when(F.isnotnull("group"), F.struct("count", "group")))
+    n_members = F.coalesce(largest["count"], F.lit(0))
+    parts = members.groupBy("bucket", "group").count()
+    return parts.groupBy("bucket").agg(
+        largest["group"].alias("largest"),
+        F.ceil(n_members / chunk_rows).alias("n_inside"),
+        F.ceil((F.sum("count") - n_members) / chunk_rows).alias("n_outside"),
+    )
+
 
-    A member has a ``bucket``, a ``chunk`` within it, and a ``reach``: it meets the chunks numbered below that.
-    """
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
-    chunks = {"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")}
-    return met.withColumns(chunks).drop("other", "reach").groupBy(*TILE)
+def by_tile(members: DataFrame, spread_by: str) -> GroupedData:
+    """Group members, joined to their ``chunk_counts``, into tiles of two chunks of a bucket or of one chunk alone."""
+    draw = f"xxhash64({spread_by})"
+    return (
+        members.where("n_outside > 0")
+        .selectExpr(
+            "* except (largest, n_inside, n_outside)",
+            f"if(group = largest, n_outside + pmod({draw}, n_inside), pmod({draw}, n_outside)) as chunk",
+            "explode(sequence(0, n_outside + if(group = largest, 0, n_inside) - 1)) as other",
+        )
+        .selectExpr("* except (other)", "least(chunk, other) as low_chunk", "greatest(chunk, other) as high_chunk")
+        .groupBy(*TILE)
+    )

@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 
 from pixelweir.llm import queries
+from pixelweir.llm.cliques import clique_numbers, dense_centres
 from pixelweir.llm.embedding_dedup import EmbeddingDedup
 from pixelweir.llm.rotation_codes import Bands, RotationCoder, unit_rows
+from pixelweir.llm.tiles import by_tile, chunk_counts
 from tests.llm.corpora import components_of, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -59,6 +61,25 @@ def test_clusters_chains_and_pairs_at_the_threshold_match_brute_force(spark, wit
     assert sorted(found.collect()) == expected_rows(ids, vectors)
 
 
+def test_a_tight_group_with_a_fringe_matches_brute_force_but_is_not_compared_within(spark):
+    draw = np.random.default_rng(2)
+    spreads = np.repeat([0.02, 0.15, 0.3, 100], [1500, 100, 100, 300])[:, None]
+    vectors = draw.standard_normal(32) + spreads * draw.standard_normal((len(spreads), 32))
+    vectors[1:20] = vectors[0]
+    table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+    assert sorted(EmbeddingDedup().components(table).collect()) == expected_rows(range(len(vectors)), vectors)
+
+    numbers = clique_numbers(unit_rows(vectors), dense_centres(table.selectExpr("embedding as vector"), 0), 0.95)
+    assert len(set(numbers[:1500]) - {None}) == len(set(numbers[:1500])) == 1 and set(numbers[-300:]) == {None}
+
+
+def test_the_tiles_of_a_huge_group_grow_only_with_its_size(spark):
+    members = spark.range(100_000).selectExpr("id", "0 as bucket", "if(id < 50, null, 7) as group")
+    tiles = by_tile(members.join(chunk_counts(members, 100), "bucket"), spread_by="id")
+    sizes = [row["count"] for row in tiles.count().collect()]
+    assert max(sizes) < 250 and sum(sizes) < 200_000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [-float("inf"), 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-2.0]), (23, [-2.0])]

@@ -59,7 +59,7 @@ def test_minimum_and_maximum_estimate_the_similarity_without_bias_and_with_less_
 def test_the_screen_passes_every_link_and_few_other_pairs():
     texts = dict(enumerate(near_copies(150)))
     zeros = [0] * len(texts)
-    columns = {"id": list(texts), "component": list(texts), "chunk": zeros, "low_chunk": zeros, "high_chunk": zeros}
+    columns = {"id": list(texts), "group": list(texts), "chunk": zeros, "low_chunk": zeros, "high_chunk": zeros}
     tile = pa.table(columns | MinMaxHasher(3, 0.85, 1e-6, 0).sketch(pa.array(texts.values())))
     passed = {tuple(pair.values()) for pair in _screen_tile(tile, 17, 20).to_pylist()}
     links = set(links_among(texts, 3, 85))

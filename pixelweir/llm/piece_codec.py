@@ -114,6 +114,9 @@ class PieceCodec:
         threads = self._threads or (task.cpus() if task else 1)
         if task:
             os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        if not len(self._met):
+            # The library's own cache would only ever see new words, and its threads keep it after the task has ended.
+            self._tokenizer.model._resize_cache(0)
         parts = [self._met.filter(pc.is_in(self._met["word"], words))]
         new = words.filter(pc.invert(pc.is_in(words, parts[0]["word"])))
         for start in range(0, len(new), _WORDS_AT_ONCE):

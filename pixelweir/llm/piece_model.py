@@ -2,6 +2,7 @@
 
 import struct
 from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
@@ -18,6 +19,8 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 # The sizes of the protocol buffer wire types that have a fixed one.
 _VARINT, _FIXED_SIZES = 0, {1: 8, 5: 4}
+# What a user-defined piece scores in a unigram model for each byte after its first.
+_USER_BONUS = 0.1
 
 
 class Kind(IntEnum):
@@ -47,6 +50,12 @@ class PieceModel:
     squeeze_spaces: bool
     unknown_surface: str
 
+    def __post_init__(self):
+        if self.character_map:
+            mapped = normalizers.Precompiled(self.character_map).normalize_str
+            if any(mapped(text) != text for text in self.user_pieces):
+                raise ValueError("user-defined pieces that the model's character map would change are not supported")
+
     @classmethod
     def parse(cls, serialized: bytes) -> "PieceModel":
         """Read a unigram or BPE model. One with a feature that cannot be rebuilt exactly is refused."""
@@ -65,8 +74,8 @@ class PieceModel:
             raise ValueError("not a unigram or BPE SentencePiece model")
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that put the marker for a space before a word are supported")
-        if kinds & {Kind.USER_DEFINED, Kind.UNUSED}:
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if Kind.UNUSED in kinds:
+            raise ValueError("models with unused pieces are not supported")
         return cls(
             pieces,
             is_unigram=trainer.get(_MODEL_TYPE, _UNIGRAM) == _UNIGRAM,
@@ -81,6 +90,11 @@ class PieceModel:
     def unknown_id(self) -> int:
         return next(number for number, piece in enumerate(self.pieces) if piece.kind == Kind.UNKNOWN)
 
+    @property
+    def user_pieces(self) -> list[str]:
+        """Pieces such as ``<mask>`` that stay whole wherever a text holds them, the longest first."""
+        return sorted((piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED), key=len, reverse=True)
+
     @property
     def splits_at_words(self) -> bool:
         """Whether no piece reaches from one word into the next, so that a text can be split before its markers."""
@@ -93,9 +107,14 @@ class PieceModel:
 
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        tokenizer.normalizer = self._normalizer()
-        if self.splits_at_words:
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")
+        steps = self._normalizer_steps()
+        splits = [pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")] if self.splits_at_words else []
+        if self.user_pieces and not self.is_unigram:
+            # Each is cut out with a space after it, from which the ``_user_merges`` start.
+            choices = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in text) for text in self.user_pieces)
+            steps.append(normalizers.Replace(Regex(rf"(?:{choices})\K"), " "))
+            splits.append(pre_tokenizers.Split(Regex(f"(?:{choices}) "), "isolated"))
+        tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.Sequence(steps), pre_tokenizers.Sequence(splits)
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
@@ -113,7 +132,10 @@ class PieceModel:
     def _unigram(self) -> models.Unigram:
         # The name of a byte, such as <0x41>, must lose against any other way to spell those six characters.
         never = 7 * (min(piece.score for piece in self.pieces) - 10)
-        scores = [never if piece.kind == Kind.BYTE else piece.score for piece in self.pieces]
+        scores = [
+            {Kind.BYTE: never, Kind.USER_DEFINED: _USER_BONUS * (len(text.encode()) - 1)}.get(kind, score)
+            for text, score, kind in self.pieces
+        ]
         return models.Unigram(list(zip(self._names(), scores)), self.unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
@@ -125,16 +147,30 @@ class PieceModel:
             for cut in range(1, len(text))
             if text[:cut] in normal and text[cut:] in normal
         )
-        names = self._names()
+        chains = {text: self._user_merges(text, normal) for text in self.user_pieces}
+        first = list(dict.fromkeys(merge for chain in chains.values() for merge in chain))
+        names = ["".join(chains[name][-1]) if name in chains else name for name in self._names()]
+        names += sorted({right for _, right in first} - set(names))
         return models.BPE(
             {name: number for number, name in enumerate(names)},
-            [(left, right) for _, _, left, right in ranked],
+            first + [(left, right) for _, _, left, right in ranked],
             unk_token=names[self.unknown_id],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )
 
-    def _normalizer(self) -> normalizers.Normalizer:
+    def _user_merges(self, text: str, normal: Container[str]) -> list[tuple[str, str]]:
+        """Merges that join a user-defined piece backwards from the space after it, and so apply to no other text."""
+        if not self.byte_fallback and not all(char in normal for char in text):
+            raise ValueError(f"the user-defined piece {text!r} has characters that the model cannot spell")
+        merges, joined = [], " "
+        for char in reversed(text):
+            for symbol in [char] if char in normal else [f"<0x{byte:02X}>" for byte in reversed(char.encode())]:
+                merges.append((symbol, joined))
+                joined = symbol + joined
+        return merges
+
+    def _normalizer_steps(self) -> list[normalizers.Normalizer]:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(r"\A +|(?<= ) +"), ""))
@@ -143,7 +179,7 @@ class PieceModel:
         steps.append(normalizers.Replace(" ", MARKER))
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(rf"(?<!{MARKER}){MARKER}+\z"), ""))
-        return normalizers.Sequence(steps)
+        return steps
 
 
 def _last_values(message: bytes) -> dict[int, int | bytes]:

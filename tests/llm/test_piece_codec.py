@@ -15,6 +15,7 @@ from pixelweir.llm.piece_model import Kind, PieceModel
 from tests.llm.corpora import plan_of
 
 _PARTS = ["the", "Größe", " ", " ", " " * 17, "\n", "\t", "▁", "<s>", "<0x41>", "🙂", "日本", "\x00", "ﬁ", "42", "Ё"]
+_PARTS += ["<mask>", "<ma", "sk>", "<", ">"]
 _NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
 TEXTS = st.lists(st.lists(st.sampled_from(_PARTS)).map("".join), min_size=1, max_size=4)
 
@@ -38,13 +39,25 @@ def as_unigram(serialized):
     return b"".join(pieces) + field(2, b"\x18\x01\x98\x02\x01")
 
 
+def user_pieces(*texts):
+    return b"".join(piece_field(text, 0, Kind.USER_DEFINED) for text in texts)
+
+
+_CHARACTER_MAP = field(3, _NFKC + b"\x18\x01\x20\x01\x28\x01")
+# Pieces that begin, end or overlap one another, hold markers, or need bytes to be spelled.
+_USER_PIECES = user_pieces("<mask>", "<mask><", "sk>", "▁<ma", "\n", "\n\n", "🙂日", "2the", "▁" * 17)
+
 # Changes to the stored model that switch on what it does not use itself.
 VARIANTS = {
     "as stored": b"",
     "no dummy prefix": field(3, b"\x18\x00"),
     "squeezed spaces": field(3, b"\x20\x01"),
-    "character map": field(3, _NFKC + b"\x18\x01\x20\x01\x28\x01"),
+    "character map": _CHARACTER_MAP,
     "a piece across words": piece_field("▁the▁the", -40_000, Kind.NORMAL),
+    "user-defined pieces": _USER_PIECES,
+    "user-defined pieces and a character map": user_pieces("<mask>", "sk>") + _CHARACTER_MAP,
+    "unigram": b"",
+    "unigram with user-defined pieces": user_pieces("<mask>", "sk>", "▁<ma", "\n", "🙂日"),
 }
 
 
@@ -53,11 +66,12 @@ def stored_model():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-@pytest.fixture(scope="module", params=[*VARIANTS, "unigram"])
+@pytest.fixture(scope="module", params=VARIANTS)
 def both(request, stored_model, tmp_path_factory):
     """The codec and the original library for one variant of the model."""
     path = tmp_path_factory.mktemp("model") / "variant.model"
-    path.write_bytes(as_unigram(stored_model) if request.param == "unigram" else stored_model + VARIANTS[request.param])
+    changed = stored_model + VARIANTS[request.param]
+    path.write_bytes(as_unigram(changed) if request.param.startswith("unigram") else changed)
     return PieceCodec(str(path)), SentencePieceProcessor(model_file=str(path))
 
 
@@ -80,12 +94,21 @@ def test_a_disagreement_is_flagged_in_every_row_that_has_it(stored_model):
 
 
 def test_unsupported_and_damaged_models_are_refused(stored_model):
-    user_defined = piece_field("<mask>", 0, Kind.USER_DEFINED)
-    for serialized in (b"", stored_model[:-5], stored_model + field(2, b"\x18\x03"), stored_model + user_defined):
+    mapped_away = [user_pieces(text) + _CHARACTER_MAP for text in ("<ﬁ>", "▁<ma")]
+    changes = field(2, b"\x18\x03"), piece_field("<gap>", 0, Kind.UNUSED), *mapped_away
+    for serialized in (b"", stored_model[:-5], *(stored_model + change for change in changes)):
         with pytest.raises(ValueError):
             PieceModel.parse(serialized)
 
 
+def test_user_defined_pieces_stay_whole_in_tasks(spark, stored_model, tmp_path):
+    (tmp_path / "user.model").write_bytes(stored_model + _USER_PIECES)
+    original, text = SentencePieceProcessor(model_proto=stored_model + _USER_PIECES), "a<mask>b\n\n\nrisk> <ma"
+    docs = spark.createDataFrame([(text,)], "text string")
+    row = PieceCodec(str(tmp_path / "user.model")).encode(docs).first()
+    assert original.piece_to_id("<mask>") in row.token_ids and row.token_ids == original.encode(text) and row.round_trip
+
+
 def test_stored_documents_get_the_original_ids(spark, data_dir, stored_model):
     original = SentencePieceProcessor(model_proto=stored_model)
     texts = {doc.doc_id: doc.text for doc in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}

@@ -11,12 +11,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.llm.batches import unpacked
 from pixelweir.llm.staging import join_lookup, stored
 from pixelweir.llm.words import WORD_PATTERN
+from pixelweir.operators.ordering import running_totals
 
 
 class Mix:
@@ -63,10 +64,16 @@ class Mix:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that repeat ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """Weights that repeat ``cycle`` over the sources in code point order, null last.
+
+    The sources are numbered range by range, so there may be as many of them as there are hosts on the web.
+    """
+    ranges = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    # The ranges are cut by a sample, so they are written down before two branches of a plan rely on them.
+    ranges = stored(ranges.selectExpr("source", "0 as corpus", "spark_partition_id() as block"), "mix-ranges")
+    numbered = running_totals(ranges, ["corpus"], ["source nulls last"], place="1")
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("place") - 1) % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _group() -> Column:

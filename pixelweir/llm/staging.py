@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelweir.session import overriding
-from pixelweir.storage import temporary_workspace, workspace
+from pixelweir.storage import literal, temporary_workspace, workspace
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -55,4 +55,4 @@ def join_lookup(
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     with overriding(rows.sparkSession, _FREE_SHUFFLE_FILES):
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))

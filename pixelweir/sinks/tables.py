@@ -80,7 +80,7 @@ class GrowingTable:
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the table's columns of ``rows`` as that batch, or as the next one; return them as stored."""
-        return self._write(rows, self._attempts(self._next_batch() if batch_id is None else batch_id))
+        return self._write(rows, self._attempts(self.next_batch() if batch_id is None else batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch was written."""
@@ -90,6 +90,10 @@ class GrowingTable:
         """The rows of some written batches. The other folders, however many, are not looked into."""
         return self._scan(self._attempts(batch_id).newest() for batch_id in batch_ids).drop("batch")
 
+    def next_batch(self) -> int:
+        """The number that follows those of all written batches."""
+        return max(self._batches(), default=-1) + 1
+
     def _write(self, rows: DataFrame, attempts: Versions) -> DataFrame:
         with attempts.replacing() as folder:
             rows.select(*self.schema.names).write.parquet(folder, partitionBy=self._divided_by)
@@ -104,9 +108,6 @@ class GrowingTable:
         numbered = ((int(re.search(r"=(-?\d+)-\d+$", folder)[1]), folder) for folder in folders)
         return {number: folder for number, folder in numbered if before is None or number < before}
 
-    def _next_batch(self) -> int:
-        return max(self._batches(), default=-1) + 1
-
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema, folders = StructType([*self.schema, StructField("batch", StringType())]), list(folders)
         if not folders:
@@ -137,7 +138,7 @@ class KeyedTable(GrowingTable):
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert ``rows``, which hold each key once. Returns the stored batch, which has at least these rows."""
-        batch_id = self._next_batch() if batch_id is None else batch_id
+        batch_id = self.next_batch() if batch_id is None else batch_id
         if batch_id > 0 and batch_id % self.WHOLE_EVERY == 0:
             changes = rows.select(*self.schema.names, F.lit(_batch_name(batch_id)).alias("batch"))
             rows = self._newest(self._scan(self._current(before=batch_id)).unionByName(changes))

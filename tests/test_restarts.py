@@ -152,6 +152,39 @@ def test_a_folder_stream_loads_what_the_batch_job_does_across_restarts(spark, tm
     assert_same_table(job.rejects.read().toArrow(), read_output(spark, f"{tmp_path}/batch", "rejects").toArrow())
 
 
+def test_a_backlog_of_files_is_stored_in_bounded_loads_that_outlive_a_crash(spark, tmp_path):
+    folder = tmp_path / "images" / "train" / "a"
+    folder.mkdir(parents=True)
+    files = {f"{number}.png": png(noise(number)) if number % 3 else b"no picture" for number in range(18)}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    class_folders = spark.createDataFrame([("train", "a")], SCHEMAS["class_folders"])
+    half = sum(map(len, files.values())) // 2 + 1
+    job = FolderLanding(f"{tmp_path}/images", class_folders, f"{tmp_path}/out", bytes_per_load=half)
+    write = job.images.write
+
+    def fail_in_second_load(rows, load):
+        if load == 1:
+            raise RuntimeError("made-up crash")
+        return write(rows, load)
+
+    job.images.write = fail_in_second_load
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.drain(job.clock())
+    assert 0 < job.images.read().count() < 12
+
+    job.drain(job.clock())
+    images, rejects = ([row.file_path for row in table.read().collect()] for table in (job.images, job.rejects))
+    assert len(images) == 12 and sorted(images + rejects) == sorted(f"train/a/{name}" for name in files)
+
+
+def test_a_line_with_very_many_labels_is_fitted_like_any_other(spark, tmp_path):
+    inbox, labels = Inbox(spark, tmp_path / "in", "wire_lines"), list(range(129))
+    inbox.deliver((1, 1, "train", at(0), line(*(record(noise(label), label) for label in labels))))
+    LineTraining(BatchTrainer(spark, f"{tmp_path}/out", Svm(n_landmarks=4), f"{tmp_path}/model")).drain(inbox.stream)
+    assert saved_labels(spark, f"{tmp_path}/model") == labels
+
+
 def test_equal_lines_in_one_file_get_different_ids(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "lines.txt").write_text(3 * (line(record(noise(1), 0)) + "\n"))

@@ -1,18 +1,18 @@
 """The main text of web pages, read through a wrapper that is inferred from all pages of their host."""
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from functools import lru_cache, reduce
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.llm.batches import unpacked, with_fields
+from pixelweir.llm.batches import arrow_schema, unpacked, with_fields
 from pixelweir.llm.html_tokens import tokenize
-from pixelweir.llm.main_text import assess, main_text
-from pixelweir.llm.staging import join_lookup, stored
-from pixelweir.llm.wrappers import Item, from_json, take_page, take_wrapper, to_json
+from pixelweir.llm.main_text import ARTICLES_PER_FIXED_TEXT, assess, main_text
+from pixelweir.llm.staging import join_lookup, scratch_tables, stored
+from pixelweir.llm.wrappers import Item, article_hash, from_json, slot_texts, take_layout, take_wrapper, to_json
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _WRAPPERS = "host string, wrapper string"
@@ -20,18 +20,24 @@ _SCHEMA = pa.schema({"host": pa.string(), "wrapper": pa.string()})
 # The partial wrappers of a host are first merged in up to this many tasks.
 _MERGE_TASKS = 256
 _HOSTS_AT_ONCE = 1000
+_SLOT_TEXTS = "host string, place int, text bigint, article bigint"
+_TEXTS_AT_ONCE = 20_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A stored table with the ``wrapper`` of each ``host``, from all its pages (``url``, ``html``).
 
-    Pages are not shuffled: each task aligns those that it reads, and the partial wrappers, which are of bounded size,
-    are merged in two steps. So a host with a third of all pages is spread like the others.
+    Each task aligns the pages that it reads, without a shuffle, and the partial wrappers, which hold no texts,
+    are merged in two steps. So a host with a third of all pages is spread like the others. A second pass over the pages
+    counts the distinct texts and articles of each slot of the merged wrapper, which tell the template's own text.
     """
     samples = pages.select(_host(), F.col("html").cast("string")).where("host is not null and html != ''")
     partial = samples.mapInArrow(_partial_wrappers, _WRAPPERS)
     salted = partial.withColumn("salt", F.spark_partition_id() % _MERGE_TASKS).repartition("host", "salt").drop("salt")
-    return stored(_merged(_merged(salted, finish=False).repartition("host"), finish=True), "wrappers")
+    with scratch_tables(pages.sparkSession, "layouts") as store:
+        layouts = store(_merged(_merged(salted).repartition("host")))
+        counted = layouts.join(_fixed_slots(samples, layouts), "host", "left")
+        return stored(counted.mapInArrow(_assessed_wrappers, _WRAPPERS), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -57,20 +63,19 @@ def _host() -> Column:
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Item] = {}
     for host, html in _pairs(batches):
-        wrappers[host] = take_page(wrappers.get(host), tokenize(html))
+        wrappers[host] = take_layout(wrappers.get(host), tokenize(html))
         if len(wrappers) == _HOSTS_AT_ONCE:
             yield _drained(wrappers)
     yield _drained(wrappers)
 
 
-def _merged(partial: DataFrame, finish: bool) -> DataFrame:
+def _merged(partial: DataFrame) -> DataFrame:
     """One wrapper for each host and partition. The sort makes a repeated task merge in the same order."""
 
     def merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, Item] = {}
         for host, rows in groupby(_pairs(batches), key=lambda row: row[0]):
-            wrapper = reduce(take_wrapper, (from_json(text) for _, text in rows), None)
-            wrappers[host] = assess(wrapper) if finish else wrapper
+            wrappers[host] = reduce(take_wrapper, (from_json(text) for _, text in rows), None)
             if len(wrappers) == _HOSTS_AT_ONCE:
                 yield _drained(wrappers)
         yield _drained(wrappers)
@@ -78,6 +83,43 @@ def _merged(partial: DataFrame, finish: bool) -> DataFrame:
     return partial.sortWithinPartitions("host", "wrapper").mapInArrow(merge_wrappers, _WRAPPERS)
 
 
+def _fixed_slots(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each host, the slots that are ``fixed`` by their numbers of distinct texts and articles on all its pages."""
+    schema = arrow_schema(_SLOT_TEXTS)
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _hashed_texts(batches)
+        while some := list(islice(rows, _TEXTS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    rows = join_lookup(pages, layouts, "host", spread_by="html").select("host", "html", "wrapper")
+    slots = rows.mapInArrow(hash_texts, _SLOT_TEXTS).groupBy("host", "place")
+    is_fixed = ARTICLES_PER_FIXED_TEXT * F.count_distinct("text") <= F.count_distinct("article")
+    fixed = slots.agg(is_fixed.alias("is_fixed")).where("is_fixed")
+    return fixed.groupBy("host").agg(F.collect_list("place").alias("fixed"))
+
+
+def _hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    @lru_cache(_HOSTS_AT_ONCE)
+    def parsed(layout: str) -> tuple[Item, dict[Item, int]]:
+        wrapper = from_json(layout)
+        return wrapper, {item: place for place, item in enumerate(wrapper.walk())}
+
+    for batch in batches:
+        for row in zip(*batch.columns):
+            host, html, layout = (value.as_py() for value in row)
+            (wrapper, places), page = parsed(layout), tokenize(html)
+            article = article_hash(page)
+            for slot, text in slot_texts(wrapper, page):
+                yield host, places[slot], text, article
+
+
+def _assessed_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        wrappers = [to_json(assess(from_json(row["wrapper"]), row["fixed"] or ())) for row in batch.to_pylist()]
+        yield pa.record_batch({"host": batch["host"].to_pylist(), "wrapper": wrappers}, _SCHEMA)
+
+
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     parsed: dict[str | None, Item | None] = {}
     for batch in batches:

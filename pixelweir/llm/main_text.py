@@ -6,6 +6,7 @@ body of varying prose after the headline. Names such as ``class="advert"`` add t
 """
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pixelweir.llm.html_tokens import CONTAINERS, FRAMES, HEADINGS, LINK, TEXT, Token
@@ -21,6 +22,8 @@ _FRAME_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_BONUS = 3.0
+# A slot is fixed, that is part of the template, if it has at least this many distinct articles for each distinct text.
+ARTICLES_PER_FIXED_TEXT = 3
 # What follows the headline is the article unless something later, such as the comments, is this many times as long.
 _OUTWEIGHED = 4.0
 # Within an article, these may well say the same on every page.
@@ -42,11 +45,18 @@ class _Container(NamedTuple):
     path: tuple[Item, ...]
 
 
-def assess(wrapper: Item) -> Item:
-    """Mark the items that are never part of an article, and score each container as the place of the article."""
+def assess(wrapper: Item, fixed: Iterable[int] = ()) -> Item:
+    """Mark the items that are never part of an article, and score each container as the place of the article.
+
+    A slot is fixed if its own hashes say so, or if ``fixed`` has its place in ``wrapper.walk()``.
+    """
+    items = list(wrapper.walk())
+    for item in items:
+        item.is_fixed |= 0 < ARTICLES_PER_FIXED_TEXT * len(item.texts) <= len(item.articles)
+        item.texts, item.articles = set(), set()
+    for place in fixed:
+        items[place].is_fixed = True
     _assess(wrapper, _prose(wrapper), in_article=False, is_named=False)
-    for item in wrapper.walk():
-        item.texts, item.articles = [], []
     return wrapper
 
 
@@ -114,7 +124,7 @@ def _assess(item: Item, all_prose: int, in_article: bool, is_named: bool) -> Non
         if child.tag != TEXT:
             _assess(child, all_prose, in_article or item.tag == "article", is_named)
         elif item.tag not in _MAY_BE_FIXED and not (in_article and item.label == "p"):
-            child.is_noise = _is_fixed(child) or child.label == LINK and item.tag in CONTAINERS
+            child.is_noise = child.is_fixed or child.label == LINK and item.tag in CONTAINERS
     if item.tag == "h1":
         item.score = _prose(item) / item.count
     elif item.tag in CONTAINERS:
@@ -159,10 +169,6 @@ def _is_menu(item: Item) -> bool:
     return 2 * linked > sum(other.chars for other in inner) and not any(other.tag in CONTAINERS for other in inner)
 
 
-def _is_fixed(slot: Item) -> bool:
-    return 3 * len(slot.texts) <= len(slot.articles)
-
-
 def _prose(item: Item) -> int:
     """The characters of all varying text outside links that the pages had below this item."""
-    return sum(inner.chars for inner in item.walk() if inner.label == TEXT and not _is_fixed(inner))
+    return sum(inner.chars for inner in item.walk() if inner.label == TEXT and not inner.is_fixed)

@@ -7,11 +7,12 @@ the pages of a host can be spread over any number of tasks.
 """
 
 import json
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, fields
 from itertools import accumulate, pairwise
 
+from xxhash import xxh3_64_intdigest
+
 from pixelweir.llm.html_tokens import CONTAINERS, TEXT, Token
 
 # Elements that serve any purpose, so that only their content tells whether two of them correspond.
@@ -20,8 +21,6 @@ _GENERIC = CONTAINERS - {"article", "main"}
 _SKIP, _NEW_GROUP, _INSERT = 1.0, 1.2, 1.5
 # Within one page, this many unnamed elements that look alike are taken as a repetition.
 _RUN_OF_UNNAMED = 4
-# A slot counts distinct texts and articles up to this number.
-_DISTINCT = 24
 # Bounds on a wrapper. What they leave out is given a wrapper of its own when a page is extracted.
 _MAX_CHILDREN, _MAX_ITEMS = 128, 2048
 
@@ -31,8 +30,8 @@ class Item:
     """An element of a wrapper, with the sequence of its ``children``, or a text slot.
 
     ``group`` is the first item of the repeated group that this one is in. ``count`` says how often it was seen. A
-    slot also knows its ``chars`` in all, and hashes of a few distinct ``texts`` and of the ``articles`` they came with.
-    ``is_noise`` and ``score`` are set when the finished wrapper is assessed.
+    slot also knows its ``chars`` in all, and, from ``take_page``, the hashes of its ``texts`` and of the ``articles``
+    they came with. ``is_fixed``, ``is_noise`` and ``score`` are set when the finished wrapper is assessed.
     """
 
     tag: str
@@ -40,10 +39,11 @@ class Item:
     optional: bool = False
     count: int = 0
     chars: int = 0
+    is_fixed: bool = False
     is_noise: bool = False
     score: float = 0.0
-    texts: list[int] = field(default_factory=list)
-    articles: list[int] = field(default_factory=list)
+    texts: set[int] = field(default_factory=set)
+    articles: set[int] = field(default_factory=set)
     children: list["Item"] = field(default_factory=list)
     group: "Item | None" = None
 
@@ -66,7 +66,14 @@ class Item:
 def take_page(wrapper: Item | None, page: Token) -> Item:
     """``wrapper``, or a new one, made general enough to match ``page`` as well."""
     wrapper = wrapper or Item(page.tag, page.label)
-    _absorb(wrapper, page, _article_hash(page))
+    _absorb(wrapper, page, article_hash(page))
+    return wrapper
+
+
+def take_layout(wrapper: Item | None, page: Token) -> Item:
+    """Like ``take_page``, but without the hashes, which grow with the number of pages. See ``slot_texts``."""
+    wrapper = wrapper or Item(page.tag, page.label)
+    _absorb(wrapper, page, None)
     return wrapper
 
 
@@ -89,19 +96,29 @@ def align(items: Sequence[Item], tokens: Sequence[Token | Item]) -> list[Item |
     return [items[places[0]] if places else None for places in options]
 
 
+def slot_texts(item: Item, token: Token) -> Iterator[tuple[Item, int]]:
+    """The slot of a finished wrapper that each text of a page falls into, and the hash of that text."""
+    if token.tag == TEXT:
+        yield item, _hash(token.text)
+        return
+    for child, match in zip(token.children, align(item.children, token.children)):
+        if match:
+            yield from slot_texts(match, child)
+
+
 def to_json(wrapper: Item) -> str:
     names = [attribute.name for attribute in fields(Item)[:-2]]
 
     def plain(item: Item) -> list:
         return [*(getattr(item, name) for name in names), list(map(plain, item.children)), _groups(item.children)]
 
-    return json.dumps(plain(_bounded(wrapper)), separators=(",", ":"))
+    return json.dumps(plain(_bounded(wrapper)), separators=(",", ":"), default=sorted)
 
 
 def from_json(text: str) -> Item:
     def restored(plain: list) -> Item:
-        *own, children, groups = plain
-        item = Item(*own, list(map(restored, children)))
+        *own, texts, articles, children, groups = plain
+        item = Item(*own, set(texts), set(articles), list(map(restored, children)))
         for first, last in groups:
             _repeat(item.children, first, last)
         return item
@@ -110,14 +127,17 @@ def from_json(text: str) -> Item:
 
 
 def _absorb(item: Item, other: Token | Item, article: int | None) -> None:
-    """Take in a token of the page whose article has the given hash or, without one, an item of another wrapper."""
-    is_first, from_page = item.count == 0, article is not None
+    """Take in an item of another wrapper, or a token of a page, whose texts are hashed if its ``article`` is given."""
+    is_first, from_page = item.count == 0, isinstance(other, Token)
     item.count += 1 if from_page else other.count
     if item.tag == TEXT:
         item.chars += len(other.text) if from_page else other.chars
-        if len(item.texts) < _DISTINCT:
-            item.texts = sorted({*item.texts, *([_hash(other.text)] if from_page else other.texts)})[:_DISTINCT]
-            item.articles = sorted({*item.articles, *([article] if from_page else other.articles)})[:_DISTINCT]
+        if not from_page:
+            item.texts |= other.texts
+            item.articles |= other.articles
+        elif article is not None:
+            item.texts.add(_hash(other.text))
+            item.articles.add(article)
         return
 
     children, visited, previous = item.children, [], None
@@ -223,7 +243,7 @@ def _bounded(wrapper: Item) -> Item:
     return wrapper
 
 
-def _article_hash(page: Token) -> int:
+def article_hash(page: Token) -> int:
     """Of the main headings and the longest text, which copies of an article share even if their adverts differ."""
     tokens = [page]
     for token in tokens:
@@ -233,4 +253,5 @@ def _article_hash(page: Token) -> int:
 
 
 def _hash(text: str) -> int:
-    return zlib.crc32(text.encode())
+    """64 bits, in the range of Spark's ``bigint``."""
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)

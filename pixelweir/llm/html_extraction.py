@@ -12,7 +12,16 @@ from pixelweir.llm.batches import arrow_schema, unpacked, with_fields
 from pixelweir.llm.html_tokens import tokenize
 from pixelweir.llm.main_text import ARTICLES_PER_FIXED_TEXT, assess, main_text
 from pixelweir.llm.staging import join_lookup, scratch_tables, stored
-from pixelweir.llm.wrappers import Item, article_hash, from_json, slot_texts, take_layout, take_wrapper, to_json
+from pixelweir.llm.wrappers import (
+    Item,
+    article_hash,
+    compacted,
+    from_json,
+    slot_texts,
+    take_layout,
+    take_wrapper,
+    to_json,
+)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _WRAPPERS = "host string, wrapper string"
@@ -20,7 +29,7 @@ _SCHEMA = pa.schema({"host": pa.string(), "wrapper": pa.string()})
 # The partial wrappers of a host are first merged in up to this many tasks.
 _MERGE_TASKS = 256
 _HOSTS_AT_ONCE = 1000
-_SLOT_TEXTS = "host string, place int, text bigint, article bigint"
+_SLOT_TEXTS = "host string, place int, path bigint, text bigint, article bigint"
 _TEXTS_AT_ONCE = 20_000
 
 
@@ -93,10 +102,10 @@ def _fixed_slots(pages: DataFrame, layouts: DataFrame) -> DataFrame:
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     rows = join_lookup(pages, layouts, "host", spread_by="html").select("host", "html", "wrapper")
-    slots = rows.mapInArrow(hash_texts, _SLOT_TEXTS).groupBy("host", "place")
+    slots = rows.mapInArrow(hash_texts, _SLOT_TEXTS).groupBy("host", "place", "path")
     is_fixed = ARTICLES_PER_FIXED_TEXT * F.count_distinct("text") <= F.count_distinct("article")
     fixed = slots.agg(is_fixed.alias("is_fixed")).where("is_fixed")
-    return fixed.groupBy("host").agg(F.collect_list("place").alias("fixed"))
+    return fixed.groupBy("host").agg(F.collect_list(F.struct("place", "path")).alias("fixed"))
 
 
 def _hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -110,13 +119,16 @@ def _hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             host, html, layout = (value.as_py() for value in row)
             (wrapper, places), page = parsed(layout), tokenize(html)
             article = article_hash(page)
-            for slot, text in slot_texts(wrapper, page):
-                yield host, places[slot], text, article
+            for slot, path, text in slot_texts(wrapper, page):
+                yield host, places[slot], path, text, article
 
 
 def _assessed_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wrappers = [to_json(assess(from_json(row["wrapper"]), row["fixed"] or ())) for row in batch.to_pylist()]
+        wrappers = []
+        for layout, slots in zip(batch["wrapper"], batch["fixed"]):
+            fixed = [(slot["place"], slot["path"]) for slot in slots.as_py() or ()]
+            wrappers.append(to_json(assess(from_json(layout.as_py()), fixed)))
         yield pa.record_batch({"host": batch["host"].to_pylist(), "wrapper": wrappers}, _SCHEMA)
 
 
@@ -141,6 +153,7 @@ def _pairs(batches) -> Iterator[tuple[str | None, str | None]]:
 
 
 def _drained(wrappers: dict[str, Item]) -> pa.RecordBatch:
-    batch = pa.record_batch({"host": list(wrappers), "wrapper": list(map(to_json, wrappers.values()))}, _SCHEMA)
+    texts = [to_json(compacted(wrapper)) for wrapper in wrappers.values()]
+    batch = pa.record_batch({"host": list(wrappers), "wrapper": texts}, _SCHEMA)
     wrappers.clear()
     return batch

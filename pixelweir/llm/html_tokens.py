@@ -24,6 +24,16 @@ _ENDED_BY = {
 # Elements nested deeper still separate blocks, but their text goes to the ancestor at this depth.
 _MAX_DEPTH = 64
 
+# Words in the class, id or role of an element that surrounds an article, and of one that holds it.
+_FRAME_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising adsense sponsor sponsored promo banner cookie cookies consent
+    gdpr notice alert dialog popup modal comment comments reply replies discussion disqus sidebar side aside widget
+    complementary menu nav navbar navigation breadcrumb breadcrumbs pagination header masthead footer foot contentinfo
+    copyright share sharing social related recommended newsletter subscribe signup login search byline hidden""".split()
+)
+_ARTICLE_WORDS = frozenset("article main content post entry story".split())
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
 # A comment, an element of raw text, a tag or a declaration. Each may run to the end, so no input causes backtracking.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -82,6 +92,13 @@ def tokenize(html: str) -> Token:
     return open_elements[0]
 
 
+def roles(label: str) -> list[str]:
+    """What the words of a label tell of an element: any of 'article', 'aside' (it frames one) and 'header'."""
+    words = {word.lower() for word in _WORD.findall(label)}
+    told = {"article": words & _ARTICLE_WORDS, "aside": words & _FRAME_WORDS, "header": "header" in words}
+    return [role for role in told if told[role]]
+
+
 def _open(open_elements: list[Token], tag: str, attributes: str) -> None:
     while open_elements[-1].tag in _ENDED_BY.get(tag, ("p",)):
         open_elements.pop()

@@ -5,22 +5,12 @@ articles, menus are mostly links, comments are repeated records after the prose,
 body of varying prose after the headline. Names such as ``class="advert"`` add to that where a site uses them.
 """
 
-import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pixelweir.llm.html_tokens import CONTAINERS, FRAMES, HEADINGS, LINK, TEXT, Token
-from pixelweir.llm.wrappers import Item, align, take_page
-
-# Words in the class, id or role of an element that surrounds an article, and of one that holds it.
-_FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising adsense sponsor sponsored promo banner cookie cookies consent
-    gdpr notice alert dialog popup modal comment comments reply replies discussion disqus sidebar side aside widget
-    complementary menu nav navbar navigation breadcrumb breadcrumbs pagination header masthead footer foot contentinfo
-    copyright share sharing social related recommended newsletter subscribe signup login search byline hidden""".split()
-)
-_ARTICLE_WORDS = frozenset("article main content post entry story".split())
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from pixelweir.llm.html_tokens import CONTAINERS, FRAMES, HEADINGS, LINK, TEXT, Token, roles
+from pixelweir.llm.wrappers import Item, align, catch_all, take_page, text_paths
+
 _ARTICLE_BONUS = 3.0
 # A slot is fixed, that is part of the template, if it has at least this many distinct articles for each distinct text.
 ARTICLES_PER_FIXED_TEXT = 3
@@ -45,18 +35,24 @@ class _Container(NamedTuple):
     path: tuple[Item, ...]
 
 
-def assess(wrapper: Item, fixed: Iterable[int] = ()) -> Item:
+def assess(wrapper: Item, fixed: Iterable[tuple[int, int | None]] = ()) -> Item:
     """Mark the items that are never part of an article, and score each container as the place of the article.
 
-    A slot is fixed if its own hashes say so, or if ``fixed`` has its place in ``wrapper.walk()``.
+    A slot is fixed if its own hashes say so, or if it is among ``fixed``: pairs of an item's place in
+    ``wrapper.walk()`` and a path, as ``slot_texts`` gives them.
     """
     items = list(wrapper.walk())
     for item in items:
         item.is_fixed |= 0 < ARTICLES_PER_FIXED_TEXT * len(item.texts) <= len(item.articles)
         item.texts, item.articles = set(), set()
-    for place in fixed:
-        items[place].is_fixed = True
+    for place, path in fixed:
+        if path is None:
+            items[place].is_fixed = True
+        else:
+            items[place].fixed_paths.add(path)
     _assess(wrapper, _prose(wrapper), in_article=False, is_named=False)
+    for unread in (inner for item in items if item.is_noise for inner in item.walk()):
+        unread.fixed_paths.clear()
     return wrapper
 
 
@@ -88,7 +84,7 @@ def main_text(page: Token, wrapper: Item | None) -> str:
 
 def _read(token: Token, item: Item | None, path: tuple[Item, ...], blocks: list, containers: list) -> None:
     """Add the texts and the containers outside of noise to the lists, in the order in which they end."""
-    item = item or assess(take_page(None, token))
+    item = item or _own_wrapper(token, path)
     if item.is_noise:
         return
     if token.tag == TEXT:
@@ -101,6 +97,26 @@ def _read(token: Token, item: Item | None, path: tuple[Item, ...], blocks: list,
         containers.append(_Container(start, len(blocks), path))
 
 
+def _own_wrapper(token: Token, path: tuple[Item, ...]) -> Item:
+    """An assessed wrapper for a part of a page that has no item, with what the host's pages tell of that part.
+
+    A catch-all cannot stand in for it, as it may hold both an article and the comments beside it.
+    """
+    wrapper = take_page(None, token)
+    if not path:
+        return assess(wrapper)
+    fixed_paths = path[-1].fixed_paths
+    for item in wrapper.walk():
+        item.fixed_paths = fixed_paths
+    for slot, labels in text_paths(wrapper, tuple(item.label for item in path)):
+        slot.is_fixed = labels in fixed_paths
+    in_article = any(item.tag == "article" for item in path)
+    _assess(wrapper, _prose(wrapper), in_article, is_named=any("article" in roles(item.label) for item in path))
+    shared = catch_all(path[-1].children, token)
+    wrapper.is_noise |= bool(shared and shared.is_noise and not _is_menu(shared))
+    return wrapper
+
+
 def _holder_of_article(containers: list[_Container], headlines: list[int]) -> tuple[Item, ...]:
     """The path of the first container from the headline on that is not outweighed; without one, of the heaviest."""
     following = [container for container in containers if headlines and container.end > headlines[0]]
@@ -110,16 +126,16 @@ def _holder_of_article(containers: list[_Container], headlines: list[int]) -> tu
 
 
 def _assess(item: Item, all_prose: int, in_article: bool, is_named: bool) -> None:
-    words = {word.lower() for word in _WORD.findall(item.label)}
-    if item.tag in FRAMES or words & _FRAME_WORDS or in_article and item.tag == "article":
+    told = roles(item.label)
+    if item.tag in FRAMES or "aside" in told or in_article and item.tag == "article":
         # A name such as "has-sidebar", or one form around everything, can be on the way to the article.
         if not (2 * _prose(item) > all_prose and any(inner.tag in ("h1", "main") for inner in item.walk())):
-            item.is_noise = not ("header" in words and _keep_only_headline(item))
+            item.is_noise = not ("header" in told and _keep_only_headline(item))
             return
     if item.tag not in HEADINGS and _is_menu(item):
         item.is_noise = True
         return
-    is_named = is_named or bool(words & _ARTICLE_WORDS)
+    is_named = is_named or "article" in told
     for child in item.children:
         if child.tag != TEXT:
             _assess(child, all_prose, in_article or item.tag == "article", is_named)

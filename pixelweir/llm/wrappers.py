@@ -4,16 +4,20 @@ A wrapper starts empty and takes in one page after another. The page's tokens ar
 and each mismatch makes the wrapper more general: texts become slots, an item that one side lacks becomes optional,
 and items that the page passes through again become a repeated group. Wrappers take in each other in the same way, so
 the pages of a host can be spread over any number of tasks.
+
+Names that differ from page to page would let a wrapper grow without end, so its rarest items are folded into one
+catch-all for each tag and role. A catch-all keeps their counts and characters for the elements around it.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, fields
 from itertools import accumulate, pairwise
+from statistics import median_low
 
 from xxhash import xxh3_64_intdigest
 
-from pixelweir.llm.html_tokens import CONTAINERS, TEXT, Token
+from pixelweir.llm.html_tokens import CONTAINERS, TEXT, Token, roles
 
 # Elements that serve any purpose, so that only their content tells whether two of them correspond.
 _GENERIC = CONTAINERS - {"article", "main"}
@@ -21,8 +25,10 @@ _GENERIC = CONTAINERS - {"article", "main"}
 _SKIP, _NEW_GROUP, _INSERT = 1.0, 1.2, 1.5
 # Within one page, this many unnamed elements that look alike are taken as a repetition.
 _RUN_OF_UNNAMED = 4
-# Bounds on a wrapper. What they leave out is given a wrapper of its own when a page is extracted.
+# The sizes of an element and of a wrapper at which their rarest items are folded.
 _MAX_CHILDREN, _MAX_ITEMS = 128, 2048
+# Begins the label of a catch-all, and that of no token.
+_ANY = "*"
 
 
 @dataclass(eq=False, slots=True)
@@ -31,7 +37,8 @@ class Item:
 
     ``group`` is the first item of the repeated group that this one is in. ``count`` says how often it was seen. A
     slot also knows its ``chars`` in all, and, from ``take_page``, the hashes of its ``texts`` and of the ``articles``
-    they came with. ``is_fixed``, ``is_noise`` and ``score`` are set when the finished wrapper is assessed.
+    they came with. ``is_fixed``, ``is_noise`` and ``score`` are set when the finished wrapper is assessed, and so
+    is ``fixed_paths``: the ``text_paths`` of the fixed texts below this element that have no slot of their own.
     """
 
     tag: str
@@ -42,6 +49,7 @@ class Item:
     is_fixed: bool = False
     is_noise: bool = False
     score: float = 0.0
+    fixed_paths: set[int] = field(default_factory=set)
     texts: set[int] = field(default_factory=set)
     articles: set[int] = field(default_factory=set)
     children: list["Item"] = field(default_factory=list)
@@ -82,7 +90,16 @@ def take_wrapper(wrapper: Item | None, other: Item) -> Item:
     if wrapper is None:
         return other
     _absorb(wrapper, other, None)
-    return _bounded(wrapper)
+    return compacted(wrapper)
+
+
+def compacted(wrapper: Item) -> Item:
+    """``wrapper``, with its rarest items folded if it has too many."""
+    counts = sorted((item.count for item in wrapper.walk()), reverse=True)
+    if len(counts) > _MAX_ITEMS:
+        for item in wrapper.walk():
+            _fold(item, {child for child in _foldable(item) if child.count <= counts[_MAX_ITEMS]})
+    return wrapper
 
 
 def align(items: Sequence[Item], tokens: Sequence[Token | Item]) -> list[Item | None]:
@@ -96,14 +113,38 @@ def align(items: Sequence[Item], tokens: Sequence[Token | Item]) -> list[Item |
     return [items[places[0]] if places else None for places in options]
 
 
-def slot_texts(item: Item, token: Token) -> Iterator[tuple[Item, int]]:
-    """The slot of a finished wrapper that each text of a page falls into, and the hash of that text."""
+def catch_all(items: Sequence[Item], token: Token | Item) -> Item | None:
+    """The item that elements with the tag and role of this one have been folded into, if any."""
+    label = _catch_all_label(token)
+    return next((item for item in items if item.label == label), None)
+
+
+def slot_texts(item: Item, token: Token, labels: tuple[str, ...] = ()) -> Iterator[tuple[Item, int | None, int]]:
+    """Where each text of a page falls in a finished wrapper, as item and path, and the hash of that text.
+
+    The path is None for a slot. A text without a slot of its own is given under the last element that has an item,
+    with its hash from ``text_paths``, so that it is still counted apart from the others in its catch-all.
+    """
     if token.tag == TEXT:
-        yield item, _hash(token.text)
+        yield item, None, _hash(token.text)
         return
+    labels = (*labels, token.label)
     for child, match in zip(token.children, align(item.children, token.children)):
         if match:
-            yield from slot_texts(match, child)
+            yield from slot_texts(match, child, labels)
+            continue
+        yield from ((item, path, _hash(text.text)) for text, path in text_paths(child, labels))
+        if shared := catch_all(item.children, child):
+            yield from ((slot, None, text) for slot, path, text in slot_texts(shared, child) if path is None)
+
+
+def text_paths(element: Token | Item, labels: tuple[str, ...]) -> Iterator[tuple[Token | Item, int]]:
+    """Each text or slot in an element that stands below ``labels``, and a hash of all labels from the root to it."""
+    labels = (*labels, element.label)
+    if element.tag == TEXT:
+        yield element, _hash("\n".join(labels))
+    for child in element.children:
+        yield from text_paths(child, labels)
 
 
 def to_json(wrapper: Item) -> str:
@@ -112,13 +153,13 @@ def to_json(wrapper: Item) -> str:
     def plain(item: Item) -> list:
         return [*(getattr(item, name) for name in names), list(map(plain, item.children)), _groups(item.children)]
 
-    return json.dumps(plain(_bounded(wrapper)), separators=(",", ":"), default=sorted)
+    return json.dumps(plain(wrapper), separators=(",", ":"), default=sorted)
 
 
 def from_json(text: str) -> Item:
     def restored(plain: list) -> Item:
-        *own, texts, articles, children, groups = plain
-        item = Item(*own, set(texts), set(articles), list(map(restored, children)))
+        *own, fixed_paths, texts, articles, children, groups = plain
+        item = Item(*own, set(fixed_paths), set(texts), set(articles), list(map(restored, children)))
         for first, last in groups:
             _repeat(item.children, first, last)
         return item
@@ -140,14 +181,17 @@ def _absorb(item: Item, other: Token | Item, article: int | None) -> None:
             item.articles.add(article)
         return
 
-    children, visited, previous = item.children, [], None
+    children, visited, previous, folded = item.children, [], None, set()
     for token, match in zip(other.children, align(children, other.children)):
-        match = match or _new_item(children, token, previous, optional=not is_first)
+        if not match or match in folded:
+            folded |= _make_room(item, keep=previous)
+            match = _new_item(children, token, previous, optional=not is_first)
         visited.append(match)
-        if match:
-            _absorb(match, token, article)
-            match.optional |= not from_page and token.optional
-            previous = match
+        _absorb(match, token, article)
+        match.optional |= not from_page and token.optional
+        previous = match
+    # A catch-all stands for elements at any place, so it says nothing about the order of the others.
+    visited = [None if match in folded or match.label.startswith(_ANY) else match for match in visited]
     path = [children.index(match) for match in visited if match]
     for here, there in pairwise([-1, *path, len(children)]):
         if there <= here:
@@ -159,7 +203,7 @@ def _absorb(item: Item, other: Token | Item, article: int | None) -> None:
             _repeat(children, min(places), max(places))
 
 
-def _new_item(items: list[Item], token: Token | Item, previous: Item | None, optional: bool) -> Item | None:
+def _new_item(items: list[Item], token: Token | Item, previous: Item | None, optional: bool) -> Item:
     """The item for a token that was aligned with none: one that the same page has just added, or a new one."""
     alike = [item for item in items if item.label == token.label and _alike(item, token)]
     place = items.index(previous) + 1 if previous else 0
@@ -168,13 +212,49 @@ def _new_item(items: list[Item], token: Token | Item, previous: Item | None, opt
             return alike[-1]
     elif sum(item in alike for item in items[max(0, place - _RUN_OF_UNNAMED + 1) : place]) == _RUN_OF_UNNAMED - 1:
         return previous
-    if len(items) >= _MAX_CHILDREN:
-        return None
     enclosing = previous.group if previous and place < len(items) and previous.group is items[place].group else None
     items.insert(place, Item(token.tag, token.label, optional, group=enclosing))
     return items[place]
 
 
+def _make_room(item: Item, keep: Item | None) -> set[Item]:
+    """Fold and return the rarer half of the children of an element that has too many."""
+    if len(item.children) < _MAX_CHILDREN or len(children := _foldable(item)) < _MAX_CHILDREN // 2:
+        return set()
+    middle = median_low(child.count for child in children)
+    rare = {child for child in children if child.count <= middle and child is not keep}
+    _fold(item, rare)
+    return rare
+
+
+def _foldable(item: Item) -> list[Item]:
+    """The children of which there can be any number for one tag."""
+    children = (child for child in item.children if child.tag != TEXT and not child.label.startswith(_ANY))
+    return [child for child in children if child.label != child.tag or child.label in _GENERIC]
+
+
+def _fold(item: Item, rare: set[Item]) -> None:
+    """Move these children into the element's catch-alls. A new one takes the place of the last that goes into it."""
+    children = item.children
+    for place, child in reversed(list(enumerate(children))):
+        if child not in rare:
+            continue
+        if shared := catch_all(children, child):
+            del children[place]
+        else:
+            shared = children[place] = Item(child.tag, _catch_all_label(child), optional=True, group=child.group)
+        _absorb(shared, child, None)
+        if shared.count > item.count:
+            shared.group = shared.group or shared
+    firsts = {}
+    for child in children:
+        child.group = child.group and firsts.setdefault(child.group, child)
+
+
+def _catch_all_label(element: Token | Item) -> str:
+    return " ".join([_ANY + element.tag, *roles(element.label)])
+
+
 def _repeat(items: list[Item], first: int, last: int) -> None:
     """Let ``items[first : last + 1]`` repeat. Groups that overlap are joined, and what only one has is optional."""
     spans = {(first, last), *((start, end) for start, end in _groups(items) if start <= last and first <= end)}
@@ -218,29 +298,30 @@ def _cheapest_path(items: Sequence[Item], tokens: Sequence[Token | Item], option
 def _alike(item: Item, token: Token | Item) -> bool:
     if item.tag not in _GENERIC:
         return True
-    ours, theirs = _shape(item), _shape(token)
-    return 2 * len(ours & theirs) >= min(len(ours), len(theirs))
+    ours, theirs = _shapes(item, token)
+    return len(ours & theirs) >= min(_mismatches(ours - theirs), _mismatches(theirs - ours))
+
+
+def _mismatches(labels: set[str]) -> int:
+    """Paragraphs may each have a name of their own, so all but containers count once for each tag."""
+    return len({label if (tag := label.partition(" ")[0]) in CONTAINERS else tag for label in labels})
 
 
 def _difference(item: Item, token: Token | Item) -> float:
-    ours, theirs = _shape(item), _shape(token)
+    ours, theirs = _shapes(item, token)
     return len(ours ^ theirs) / max(len(ours | theirs), 1)
 
 
-def _shape(element: Token | Item) -> set[str]:
-    return {child.label for child in element.children}
+def _shapes(item: Item, token: Token | Item) -> tuple[set[str], set[str]]:
+    """The labels of the children of each. A child that only a catch-all of the other matches has the label of that."""
+    ours, theirs = {child.label for child in item.children}, {child.label for child in token.children}
+    if not any(label.startswith(_ANY) for label in ours | theirs):
+        return ours, theirs
 
+    def label_among(labels: set[str], child: Token | Item) -> str:
+        return shared if child.label not in labels and (shared := _catch_all_label(child)) in labels else child.label
 
-def _bounded(wrapper: Item) -> Item:
-    """Forget the rarest items of a wrapper that has too many."""
-    counts = sorted((item.count for item in wrapper.walk()), reverse=True)
-    if len(counts) > _MAX_ITEMS:
-        for item in wrapper.walk():
-            item.children = [child for child in item.children if child.count > counts[_MAX_ITEMS]]
-            firsts = {}
-            for child in item.children:
-                child.group = child.group and firsts.setdefault(child.group, child)
-    return wrapper
+    return {label_among(theirs, own) for own in item.children}, {label_among(ours, other) for other in token.children}
 
 
 def article_hash(page: Token) -> int:

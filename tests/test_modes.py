@@ -106,6 +106,20 @@ def test_a_custom_model_is_that_of_the_latest_batch(spark, request, tables):
     assert not rows
 
 
+def test_a_custom_model_is_fitted_and_saved_for_every_batch(spark, striped_lines_dir, monkeypatch):
+    saved, save = [], ModelStore.save
+
+    def noting_save(store, model, reserved=None):
+        save(store, model, reserved)
+        saved.append(model.stages[-1].param_values())
+
+    monkeypatch.setattr(ModelStore, "save", noting_save)
+    rows = modes.custom_model_stream(spark, striped_lines_dir)
+    assert len(saved) == 2
+    assert saved[0] != saved[1]
+    assert rows.selectExpr("unix_seconds(model_batch_start) % 10", "n_trained").distinct().collect() == [(5, 12)]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_cumulative_training_uses_everything_so_far(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -95,10 +95,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, as kind:start:end, with counts and a digest of those of the fixed forms."""
+    """Where each document holds secrets, as kind:start:end, with counts and a digest of those of the fixed forms.
+
+    The span of a fixed form is its whole match, so that of an assignment includes the name.
+    """
+    kinds = ", ".join(map(repr, [*FIXED_KINDS, "password"]))
 
     def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
+        span = f"struct(s.match_start as start, array_position(array({kinds}), s.kind), s.end as end, s.kind as kind)"
+        ordered = f"sort_array(transform({secrets}, s -> {span}))"
+        return f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')"
 
     scanned = SecretScanner().scan(read_corpus_table(spark, data_dir, "documents"))
     return scanned.selectExpr(

@@ -44,17 +44,24 @@ _CONTEXTS = (
 _ANY_CLUE = rf"(?i:{_NAMES}|bearer )|://[^ /@]*:[^ /@]+@|AKIA|[0-9a-f]{{24}}"
 _PLACEHOLDER = re.compile(r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|\[.*\]|%\w+%|[A-Za-z_.]+[(\[]\w*")
 REDACTED = "[SECRET]"
-_SECRETS = "secrets array<struct<kind: string, start: long, end: long, log10_guesses: double, parts: string>>"
+_SECRETS = (
+    "secrets array<struct<kind: string, start: long, end: long, log10_guesses: double, parts: string, "
+    "match_start: long>>"
+)
 
 
 class Secret(NamedTuple):
-    """``start`` and the exclusive ``end`` count code points; ``parts`` says what the cheapest guess is made of."""
+    """``start`` and the exclusive ``end`` count code points; ``parts`` says what the cheapest guess is made of.
+
+    ``match_start`` is where the whole of a fixed form begins: for 'assign' at the name, and otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
     log10_guesses: float
     parts: str
+    match_start: int
 
 
 class SecretScanner:
@@ -97,19 +104,19 @@ class SecretScanner:
     def find(self, text: str) -> list[Secret]:
         """The secrets of one text by their start, and those with the same start in the order of their kinds."""
         secrets = [
-            self._rated(kind, text, *match.span(group))
+            self._rated(kind, text, *match.span(group), match.start())
             for kind, (pattern, group, least_length) in _FIXED_FORMS.items()
             for match in pattern.finditer(text)
             if len(match[group]) >= least_length
         ]
         candidates = set(_context_values(text)) - {(secret.start, secret.end) for secret in secrets}
-        rated = (self._rated("password", text, *span) for span in sorted(candidates))
+        rated = (self._rated("password", text, start, end, start) for start, end in sorted(candidates))
         secrets += [secret for secret in rated if secret.log10_guesses >= self._least_cost]
         return sorted(secrets, key=lambda secret: secret.start)
 
-    def _rated(self, kind: str, text: str, start: int, end: int) -> Secret:
+    def _rated(self, kind: str, text: str, start: int, end: int, match_start: int) -> Secret:
         cost, parts = self._guesser.cheapest(text[start:end])
-        return Secret(kind, start, end, cost, "+".join(dict.fromkeys(part.kind for part in parts)))
+        return Secret(kind, start, end, cost, "+".join(dict.fromkeys(part.kind for part in parts)), match_start)
 
 
 def _with_clues(texts: pa.Array) -> Iterator[tuple[int, str]]:

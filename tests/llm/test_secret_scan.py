@@ -31,7 +31,7 @@ def fixed_spans(text):
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(forms)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -107,6 +107,14 @@ def test_the_fixed_forms_match_plain_patterns(spark, data_dir, tmp_path):
     assert rows[4].spans == "password:20:31"
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    docs = [(0, "🙂 token = " + "ab12" * 6), (1, "AKIA" + "Z" * 16 + "SECRET=zzzzzz")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == ["assign:2:34,hex:10:34", "access:0:26,assign:20:33"]
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in rows)
+
+
 def test_redaction_leaves_no_secret_and_follows_the_length(spark):
     scanner = SecretScanner()
     redacted = scanner.redact(spark.createDataFrame([(text, -1) for text in TEXTS], "text string, n_chars long"))

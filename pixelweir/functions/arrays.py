@@ -1,6 +1,7 @@
 """Array columns as NumPy matrices inside tasks, with one matrix row per table row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,15 @@ _SPARSE, _DENSE = 0, 1
 # Few enough rows for the intermediate arrays of a computation to stay in the processor's cache.
 _ROWS_PER_CHUNK = 128
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
+
+def in_chunks(batches: Iterable[Batch], n_rows: int = _ROWS_PER_CHUNK) -> Iterator[Batch]:
+    """Slices of up to ``n_rows``, so that what is derived from one does not depend on the session's batch size."""
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as a matrix."""
@@ -48,6 +58,15 @@ def to_vectors(rows: Sequence[np.ndarray]) -> pa.StructArray:
     return pa.array([fields(np.asarray(row, float)) for row in rows], _VECTOR_FIELDS)
 
 
+def from_vectors(vectors: pa.StructArray) -> np.ndarray:
+    """One or more unwrapped Spark ML vectors of equal length, dense or sparse, as a matrix."""
+    kinds, sizes, indices, values = (field.to_numpy(zero_copy_only=False) for field in vectors.flatten())
+    matrix = np.zeros((len(vectors), len(values[0]) if kinds[0] == _DENSE else int(sizes[0])))
+    for row, kind, filled, own in zip(matrix, kinds, indices, values):
+        row[slice(None) if kind == _DENSE else filled] = own
+    return matrix
+
+
 def are_present(values: pa.Array) -> np.ndarray:
     return values.is_valid().to_numpy(zero_copy_only=False)
 

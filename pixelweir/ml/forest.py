@@ -1,8 +1,10 @@
-"""Spark ML's random forest for any class numbers, with the same trees however the rows are stored."""
+"""A random forest for any class numbers, with the same trees however the rows are stored."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
@@ -10,7 +12,11 @@ from pyspark.ml.util import MLReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.ml.classes import class_moments, class_number
+from pixelweir.functions.arrays import in_chunks
+from pixelweir.ml.binning import quantile_cuts, to_bins
+from pixelweir.ml.branches import StoredTrees, grow_branches
+from pixelweir.ml.classes import ClassMoments, class_moments, class_number
+from pixelweir.ml.splits import Splitter
 from pixelweir.ml.stages import Stage, stage_param
 from pixelweir.options import SEED, require_choice, require_positive
 from pixelweir.session import cached
@@ -18,6 +24,10 @@ from pixelweir.session import cached
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
 
+# Spark ML keeps every node in one JVM, and a tree can have a node per row. This bounds trees times rows for it.
+_MOST_NODES_IN_MEMORY = 500_000
+_BINNED_ROWS_PER_TASK = 10_000
+
 # Every task sends a histogram for every open node, so a fit takes few tasks until their rows fill them.
 _FEW_TASKS = 8
 _LEAST_ROWS_PER_TASK = 800
@@ -33,8 +43,9 @@ class Forest:
     A ``max_depth`` of None means the deepest that Spark ML can grow. It cuts a feature at quantiles, into
     ``max_bins`` ranges. Features with the same value in all rows, such as padding, are never drawn for a split.
 
-    Unpruned trees grow with the rows, and the model has to fit into every executor. For very many rows, either raise
-    ``min_leaf_rows`` or set ``max_train_rows``, which fits on a seeded draw of about that many.
+    Unpruned trees grow with the rows. Spark ML grows a forest that is sure to fit into memory; a larger one is grown
+    by the same rules as a table of branches. For a smaller model, either raise ``min_leaf_rows`` or set
+    ``max_train_rows``, which fits on a seeded draw of about that many.
     """
 
     n_trees: int = 100
@@ -54,10 +65,33 @@ class Forest:
     def fit(self, rows: DataFrame) -> PipelineModel:
         moments = class_moments(rows, at_least=1)
         selector = VaryingFeatures(constant=moments.constant_features, length=moments.n_features)
-        arranged = selector.transform(self._arranged(rows, moments.n_rows))
+        n_used = min(moments.n_rows, self.max_train_rows or moments.n_rows)
+        grow = self._in_memory if self.n_trees * n_used <= _MOST_NODES_IN_MEMORY else self._as_branches
+        return PipelineModel([selector, grow(rows, selector, moments, n_used), ClassLabels(labels=moments.labels)])
+
+    def _in_memory(self, rows: DataFrame, selector: Stage, moments: ClassMoments, n_used: int) -> "Trees":
+        tasks = math.ceil(max(min(n_used / _LEAST_ROWS_PER_TASK, _FEW_TASKS), n_used / _MOST_ROWS_PER_TASK))
+        arranged = selector.transform(self._arranged(rows, n_used / moments.n_rows, tasks))
         with cached(arranged.select("varying", class_number(moments.labels))) as training:
-            trees = self._classifier().fit(training)
-        return PipelineModel([selector, trees, ClassLabels(labels=moments.labels)])
+            return self._classifier().fit(training)
+
+    def _as_branches(self, rows: DataFrame, selector: Stage, moments: ClassMoments, n_used: int) -> StoredTrees:
+        if self.max_bins < 2:
+            raise ValueError(f"max_bins must be 2 or more, not {self.max_bins}")
+        selected, n_classes = selector.transform(rows), len(moments.labels)
+        cuts = quantile_cuts(selected, "varying", self.max_bins, self.seed)
+        depth = self.max_depth or MAX_DEPTH
+        splitter = Splitter(cuts.shape[1], n_classes, self.max_bins, depth, self.min_leaf_rows, self.seed)
+
+        @F.arrow_udf("binary")
+        def bin_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (to_bins(chunk, cuts) for chunk in in_chunks(batches))
+
+        binned = selected.select("label", bin_features(F.unwrap_udt("varying")).alias("features"))
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_used // _BINNED_ROWS_PER_TASK)
+        columns = "key", class_number(moments.labels).cast("int").alias("class_no"), F.col("features").alias("bins")
+        with cached(self._arranged(binned, n_used / moments.n_rows, tasks).select(*columns)) as training:
+            return StoredTrees(grow_branches(training, splitter, self.n_trees), cuts, n_classes)
 
     def _classifier(self) -> RandomForestClassifier:
         return _TreesClassifier(
@@ -74,14 +108,12 @@ class Forest:
             cacheNodeIds=True,
         )
 
-    def _arranged(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        """Place and sort rows by label and features alone: the bootstrap draws by position.
+    def _arranged(self, rows: DataFrame, share: float, tasks: int) -> DataFrame:
+        """Place and sort rows by label and features alone: the bootstrap draws by position, or by ``key``.
 
         So neither ids, paths or times nor a repeated task can change the trees. Equal rows are counted and dealt
         out again in numbered runs, which spreads an image with very many copies.
         """
-        n_used = min(n_rows, self.max_train_rows or n_rows)
-        tasks = math.ceil(max(min(n_used / _LEAST_ROWS_PER_TASK, _FEW_TASKS), n_used / _MOST_ROWS_PER_TASK))
         return (
             rows.groupBy("label", "features")
             .count()
@@ -90,8 +122,8 @@ class Forest:
             .repartition(tasks, "place")
             .sortWithinPartitions("place")
             .selectExpr("*", f"explode(sequence(1L, least(count - first_copy, {_COPIES_PER_RUN}))) as copy")
-            .where(f"xxhash64({self.seed}, place, copy) / pow(2, 64) + 0.5 <= {n_used / n_rows}d")
-            .select("label", "features")
+            .selectExpr("label", "features", f"xxhash64({self.seed}, place, copy) as key")
+            .where(f"key / pow(2, 64) + 0.5 <= {share}d")
         )
 
 

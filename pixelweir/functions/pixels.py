@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pixelweir.functions.arrays import only
 from pixelweir.options import IMAGE_SIDE
 
 PLANE = IMAGE_SIDE * IMAGE_SIDE
@@ -28,7 +29,7 @@ _GRAY_HALF = 1 << (_GRAY_BITS - 1)
 def are_images(arrays: pa.Array) -> np.ndarray:
     """Inside a task: which of the arrays are valid images."""
     is_valid = arrays.value_lengths().fill_null(0).to_numpy() == IMAGE_VALUES
-    values = arrays.filter(is_valid).flatten().fill_null(-1).to_numpy().reshape(-1, IMAGE_VALUES)
+    values = only(arrays, is_valid).flatten().fill_null(-1).to_numpy().reshape(-1, IMAGE_VALUES)
     is_valid[is_valid] = (values.min(axis=1) >= 0) & (values.max(axis=1) <= 255)
     return is_valid
 

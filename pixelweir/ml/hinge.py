@@ -21,7 +21,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelweir.functions.arrays import map_rows, to_lists, to_matrix
+from pixelweir.functions.arrays import in_chunks, map_rows, to_lists, to_matrix
 from pixelweir.ml import newton
 from pixelweir.ml.classes import class_number
 from pixelweir.options import SEED
@@ -32,6 +32,8 @@ START_ROWS_PER_CLASS = 16_384
 # A task holds one Hessian per pair, so with many classes the pairs take turns.
 _PAIRS_AT_ONCE = 64
 _TASKS_PER_PARTIAL_SUM = 128
+# Mapping rows takes several times their size in intermediate arrays, so only so many are mapped at once.
+_ROWS_AT_ONCE = 2048
 _PER_PAIR = "pair_no int, values array<double>"
 
 Pair = tuple[int, int]
@@ -122,9 +124,7 @@ def _solve_in_tasks(drawn: DataFrame, labels: list[int], c: float, feature_map:
 
     def solve(group: pa.Table) -> pa.Table:
         pair_no = group["pair_no"][0].as_py()
-        ordered = group.sort_by("place")
-        signed = _signed_rows(ordered["label"].to_numpy(), feature_map(to_matrix(ordered["features"])), pairs[pair_no])
-        signed = signed.repeat(ordered["copies"].to_numpy(), axis=0)
+        signed = _signed_draw(group, feature_map, pairs[pair_no])
 
         def find_step(weights: np.ndarray, width: float) -> np.ndarray:
             return newton.newton_step(weights[0], newton.slope_and_curvature(signed, weights[0], width), c)[None]
@@ -189,7 +189,7 @@ def _sum_per_pair(
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for batch in batches:
+        for batch in in_chunks(batches, _ROWS_AT_ONCE):
             labels, features = batch["label"].to_numpy(), feature_map(to_matrix(batch["features"]))
             for pair_no, pair in enumerate(pairs):
                 sums[pair_no] += measure(pair_no, _signed_rows(labels, features, pair))
@@ -206,6 +206,19 @@ def _sum_per_pair(
     )
 
 
+def _signed_draw(group: pa.Table, feature_map: FeatureMap, pair: Pair) -> np.ndarray:
+    """A pair's drawn rows, mapped and signed, in the order of ``place``. Nothing else of their size is allocated."""
+    vectors = [row for chunk in group["features"].chunks if len(chunk) for row in to_matrix(chunk)]
+    labels, order = group["label"].to_numpy(), np.argsort(group["place"].to_numpy(), kind="stable")
+    order = order.repeat(group["copies"].to_numpy()[order])
+    signed = np.empty((len(order), feature_map(vectors[0][None]).shape[1] + 1))
+    for start in range(0, len(order), _ROWS_AT_ONCE):
+        some = order[start : start + _ROWS_AT_ONCE]
+        mapped = feature_map(np.stack([vectors[at] for at in some]))
+        signed[start : start + len(some)] = _signed_rows(labels[some], mapped, pair)
+    return signed
+
+
 def _signed_rows(labels: np.ndarray, features: np.ndarray, pair: Pair) -> np.ndarray:
     own = np.isin(labels, pair)
     signs = np.where(labels[own] == pair[0], 1.0, -1.0)[:, None]

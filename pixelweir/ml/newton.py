@@ -16,6 +16,7 @@ TOLERANCE = 1e-3
 _STEP_SIZES = np.append(0, 2 ** -np.arange(0, 20, 0.5))
 _MAX_STEPS_PER_BAND = 1000
 _INTERCEPT_DAMPING = 1e-2
+_ROWS_PER_COPY = 2048
 
 
 def minimize(
@@ -51,8 +52,9 @@ def penalty(weights: np.ndarray) -> np.ndarray:
 def slope_and_curvature(signed: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
     """The gradient of the smoothed loss, followed by its Hessian."""
     shortfall = 1 - signed @ weights
-    in_band = signed[(shortfall > 0) & (shortfall <= width)]
-    return np.append(-np.clip(shortfall / width, 0, 1) @ signed, in_band.T @ in_band / width)
+    in_band = np.flatnonzero((shortfall > 0) & (shortfall <= width))
+    parts = (signed[some] for some in np.split(in_band, range(_ROWS_PER_COPY, len(in_band), _ROWS_PER_COPY)))
+    return np.append(-np.clip(shortfall / width, 0, 1) @ signed, sum(part.T @ part for part in parts) / width)
 
 
 def newton_step(weights: np.ndarray, derivatives: np.ndarray, c: float) -> np.ndarray:

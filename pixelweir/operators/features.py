@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelweir.functions import gradients, textures
-from pixelweir.functions.arrays import to_lists, to_matrix
+from pixelweir.functions.arrays import in_chunks, to_lists, to_matrix
 from pixelweir.functions.bitmaps import pictures
 from pixelweir.functions.extractors import BUILT_IN, FIXED_LENGTH, extract_joined, measure_gray
 from pixelweir.functions.pixels import are_images, gray_levels
@@ -130,9 +130,10 @@ def grid_descriptor_table(bitmaps: DataFrame, max_descriptors: int = gradients.M
     """Gradient descriptors of the overlapping 16x16 patches of each bitmap, and how many patches it has."""
 
     @F.arrow_udf("array<float>")
-    def describe_patches(column: pa.Array) -> pa.Array:
-        grays = pictures(column, "grayscale")
-        return to_lists([gradients.grid_descriptors(gray, max_descriptors) for gray in grays])
+    def describe_patches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in in_chunks(batches):
+            grays = pictures(chunk, "grayscale")
+            yield to_lists([gradients.grid_descriptors(gray, max_descriptors) for gray in grays])
 
     down, across = (
         F.greatest(F.floor((F.col(side) - gradients.GRID_PATCH) / gradients.GRID_STEP) + 1, F.lit(0))

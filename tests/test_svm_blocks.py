@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from pixelweir.ml import hinge
 from pixelweir.ml.hinge import fit_pairs
 from pixelweir.session import overriding
 
@@ -21,3 +22,17 @@ def test_rows_are_mapped_in_blocks(overlapping):
         return vectors
 
     assert fit_pairs(overlapping, {0: 3000, 1: 3000}, 1.0, feature_map)[0, 0] < 0
+
+
+def test_refining_passes_read_few_blocks_in_few_tasks_and_reach_the_optimum(spark, overlapping, monkeypatch):
+    shapes, refine, cores = [], hinge._refine, spark.sparkContext.defaultParallelism
+
+    def noting(rows, *others):
+        shapes.append((rows.count(), rows.rdd.getNumPartitions()))
+        return refine(rows, *others)
+
+    at_once = fit_pairs(overlapping, {0: 3000, 1: 3000}, 1.0)
+    monkeypatch.setattr(hinge, "_refine", noting)
+    refined = fit_pairs(overlapping.repartition(cores + 2), {0: 3000, 1: 3000}, 1.0, start_rows=500)
+    assert shapes == [(2 * (cores + 2), cores)]
+    np.testing.assert_allclose(refined, at_once, atol=0.1)

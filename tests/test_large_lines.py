@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from pixelweir.jobs.send import lines_folder, send_records
+from pixelweir.sinks.tables import output_folder, replace_text
 
 
 def test_exported_lines_are_not_cached(spark, tmp_path, monkeypatch):
@@ -15,3 +16,13 @@ def test_exported_lines_are_not_cached(spark, tmp_path, monkeypatch):
     assert sorted(row.n_records for row in batches) == [8, 32]
     assert sorted(row.n_chars for row in batches) == sorted(map(len, text.splitlines()))
     assert "line" not in kept
+
+
+def test_text_reaches_its_folders_without_being_sorted(spark, tmp_path):
+    lines = spark.range(9).selectExpr("array('train', 'a/b', null)[id % 3] as split", "string(id) as line")
+    replace_text(lines, str(tmp_path), "lines", ["split"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    stored = spark.read.text(output_folder(spark, str(tmp_path), "lines")).select("split", "value")
+    assert list(map(tuple, stored.orderBy("value").collect())) == list(map(tuple, lines.collect()))

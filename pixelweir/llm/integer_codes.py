@@ -6,6 +6,8 @@ import numpy as np
 
 _HEADER = np.dtype([("length", "<i8"), ("width", "<i8"), ("n_upper_bytes", "<i8")])
 _N_CODES = 256
+# Few enough values for the arrays derived from them to stay in the processor's cache.
+VALUES_AT_ONCE = 1 << 14
 
 
 class EliasFano:
@@ -38,24 +40,33 @@ class EliasFano:
         return self._length
 
     def at(self, indices: np.ndarray) -> np.ndarray:
-        return (self._ones[indices] - indices) << self._width | self._low(indices)
-
-    def successors(self, targets: np.ndarray) -> np.ndarray:
-        """The index of the first value that is not below each target, or the length if there is none."""
-        high = np.minimum(targets >> self._width, len(self._zeros) - 1)
-        starts = np.where(high > 0, self._zeros[high - 1] - high + 1, 0)
-        ends = self._zeros[high] - high
-        wanted = targets & ((1 << self._width) - 1)
-        searching = np.flatnonzero(starts < ends)
+        return (self._ones.take(indices) - indices) << self._width | self._low(indices)
+
+    def successors(self, targets: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The index of the first value that is not below each target, or the length if there is none.
+
+        ``within`` holds a lowest and a highest result for each target, which shortens the search.
+        """
+        high = np.minimum(targets >> self._width, len(self._run_starts) - 2)
+        places, ends = self._run_starts.take(high), self._run_starts[1:].take(high)
+        if within is not None:
+            places, ends = (np.minimum(np.maximum(bound, within[0]), within[1]) for bound in (places, ends))
+        searching = np.flatnonzero(places < ends)
+        starts, wanted = places.take(searching), targets.take(searching) & ((1 << self._width) - 1)
+        sizes = ends.take(searching) - starts
         while len(searching):
-            middle = (starts[searching] + ends[searching]) >> 1
-            below = self._low(middle) < wanted[searching]
-            starts[searching[below]] = middle[below] + 1
-            ends[searching[~below]] = middle[~below]
-            searching = searching[starts[searching] < ends[searching]]
-        return starts
-
-    def _low(self, indices: np.ndarray) -> np.ndarray:
+            half = sizes >> 1
+            below = self._low(starts + half) < wanted
+            starts += (half + 1) * below
+            sizes = (sizes - below) >> 1
+            places[searching] = starts
+            left = np.flatnonzero(sizes > 0)
+            searching, starts, sizes, wanted = (values.take(left) for values in (searching, starts, sizes, wanted))
+        return places
+
+    def _low(self, indices: np.ndarray) -> np.ndarray | int:
+        if not self._width:
+            return 0
         first_bits = indices * self._width
         return self._lower[first_bits >> 3] >> (first_bits & 7) & ((1 << self._width) - 1)
 
@@ -65,8 +76,10 @@ class EliasFano:
         return np.flatnonzero(np.unpackbits(self._upper).view(bool))
 
     @cached_property
-    def _zeros(self) -> np.ndarray:
-        return np.flatnonzero(np.unpackbits(~self._upper).view(bool))
+    def _run_starts(self) -> np.ndarray:
+        """For each upper part, the number of values that have a smaller one."""
+        zeros = np.flatnonzero(np.unpackbits(~self._upper).view(bool))
+        return np.append(0, zeros - np.arange(len(zeros)))
 
 
 class Quantised:
@@ -84,29 +97,40 @@ class Quantised:
         return means.astype("<f4").tobytes() + codes.tobytes()
 
     def at(self, indices: np.ndarray) -> np.ndarray:
-        return self._means[self._codes[indices]]
+        return self._means.take(self._codes.take(indices))
 
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unsigned 32-bit values in seven bits per byte, and the number of bytes that each takes."""
+    parts = np.split(values.astype("<u4", copy=False), range(VALUES_AT_ONCE, len(values), VALUES_AT_ONCE))
+    digits, sizes = zip(*map(_some_varints, parts))
+    return np.concatenate(digits), np.concatenate(sizes)
+
+
+def _some_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = 1 + sum((values >= 1 << shift).view(np.uint8) for shift in (7, 14, 21, 28))
-    width = int(sizes.max(initial=1))
-    digits, used = np.empty((len(values), width), np.uint8), np.empty((len(values), width), bool)
-    for place in range(width):
-        digits[:, place] = (values >> 7 * place).astype(np.uint8) & 127 | (sizes > place + 1).view(np.uint8) << 7
-        used[:, place] = sizes > place
-    return np.compress(used.ravel(), digits.ravel()), sizes
+    words = values.astype("<u8" if sizes.max(initial=1) > 4 else "<u4")
+    # Doubling all bits from a byte's highest on frees that bit.
+    for bit in (7, 15, 23, 31):
+        words += words >> bit << bit
+    flags = (np.left_shift(1, 8 * (sizes - 1), dtype=words.dtype) - 1) & 0x80808080
+    return (words | flags).view(np.uint8).compress((flags << 1 | 1).view(bool)), sizes
 
 
 def from_varints(data: bytes) -> np.ndarray:
     digits = np.frombuffer(data, np.uint8)
-    places = np.flatnonzero(digits < 128)
-    values = digits[places].astype(np.uint32)
-    # Before the first value lies, by wrapping around, the last byte, which continues nothing.
-    longer = np.flatnonzero(digits[places - 1] >= 128)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | digits[places] & 127
-        more = digits[places - 1] >= 128
-        longer, places = longer[more], places[more] - 1
+    bounds = np.flatnonzero(np.append(True, digits < 128))
+    digits = np.append(digits, np.zeros(3, np.uint8))
+    values = np.empty(len(bounds) - 1, np.uint32)
+    for first in range(0, len(values), VALUES_AT_ONCE):
+        starts = bounds[:-1][first : first + VALUES_AT_ONCE]
+        # The four bytes from each value's start, without those that follow its last one.
+        words = np.ndarray(starts[-1] - starts[0] + 1, "<u4", digits, starts[0], 1).take(starts - starts[0])
+        stops = ~words & 0x80808080
+        words &= (stops ^ (stops - 1)) & 0x7F7F7F7F
+        words -= (words & 0x7F007F00) >> 1
+        words = words & 0x3FFF | words >> 16 << 14
+        longer = np.flatnonzero(stops == 0)
+        words[longer] |= digits[starts[longer] + 4].astype(np.uint32) << 28
+        values[first : first + VALUES_AT_ONCE] = words
     return values

@@ -14,19 +14,23 @@ share of a text's log probability, from a shard that holds just the n-grams endi
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from pixelweir.llm.integer_codes import EliasFano, Quantised
+from pixelweir.llm.integer_codes import VALUES_AT_ONCE, EliasFano, Quantised
 from pixelweir.llm.token_blocks import UNKNOWN, Unigrams
 from pixelweir.storage import task_file_system
 
 # By Heaps' law, the distinct successors of a word grow with about this power of its count, and so does its prior.
 _HEAPS_EXPONENT = 0.75
 _STRENGTH_PER_SUCCESSOR = 4.0
+# Lookups are sorted for speed alone. Rarer tokens stay in any order, so that one sort does for a pair of tokens.
+_LAST_SORTED_TOKEN = (1 << 21) - 1
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,9 @@ class _Level(NamedTuple):
         """
         starts, ends = self.pointers.at(parents), self.pointers.at(parents + 1)
         targets = self.tokens.at(starts) + tokens
-        places = self.tokens.successors(targets)
-        found = np.flatnonzero((starts < places) & (places <= ends))
-        found = found[self.tokens.at(places[found]) == targets[found]]
-        return found, places[found] - 1
+        places = self.tokens.successors(targets, within=(starts + 1, ends))
+        found = np.flatnonzero((starts < places) & (self.tokens.at(places) == targets))
+        return found, places.take(found) - 1
 
 
 class NgramTrie:
@@ -83,26 +86,34 @@ class NgramTrie:
 
     def log10_shares(self, paths: np.ndarray) -> np.ndarray:
         """For each path, the log probability at its deepest node plus the back-off that the next token owes."""
-        pairs, pair_of = np.unique(paths[:, 0].astype(np.uint64) << 32 | paths[:, 1], return_inverse=True)
-        previous, tokens = (pairs >> 32).astype(np.uint32), pairs.astype(np.uint32)
-        probabilities = np.log10(self._smoothing.bigram(previous, tokens, 0))[pair_of]
-        if not self._levels:
-            return probabilities
-
-        known, nodes = self._levels[0].children(np.zeros(len(pairs), np.int64), previous)
-        found, nodes = self._levels[1].children(nodes, tokens[known])
-        pair_nodes = np.full(len(pairs), -1)
-        pair_nodes[known[found]] = nodes
-        rows = np.flatnonzero(pair_nodes[pair_of] >= 0)
-        nodes, backoffs = pair_nodes[pair_of[rows]], np.zeros(len(paths))
-        for depth, level in enumerate(self._levels[1:], 1):
-            if depth > 1:
-                found, nodes = level.children(nodes, paths[rows, depth])
-                rows = rows[found]
-            probabilities[rows] = level.probabilities.at(nodes)
-            if depth + 1 < len(self._levels):
+        pairs = np.stack([np.minimum(column, _LAST_SORTED_TOKEN) for column in paths.T[:2]]).T
+        order, shares = _sorted_order(pairs), np.empty(len(paths))
+        for start in range(0, len(paths), VALUES_AT_ONCE):
+            some = order[start : start + VALUES_AT_ONCE]
+            shares[some] = self._descend(*paths.take(some, axis=0).T.copy())
+        return shares
+
+    def _descend(self, previous: np.ndarray, tokens: np.ndarray, *earlier: np.ndarray) -> np.ndarray:
+        """Neighbouring paths that begin alike share their lookups, and sorted ones read each level front to back."""
+        probabilities, backoffs = np.full(len(tokens), np.nan), np.zeros(len(tokens))
+        rows, nodes = np.arange(len(tokens)), np.zeros(len(tokens), np.int64)
+        for depth, (level, column) in enumerate(zip(self._levels, (previous, tokens, *earlier))):
+            column = column.take(rows)
+            is_new = _differs_from_previous(nodes) | _differs_from_previous(column)
+            firsts = np.flatnonzero(is_new)
+            found, children = level.children(nodes.take(firsts), column.take(firsts))
+            nodes = np.full(len(firsts), -1)
+            nodes[found] = children
+            nodes = nodes.take(is_new.cumsum() - 1)
+            going_on = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows.take(going_on), nodes.take(going_on)
+            if depth:
+                probabilities[rows] = level.probabilities.at(nodes)
+            if 0 < depth < len(self._levels) - 1:
                 backoffs[rows] = level.backoffs.at(nodes)
-        return probabilities + backoffs * (paths[:, 1] != self._smoothing.unigrams.end_id)
+        unseen = np.flatnonzero(np.isnan(probabilities))
+        probabilities[unseen] = np.log10(self._smoothing.bigram(previous[unseen], tokens[unseen], 0))
+        return probabilities + backoffs * (tokens != self._smoothing.unigrams.end_id)
 
 
 def ngram_paths(tokens: np.ndarray, lengths: np.ndarray, order: int, end_id: int) -> np.ndarray:
@@ -119,13 +130,11 @@ def ngram_paths(tokens: np.ndarray, lengths: np.ndarray, order: int, end_id: int
 
 def merge_counts(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct paths in sorted order, with their summed counts."""
-    ranks, rows = paths[:, 0].astype(np.uint64), np.arange(len(paths))
-    for column in paths.T[1:]:
-        keys = ranks << 32 | column[rows]
-        order = np.argsort(keys)
-        rows, is_new = rows[order], _differs_from_previous(keys[order])
-        ranks = np.cumsum(is_new, dtype=np.uint64)
-    return paths[rows[is_new]], np.add.reduceat(counts[rows], np.flatnonzero(is_new))
+    order = _sorted_order(paths)
+    paths = paths.take(order, axis=0)
+    firsts = np.flatnonzero(reduce(np.logical_or, map(_differs_from_previous, paths.T)))
+    running = np.append(0, counts.take(order).cumsum(dtype=np.int64))
+    return paths.take(firsts, axis=0), np.diff(running.take(firsts), append=running[-1]).astype(counts.dtype)
 
 
 def write_trie(folder: str, paths: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> str:
@@ -135,12 +144,14 @@ def write_trie(folder: str, paths: np.ndarray, counts: np.ndarray, smoothing: Sm
     masses = normalisers = np.empty(0)
     for depth in range(paths.shape[1]):
         goes_on = paths[:, depth] != UNKNOWN
-        is_new = (is_new | _differs_from_previous(paths[:, depth]))[goes_on]
-        paths, counts, parents = paths[goes_on], counts[goes_on], parents[goes_on]
+        is_new |= _differs_from_previous(paths[:, depth])
+        if not goes_on.all():
+            kept = np.flatnonzero(goes_on)
+            paths, counts, parents, is_new = (values.take(kept, axis=0) for values in (paths, counts, parents, is_new))
         firsts = np.flatnonzero(is_new)
-        above, tokens, totals = parents[firsts], paths[firsts, depth], np.add.reduceat(counts, firsts)
+        above, tokens, totals = parents[firsts], paths[:, depth][firsts], np.add.reduceat(counts, firsts)
         if depth == 1:
-            masses = smoothing.bigram(paths[firsts, 0], tokens, totals)
+            masses = smoothing.bigram(paths[:, 0][firsts], tokens, totals)
             normalisers = 1 + totals * smoothing.weight(3)
         elif depth > 1:
             masses = masses[above] + totals * smoothing.weight(depth + 1)
@@ -166,6 +177,28 @@ def write_trie(folder: str, paths: np.ndarray, counts: np.ndarray, smoothing: Sm
     return name
 
 
+def _sorted_order(paths: np.ndarray) -> np.ndarray:
+    """The order of the rows by their first column, then their second, and so on.
+
+    Sorting numbers is several times faster than finding their order. So the bits of a row are cut into digits that
+    leave room for its position, and those numbers are sorted, from the last digit to the first.
+    """
+    place_bits, width = len(paths).bit_length(), int(paths.max(initial=1)).bit_length()
+    places, order = np.arange(len(paths), dtype=np.uint64), None
+    for lowest in range(0, width * paths.shape[1], 64 - place_bits):
+        keys = np.zeros(len(paths), np.uint64)
+        for shift, column in zip(count(-lowest, width), paths.T[::-1]):
+            if -width < shift < 64 - place_bits:
+                keys |= np.left_shift(column, shift, dtype=np.uint64) if shift > 0 else column >> -shift
+        keys = keys if order is None else keys.take(order)
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return order
+
+
 def _differs_from_previous(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]

@@ -74,3 +74,29 @@ def test_a_split_leaves_the_least_impurity_of_all_candidates(n_bins):
     grown = splitter.grow(Node(0), rows, keys, classes)
     assert len(candidates) == 3 and 340 < len(bootstrap) < 460
     assert impurity(grown["features"][0], grown["cuts"][0]) == pytest.approx(least)
+
+
+def padded_rows(n_bins: int = 16) -> tuple[np.ndarray, Rows, np.ndarray, np.ndarray]:
+    """Bins of 900 features, of which most rows fill only the first tenth; as ``Rows``; their keys and classes."""
+    random = np.random.default_rng(0)
+    lengths = np.where(np.arange(2000) % 50, 90, 900)
+    bins = random.integers(0, n_bins, (2000, 901), np.min_scalar_type(n_bins - 1)) * (np.arange(901) < lengths[:, None])
+    rows = Rows.of(pa.array([row[: length + 1].tobytes() for row, length in zip(bins, lengths)]), n_bins)
+    return bins, rows, random.integers(0, 2**62, 2000), random.integers(0, 3, 2000)
+
+
+def test_padding_is_not_counted_and_leaves_the_tree_as_it_is(monkeypatch):
+    (bins, rows, keys, classes), counted, histograms = padded_rows(), [], Splitter.histograms
+
+    def counting(splitter, some_bins, *others):
+        counted[-1] += some_bins.size
+        return histograms(splitter, some_bins, *others)
+
+    def grown(stored: Rows) -> dict:
+        counted.append(0)
+        return Splitter(900, 3, 16, 30, 1, 42).grow(Node(0), stored, keys, classes)
+
+    monkeypatch.setattr(Splitter, "histograms", counting)
+    monkeypatch.setattr("pixelweir.ml.splits._VALUES_AT_ONCE", 1000)
+    np.testing.assert_equal(grown(rows), grown(Rows.of(pa.array([row.tobytes() for row in bins]), 16)))
+    assert counted[0] < counted[1] / 2

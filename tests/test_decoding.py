@@ -163,3 +163,8 @@ def test_stored_files_are_readable_exactly_if_they_are_complete(spark, data_dir)
 def test_the_jar_was_built_from_the_current_source():
     with zipfile.ZipFile(DECODER_JAR) as jar:
         assert jar.read("DecodeImage.java") == DECODER_JAR.with_name("DecodeImage.java").read_bytes()
+
+
+def test_the_jar_holds_the_current_line_decoder():
+    with zipfile.ZipFile(DECODER_JAR) as jar:
+        assert jar.read("DecodeLine.java") == DECODER_JAR.with_name("DecodeLine.java").read_bytes()

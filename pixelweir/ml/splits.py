@@ -21,6 +21,7 @@ _VALUES_AT_ONCE = 50_000
 _FEWEST_CANDIDATES_AT_ONCE = 9
 # Putting rows aside copies the others, which pays once less than this share of them is left.
 _FEW_ENOUGH_TO_COPY = 0.9
+_LEVELS_AT_ONCE = 6
 _LEAST_GAIN = 1e-9
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)]) * 2.0**64
 
@@ -218,11 +219,16 @@ def add_votes(
 ) -> None:
     """Add a branch's votes to the ``totals`` of the rows that reach it."""
     rows, is_split = rows.along(path.reshape(-1, 3).tolist()), features >= 0
-    left_child, leaf_no = 2 * is_split.cumsum() - 1, (~is_split).cumsum() - 1
+    # A leaf is its own left child and no bin is above its cut, so rows can wait there until they are put aside.
+    n_splits = is_split.cumsum()
+    left_child = np.where(is_split, 2 * n_splits - 1, np.arange(len(features)))
+    features, cuts = np.maximum(features, 0, dtype=np.intp), cuts.astype(rows.bins.dtype)
     reached, ends, at = rows.places, np.empty(len(totals), np.intp), np.zeros(len(rows.places), np.intp)
     while len(at):
-        if not (goes_on := is_split[at]).all():
-            ends[rows.places] = at
-            rows, at = rows.only(goes_on), at[goes_on]
-        at = left_child[at] + (rows.at(features[at]) > cuts[at])
-    totals[reached] += votes.reshape(-1, totals.shape[1]).take(leaf_no[ends[reached]], axis=0)
+        for _ in range(_LEVELS_AT_ONCE):
+            at = left_child.take(at) + (rows.at(features.take(at)) > cuts.take(at))
+        ends[rows.places], goes_on = at, is_split.take(at)
+        rows, at = rows.only(goes_on), at.compress(goes_on)
+    ends = ends.take(reached)
+    won = votes.reshape(-1, totals.shape[1]).take(ends - n_splits.take(ends), axis=0)
+    totals[reached if len(reached) < len(totals) else slice(None)] += won

@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from pixelweir.ml.branches import StoredTrees
 from pixelweir.ml.forest import Forest
-from pixelweir.ml.splits import Node, Rows, Splitter
+from pixelweir.ml.splits import Node, Rows, Splitter, add_votes
 from pixelweir.ml.stages import predict
 from pixelweir.sinks.models import ModelStore
 
@@ -100,3 +100,20 @@ def test_padding_is_not_counted_and_leaves_the_tree_as_it_is(monkeypatch):
     monkeypatch.setattr("pixelweir.ml.splits._VALUES_AT_ONCE", 1000)
     np.testing.assert_equal(grown(rows), grown(Rows.of(pa.array([row.tobytes() for row in bins]), 16)))
     assert counted[0] < counted[1] / 2
+
+
+@pytest.mark.parametrize("n_bins", [16, 256, 300])
+def test_votes_are_those_of_a_plain_walk_without_copying_the_rows_at_every_level(monkeypatch, n_bins):
+    (bins, rows, keys, classes), copies, only = padded_rows(n_bins), [], Rows.only
+    tree = Splitter(90, 3, n_bins, 30, 1, 42).grow(Node(0), rows, keys, classes)
+    n_splits, totals = (tree["features"] >= 0).cumsum(), np.ones((len(bins), 3), np.int64)
+
+    def walk(row: np.ndarray, at: int = 0) -> np.ndarray:
+        while tree["features"][at] >= 0:
+            at = 2 * n_splits[at] - 1 + (row[tree["features"][at]] > tree["cuts"][at])
+        return tree["votes"].reshape(-1, 3)[at - n_splits[at]]
+
+    monkeypatch.setattr(Rows, "only", lambda some, wanted: copies.append(len(wanted)) or only(some, wanted))
+    add_votes(totals, rows, **tree)
+    np.testing.assert_array_equal(totals - 1, [walk(row) for row in bins])
+    assert len(copies) <= 5

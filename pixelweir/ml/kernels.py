@@ -33,8 +33,12 @@ class Kernel:
             distances *= -self.gamma
             return np.exp(distances, out=distances)
         if self.name == "poly":
-            return (self.gamma * products) ** self.degree
-        return np.tanh(self.gamma * products) if self.name == "sigmoid" else products
+            products *= self.gamma
+            products **= self.degree
+        elif self.name == "sigmoid":
+            products *= self.gamma
+            np.tanh(products, out=products)
+        return products
 
 
 def gamma_scale(vectors: DataFrame, keys: list[str]) -> DataFrame:

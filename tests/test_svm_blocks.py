@@ -1,10 +1,13 @@
 """The SVM works through its rows in blocks, whatever the session's batch size."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from pixelweir.ml import hinge
 from pixelweir.ml.hinge import fit_pairs
+from pixelweir.ml.kernels import Kernel
 from pixelweir.session import overriding
 
 
@@ -36,3 +39,19 @@ def test_refining_passes_read_few_blocks_in_few_tasks_and_reach_the_optimum(spar
     refined = fit_pairs(overlapping.repartition(cores + 2), {0: 3000, 1: 3000}, 1.0, start_rows=500)
     assert shapes == [(2 * (cores + 2), cores)]
     np.testing.assert_allclose(refined, at_once, atol=0.1)
+
+
+def with_peak_bytes(function, *arguments) -> tuple:
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("name, plain", [("poly", lambda products: products**3), ("sigmoid", np.tanh)])
+def test_a_kernel_of_dot_products_takes_one_matrix(name, plain):
+    rows = np.random.default_rng(0).random((1000, 8))
+    kernels, peak = with_peak_bytes(Kernel(name, 0.3).between, rows, rows[:500])
+    np.testing.assert_array_equal(kernels, plain(0.3 * (rows @ rows[:500].T)))
+    assert peak < 1.1 * kernels.nbytes

@@ -55,3 +55,10 @@ def test_a_kernel_of_dot_products_takes_one_matrix(name, plain):
     kernels, peak = with_peak_bytes(Kernel(name, 0.3).between, rows, rows[:500])
     np.testing.assert_array_equal(kernels, plain(0.3 * (rows @ rows[:500].T)))
     assert peak < 1.1 * kernels.nbytes
+
+
+def test_the_radial_kernel_takes_two_matrices():
+    rows = np.random.default_rng(0).random((1000, 8))
+    kernels, peak = with_peak_bytes(Kernel("rbf", 0.3).between, rows, rows[:500])
+    np.testing.assert_allclose(kernels, np.exp(-0.3 * np.square(rows[:, None] - rows[:500]).sum(axis=2)))
+    assert peak < 2.1 * kernels.nbytes

@@ -3,8 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pixelweir.functions.arrays import to_lists
 from pixelweir.ml import hinge
 from pixelweir.ml.hinge import fit_pairs
 from pixelweir.ml.kernels import Kernel
@@ -62,3 +64,11 @@ def test_the_radial_kernel_takes_two_matrices():
     kernels, peak = with_peak_bytes(Kernel("rbf", 0.3).between, rows, rows[:500])
     np.testing.assert_allclose(kernels, np.exp(-0.3 * np.square(rows[:, None] - rows[:500]).sum(axis=2)))
     assert peak < 2.1 * kernels.nbytes
+
+
+def test_a_pair_holds_its_drawn_rows_once():
+    columns = {"pair_no": [0] * 1000, "label": [0, 1] * 500, "copies": [1] * 1000}
+    batches = (pa.record_batch(columns | {"features": to_lists(np.ones((1000, 100)))}) for _ in range(30))
+    (_, signed, copies), peak = with_peak_bytes(hinge._signed_draw, batches, np.asarray, [(0, 1)])
+    assert signed.sum(axis=1).tolist() == [101, -101] * 15_000 and copies.sum() == 30_000
+    assert peak < 1.4 * signed.nbytes

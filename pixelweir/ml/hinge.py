@@ -144,7 +144,7 @@ def _solve_in_tasks(drawn: DataFrame, labels: list[int], c: float, feature_map:
         def try_step(weights: np.ndarray, steps: np.ndarray, width: float) -> np.ndarray:
             return newton.losses_along(signed, weights[0], steps[0], width, copies)[None]
 
-        solution = newton.minimize(np.zeros((1, signed.shape[1])), c, newton.BAND_WIDTHS, find_step, try_step)
+        solution = newton.minimize_closely(np.zeros((1, signed.shape[1])), c, newton.BAND_WIDTHS, find_step, try_step)
         objective = newton.penalty(solution[0]) + c * newton.final_loss(signed, solution[0], copies)
         yield _pair_row(pair_no, np.append(solution[0], objective))
 

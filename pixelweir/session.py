@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -27,6 +28,9 @@ _NEW_SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_held: list[DataFrame] = []
+_holding = Lock()
+
 
 def session_builder(app_name: str = "pixelweir") -> SparkSession.Builder:
     """A builder with the settings that suit rows of images. The library also runs on any other session."""
@@ -51,12 +55,20 @@ def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
-    """Keep ``rows`` while the block runs. The lineage stays, so a lost executor only costs a recomputation."""
-    rows.persist(level)
+    """Keep ``rows`` while the block runs. The lineage stays, so a lost executor only costs a recomputation.
+
+    Spark keeps equal plans only once, so their rows stay until the last block that uses them has ended.
+    """
+    with _holding:
+        rows.persist(level)
+        _held.append(rows)
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _holding:
+            _held.remove(rows)
+            if not any(map(rows.sameSemantics, _held)):
+                rows.unpersist()
 
 
 def concurrently(

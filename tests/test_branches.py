@@ -117,3 +117,21 @@ def test_votes_are_those_of_a_plain_walk_without_copying_the_rows_at_every_level
     add_votes(totals, rows, **tree)
     np.testing.assert_array_equal(totals - 1, [walk(row) for row in bins])
     assert len(copies) <= 5
+
+
+@pytest.mark.parametrize("n_bins", [16, 300])
+def test_a_pass_over_a_large_node_skips_padding_and_gives_the_plain_sums(monkeypatch, n_bins):
+    (bins, rows, keys, classes), read, at_each = padded_rows(n_bins), [], Rows.at_each
+    splitter, weights, sizes = Splitter(900, 3, n_bins, 30, 1, 42), keys % 3 + 1.0, keys % 100 + 1.0
+    candidates, plain = splitter.candidates(0, np.array([1])), np.zeros((n_bins, 4, 30, 1))
+    for at, (feature,) in enumerate(candidates):
+        np.add.at(plain, (bins[:, feature], classes, at, 0), weights)
+        np.add.at(plain, (bins[:, feature], 3, at, 0), sizes)
+
+    def counting(some: Rows, features: np.ndarray) -> np.ndarray:
+        read.append(len(some.places) * len(features))
+        return at_each(some, features)
+
+    monkeypatch.setattr(Rows, "at_each", counting)
+    np.testing.assert_array_equal(splitter.sums_by_bin(candidates, rows, classes, weights, sizes), plain)
+    assert sum(read) < len(bins) * len(candidates) / 2

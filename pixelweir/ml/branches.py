@@ -153,10 +153,12 @@ def _grown(binned: DataFrame, splitter: Splitter, bundles: list[list[Node]], tas
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, keys, _ = _columns(batch, splitter)
+            whole = _packed(batch) if max(map(len, bundles)) > 1 else None
             for bundle_no, (node, *others) in enumerate(bundles):
                 own = batch if others else batch.take(splitter.drawn(node, rows, keys)[0].places)
                 if len(own):
-                    yield pa.record_batch({"bundle_no": np.int32([bundle_no]), "block": [_packed(own)]})
+                    block = whole if others else _packed(own)
+                    yield pa.record_batch({"bundle_no": np.int32([bundle_no]), "block": [block]})
 
     def grow_bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, options = [], pa.ipc.IpcReadOptions(use_threads=False)

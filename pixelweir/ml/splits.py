@@ -104,18 +104,19 @@ class Splitter:
             chosen[at, (chosen[:at] == chosen[at]).any(axis=0)] = self.n_features - count + at
         return chosen
 
+    def first_slots(self, classes: np.ndarray, node_of: np.ndarray | int = 0) -> np.ndarray:
+        """Where the bins of each row's node and class begin in a histogram. That is the same for all candidates."""
+        return (node_of * self.n_classes + classes) * np.intp(self.n_bins)
+
     def histograms(
-        self, bins: np.ndarray, classes: np.ndarray | int, weights: np.ndarray, node_of: np.ndarray | int = 0
+        self, bins: np.ndarray, first_slots: np.ndarray | int, weights: np.ndarray, n_nodes: int = 1
     ) -> np.ndarray:
         """The rows' weights by (bin, class, candidate, node), from their bins by (candidate, row)."""
-        n_nodes = np.max(node_of) + 1
-        plane = len(bins) * n_nodes
-        slots = np.multiply(bins, self.n_classes * plane, dtype=np.intp)
-        slots += classes * plane + node_of
-        slots[1:] += np.arange(n_nodes, plane, n_nodes)[:, None]
-        weights = np.broadcast_to(weights, bins.shape).ravel()
-        sums = np.bincount(slots.ravel(), weights, self.n_bins * self.n_classes * plane)
-        return sums.reshape(self.n_bins, self.n_classes, len(bins), n_nodes)
+        sums, slots = np.empty((self.n_bins, self.n_classes, len(bins), n_nodes)), np.empty(len(weights), np.intp)
+        for at, own in enumerate(bins):
+            counted = np.bincount(np.add(first_slots, own, out=slots), weights, sums[:, :, at].size)
+            sums[:, :, at] = counted.reshape(n_nodes, self.n_classes, self.n_bins).T
+        return sums
 
     def sums_by_bin(
         self, candidates: np.ndarray, rows: Rows, classes: np.ndarray, weights: np.ndarray, sizes: np.ndarray
@@ -130,7 +131,7 @@ class Splitter:
             if reaches.mean() < _FEW_ENOUGH_TO_COPY:
                 rows, classes, weights, sizes = rows.only(reaches), classes[reaches], weights[reaches], sizes[reaches]
             bins = rows.at_each(candidates[some])
-            sums[:, :-1, some] = self.histograms(bins, classes, weights)
+            sums[:, :-1, some] = self.histograms(bins, self.first_slots(classes), weights)
             sums[:, -1:, some] = self.histograms(bins, 0, sizes)[:, :1]
         sums[0] = totals[:, None, None] - sums[1:].sum(axis=0)
         return sums
@@ -202,6 +203,9 @@ class Splitter:
         ascending = np.take_along_axis(candidates, order, axis=0)
         gains, cuts = np.zeros(order.shape), np.zeros(order.shape, np.intp)
         at_once = max(_FEWEST_CANDIDATES_AT_ONCE, _VALUES_AT_ONCE // max(len(weights), counts.size * self.n_bins))
+        if np.mean(rows.starts + ascending[-1].take(node_of) < rows.ends) >= _FEW_ENOUGH_TO_COPY:
+            # No rows would be put aside, so each is fetched once for all its candidates.
+            at_once = len(order)
         for first in range(0, len(order), at_once):
             features, places = (values[first : first + at_once] for values in (ascending, order))
             reaches = rows.starts + features[0, nodes].take(node_of) < rows.ends
@@ -212,9 +216,9 @@ class Splitter:
                 has_rows = np.bincount(node_of := node_of[reaches], minlength=len(nodes)) > 0
                 node_of, nodes = (has_rows.cumsum() - 1).take(node_of), nodes[has_rows]
             bins, totals = rows.at_each(features[:, nodes], node_of), counts[nodes].T[:, None]
-            step = max(1, _VALUES_AT_ONCE // max(len(weights), totals.size * self.n_bins))
+            slots, step = self.first_slots(classes, node_of), max(1, _VALUES_AT_ONCE // (totals.size * self.n_bins))
             for some in (slice(start, start + step) for start in range(0, len(bins), step)):
-                histograms = self.histograms(bins[some], classes, weights, node_of)
+                histograms = self.histograms(bins[some], slots, weights, len(nodes))
                 histograms[0] = totals - histograms[1:].sum(axis=0)
                 tried = places[some, nodes], nodes
                 gains[tried], cuts[tried] = self.best_cuts(histograms)

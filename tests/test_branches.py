@@ -135,3 +135,13 @@ def test_a_pass_over_a_large_node_skips_padding_and_gives_the_plain_sums(monkeyp
     monkeypatch.setattr(Rows, "at_each", counting)
     np.testing.assert_array_equal(splitter.sums_by_bin(candidates, rows, classes, weights, sizes), plain)
     assert sum(read) < len(bins) * len(candidates) / 2
+
+
+def test_rows_without_padding_are_fetched_once_per_level(monkeypatch):
+    (_, rows, keys, classes), fetches, at_each = padded_rows(), [], Rows.at_each
+    splitter = Splitter(90, 3, 16, 4, 1, 42)
+    tree = splitter.grow(Node(0), rows, keys, classes)
+    monkeypatch.setattr("pixelweir.ml.splits._VALUES_AT_ONCE", 1000)
+    monkeypatch.setattr(Rows, "at_each", lambda *arguments: fetches.append(len(arguments[1])) or at_each(*arguments))
+    np.testing.assert_equal(splitter.grow(Node(0), rows, keys, classes), tree)
+    assert fetches == [10] * 4

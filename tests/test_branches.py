@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from pixelweir.ml.branches import StoredTrees
 from pixelweir.ml.forest import Forest
-from pixelweir.ml.splits import Node, Rows, Splitter, add_votes
+from pixelweir.ml.splits import Node, Rows, Splitter, add_votes, winners
 from pixelweir.ml.stages import predict
 from pixelweir.sinks.models import ModelStore
 
@@ -145,3 +145,22 @@ def test_rows_without_padding_are_fetched_once_per_level(monkeypatch):
     monkeypatch.setattr(Rows, "at_each", lambda *arguments: fetches.append(len(arguments[1])) or at_each(*arguments))
     np.testing.assert_equal(splitter.grow(Node(0), rows, keys, classes), tree)
     assert fetches == [10] * 4
+
+
+@pytest.mark.parametrize("n_classes", [1, 3])
+def test_a_vote_ends_once_it_is_decided_and_has_the_same_winner(monkeypatch, n_classes):
+    (_, rows, keys, classes), voters = padded_rows(), []
+    splitter, classes = Splitter(90, n_classes, 16, 30, 1, 42), classes * (keys % 4 == 0) % n_classes
+    trees = [tuple(splitter.grow(Node(tree), rows, keys, classes).values()) for tree in range(40)]
+    totals = np.zeros((len(keys), n_classes), np.int64)
+    for tree in trees:
+        add_votes(totals, rows, *tree)
+
+    def counting(sums: np.ndarray, some: Rows, *tree) -> None:
+        voters.append(len(some.places))
+        add_votes(sums, some, *tree)
+
+    np.testing.assert_array_equal(winners(rows, trees, n_classes, None), totals.argmax(axis=1))
+    monkeypatch.setattr("pixelweir.ml.splits.add_votes", counting)
+    np.testing.assert_array_equal(winners(rows, trees, n_classes, len(trees)), totals.argmax(axis=1))
+    assert sum(voters) < 0.8 * len(trees) * len(keys)

@@ -18,6 +18,7 @@ _STEP_SIZES = np.append(0, 2 ** -np.arange(0, 20, 0.5))
 _MAX_STEPS_PER_BAND = 1000
 _INTERCEPT_DAMPING = 1e-2
 _ROWS_PER_COPY = 2048
+_MARGINS_AT_ONCE = 16_384
 
 
 def minimize(
@@ -120,7 +121,9 @@ def losses_along(
     signed: np.ndarray, weights: np.ndarray, step: np.ndarray, width: float, copies: np.ndarray | float = 1.0
 ) -> np.ndarray:
     """The smoothed loss without the step, and then for ever smaller fractions of it."""
-    return _smoothed_loss(signed @ weights + _STEP_SIZES[:, None] * (signed @ step), width, copies)
+    margins, changes, at_once = signed @ weights, signed @ step, max(1, _MARGINS_AT_ONCE // max(len(signed), 1))
+    sizes = (_STEP_SIZES[first : first + at_once, None] for first in range(0, len(_STEP_SIZES), at_once))
+    return np.concatenate([_smoothed_loss(margins + some * changes, width, copies) for some in sizes])
 
 
 def final_loss(signed: np.ndarray, weights: np.ndarray, copies: np.ndarray | float = 1.0) -> float:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pixelweir.functions.arrays import to_lists
-from pixelweir.ml import hinge
+from pixelweir.ml import hinge, newton
 from pixelweir.ml.hinge import fit_pairs
 from pixelweir.ml.kernels import Kernel
 from pixelweir.session import overriding
@@ -72,3 +72,12 @@ def test_a_pair_holds_its_drawn_rows_once():
     (_, signed, copies), peak = with_peak_bytes(hinge._signed_draw, batches, np.asarray, [(0, 1)])
     assert signed.sum(axis=1).tolist() == [101, -101] * 15_000 and copies.sum() == 30_000
     assert peak < 1.4 * signed.nbytes
+
+
+def test_step_sizes_are_tried_without_holding_the_margins_of_all():
+    random = np.random.default_rng(0)
+    signed, (weights, step), copies = random.standard_normal((30_000, 4)), random.random((2, 4)), random.random(30_000)
+    losses, peak = with_peak_bytes(newton.losses_along, signed, weights, step, newton.BAND_WIDTHS[-1], copies)
+    plain = [newton.final_loss(signed, weights + size * step, copies) for size in newton._STEP_SIZES]
+    np.testing.assert_allclose(losses, plain, rtol=1e-12)
+    assert peak < 10 * copies.nbytes

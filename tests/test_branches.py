@@ -1,11 +1,13 @@
 """Forests that are too large for memory, and are grown as a table of branches."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from pixelweir.ml.branches import StoredTrees
+from pixelweir.ml.branches import StoredTrees, _joined_columns
 from pixelweir.ml.forest import Forest
 from pixelweir.ml.splits import Node, Rows, Splitter, add_votes, winners
 from pixelweir.ml.stages import predict
@@ -164,3 +166,21 @@ def test_a_vote_ends_once_it_is_decided_and_has_the_same_winner(monkeypatch, n_c
     monkeypatch.setattr("pixelweir.ml.splits.add_votes", counting)
     np.testing.assert_array_equal(winners(rows, trees, n_classes, len(trees)), totals.argmax(axis=1))
     assert sum(voters) < 0.8 * len(trees) * len(keys)
+
+
+@pytest.mark.parametrize("n_bins", [16, 300])
+def test_a_task_holds_the_rows_of_its_branch_once(n_bins):
+    bins, _, keys, classes = padded_rows(n_bins)
+    blocks = (
+        pa.record_batch({"key": keys[some], "class_no": classes[some], "bins": [row.tobytes() for row in bins[some]]})
+        for some in np.split(np.arange(len(bins)), 50)
+    )
+    tracemalloc.start()
+    try:
+        rows, *others = _joined_columns(blocks, Splitter(900, 3, n_bins, 30, 1, 42), bins.nbytes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(rows.at_each(np.arange(901)[:, None]).T, bins)
+    np.testing.assert_array_equal(others, [keys, classes])
+    assert peak < 1.3 * bins.nbytes

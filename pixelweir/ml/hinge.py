@@ -348,9 +348,10 @@ def _signed_draw(
 
 
 def _signed_rows(labels: np.ndarray, features: np.ndarray, pair: Pair) -> np.ndarray:
-    own = np.isin(labels, pair)
-    signs = np.where(labels[own] == pair[0], 1.0, -1.0)[:, None]
-    return np.hstack([features[own] * signs, signs])
+    """The rows y * (x, 1) for features that all have one of the pair's labels."""
+    signed = np.hstack([features, np.ones((len(features), 1))])
+    signed *= np.where(labels == pair[0], 1.0, -1.0)[:, None]
+    return np.ascontiguousarray(signed)
 
 
 def _pair_row(pair_no: int, values: np.ndarray) -> pa.RecordBatch:

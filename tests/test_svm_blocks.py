@@ -81,3 +81,10 @@ def test_step_sizes_are_tried_without_holding_the_margins_of_all():
     plain = [newton.final_loss(signed, weights + size * step, copies) for size in newton._STEP_SIZES]
     np.testing.assert_allclose(losses, plain, rtol=1e-12)
     assert peak < 10 * copies.nbytes
+
+
+def test_mapped_rows_are_signed_in_one_copy():
+    features, labels = np.random.default_rng(0).random((2000, 100)), np.tile([3, 5], 1000)
+    signed, peak = with_peak_bytes(hinge._signed_rows, labels, features, (3, 5))
+    np.testing.assert_array_equal(signed, np.c_[features, np.ones(2000)] * (4 - labels)[:, None])
+    assert peak < 1.1 * signed.nbytes

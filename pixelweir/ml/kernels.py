@@ -16,6 +16,9 @@ from pixelweir.options import SEED
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 
+# Few enough rows for their distances to stay in the processor's cache.
+_ROWS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -27,12 +30,14 @@ class Kernel:
         """The kernel of each row of ``left`` with each row of ``right``."""
         products = left @ right.T
         if self.name == "rbf":
-            distances = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
-            distances -= np.multiply(products, 2, out=products)
-            np.maximum(distances, 0, out=distances)
-            distances *= -self.gamma
-            return np.exp(distances, out=distances)
-        if self.name == "poly":
+            right_norms = np.square(right).sum(axis=1)
+            for some in (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(left), _ROWS_AT_ONCE)):
+                distances = np.square(left[some]).sum(axis=1)[:, None] + right_norms
+                distances -= np.multiply(products[some], 2, out=products[some])
+                np.maximum(distances, 0, out=distances)
+                distances *= -self.gamma
+                np.exp(distances, out=products[some])
+        elif self.name == "poly":
             products *= self.gamma
             products **= self.degree
         elif self.name == "sigmoid":

@@ -88,3 +88,12 @@ def test_mapped_rows_are_signed_in_one_copy():
     signed, peak = with_peak_bytes(hinge._signed_rows, labels, features, (3, 5))
     np.testing.assert_array_equal(signed, np.c_[features, np.ones(2000)] * (4 - labels)[:, None])
     assert peak < 1.1 * signed.nbytes
+
+
+def test_the_radial_kernel_holds_the_distances_of_few_rows():
+    rows = np.random.default_rng(0).random((2000, 8))
+    kernels, peak = with_peak_bytes(Kernel("rbf", 0.3).between, rows, rows[:500])
+    norms = np.square(rows).sum(axis=1)
+    distances = np.maximum(norms[:, None] + norms[:500] - 2 * (rows @ rows[:500].T), 0)
+    np.testing.assert_array_equal(kernels, np.exp(-0.3 * distances))
+    assert peak < 1.1 * kernels.nbytes
